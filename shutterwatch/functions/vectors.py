@@ -1,0 +1,25 @@
+"""Conversions between plain columns and MLlib's vectors."""
+
+from __future__ import annotations
+
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+
+def sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """A sparse vector from ascending indices and their values.
+
+    Spark has no function for this, but its JSON reader knows the vector type, which keeps the
+    rows out of Python.
+    """
+    fields = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    as_json = F.to_json(F.struct(fields.alias("vector")))
+    return F.from_json(as_json, StructType([StructField("vector", VectorUDT())]))["vector"]
+
+
+def positive_probability() -> Column:
+    """The probability of class 1 in a classifier's output; 0 if the model never saw that class."""
+    return F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
