@@ -77,9 +77,16 @@ def with_question(rows: DataFrame) -> DataFrame:
 
 def with_captured_candidates(keys: DataFrame, searches: DataFrame) -> DataFrame:
     """Add the ``candidates`` of each place's newest captured search, and whether it ``was_searched``."""
+
+    def read(answer: Column) -> Column:
+        any_id = first_filled(answer["poi_id"], answer["legacy_id"], answer["id"])
+        traits = _traits(any_id, answer["name"], answer["tel"], answer["website"])
+        return F.when(answer.isNotNull(), F.struct(*traits, answer["distance"].alias("distance")))
+
     newest = with_question(searches).groupBy(*QUESTION).agg(F.max_by("candidates", "search_id").alias("candidates"))
     found = lookup(with_question(keys), newest.withColumn("was_searched", F.lit(True)), QUESTION, spread_by="place_id")
-    return found.select(*keys.columns, "candidates", F.isnotnull("was_searched").alias("was_searched"))
+    candidates = F.transform("candidates", read).alias("candidates")
+    return found.select(*keys.columns, candidates, F.isnotnull("was_searched").alias("was_searched"))
 
 
 def nearest_entries(points: DataFrame, details: DataFrame) -> DataFrame:
@@ -94,9 +101,10 @@ def nearest_entries(points: DataFrame, details: DataFrame) -> DataFrame:
 def with_nearest_candidates(keys: DataFrame, details: DataFrame) -> DataFrame:
     """Add the nearest entries as ``candidates`` to the places without an embedded id."""
     near = nearest_entries(keys.where(F.isnull("embedded_id")), details)
-    described = lookup(near, details.select("poi_id", "name", "tel", "website"), ["poi_id"], "inner")
-    other_ids = [F.lit(None).cast("string").alias(name) for name in ("legacy_id", "id")]
-    candidate = F.struct("position", "poi_id", *other_ids, "name", "tel", "website", "distance")
+    traits = _traits(F.col("poi_id"), F.col("name"), F.col("tel"), F.col("website"))
+    entries = details.select("poi_id", F.struct(*traits).alias("traits"))
+    described = lookup(near, entries, ["poi_id"], "inner")
+    candidate = F.struct("position", "traits.*", "distance")
     lists = described.groupBy("place_id").agg(F.sort_array(F.collect_list(candidate)).alias("candidates"))
     return keys.join(lists, "place_id", "left").withColumn("was_searched", F.lit(True))
 
@@ -111,11 +119,11 @@ def score_candidates(searched: DataFrame) -> DataFrame:
         unknown = F.lit(UNKNOWN_DISTANCE_M)
         evidence = F.struct(
             (index + 1).alias("position"),
-            first_filled(candidate["poi_id"], candidate["legacy_id"], candidate["id"]).alias("candidate_id"),
+            candidate["candidate_id"].alias("candidate_id"),
             F.coalesce(F.nanvl(candidate["distance"], unknown), unknown).alias("distance"),
             F.get("similarities", index).alias("name_similarity"),
-            ((F.col("digits") != "") & (F.col("digits") == phone_digits(candidate["tel"]))).alias("phone_match"),
-            ((F.col("domain") != "") & (F.col("domain") == web_domain(candidate["website"]))).alias("domain_match"),
+            ((F.col("digits") != "") & (F.col("digits") == candidate["digits"])).alias("phone_match"),
+            ((F.col("domain") != "") & (F.col("domain") == candidate["domain"])).alias("domain_match"),
         )
         return F.when(candidate.isNotNull(), evidence)
 
@@ -203,3 +211,9 @@ def label_from_searches(
 def label_from_entries(keys: DataFrame, details: DataFrame) -> DataFrame:
     """Label the rows of :func:`match_keys` from a bulk copy of the provider's entries alone."""
     return label_matches(choose_match(with_nearest_candidates(keys, details)), details)
+
+
+def _traits(poi_id: Column, name: Column, phone: Column, website: Column) -> list[Column]:
+    """What is compared of a candidate, wherever it comes from."""
+    contacts = [phone_digits(phone).alias("digits"), web_domain(website).alias("domain")]
+    return [poi_id.alias("candidate_id"), name.alias("name"), *contacts]
