@@ -8,6 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The characters with the Unicode property White_Space.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # Removed from a website, in this order and wherever they stand, to get its domain.
 URL_NOISE = ("https://", "http://", "www.")
 
@@ -36,7 +42,7 @@ def has_content(text: Column) -> Column:
 
 def strip(text: Column | str) -> Column:
     """The text without white space at either end."""
-    return F.regexp_replace(text, r"(?U)\A\s+|(?<!\s)\s+\z", "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def normalize(text: Column | str) -> Column:

@@ -159,7 +159,7 @@ class ClosureModel:
         )
         if n_held_back:
             booster.setValidationIndicatorCol("held_back")
-        trees = booster.fit(materialize(examples).withColumn("features", array_to_vector(F.col("values"))))
+        trees = booster.fit(materialize(examples.withColumn("features", array_to_vector(F.col("values"))).drop("values")))
         return cls(spec, encoders, trees)
 
     def score(self, rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from shutterwatch.operators.counts import value_counts, with_share
 from shutterwatch.operators.encoders import CharTfidfEncoding, OneHotEncoding, UnitVarianceScaling
 from shutterwatch.operators.snapshots import CHANGE_COLUMNS
 from shutterwatch.operators.splits import SEED
-from shutterwatch.session import materialize
+from shutterwatch.session import materialize, shuffle_partitions
 
 TEXT_FIELDS = {"name": "name_primary", "category": "category_primary"}
 LOGISTIC_CATEGORIES = ("country", "region")
@@ -77,7 +77,9 @@ class SnapshotClassifier:
         return scored.select(*rows.columns, positive_probability().alias("p_closed"))
 
 
-def fit_logistic(train: DataFrame, inverse_penalty: float = 1.0, max_iterations: int = 2000) -> SnapshotClassifier:
+def fit_logistic(
+    train: DataFrame, inverse_penalty: float = 1.0, max_iterations: int = 2000, tolerance: float = 1e-4
+) -> SnapshotClassifier:
     """L2-penalised logistic regression on name and category grams, country, region and the scaled changes.
 
     ``inverse_penalty`` is the usual C, which weighs the summed loss; MLlib penalises the mean loss.
@@ -89,7 +91,11 @@ def fit_logistic(train: DataFrame, inverse_penalty: float = 1.0, max_iterations:
         CharTfidfEncoding.fit(train, "pair_id", TEXT_FIELDS),
     )
     regression = LogisticRegression(
-        weightCol="weight", regParam=1 / (inverse_penalty * n_rows), standardization=False, maxIter=max_iterations
+        weightCol="weight",
+        regParam=1 / (inverse_penalty * n_rows),
+        standardization=False,
+        maxIter=max_iterations,
+        tol=tolerance,
     )
     return SnapshotClassifier(encoders, regression.fit(_examples(train, encoders, weight)))
 
@@ -99,7 +105,13 @@ def fit_forest(train: DataFrame, trees: int = 500, min_leaf_rows: int = 2, seed:
     weight, _ = _balancing_weight(train)
     encoders = SnapshotEncoders(None, OneHotEncoding.fit(train, FOREST_CATEGORIES), None)
     forest = RandomForestClassifier(
-        weightCol="weight", numTrees=trees, maxDepth=MAX_TREE_DEPTH, minInstancesPerNode=min_leaf_rows, seed=seed
+        weightCol="weight",
+        numTrees=trees,
+        maxDepth=MAX_TREE_DEPTH,
+        minInstancesPerNode=min_leaf_rows,
+        seed=seed,
+        # Rows remember their node, so that the growing forest is not sent along with every task.
+        cacheNodeIds=True,
     )
     return SnapshotClassifier(encoders, forest.fit(_examples(train, encoders, weight)))
 
@@ -115,9 +127,10 @@ def _balancing_weight(train: DataFrame) -> tuple[Column, int]:
 
 
 def _examples(train: DataFrame, encoders: SnapshotEncoders, weight: Column) -> DataFrame:
-    """Sorted and materialized, so that the solver's sampling is repeatable."""
+    """Spread evenly, as rows are small but costly, and sorted, so that the solver's sampling is repeatable."""
     vectors = encoders.transform(train, ["pair_id", "label"]).withColumn("weight", weight)
-    return materialize(vectors.sortWithinPartitions("pair_id"))
+    spread = vectors.repartition(shuffle_partitions(train.sparkSession), "pair_id")
+    return materialize(spread.sortWithinPartitions("pair_id"))
 
 
 def _entry(index: Column, value: Column) -> Column:

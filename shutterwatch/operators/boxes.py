@@ -22,9 +22,9 @@ SHORT_FIELDS = ("id", "names", "categories", "confidence", "lon", "lat")
 
 # Up to this many city boxes are also spelled out as a filter, which lets Parquet skip row groups.
 _MAX_PUSHED_BOXES = 16
-# A place whose box spans more degrees than this joins on the catch-all cell instead of on its own cells.
-_WIDE_DEGREES = 4
-_CATCH_ALL_CELL = 999
+# A place whose box is wider than this many degrees is filed in a catch-all cell, which every city has too.
+_WIDE_DEGREES = 0.05
+_CATCH_ALL_CELL = -1
 
 
 def places_in_box(places: DataFrame, box: Box, limit: int | None = None, all_fields: bool = True) -> DataFrame:
@@ -69,8 +69,8 @@ def city_names(boxes: DataFrame) -> list[str]:
 def places_by_city(places: DataFrame, boxes: DataFrame) -> DataFrame:
     """One row per city and place whose ``bbox`` overlaps the city's box, edges included.
 
-    Both sides are joined on the one-degree cells they touch. A pair that shares several cells
-    is kept only in the cell where its overlap begins, so no second shuffle has to remove repeats.
+    Each place is filed in the one-degree cell of its south-west corner, and each city in all cells
+    in which such a corner may lie. Spark broadcasts the cities if they are few, as they usually are.
     """
     bbox, city_box = Box.of("bbox."), Box.of("_box.")
     boxes = boxes.where(Box.of().is_known())
@@ -79,16 +79,15 @@ def places_by_city(places: DataFrame, boxes: DataFrame) -> DataFrame:
     if len(few) <= _MAX_PUSHED_BOXES:
         located = located.where(_scan_filter([Box(*row) for row in few]))
 
-    place_cells, city_cells = _cell_range(bbox), _cell_range(city_box)
-    is_wide = F.greatest(place_cells.xmax - place_cells.xmin, place_cells.ymax - place_cells.ymin) > _WIDE_DEGREES
-    located = _cover(located, Box(*(F.when(is_wide, _CATCH_ALL_CELL).otherwise(cell) for cell in place_cells)))
-    boxes = boxes.select("city", F.struct(*Box._fields).alias("_box"))
-    boxes = _cover(boxes, city_cells).unionByName(_cover(boxes, Box(*[F.lit(_CATCH_ALL_CELL)] * 4)))
-
-    overlap_begins = (F.col("_column") == F.greatest(place_cells.xmin, city_cells.xmin)) & (
-        F.col("_row") == F.greatest(place_cells.ymin, city_cells.ymin)
+    is_wide = F.greatest(bbox.xmax - bbox.xmin, bbox.ymax - bbox.ymin) > _WIDE_DEGREES
+    home = F.when(is_wide, _CATCH_ALL_CELL).otherwise(_cell(_degree(bbox.xmin), _degree(bbox.ymin)))
+    columns, rows = (
+        F.sequence(_degree(low - 2 * _WIDE_DEGREES), _degree(high)) for low, high in (city_box[:2], city_box[2:])
     )
-    pairs = located.join(boxes, ["_column", "_row"]).where(bbox.overlaps(city_box) & (is_wide | overlap_begins))
+    cells = F.flatten(F.transform(columns, lambda column: F.transform(rows, lambda row: _cell(column, row))))
+    cover = boxes.select("city", F.struct(*Box._fields).alias("_box"))
+    cover = cover.withColumn("_cell", F.explode(F.array_append(cells, _CATCH_ALL_CELL)))
+    pairs = located.withColumn("_cell", home).join(cover, "_cell").where(bbox.overlaps(city_box))
     return pairs.select("city", *places.columns)
 
 
@@ -98,12 +97,10 @@ def _scan_filter(boxes: Sequence[Box]) -> Column:
     return reduce(or_, [Box.of("bbox.").overlaps(box) for box in as_floats], F.lit(False))
 
 
-def _cell_range(box: Box) -> Box:
-    """The first and last cell along each axis, also for boxes that are inverted or leave the map."""
-    edges = [pick(*ends) for ends in (box[:2], box[2:]) for pick in (F.least, F.greatest)]
-    return Box(*(F.floor(clamp(edge, -180.0, 180.0)).cast("int") for edge in edges))
+def _degree(edge: Column) -> Column:
+    """The whole degree of an edge, counted from 0; edges beyond the map fall on its border."""
+    return (clamp(edge, -180.0, 180.0) + 180).cast("int")
 
 
-def _cover(rows: DataFrame, cells: Box) -> DataFrame:
-    across = rows.withColumn("_column", F.explode(F.sequence(cells.xmin, cells.xmax)))
-    return across.withColumn("_row", F.explode(F.sequence(cells.ymin, cells.ymax)))
+def _cell(column: Column, row: Column) -> Column:
+    return column * 361 + row

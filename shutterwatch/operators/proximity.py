@@ -1,63 +1,25 @@
-"""Exact spatial joins that do not pair everything with everything in a crowded spot.
+"""Answer many spatial queries at once, exactly, each with its own area and row limit.
 
-A fixed grid breaks down where a mall or a city centre puts a large share of all places into one
-cell. Here the searched table is sorted along a Z-order curve and cut into blocks of 16 rows,
-blocks of 16 blocks and so on, each with its bounds and size. Queries are joined to the blocks
-from coarse to fine. At every step a block is dropped (out of reach, or behind the query's limit),
-counted whole, or opened. Every join key thus has at most 16 partners, however dense the data.
+Queries descend through the searched table's :mod:`blocks <shutterwatch.operators.blocks>`. At each
+level they drop the blocks that are out of reach, and those that lie wholly behind what already
+fills their limit. A query for 5 places next to a million thus never meets the million.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import add, and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shutterwatch.functions import geo
-from shutterwatch.functions.geo import Box
-from shutterwatch.operators.ranking import rank_all, rank_in_groups, top_in_groups
-from shutterwatch.session import materialize, shuffle_partitions
+from shutterwatch.functions.geo import Box, arc_of_chord, haversine_m, round_distance
+from shutterwatch.operators.blocks import SLACK_M, Blocks, cartesian_axes, cut_into_blocks, squared_chord, squared_length
+from shutterwatch.operators.ranking import rank_in_groups, top_in_groups
+from shutterwatch.session import shuffle_partitions
 
-_FAN_OUT_BITS = 4
-_AXES = ("x", "y", "z")
-
-# Bounds are widened by this much, which exceeds all rounding; the rows themselves are tested exactly.
-_SLACK_M = 1e-5
-# A generous size of one block's summary, for deciding which levels are small enough to broadcast.
-_BLOCK_BYTES = 256
-
-
-def count_neighbors(points: DataFrame, radius_m: float, tolerance_m: float = 0.0) -> DataFrame:
-    """For each of ``points`` (``id``, ``lat``, ``lon``), the number of others within the radius: ``neighbors``.
-
-    With a tolerance, points that close to the circle may count either way. No block narrower than
-    twice the tolerance is then opened, so the work per point stops growing with the density.
-    """
-    blocks = _point_blocks(points)
-    is_whole = _farthest_squared() <= _chord_squared(F.lit(radius_m + tolerance_m), -_SLACK_M)
-    in_reach = _nearest_squared() <= _chord_squared(F.lit(radius_m - tolerance_m), _SLACK_M)
-    is_neighbor = (_row_squared() <= _chord_squared(F.lit(radius_m), _SLACK_M)) & (
-        (_row_squared() <= _chord_squared(F.lit(radius_m), -_SLACK_M)) | (geo.round_distance(_distance()) <= radius_m)
-    )
-
-    queries = blocks.rows.select(*[F.col(name).alias(f"q_{name}") for name in ("id", "lat", "lon", *_AXES)])
-    # Counted blocks ride along under negative keys, which match nothing and are spread by query.
-    closed = F.xxhash64("q_id").bitwiseOR(-(1 << 63))
-    frontier = blocks.enter(queries).withColumn("counted", F.lit(0))
-    for level in blocks.levels:
-        frontier = frontier.join(level, _opens() & in_reach, "left").select(
-            *queries.columns,
-            F.when(~is_whole, F.col("block")).otherwise(closed).alias("open"),
-            F.when(is_whole, F.col("size")).otherwise(F.col("counted")).alias("counted"),
-        )
-        frontier = frontier.where((F.col("open") >= 0) | (F.col("counted") > 0))
-    pairs = frontier.join(blocks.rows, _opens() & is_neighbor, "left")
-    others = F.sum("counted") + F.count("parent") - 1
-    return pairs.groupBy(F.col("q_id").alias("id")).agg(others.alias("neighbors"))
+# Sorting by a hash first is much faster than by ids that share a long prefix.
+_QUERY = ("query_hash", "query_id")
 
 
 def nearest(queries: DataFrame, targets: DataFrame, radius_m: float, count: int) -> DataFrame:
@@ -67,14 +29,15 @@ def nearest(queries: DataFrame, targets: DataFrame, radius_m: float, count: int)
     ``distance`` in metres and ``rank``, which runs from 1 by distance and then id.
     """
     asked = queries.withColumns({"radius_m": F.lit(float(radius_m)), "max_rows": F.lit(count)})
-    pairs = _pairs_within(asked, targets, all_limited=True)
-    return top_in_groups(pairs, ["query_id"], _nearest_first(), count, "rank")
+    pairs = _pairs_in_circles(asked, targets, all_limited=True)
+    ranked = top_in_groups(pairs, _QUERY, ["rounded", "id"], count, "rank")
+    return ranked.where(F.col("rounded") <= F.col("radius_m")).select("query_id", "id", "distance", "rank")
 
 
 def within_radius(queries: DataFrame, targets: DataFrame) -> DataFrame:
     """Like :func:`nearest`, with each query's own ``radius_m`` and ``max_rows`` (null for no limit)."""
-    ranked = rank_in_groups(_pairs_within(queries, targets), ["query_id"], _nearest_first(), "rank")
-    return ranked.where(F.isnull("max_rows") | (F.col("rank") <= F.col("max_rows")))
+    ranked = _up_to_limit(_pairs_in_circles(queries, targets), ["rounded", "id"])
+    return ranked.where(F.col("rounded") <= F.col("radius_m")).select("query_id", "id", "distance", "rank")
 
 
 def overlapping(queries: DataFrame, places: DataFrame) -> DataFrame:
@@ -86,178 +49,110 @@ def overlapping(queries: DataFrame, places: DataFrame) -> DataFrame:
     payload = places.drop("bbox").columns
     edges = [F.col(f"bbox.{edge}").cast("double").alias(edge) for edge in Box._fields]
     rows = places.where(Box.of("bbox.").is_known()).select(*payload, *edges)
-    blocks = _cut_into_blocks(rows, F.col("ymin"), F.col("xmin"), Box._fields, {})
 
-    box, low, high = Box.of("q_"), Box.of("min_"), Box.of("max_")
-    in_reach = Box(low.xmin, high.xmax, low.ymin, high.ymax).overlaps(box)
+    box, low, high, is_stack = Box.of("q_"), Box.of("min_"), Box.of("max_"), _is_stack(Box._fields)
     is_whole = Box(high.xmin, low.xmax, high.ymin, low.ymax).overlaps(box)
-    # Ids are sorted within a stack. Any other block only vouches for its least id.
-    prospects = _Prospects(
+    search = _Search(
+        cut_into_blocks(rows, ("ymin", "xmin"), [*Box._fields, "id"]),
+        block_in_reach=Box(low.xmin, high.xmax, low.ymin, high.ymax).overlaps(box) & _within_bound(F.col("min_id")),
+        row_in_reach=Box.of().overlaps(box) & _within_bound(F.col("id")),
         best=F.col("min_id"),
-        sure_key=F.when(F.col("is_stack"), F.col("max_id")).otherwise(F.col("min_id")),
-        sure_rows=F.when(~is_whole, 0).when(F.col("is_stack"), F.col("size")).otherwise(1),
+        # Ids are consecutive within a stack. Any other block's are scattered, so it offers only its least.
+        sure_key=F.when(is_stack, F.col("max_id")).otherwise(F.col("min_id")),
+        sure_rows=F.when(~is_whole, 0).when(is_stack, F.col("size")).otherwise(1),
+        bound=F.least("bound", "cutoff"),
     )
-
     asked = queries.select("query_id", "max_rows", *[F.col(edge).alias(f"q_{edge}") for edge in Box._fields])
-    frontier = _by_limit(asked, lambda part, limited: blocks.narrow(part, in_reach, prospects if limited else None))
-    qualifies = Box.of().overlaps(box) & (F.isnull("cutoff") | (F.col("id") <= F.col("cutoff")))
-    pairs = frontier.join(blocks.rows, _opens() & qualifies).select("query_id", "max_rows", *payload)
-    ranked = rank_in_groups(pairs, ["query_id"], ["id"], "rank")
-    return ranked.where(F.isnull("max_rows") | (F.col("rank") <= F.col("max_rows"))).select("query_id", *payload)
+    pairs = search.pairs(asked.withColumn("bound", F.lit(None).cast("string")))
+    return _up_to_limit(pairs.select(*_QUERY, "max_rows", *payload), ["id"]).select("query_id", *payload)
 
 
 @dataclass(frozen=True)
-class _Prospects:
-    """What a block offers a query: no row sorts before ``best``; ``sure_rows`` sort at or before ``sure_key``."""
+class _Search:
+    """One kind of query, as expressions over a query joined with a block's summary or with a row.
+
+    In the query's order, no row of a block comes before ``best``, and ``sure_rows`` of them come no
+    later than ``sure_key``. From these follows the ``cutoff`` by which the query is sure to be full.
+    ``bound`` turns that into the query's new column of that name, which the tests for reach may use.
+    """
 
+    blocks: Blocks
+    block_in_reach: Column
+    row_in_reach: Column
     best: Column
     sure_key: Column
     sure_rows: Column
+    bound: Column
+
+    def pairs(self, queries: DataFrame, all_limited: bool = False) -> DataFrame:
+        """Join the queries with the rows in reach, less most of those that cannot make their limit."""
+        spread = queries.withColumn("query_hash", F.xxhash64("query_id"))
+        spread = spread.repartition(shuffle_partitions(queries.sparkSession), "query_hash")
+        frontier = self._descend(spread.where(F.isnotnull("max_rows")), limited=True)
+        if not all_limited:
+            frontier = frontier.unionByName(self._descend(spread.where(F.isnull("max_rows")), limited=False))
+        return frontier.join(self.blocks.rows, (F.col("open") == F.col("parent")) & self.row_in_reach)
+
+    def _descend(self, queries: DataFrame, limited: bool) -> DataFrame:
+        """Queries without a limit may open any number of blocks, so they must skip the per-query window."""
+        frontier = queries.withColumn("open", self.blocks.each_root())
+        for level in self.blocks.levels:
+            reached = frontier.join(level, (F.col("open") == F.col("parent")) & self.block_in_reach)
+            reached = reached.withColumn("open", F.col("block"))
+            frontier = (self._promising(reached) if limited else reached).select(*frontier.columns)
+        return frontier
 
-    def drop_hopeless(self, pairs: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Find the ``cutoff`` by which each query is sure to be full, and drop the blocks wholly behind it."""
-        offers = pairs.select(*keep, self.best.alias("best"), self.sure_key.alias("key"), self.sure_rows.alias("rows"))
-        by_key = Window.partitionBy("query_id").orderBy("key")
+    def _promising(self, reached: DataFrame) -> DataFrame:
+        by_key = Window.partitionBy(*_QUERY).orderBy("sure_key")
         so_far = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         everywhere = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        offers = offers.withColumn("is_full", F.sum("rows").over(so_far) >= F.col("max_rows"))
-        offers = offers.withColumn("cutoff", F.min(F.when(F.col("is_full"), F.col("key"))).over(everywhere))
-        return offers.where(F.isnull("cutoff") | (F.col("best") <= F.col("cutoff"))).select(*keep, "cutoff")
-
-
-@dataclass(frozen=True)
-class _Blocks:
-    """Sorted rows and the summaries of their blocks, coarsest first. All name their block in ``parent``."""
-
-    rows: DataFrame
-    levels: list[DataFrame]
-    top_blocks: int
-
-    def enter(self, queries: DataFrame) -> DataFrame:
-        """Spread the queries evenly and let each ``open`` the one or two outermost blocks."""
-        spread = queries.repartition(shuffle_partitions(queries.sparkSession), queries.columns[0])
-        return spread.withColumn("open", F.explode(F.expr(f"sequence(0L, {self.top_blocks - 1}L)")))
-
-    def narrow(self, queries: DataFrame, in_reach: Column, prospects: _Prospects | None) -> DataFrame:
-        """One row per query and finest block that it has to ``open``."""
-        frontier = self.enter(queries)
-        keep = frontier.columns
-        for level in self.levels:
-            pairs = frontier.join(level, _opens() & in_reach).withColumn("open", F.col("block"))
-            frontier = prospects.drop_hopeless(pairs, keep) if prospects else pairs.select(*keep)
-        return frontier
+        return (
+            reached.withColumns({"best": self.best, "sure_key": self.sure_key, "sure_rows": self.sure_rows})
+            .withColumn("is_full", F.sum("sure_rows").over(so_far) >= F.col("max_rows"))
+            .withColumn("cutoff", F.first(F.when(F.col("is_full"), F.col("sure_key")), True).over(everywhere))
+            .where(F.isnull("cutoff") | (F.col("best") <= F.col("cutoff")))
+            .withColumn("bound", self.bound)
+        )
 
 
-def _cut_into_blocks(
-    rows: DataFrame, lat: Column, lon: Column, site: Sequence[str], derived: Mapping[str, Column]
-) -> _Blocks:
-    """Summarise blocks by the least and greatest id, site and derived values. A stack has only one site."""
-    ordered, count = rank_all(geo.with_z_order(rows, lat, lon, "curve"), ["curve", *site, "id"], "row", start=0)
-    ordered = ordered.withColumns({"parent": F.shiftright("row", _FAN_OUT_BITS), **derived}).drop("curve", "row")
-    last_row = max(count - 1, 0)
-    depth = 1
-    while last_row >> (_FAN_OUT_BITS * (depth + 1)) > 1:
-        depth += 1
-
-    ends = [(pick, name) for name in ("id", *site, *derived) for pick in (F.min, F.max)]
-    bounds = {f"{pick.__name__}_{name}": (pick, name) for pick, name in ends}
-    finest = ordered.groupBy("parent").agg(
-        F.count("*").alias("size"), *[pick(name).alias(bound) for bound, (pick, name) in bounds.items()]
-    )
-    lineage = F.array(*[F.shiftright("parent", _FAN_OUT_BITS * height) for height in range(depth)])
-    summaries = materialize(
-        finest.select("size", *bounds, F.posexplode(lineage).alias("height", "block"))
-        .groupBy("height", "block")
-        .agg(F.sum("size").alias("size"), *[pick(bound).alias(bound) for bound, (pick, _) in bounds.items()])
-        .withColumn("is_stack", reduce(and_, [F.col(f"min_{name}") == F.col(f"max_{name}") for name in site]))
-        .withColumn("parent", F.shiftright("block", _FAN_OUT_BITS))
-    )
+def _pairs_in_circles(queries: DataFrame, targets: DataFrame, all_limited: bool = False) -> DataFrame:
+    """Pairs with their ``distance`` and its ``rounded`` form, which may exceed the radius by a hair."""
+    nearest_corner = squared_length("greatest(min_{0} - q_{0}, q_{0} - max_{0}, 0D)")
+    farthest_corner = squared_length("greatest(q_{0} - min_{0}, max_{0} - q_{0})")
 
-    broadcast_bytes = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    levels = []
-    for height in reversed(range(depth)):
-        level = summaries.where(F.col("height") == height).drop("height")
-        level_bytes = ((last_row >> (_FAN_OUT_BITS * (height + 1))) + 1) * _BLOCK_BYTES
-        levels.append(F.broadcast(level) if level_bytes <= broadcast_bytes else level)
-    return _Blocks(ordered, levels, (last_row >> (_FAN_OUT_BITS * (depth + 1))) + 1)
-
-
-def _point_blocks(points: DataFrame) -> _Blocks:
-    lat, lon = F.col("lat"), F.col("lon")
-    axes = dict(zip(_AXES, geo.cartesian(lat, lon)))
-    return _cut_into_blocks(points.select("id", "lat", "lon"), lat, lon, ["lat", "lon"], axes)
-
-
-def _pairs_within(queries: DataFrame, targets: DataFrame, all_limited: bool = False) -> DataFrame:
-    """The pairs within each query's radius, less most of those that cannot make its limit."""
-    blocks = _point_blocks(targets)
-    asked = queries.select(
-        "query_id",
-        "radius_m",
-        "max_rows",
-        F.col("lat").alias("q_lat"),
-        F.col("lon").alias("q_lon"),
-        *[value.alias(f"q_{axis}") for axis, value in zip(_AXES, geo.cartesian(F.col("lat"), F.col("lon")))],
-        _chord_squared(F.col("radius_m"), _SLACK_M).alias("reach"),
-    )
+    def distance(prefix: str) -> Column:
+        return haversine_m(F.col("q_lat"), F.col("q_lon"), F.col(f"{prefix}lat"), F.col(f"{prefix}lon"))
 
-    # All rows of a stack are equally far away, so their ids decide; other blocks only bound the distance.
-    def sort_key(bound: Column, stack_id: str) -> Column:
-        exact = F.struct(geo.round_distance(_distance("min_")).alias("metres"), F.col(stack_id).alias("id"))
-        return F.when(F.col("is_stack"), exact).otherwise(F.struct(bound.alias("metres"), F.lit(None).alias("id")))
+    def sort_key(metres: Column, stack_id: str) -> Column:
+        """All rows of a stack are equally far away, so their ids decide; other blocks only bound the distance."""
+        exact = F.struct(round_distance(distance("min_")).alias("metres"), F.col(stack_id).alias("id"))
+        return F.when(_is_stack(["lat", "lon"]), exact).otherwise(F.struct(metres.alias("metres"), F.lit(None).alias("id")))
 
-    prospects = _Prospects(
-        best=sort_key(geo.arc_of_chord(F.sqrt(_nearest_squared()) - _SLACK_M), "min_id"),
-        sure_key=sort_key(geo.arc_of_chord(F.sqrt(_farthest_squared()) + _SLACK_M) + _SLACK_M, "max_id"),
+    search = _Search(
+        cut_into_blocks(targets.select("id", "lat", "lon"), ("lat", "lon"), ["lat", "lon", "id"], cartesian_axes()),
+        block_in_reach=_within_bound(nearest_corner),
+        row_in_reach=_within_bound(squared_length("q_{0} - {0}")),
+        best=sort_key(arc_of_chord(F.sqrt(nearest_corner) - SLACK_M), "min_id"),
+        sure_key=sort_key(arc_of_chord(F.sqrt(farthest_corner) + SLACK_M) + SLACK_M, "max_id"),
         sure_rows=F.col("size"),
+        bound=F.least("bound", F.when(F.isnotnull("cutoff"), squared_chord(F.col("cutoff.metres"), SLACK_M))),
     )
-
-    def narrow(part: DataFrame, limited: bool) -> DataFrame:
-        return blocks.narrow(part, _nearest_squared() <= F.col("reach"), prospects if limited else None)
-
-    frontier = narrow(asked, True) if all_limited else _by_limit(asked, narrow)
-    radius = F.least("radius_m", "cutoff.metres")
-    frontier = frontier.withColumns({"radius_m": radius, "reach": _chord_squared(radius, _SLACK_M)}).drop("cutoff")
-    qualifies = (_row_squared() <= F.col("reach")) & (geo.round_distance(_distance()) <= F.col("radius_m"))
-    pairs = frontier.join(blocks.rows, _opens() & qualifies)
-    return pairs.select("query_id", "max_rows", "id", _distance().alias("distance"))
-
-
-def _by_limit(queries: DataFrame, narrow: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
-    """Queries without a limit may open any number of blocks, so they skip the per-query window."""
-    limited = narrow(queries.where(F.isnotnull("max_rows")), True)
-    return limited.unionByName(narrow(queries.where(F.isnull("max_rows")), False), allowMissingColumns=True)
-
-
-def _opens() -> Column:
-    return F.col("open") == F.col("parent")
+    asked = queries.select("query_id", "radius_m", "max_rows", "lat", "lon")
+    asked = asked.withColumns({**cartesian_axes("q_"), "bound": squared_chord(F.col("radius_m"), SLACK_M)})
+    pairs = search.pairs(asked.withColumnsRenamed({"lat": "q_lat", "lon": "q_lon"}), all_limited)
+    measured = pairs.select(*_QUERY, "radius_m", "max_rows", "id", distance("").alias("distance"))
+    return measured.withColumn("rounded", round_distance(F.col("distance")))
 
 
-def _distance(prefix: str = "") -> Column:
-    return geo.haversine_m(F.col("q_lat"), F.col("q_lon"), F.col(f"{prefix}lat"), F.col(f"{prefix}lon"))
-
-
-def _nearest_first() -> list[Column]:
-    return [geo.round_distance(F.col("distance")), F.col("id")]
-
-
-def _chord_squared(arc_m: Column, slack_m: float) -> Column:
-    """Negative if the slack outweighs the chord, so that nothing then counts as safely inside."""
-    chord = geo.chord_of_arc(arc_m) + slack_m
-    return chord * F.abs(chord)
-
-
-def _sum_of_squares(gap: str) -> Column:
-    return reduce(add, [F.expr(f"({gap}) * ({gap})".format(axis)) for axis in _AXES])
-
-
-def _row_squared() -> Column:
-    return _sum_of_squares("q_{0} - {0}")
+def _up_to_limit(pairs: DataFrame, order: Sequence[str]) -> DataFrame:
+    ranked = rank_in_groups(pairs, _QUERY, order, "rank")
+    return ranked.where(F.isnull("max_rows") | (F.col("rank") <= F.col("max_rows")))
 
 
-def _nearest_squared() -> Column:
-    return _sum_of_squares("greatest(min_{0} - q_{0}, q_{0} - max_{0}, 0D)")
+def _is_stack(site: Sequence[str]) -> Column:
+    """Whether all of a block's rows lie on the very same site."""
+    return F.expr(" AND ".join(f"min_{name} = max_{name}" for name in site))
 
 
-def _farthest_squared() -> Column:
-    return _sum_of_squares("greatest(q_{0} - min_{0}, max_{0} - q_{0})")
+def _within_bound(value: Column) -> Column:
+    return F.isnull("bound") | (value <= F.col("bound"))

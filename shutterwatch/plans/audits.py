@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from shutterwatch.functions.text import SEARCH_PAGE, or_empty, search_link
 from shutterwatch.models.closure import ClosureModel, ModelSpec
-from shutterwatch.operators.flatten import DEFAULT_AS_OF, flatten_attributes
+from shutterwatch.operators.flatten import DEFAULT_AS_OF
 from shutterwatch.operators.metrics import SUSPICION_THRESHOLD
 from shutterwatch.operators.ranking import rank_all
 from shutterwatch.operators.splits import SEED, sample_per_stratum
-from shutterwatch.plans.training_data import labeled_places, training_rows
+from shutterwatch.plans.inputs import flat_places, labeled_places, training_rows
 from shutterwatch.session import materialize
 from shutterwatch.sources import audit_sheets as sheets
 from shutterwatch.sources.store import Store
@@ -30,7 +30,7 @@ def import_audit_sheets(
     """
     store = Store(spark, out_dir)
     records = _records(spark, data_dir, sheet_files)
-    store.table("rejected_audit_records").write(sheets.ragged_records(records))
+    store.table("rejected_audit_records").add(sheets.ragged_records(records))
     return store.table("audits").write(sheets.audit_rows(records))
 
 
@@ -58,11 +58,12 @@ def label_audit_sample(
     search_page: str = SEARCH_PAGE,
 ) -> DataFrame:
     """Draw 50 open and 50 closed places at random into an audit sheet with search links."""
-    drawn = sample_per_stratum(labeled_places(spark, data_dir), ["label"], size, seed=seed)
+    store = Store(spark, out_dir)
+    drawn = sample_per_stratum(labeled_places(store, data_dir), ["label"], size, seed=seed)
     sample = materialize(drawn.select("label", "slot", "id", *_description(), _link(search_page)))
     columns = {name: F.col(name) for name in (*sheets.TEXT_HEADERS, "search_url")} | {sheets.LABEL_VERDICT: F.lit("")}
     position = F.col("slot") + F.when(F.col("label") == "open", size).otherwise(0)
-    with Store(spark, out_dir).table(sheets.LABEL_SHEET).new_version() as folder:
+    with store.table(sheets.LABEL_SHEET).new_version() as folder:
         sheets.write_sheets(sample, folder, sheets.LABEL_SHEET, columns, position)
     return sample
 
@@ -82,7 +83,7 @@ def suspicious_open_sheet(
     training = materialize(training_rows(store, data_dir, as_of))
     scored = ClosureModel.fit(training, spec).score(training.where(F.col("y") == 0))
     doubted = materialize(scored.select("id", "city", "p_closed").where(F.col("p_closed") > cut))
-    described = doubted.join(flatten_attributes(read_table(spark, data_dir, "places")), "id")
+    described = doubted.join(flat_places(store, data_dir), "id")
     entries = described.select("id", *_description(), "p_closed", _link(search_page))
     ranked, _ = rank_all(entries, [F.desc("p_closed"), "id"], "sheet_rank")
 

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from shutterwatch.operators.counts import value_counts
 from shutterwatch.operators.matching import QUESTION, choose_match, match_keys, with_captured_candidates, with_question
 from shutterwatch.operators.ranking import rank_all
+from shutterwatch.plans.inputs import ANSWER_LOG, captured_answers
 from shutterwatch.session import materialize
 from shutterwatch.sources import provider
 from shutterwatch.sources.provider import ProviderService
 from shutterwatch.sources.store import Store, StoredTable
 from shutterwatch.sources.tables import read_table
 
-ANSWER_LOG = "provider_answers"
 REQUESTS_PER_SAVE = 10_000
 
 _SUBJECT = {"poi_id": "string", "lat": "double", "lon": "double", "name": "string"}
@@ -53,27 +53,6 @@ def capture_provider_answers(
     return log.read_all().drop("body")
 
 
-def captured_answers(store: Store, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The provider's entries and search answers: the input tables, plus whatever the store has logged since."""
-    details, searches = (read_table(store.spark, data_dir, name) for name in ("poi_details", "poi_searches"))
-    log = store.table(ANSWER_LOG)
-    if not log.exists():
-        return details, searches
-
-    answers = log.read_all().where(F.col("outcome") == "answered")
-    entry = provider.parse_entry(F.col("body")).withField("poi_id", F.col("poi_id"))
-    entries = answers.where(F.col("kind") == "details").select(entry.alias("entry")).select("entry.*")
-    last_search_id = searches.agg(F.coalesce(F.max("search_id"), F.lit(0))).scalar()
-    new_searches = answers.where(F.col("kind") == "search").select(
-        (last_search_id + F.col("request_no")).alias("search_id"),
-        "lat",
-        "lon",
-        "name",
-        provider.parse_candidates(F.col("body")).alias("candidates"),
-    )
-    return details.unionByName(entries.join(details, "poi_id", "left_anti")), searches.unionByName(new_searches)
-
-
 def _ask(requests: DataFrame, kind: str, service: ProviderService, log: StoredTable, requests_per_save: int) -> None:
     """Send the requests that have no final outcome yet, saving as it goes, since a run may take days."""
     absent = {name: F.lit(None).cast(type_name) for name, type_name in _SUBJECT.items() if name not in requests.columns}
@@ -86,4 +65,4 @@ def _ask(requests: DataFrame, kind: str, service: ProviderService, log: StoredTa
     queue = queue.select("request_no", F.lit(kind).alias("kind"), *_SUBJECT, "path")
     for start in range(first, first + max(size, 1), requests_per_save):
         batch = queue.where(F.col("request_no").between(start, start + requests_per_save - 1))
-        log.write(provider.ask_service(batch, service))
+        log.add(provider.ask_service(batch, service))

@@ -13,7 +13,7 @@ from shutterwatch.operators.boxes import city_names
 from shutterwatch.operators.flatten import DEFAULT_AS_OF
 from shutterwatch.operators.matching import label_from_searches, match_keys
 from shutterwatch.operators.splits import with_holdout
-from shutterwatch.plans.capture import captured_answers
+from shutterwatch.plans.inputs import captured_answers
 from shutterwatch.plans.places import city_copies
 from shutterwatch.plans.training import load_model, save_model
 from shutterwatch.plans.websites import check_websites

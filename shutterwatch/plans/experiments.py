@@ -19,8 +19,8 @@ from shutterwatch.operators.flatten import DEFAULT_AS_OF, flatten_attributes
 from shutterwatch.operators.snapshots import CHANGE_COLUMNS
 from shutterwatch.operators.splits import with_holdout
 from shutterwatch.plans.geography import geo_clusters, place_density
+from shutterwatch.plans.inputs import all_labels, feature_rows, training_rows
 from shutterwatch.plans.training import held_out_scores, save_model
-from shutterwatch.plans.training_data import feature_rows, training_rows
 from shutterwatch.session import materialize, side_by_side
 from shutterwatch.sources.store import Store
 from shutterwatch.sources.tables import empty_table, read_table
@@ -99,8 +99,9 @@ def open_place_anomalies(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: str = DEFAULT_AS_OF
 ) -> DataFrame:
     """Learn what open places look like and flag the places that deviate, without any closed label."""
-    classes = trusted_labels(read_table(spark, data_dir, "place_labels")).select("id", "y")
-    places = materialize(feature_rows(Store(spark, out_dir), data_dir, as_of).join(classes, "id", "left"))
+    store = Store(spark, out_dir)
+    classes = trusted_labels(all_labels(store, data_dir)).select("id", "y")
+    places = materialize(feature_rows(store, data_dir, as_of).join(classes, "id", "left"))
     is_open = F.col("y") == 0
     scored = materialize(AnomalyModel.fit(places.where(is_open)).score(places).select("id", "y", "anomaly_score"))
     return scored.withColumn("flagged", F.col("anomaly_score") > flagging_cut(scored.where(is_open)))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from shutterwatch.operators.assembly import training_labels
 from shutterwatch.operators.clustering import CLUSTERS, assign_clusters, cluster_groups, fit_centers
+from shutterwatch.operators.density import count_neighbors, snap_points
 from shutterwatch.operators.encoders import class_counts, smoothed_rate
 from shutterwatch.operators.flatten import place_points
 from shutterwatch.operators.joins import lookup
-from shutterwatch.operators.proximity import count_neighbors
 from shutterwatch.operators.splits import SEED
 from shutterwatch.session import materialize
 from shutterwatch.sources.store import Store
@@ -29,7 +29,8 @@ def approx_place_density(
     spark: SparkSession, data_dir: str, *, radius_m: float = DENSITY_RADIUS_M, tolerance_m: float = DENSITY_TOLERANCE_M
 ) -> DataFrame:
     """Count each place's neighbours with a blurred edge, at a cost that does not grow with the density."""
-    return count_neighbors(place_points(read_table(spark, data_dir, "places"), on_map_only=True), radius_m, tolerance_m)
+    points = place_points(read_table(spark, data_dir, "places"), on_map_only=True)
+    return count_neighbors(snap_points(points, tolerance_m), radius_m)
 
 
 def density_closure_rates(spark: SparkSession, data_dir: str) -> DataFrame:

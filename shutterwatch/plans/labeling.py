@@ -14,7 +14,7 @@ from shutterwatch.operators.flatten import place_points
 from shutterwatch.operators.joins import lookup
 from shutterwatch.operators.matching import label_from_entries, label_from_searches, match_keys
 from shutterwatch.operators.work_queue import work_queue, workload
-from shutterwatch.plans.capture import captured_answers
+from shutterwatch.plans.inputs import CITY_LABELS, all_labels, captured_answers
 from shutterwatch.sources.store import Store
 from shutterwatch.sources.tables import read_table
 
@@ -69,7 +69,7 @@ def label_places_cache_only(spark: SparkSession, data_dir: str, *, out_dir: str
 def label_places_resume(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Finish a stopped labelling run: keep what ``place_labels`` holds and label each city's other places."""
     store = Store(spark, out_dir)
-    table = store.table("resumed_city_labels", "city")
+    table = store.table(CITY_LABELS, "city")
     outcome = ("label", "match_status", "match_score")
     pair = {"city": "city", "place_id": "place_id"}
 
@@ -78,7 +78,7 @@ def label_places_resume(spark: SparkSession, data_dir: str, *, out_dir: str | No
         return labels.select(*pair, *outcome, F.lit("new").alias("origin"))
 
     earliest = F.min_by(F.struct(*outcome), "label_id").alias("earliest")
-    checkpoint = read_table(spark, data_dir, "place_labels").groupBy(*pair).agg(earliest)
+    checkpoint = all_labels(store, data_dir).groupBy(*pair).agg(earliest)
     table.append_missing(checkpoint.select(*pair, "earliest.*", F.lit("checkpoint").alias("origin")), pair)
     table.append_missing(match_keys(_city_places(spark, data_dir), keep=["city"]), pair, label)
     return table.read_all()
@@ -122,34 +122,36 @@ def labeling_work_queue(spark: SparkSession, data_dir: str, *, start: int = 0, l
     return work_queue(_city_places(spark, data_dir), ["city"], start, limit)
 
 
-def labeling_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+def labeling_workload(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Show per city how far labelling has come and how many provider calls are still needed."""
-    counts = workload(_city_places(spark, data_dir), read_table(spark, data_dir, "place_labels"))
+    counts = workload(_city_places(spark, data_dir), all_labels(Store(spark, out_dir), data_dir))
     return read_table(spark, data_dir, "city_boxes").select("city").join(counts, "city", "left").fillna(0)
 
 
 def label_drift(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Compare the stored training labels with what the provider's captured answers say now."""
-    stored = trusted_labels(read_table(spark, data_dir, "place_labels")).selectExpr(
+    store = Store(spark, out_dir)
+    stored = trusted_labels(all_labels(store, data_dir)).selectExpr(
         "id AS place_id", "match_status AS stored_status", "label AS stored_label"
     )
     groups = ["stored_status", "stored_label"]
     keys = match_keys(read_table(spark, data_dir, "places")).join(stored, "place_id")
-    fresh = label_from_searches(keys, *captured_answers(Store(spark, out_dir), data_dir), keep=groups)
+    fresh = label_from_searches(keys, *captured_answers(store, data_dir), keep=groups)
     counts = value_counts(fresh, *groups, F.coalesce("label", F.lit("none")).alias("fresh_label"), name="n_places")
     return with_share(counts, groups, "n_places")
 
 
-def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_distribution(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Count the labels (null included) and match statuses in each city's checkpoint."""
-    cells = read_table(spark, data_dir, "place_labels").unpivot("city", ["label", "match_status"], "field", "value")
+    cells = all_labels(Store(spark, out_dir), data_dir).unpivot("city", ["label", "match_status"], "field", "value")
     counts = value_counts(cells.where("field = 'label' OR value IS NOT NULL"), "city", "field", "value")
     return with_share(counts, ["city", "field"])
 
 
 def city_label_summary(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Summarise the labels of every city that has places, and report the cities without any."""
-    labels = read_table(spark, data_dir, "place_labels")
+    store = Store(spark, out_dir)
+    labels = all_labels(store, data_dir)
     tallies = label_flags(F.col("label"))
     per_place = labels.groupBy("city", F.col("place_id").alias("id")).agg(
         F.count("*").alias("n_merged"),
@@ -166,7 +168,6 @@ def city_label_summary(spark: SparkSession, data_dir: str, *, out_dir: str | Non
         *[F.coalesce(merged[name], F.lit(0)).alias(name) for name in ("n_merged", *tallies)],
         *[(merged[part] / merged["n_merged"]).alias(name) for name, part in ratios.items()],
     )
-    store = Store(spark, out_dir)
     summary = store.table("city_label_summary").write(summary.where(F.col("n_places") > 0))
     store.report(cities_without_labels=summary.where("NOT has_labels").select("city", "n_places"))
     return summary

@@ -91,7 +91,7 @@ def merge_release_update(
     )
     merged = materialize(history.merge_release(stored, flatten_places(places, as_of)))
     if not merged.where("is_news").isEmpty():
-        table.write(merged.drop("action", "is_news"))
+        table.add(merged.drop("action", "is_news"))
     return merged.select("id", "action", "name", "category_primary", "website", "phone", "source_count", "last_update")
 
 

@@ -12,8 +12,9 @@ from shutterwatch.operators.counts import value_counts
 from shutterwatch.operators.flatten import DEFAULT_AS_OF
 from shutterwatch.operators.metrics import DECISION_THRESHOLD
 from shutterwatch.operators.ranking import rank_all
+from shutterwatch.plans.inputs import feature_rows, training_rows
 from shutterwatch.plans.training import load_model, save_model
-from shutterwatch.plans.training_data import assemble_scoring_set, feature_rows, training_rows
+from shutterwatch.plans.training_data import assemble_scoring_set
 from shutterwatch.session import materialize
 from shutterwatch.sources.store import Store
 

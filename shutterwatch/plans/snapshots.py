@@ -55,7 +55,7 @@ def snapshot_one_hot(spark: SparkSession, data_dir: str, *, out_dir: str | None
     features = snapshot_feature_table(spark, data_dir, include_base=False)
     rows = materialize(features.select("pair_id", "label", *models.FOREST_CATEGORIES))
     encoding = OneHotEncoding.fit(rows.where(models.has_class()), models.FOREST_CATEGORIES)
-    Store(spark, out_dir).table("one_hot_vocabulary").write(encoding.vocabulary)
+    Store(spark, out_dir).table("one_hot_vocabulary").add(encoding.vocabulary)
     return encoding.transform(rows, "active").select("pair_id", F.lit(encoding.width).alias("width"), "active")
 
 
@@ -64,7 +64,7 @@ def snapshot_char_tfidf(spark: SparkSession, data_dir: str, *, out_dir: str | No
     features = snapshot_feature_table(spark, data_dir, include_base=False)
     rows = materialize(features.select("pair_id", *models.TEXT_FIELDS.values()))
     encoding = CharTfidfEncoding.fit(rows, "pair_id", models.TEXT_FIELDS)
-    Store(spark, out_dir).table("gram_vocabulary").write(encoding.vocabulary)
+    Store(spark, out_dir).table("gram_vocabulary").add(encoding.vocabulary)
     return encoding.transform(rows).drop("position")
 
 
@@ -73,7 +73,7 @@ def scale_snapshot_deltas(spark: SparkSession, data_dir: str, *, out_dir: str |
     rows = materialize(snapshot_feature_table(spark, data_dir).select("pair_id", *CHANGE_COLUMNS))
     scaling = UnitVarianceScaling.fit(rows, CHANGE_COLUMNS)
     divisors = spark.createDataFrame(list(scaling.divisors.items()), "feature string, divisor double")
-    Store(spark, out_dir).table("change_divisors").write(divisors)
+    Store(spark, out_dir).table("change_divisors").add(divisors)
     return rows.select("pair_id", *scaling.scaled())
 
 

@@ -13,7 +13,7 @@ from shutterwatch.models.validation import judge_labels, out_of_fold_scores
 from shutterwatch.operators import metrics
 from shutterwatch.operators.flatten import DEFAULT_AS_OF
 from shutterwatch.operators.splits import with_holdout
-from shutterwatch.plans.training_data import training_rows
+from shutterwatch.plans.inputs import training_rows
 from shutterwatch.session import materialize, side_by_side
 from shutterwatch.sources.store import Store
 

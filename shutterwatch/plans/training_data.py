@@ -9,12 +9,11 @@ from shutterwatch.models.closure import SOURCE_PREFIX
 from shutterwatch.operators import assembly
 from shutterwatch.operators.counts import value_counts
 from shutterwatch.operators.encoders import MultiHotEncoding, TargetEncoding, class_counts, cross_fit_rates
-from shutterwatch.operators.flatten import DEFAULT_AS_OF, flatten_attributes
+from shutterwatch.operators.flatten import DEFAULT_AS_OF
 from shutterwatch.operators.splits import FOLDS, SEED, TEST_SHARE, with_folds, with_holdout
-from shutterwatch.plans.websites import current_cache
+from shutterwatch.plans.inputs import all_labels, current_cache, flat_places, labeled_places, training_rows
 from shutterwatch.session import materialize
 from shutterwatch.sources.store import Store
-from shutterwatch.sources.tables import read_table
 
 _PLAIN_SIGNALS = ("has_website", "has_phone", "has_email", "has_social", "has_brand", "has_address", "contact_richness")
 
@@ -34,45 +33,51 @@ def assemble_scoring_set(
 ) -> DataFrame:
     """Assemble the places that the provider could not call open or closed, with the training features."""
     store = Store(spark, out_dir)
-    places = flatten_attributes(read_table(spark, data_dir, "places"), as_of)
-    scoring = assembly.scoring_table(places, read_table(spark, data_dir, "place_labels"), current_cache(store, data_dir))
-    return store.table("scoring_set").write(scoring)
+    places, labels = flat_places(store, data_dir, as_of), all_labels(store, data_dir)
+    return store.table("scoring_set").write(assembly.scoring_table(places, labels, current_cache(store, data_dir)))
 
 
 def source_multi_hot(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Encode which data sources track each training place as one flag per source."""
-    rows = labeled_places(spark, data_dir)
+    store = Store(spark, out_dir)
+    rows = labeled_places(store, data_dir)
     encoding = MultiHotEncoding.fit(rows, "source_datasets")
     vocabulary = spark.range(1).select(F.posexplode(encoding.values()).alias("position", "dataset"))
-    Store(spark, out_dir).table("source_vocabulary").write(vocabulary)
+    store.table("source_vocabulary").add(vocabulary)
     return rows.select("id", encoding.flags().alias("flags"), encoding.present(SOURCE_PREFIX).alias("features"))
 
 
 def category_target_encoding(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Give every category its closure rate, smoothed towards the overall rate."""
-    labels = assembly.trusted_labels(read_table(spark, data_dir, "place_labels"))
-    places = flatten_attributes(read_table(spark, data_dir, "places")).join(labels, "id", "left")
+    store = Store(spark, out_dir)
+    places = flat_places(store, data_dir).join(assembly.trusted_labels(all_labels(store, data_dir)), "id", "left")
     encoding = TargetEncoding.fit(places, "category_primary")
     mapping = encoding.rates.withColumn("overall_rate", F.lit(encoding.overall_rate).cast("double"))
-    return Store(spark, out_dir).table("category_rates").write(mapping).drop("overall_rate")
+    return store.table("category_rates").write(mapping).drop("overall_rate")
 
 
-def category_cross_fit_encoding(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
+def category_cross_fit_encoding(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, seed: int = SEED
+) -> DataFrame:
     """Target-encode each training row's category without letting its own label leak into the value."""
-    rows = materialize(with_folds(labeled_places(spark, data_dir).select("id", "category_primary", "y"), seed=seed))
-    return cross_fit_rates(rows, "category_primary", "encoded")
+    rows = labeled_places(Store(spark, out_dir), data_dir).select("id", "category_primary", "y")
+    return cross_fit_rates(materialize(with_folds(rows, seed=seed)), "category_primary", "encoded")
 
 
 def stratified_holdout_split(
-    spark: SparkSession, data_dir: str, *, test_share: float = TEST_SHARE, seed: int = SEED
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Split the labelled places into train and test at random, with exact class proportions."""
-    return with_holdout(labeled_places(spark, data_dir).select("id", "city", "y"), test_share=test_share, seed=seed)
+    rows = labeled_places(Store(spark, out_dir), data_dir).select("id", "city", "y")
+    return with_holdout(rows, test_share=test_share, seed=seed)
 
 
-def stratified_folds(spark: SparkSession, data_dir: str, *, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+def stratified_folds(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, folds: int = FOLDS, seed: int = SEED
+) -> DataFrame:
     """Deal the labelled places into shuffled folds with equal class proportions."""
-    return with_folds(labeled_places(spark, data_dir).select("id", "city", "y"), folds=folds, seed=seed)
+    rows = labeled_places(Store(spark, out_dir), data_dir).select("id", "city", "y")
+    return with_folds(rows, folds=folds, seed=seed)
 
 
 def closure_signal_profile(
@@ -87,24 +92,3 @@ def closure_signal_profile(
     training = training_rows(Store(spark, out_dir), data_dir, as_of).withColumns(derived)
     signals = training.unpivot("y", [*_PLAIN_SIGNALS, *derived], "signal", "value")
     return class_counts(signals, "signal", "value").withColumn("closure_rate", F.expr("n_closed / n_rows"))
-
-
-def labeled_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat columns of every place that has a trusted label, with that label."""
-    places = flatten_attributes(read_table(spark, data_dir, "places"))
-    return assembly.training_labels(places, read_table(spark, data_dir, "place_labels"))
-
-
-def training_rows(store: Store, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The training table; raises ``ValueError`` if nothing has been labelled yet."""
-    labels = read_table(store.spark, data_dir, "place_labels")
-    if labels.isEmpty():
-        raise ValueError(f"No city has labels in {data_dir}; run a labelling job first")
-    places = flatten_attributes(read_table(store.spark, data_dir, "places"), as_of)
-    return assembly.training_table(places, labels, current_cache(store, data_dir))
-
-
-def feature_rows(store: Store, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The features of every place, which need neither labels nor provider data."""
-    places = flatten_attributes(read_table(store.spark, data_dir, "places"), as_of)
-    return assembly.place_features(places, current_cache(store, data_dir))

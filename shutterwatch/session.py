@@ -22,6 +22,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM interprets longer methods instead of compiling them; the JSON projections would exceed this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column expression slows down wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -66,6 +68,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
+    """Mark rows of a known size for broadcast, if that is within the session's threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows.hint("broadcast") if size_bytes <= threshold else rows
+
+
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:

@@ -48,9 +48,9 @@ class Store:
         """Keep summaries as tables under ``reports/`` and log their first rows."""
 
         def publish(name: str) -> None:
-            stored = self.table(f"reports/{name}").write(reports[name])
+            self.table(f"reports/{name}").add(reports[name])
             if log.isEnabledFor(logging.INFO):
-                log.info("%s\n%s", name, stored.limit(_LOGGED_ROWS).toPandas().to_string(index=False))
+                log.info("%s\n%s", name, self.read_report(name).limit(_LOGGED_ROWS).toPandas().to_string(index=False))
 
         side_by_side(self.spark, publish, reports)
 
@@ -92,8 +92,8 @@ class StoredTable:
         yield folder
         folders.write_json(self.spark, f"{folder}/{_MARKER}", notes or {})
 
-    def write(self, rows: DataFrame, number: int | None = None, parts: Sequence[str] = ()) -> DataFrame:
-        """Add a version and return its rows as stored.
+    def add(self, rows: DataFrame, number: int | None = None, parts: Sequence[str] = ()) -> str:
+        """Store rows as a new version and return its folder.
 
         A stream passes its batch id as ``number``, so that a repeated batch counts once. ``parts``
         names the values of the folder column that this version replaces, even those without rows.
@@ -103,7 +103,11 @@ class StoredTable:
             writer = rows.hint("rebalance", self.folder_per).write.partitionBy(self.folder_per)
         with self.new_version(number, {"schema": rows.schema.jsonValue(), "parts": list(parts)}) as folder:
             writer.parquet(folder)
-        return self._scan([folder]).drop("version")
+        return folder
+
+    def write(self, rows: DataFrame, number: int | None = None, parts: Sequence[str] = ()) -> DataFrame:
+        """Like :meth:`add`, but return the rows as stored."""
+        return self._scan([self.add(rows, number, parts)]).drop("version")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest version (numbered below ``before``)."""
@@ -132,7 +136,7 @@ class StoredTable:
             rows = rows.join(done, list(keys), "left_anti")
             if rows.isEmpty():
                 return
-        self.write(build(rows))
+        self.add(build(rows))
 
     def ensure_parts(
         self, wanted: Sequence[str], build: Callable[[Sequence[str]], DataFrame], refresh: bool = False

@@ -10,10 +10,9 @@ from shutterwatch.operators.assembly import place_features
 from shutterwatch.operators.flatten import DEFAULT_AS_OF, flatten_attributes
 from shutterwatch.operators.history import last_known
 from shutterwatch.operators.matching import label_from_searches, match_keys
-from shutterwatch.plans.capture import captured_answers
+from shutterwatch.plans.inputs import captured_answers, current_cache
 from shutterwatch.plans.scoring import fit_on_all_labels, with_status
 from shutterwatch.plans.training import load_model, save_model
-from shutterwatch.plans.websites import current_cache
 from shutterwatch.sources.store import Store
 from shutterwatch.streaming.arrivals import FileStream, hand_over
 
@@ -31,7 +30,7 @@ def stream_label_places(
         return match_keys(places).dropDuplicates(["place_id"])
 
     def label(keys: DataFrame, number: int) -> None:
-        table.write(label_from_searches(hand_over(keys, store), *answers), number)
+        table.add(label_from_searches(hand_over(keys, store), *answers), number)
 
     FileStream(store, "labels", "places", unseen, label).run(data_dir, inbox)
     return table.read_all()
@@ -58,7 +57,7 @@ def stream_score_places(
 
     def score(places: DataFrame, number: int) -> None:
         scored = model.score(place_features(hand_over(places, store), cache))
-        table.write(with_status(scored.select("id", "p_closed")), number)
+        table.add(with_status(scored.select("id", "p_closed")), number)
 
     FileStream(store, "scores", "places", unseen, score).run(data_dir, inbox)
     return table.read_all()
@@ -78,6 +77,6 @@ def stream_release_catalog(
         sightings = history.selectExpr("id", "release", "names.primary AS name", "categories.primary AS category")
         return last_known(sightings.dropDuplicates(["id", "release"]), F.col("name"), F.col("category"))
 
-    FileStream(store, "release_catalog", "place_history", catalog, table.write).run(data_dir, inbox)
+    FileStream(store, "release_catalog", "place_history", catalog, table.add).run(data_dir, inbox)
     newest = table.read_all().agg(F.max("last_release")).scalar()
     return table.read_upserted(["id"]).withColumn("removed", F.col("last_release") < newest)

@@ -33,7 +33,7 @@ def stream_url_liveness(
             "n_dead",
         )
 
-    FileStream(store, "url_liveness", "url_probes", per_url, table.write).run(data_dir, inbox)
+    FileStream(store, "url_liveness", "url_probes", per_url, table.add).run(data_dir, inbox)
     return table.read_upserted(["url"])
 
 
@@ -56,5 +56,5 @@ def stream_probe_hours(
             (100.0 * F.count_if(~is_alive(status)) / F.count("*")).alias("percent_dead"),
         )
 
-    FileStream(store, "probe_hours", "url_probes", per_hour, table.write).run(data_dir, inbox)
+    FileStream(store, "probe_hours", "url_probes", per_hour, table.add).run(data_dir, inbox)
     return table.read_upserted(["hour_start"])

@@ -35,7 +35,7 @@ def stream_label_progress(
             so_far = summary.read(before=number).drop("closure_rate")
             entries = entries.unionByName(_contributions(previous, -1)).unionByName(so_far)
         totals = entries.groupBy("city").agg(*[F.sum(name).alias(name) for name in entries.columns[1:]])
-        summary.write(totals.withColumn("closure_rate", F.expr("n_closed / n_places")), number)
+        summary.add(totals.withColumn("closure_rate", F.expr("n_closed / n_places")), number)
 
     FileStream(store, "label_progress", "place_labels", per_place, update).run(data_dir, inbox)
     return summary.read()

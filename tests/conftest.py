@@ -53,7 +53,7 @@ def out_dir(tmp_path):
 
 
 @pytest.fixture
-def settings(spark):
+def session_settings(spark):
     """Changes session settings until the end of the test."""
     before = {}
 

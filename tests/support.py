@@ -1,19 +1,24 @@
 """Builders for small input tables, and comparisons with DuckDB and with plain Python."""
 
+import itertools
 import math
 import struct
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shutterwatch.operators.snapshots import BASE_CELLS, CELLS
+from shutterwatch.sources import folders
 from shutterwatch.sources.tables import SCHEMAS
 
 SNAPSHOT_SCHEMA = "pair_id bigint, id string, base_id string, label bigint, confidence double, " + ", ".join(
@@ -96,6 +101,25 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
+def files_under(folder):
+    """The files below a folder, each with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+@contextmanager
+def stopped_while_writing(table, skip=0):
+    """Make a job fail after it has written a version of that table but before it has marked it complete."""
+    write_json, writes = folders.write_json, itertools.count()
+
+    def fail(spark, path, content):
+        if f"/{table}/" in path and next(writes) >= skip:
+            raise InterruptedError("stopped by the test")
+        write_json(spark, path, content)
+
+    with mock.patch.object(folders, "write_json", fail), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def final_plan(rows):
     """The physical plan as adaptive execution left it."""
     rows.collect()
@@ -109,6 +133,14 @@ def distances(lat, lon, lats, lons):
     return 2 * 6378137 * np.arcsin(np.sqrt(np.clip(spread, 0, 1)))
 
 
+def smoothed(group, everyone):
+    """The empirical Bayes blend of a group's mean label with everyone's."""
+    if len(group) == 0 or np.var(everyone) == 0:
+        return np.mean(everyone)
+    trust = len(group) / (len(group) + np.var(group) / np.var(everyone))
+    return trust * np.mean(group) + (1 - trust) * np.mean(everyone)
+
+
 def roc_area(y, score):
     is_closed, ranks = np.asarray(y) == 1, pd.Series(np.asarray(score)).rank().to_numpy()
     n_closed, n_open = is_closed.sum(), (~is_closed).sum()
