@@ -1,10 +1,11 @@
-"""Points, boxes and distances on a sphere, in built-in expressions only."""
+"""Points, boxes and distances on a sphere."""
 
 from __future__ import annotations
 
 import math
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,6 +63,13 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(clamp(spread, 0.0, 1.0)))
 
 
+def haversine_array(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
+    """:func:`haversine_m` for arrays inside a task."""
+    north, east = np.sin(np.radians(lat2 - lat1) / 2), np.sin(np.radians(lon2 - lon1) / 2)
+    spread = north * north + np.cos(np.radians(lat1)) * np.cos(np.radians(lat2)) * (east * east)
+    return 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(spread.clip(0, 1)))
+
+
 def round_distance(metres: Column) -> Column:
     """The distance in whole micrometres, so that floating-point noise decides no tie or cut-off."""
     return F.rint(metres * 1e6) / 1e6
@@ -73,6 +81,12 @@ def cartesian(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
     return ring * F.cos(F.radians(lon)), ring * F.sin(F.radians(lon)), EARTH_RADIUS_M * F.sin(F.radians(lat))
 
 
+def unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+    """The points' directions from the Earth's centre, one per column; their products are the cosines of arcs."""
+    lat, lon = np.radians(lat), np.radians(lon)
+    return np.array([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+
+
 def chord_of_arc(metres: Column) -> Column:
     """The straight-line length that belongs to a great-circle distance."""
     return 2 * EARTH_RADIUS_M * F.sin(F.least(metres / (2 * EARTH_RADIUS_M), F.lit(math.pi / 2)))

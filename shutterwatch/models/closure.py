@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shutterwatch.functions.numbers import flag
+from shutterwatch.functions.numbers import flag, leading_bits
 from shutterwatch.functions.vectors import positive_probability
 from shutterwatch.operators.encoders import MultiHotEncoding, OneHotEncoding, TargetEncoding, cross_fit_rates
 from shutterwatch.operators.splits import FOLDS, SEED, with_folds
@@ -42,6 +42,10 @@ NUMERIC_FEATURES = (
 # and alive, so a single split can put an unchecked website on either side.
 UNKNOWN = 0.5
 
+# Trees see only which bin a value is in, so values are rounded to within 3 percent; counts up to 32 stay
+# exact. Many places then have equal features, and the rows to learn from stop growing with the data.
+_SIGNIFICANT_BITS = 5
+
 # The logistic loss of a row curves by at most this much per unit of its weight.
 _MAX_CURVATURE = 0.25
 
@@ -96,8 +100,9 @@ class FeatureEncoders:
                 encoded = cross_fit_rates(encoded, encoding.column, output)
             else:
                 encoded = encoding.transform(encoded, output)
-        numbers = [f"coalesce({name}, {UNKNOWN}D)" for name in (*self.numeric, *(f"{e.column}_rate" for e in self.rates))]
-        parts = [F.expr(f"array({', '.join(numbers)})"), self.sources.flags()]
+        columns = (*self.numeric, *(f"{encoding.column}_rate" for encoding in self.rates))
+        numbers = [leading_bits(f"coalesce({column}, {UNKNOWN}D)", _SIGNIFICANT_BITS) for column in columns]
+        parts = [F.array(*numbers), self.sources.flags()]
         if self.one_hot:
             encoded = self.one_hot.transform(encoded, "active")
             positions = F.sequence(F.lit(0), F.lit(self.one_hot.width - 1))
@@ -125,27 +130,13 @@ class ClosureModel:
     @classmethod
     def fit(cls, training: DataFrame, spec: ModelSpec = ModelSpec()) -> ClosureModel:
         """Learn from rows with ``id``, ``y``, ``weight`` and the spec's features."""
-        needed = training.select("id", "y", "weight", "source_datasets", *spec.numeric, *spec.rated, *spec.one_hot)
-        tenths = with_folds(needed, folds=2 * FOLDS, seed=spec.seed + 1)
-        rows = materialize(
-            tenths.withColumns(
-                {
-                    "held_back": F.col("fold") == 2 * FOLDS - 1,
-                    "fold": F.col("fold") % FOLDS,
-                    "weight": F.col("weight") * F.when(F.col("y") == 1, spec.positive_weight).otherwise(1.0),
-                }
-            )
-        )
+        rows = materialize(_with_roles(training, spec))
         n_rows, n_held_back, fitted_weight = rows.agg(
             F.count("*"), F.count_if("held_back"), F.sum(F.when(~F.col("held_back"), F.col("weight")))
         ).first()
         if not n_rows:
             raise ValueError("There are no labelled places to train on")
 
-        encoders = FeatureEncoders.fit(rows, spec)
-        # Every tree takes several passes, so equal rows are merged into one with their total weight.
-        distinct = encoders.transform(rows, cross_fit=True).groupBy("values", "y", "held_back")
-        examples = distinct.agg(F.sum("weight").alias("weight")).sortWithinPartitions("values", "y", "held_back")
         booster = GBTClassifier(
             labelCol="y",
             weightCol="weight",
@@ -159,8 +150,8 @@ class ClosureModel:
         )
         if n_held_back:
             booster.setValidationIndicatorCol("held_back")
-        trees = booster.fit(materialize(examples.withColumn("features", array_to_vector(F.col("values"))).drop("values")))
-        return cls(spec, encoders, trees)
+        encoders = FeatureEncoders.fit(rows, spec)
+        return cls(spec, encoders, booster.fit(materialize(_merged_examples(rows, encoders))))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``p_closed`` to rows that have the model's features."""
@@ -208,3 +199,23 @@ class ClosureModel:
         sources = MultiHotEncoding("source_datasets", description["sources"])
         trees = GBTClassificationModel.load(f"{folder}/trees")
         return cls(spec, FeatureEncoders(spec.numeric, rates, sources, one_hot), trees)
+
+
+def _with_roles(training: DataFrame, spec: ModelSpec) -> DataFrame:
+    """The columns to learn from, with the final ``weight``, a ``fold`` for the encoders and the ``held_back`` mark."""
+    needed = training.select("id", "y", "weight", "source_datasets", *spec.numeric, *spec.rated, *spec.one_hot)
+    return with_folds(needed, folds=2 * FOLDS, seed=spec.seed + 1).withColumns(
+        {
+            "held_back": F.col("fold") == 2 * FOLDS - 1,
+            "fold": F.col("fold") % FOLDS,
+            "weight": F.col("weight") * F.when(F.col("y") == 1, spec.positive_weight).otherwise(1.0),
+        }
+    )
+
+
+def _merged_examples(rows: DataFrame, encoders: FeatureEncoders) -> DataFrame:
+    """Every tree takes several passes, so equal rows are merged into one with their total weight."""
+    alike = ["values", "y", "held_back"]
+    merged = encoders.transform(rows, cross_fit=True).groupBy(*alike).agg(F.sum("weight").alias("weight"))
+    features = array_to_vector(F.col("values")).alias("features")
+    return merged.sortWithinPartitions(*alike).select(features, "y", "held_back", "weight")

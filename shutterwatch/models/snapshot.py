@@ -1,12 +1,23 @@
-"""Classifiers that predict closure from how a place changed between two snapshots."""
+"""Classifiers that predict closure from how a place changed between two snapshots.
+
+:class:`SnapshotEncoders` turn rows of the snapshot feature table into examples, which have
+``pair_id``, ``label`` and a ``features`` vector. The classifiers learn from examples and score them.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-
-from pyspark.ml.classification import LogisticRegression, ProbabilisticClassificationModel, RandomForestClassifier
-from pyspark.sql import Column, DataFrame
+from functools import partial, reduce
+
+from pyspark.ml.classification import (
+    LogisticRegression,
+    LogisticRegressionModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shutterwatch.functions.vectors import positive_probability, sparse_vector
@@ -14,15 +25,22 @@ from shutterwatch.operators.counts import value_counts, with_share
 from shutterwatch.operators.encoders import CharTfidfEncoding, OneHotEncoding, UnitVarianceScaling
 from shutterwatch.operators.snapshots import CHANGE_COLUMNS
 from shutterwatch.operators.splits import SEED
-from shutterwatch.session import materialize, shuffle_partitions
+from shutterwatch.session import materialize, shuffle_partitions, side_by_side
 
 TEXT_FIELDS = {"name": "name_primary", "category": "category_primary"}
 LOGISTIC_CATEGORIES = ("country", "region")
 FOREST_CATEGORIES = ("country", "region", "category_primary")
 MODEL_INPUTS = ("name_primary", *FOREST_CATEGORIES, *CHANGE_COLUMNS)
 
+FOREST_TREES = 500
 # The deepest tree that MLlib can grow.
 MAX_TREE_DEPTH = 30
+# A forest is held in one process's memory, so on large data its leaves grow in size rather than in number.
+MAX_LEAVES = 4096
+
+_GROVES = 8
+# The solvers exchange statistics per partition in every pass, which costs more than a small partition saves.
+_MIN_PARTITION_ROWS = 25_000
 
 
 def has_class() -> Column:
@@ -41,97 +59,129 @@ def class_weights(pairs: DataFrame) -> DataFrame:
 class SnapshotEncoders:
     """Lays the changes, the one-hot columns and optionally the text grams end to end in a sparse vector."""
 
-    scaling: UnitVarianceScaling | None
     one_hot: OneHotEncoding
-    text: CharTfidfEncoding | None
+    scaling: UnitVarianceScaling | None = None
+    text: CharTfidfEncoding | None = None
+
+    @classmethod
+    def for_logistic(cls, train: DataFrame) -> SnapshotEncoders:
+        """Country and region, the scaled changes, and the grams of name and category."""
+        fits = [
+            partial(OneHotEncoding.fit, columns=LOGISTIC_CATEGORIES),
+            partial(UnitVarianceScaling.fit, columns=CHANGE_COLUMNS),
+            partial(CharTfidfEncoding.fit, fields=TEXT_FIELDS),
+        ]
+        return cls(*side_by_side(train.sparkSession, lambda fit: fit(train), fits))
+
+    @classmethod
+    def for_forest(cls, train: DataFrame) -> SnapshotEncoders:
+        """Country, region and category, and the changes as they are."""
+        return cls(OneHotEncoding.fit(train, FOREST_CATEGORIES))
 
-    def transform(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The columns in ``keep`` and the vector, as ``features``."""
-        encoded = self.one_hot.transform(rows, "active")
+    def transform(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The rows as examples, with the columns in ``keep`` besides."""
+        encoded, size = self.one_hot.transform(rows, "active"), len(CHANGE_COLUMNS)
         changes = F.array(*(self.scaling.scaled() if self.scaling else CHANGE_COLUMNS))
-        parts = [
-            F.transform(changes, lambda value, index: _entry(index, value)),
-            F.transform("active", lambda position: _entry(len(CHANGE_COLUMNS) + position, F.lit(1.0))),
-        ]
-        size = len(CHANGE_COLUMNS) + self.one_hot.width
+        indices = [F.sequence(F.lit(0), F.lit(size - 1)), _shifted("active", size)]
+        values = [changes, F.array_repeat(F.lit(1.0), F.size("active"))]
+        size += self.one_hot.width
         if self.text:
-            grams = F.sort_array(F.collect_list(_entry(size + F.col("position"), F.col("weight")))).alias("grams")
-            encoded = encoded.join(self.text.transform(rows).groupBy("pair_id").agg(grams), "pair_id", "left")
-            parts.append(F.coalesce("grams", F.array()))
+            encoded = self.text.transform(encoded, "grams")
+            indices.append(_shifted("grams.position", size))
+            values.append(F.col("grams.weight"))
             size += self.text.width
-        filled = encoded.select(*keep, F.filter(F.concat(*parts), lambda entry: entry["value"] != 0).alias("entries"))
-        vector = sparse_vector(size, F.col("entries.index"), F.col("entries.value"))
-        return filled.select(*keep, vector.alias("features"))
+        vector = sparse_vector(size, F.concat(*indices), F.concat(*values))
+        return encoded.select("pair_id", "label", *keep, vector.alias("features"))
 
 
 @dataclass(frozen=True)
-class SnapshotClassifier:
-    """A fitted classifier together with its encoders."""
-
-    encoders: SnapshotEncoders
-    model: ProbabilisticClassificationModel
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``p_closed`` to rows of the snapshot feature table."""
-        scored = self.model.transform(self.encoders.transform(rows, rows.columns))
-        return scored.select(*rows.columns, positive_probability().alias("p_closed"))
+class SnapshotLogistic:
+    """Logistic regression with an L2 penalty and balanced classes."""
+
+    regression: LogisticRegressionModel
+
+    @classmethod
+    def fit(
+        cls, examples: DataFrame, inverse_penalty: float = 1.0, max_iterations: int = 2000, tolerance: float = 1e-4
+    ) -> SnapshotLogistic:
+        """``inverse_penalty`` is the usual C, which weighs the summed loss; MLlib penalises the mean loss."""
+        weighted, n_rows = _balanced(examples)
+        regression = LogisticRegression(
+            weightCol="weight",
+            regParam=1 / (inverse_penalty * n_rows),
+            standardization=False,
+            maxIter=max_iterations,
+            tol=tolerance,
+        )
+        return cls(regression.fit(weighted))
+
+    def score(self, examples: DataFrame) -> DataFrame:
+        """Add ``p_closed``."""
+        return self.regression.transform(examples).select(*examples.columns, positive_probability().alias("p_closed"))
 
 
-def fit_logistic(
-    train: DataFrame, inverse_penalty: float = 1.0, max_iterations: int = 2000, tolerance: float = 1e-4
-) -> SnapshotClassifier:
-    """L2-penalised logistic regression on name and category grams, country, region and the scaled changes.
+@dataclass(frozen=True)
+class SnapshotForest:
+    """A random forest of deep trees with balanced classes.
 
-    ``inverse_penalty`` is the usual C, which weighs the summed loss; MLlib penalises the mean loss.
+    MLlib coordinates all nodes of a forest in one thread. The trees are independent, so they are grown
+    side by side in several groves, each on all the rows.
     """
-    weight, n_rows = _balancing_weight(train)
-    encoders = SnapshotEncoders(
-        UnitVarianceScaling.fit(train, CHANGE_COLUMNS),
-        OneHotEncoding.fit(train, LOGISTIC_CATEGORIES),
-        CharTfidfEncoding.fit(train, "pair_id", TEXT_FIELDS),
-    )
-    regression = LogisticRegression(
-        weightCol="weight",
-        regParam=1 / (inverse_penalty * n_rows),
-        standardization=False,
-        maxIter=max_iterations,
-        tol=tolerance,
-    )
-    return SnapshotClassifier(encoders, regression.fit(_examples(train, encoders, weight)))
-
-
-def fit_forest(train: DataFrame, trees: int = 500, min_leaf_rows: int = 2, seed: int = SEED) -> SnapshotClassifier:
-    """A random forest of deep trees on country, region, category and the unscaled changes."""
-    weight, _ = _balancing_weight(train)
-    encoders = SnapshotEncoders(None, OneHotEncoding.fit(train, FOREST_CATEGORIES), None)
-    forest = RandomForestClassifier(
-        weightCol="weight",
-        numTrees=trees,
-        maxDepth=MAX_TREE_DEPTH,
-        minInstancesPerNode=min_leaf_rows,
-        seed=seed,
-        # Rows remember their node, so that the growing forest is not sent along with every task.
-        cacheNodeIds=True,
-    )
-    return SnapshotClassifier(encoders, forest.fit(_examples(train, encoders, weight)))
-
-
-def _balancing_weight(train: DataFrame) -> tuple[Column, int]:
-    """The weight of a row, and the number of rows, which is also their total weight."""
-    classes = class_weights(train).where(has_class()).collect()
-    if not classes:
+
+    groves: Sequence[RandomForestClassificationModel]
+
+    @classmethod
+    def fit(
+        cls, examples: DataFrame, trees: int = FOREST_TREES, min_leaf_rows: int = 2, seed: int = SEED
+    ) -> SnapshotForest:
+        """Leaves get more than ``min_leaf_rows`` only where a tree could otherwise exceed :data:`MAX_LEAVES`."""
+        weighted, n_rows = _balanced(examples)
+
+        def grow(grove: int) -> RandomForestClassificationModel:
+            return RandomForestClassifier(
+                weightCol="weight",
+                numTrees=len(range(grove, trees, _GROVES)),
+                maxDepth=MAX_TREE_DEPTH,
+                minInstancesPerNode=max(min_leaf_rows, math.ceil(n_rows / MAX_LEAVES)),
+                # MLlib adds a partition's number to the seed, so the groves' seeds must lie far apart.
+                seed=seed + (grove << 24),
+                # Rows remember their node, so that the growing trees are not sent along with every task.
+                cacheNodeIds=True,
+            ).fit(weighted)
+
+        # Each running grove caches a copy of the rows, so no more run at once than it takes to fill the cores.
+        spark = examples.sparkSession
+        threads = math.ceil(spark.sparkContext.defaultParallelism / _partitions(spark, n_rows))
+        return cls(side_by_side(spark, grow, range(min(trees, _GROVES)), threads))
+
+    def score(self, examples: DataFrame) -> DataFrame:
+        """Add ``p_closed``, the mean over all trees. The groves vote apart, so a task holds only one of them."""
+
+        def vote(grove: RandomForestClassificationModel) -> DataFrame:
+            # Decimals add up to the same in any order.
+            votes = (grove.getNumTrees * positive_probability()).cast("decimal(18, 12)")
+            return materialize(grove.transform(examples).select("pair_id", votes.alias("votes")))
+
+        votes = reduce(DataFrame.unionByName, side_by_side(examples.sparkSession, vote, self.groves))
+        mean = F.sum("votes").cast("double") / sum(grove.getNumTrees for grove in self.groves)
+        return examples.join(votes.groupBy("pair_id").agg(mean.alias("p_closed")), "pair_id")
+
+
+def _balanced(examples: DataFrame) -> tuple[DataFrame, int]:
+    """The examples with a ``weight``, in a repeatable order; and their number, which is also their total weight."""
+    sizes = dict(value_counts(examples, "label").collect())
+    if not sizes:
         raise ValueError("There are no labelled snapshot pairs to train on")
-    weights = {row.label: row.class_weight for row in classes}
-    weight = F.when(F.col("label") == 1, weights.get(1, 0.0)).otherwise(weights.get(0, 0.0))
-    return weight, sum(row.n_rows for row in classes)
+    n_rows = sum(sizes.values())
+    class_size = F.when(F.col("label") == 1, sizes.get(1)).otherwise(sizes.get(0))
+    weighted = examples.withColumn("weight", n_rows / len(sizes) / class_size)
+    spread = weighted.repartition(_partitions(examples.sparkSession, n_rows), "pair_id")
+    return materialize(spread.sortWithinPartitions("pair_id")), n_rows
 
 
-def _examples(train: DataFrame, encoders: SnapshotEncoders, weight: Column) -> DataFrame:
-    """Spread evenly, as rows are small but costly, and sorted, so that the solver's sampling is repeatable."""
-    vectors = encoders.transform(train, ["pair_id", "label"]).withColumn("weight", weight)
-    spread = vectors.repartition(shuffle_partitions(train.sparkSession), "pair_id")
-    return materialize(spread.sortWithinPartitions("pair_id"))
+def _partitions(spark: SparkSession, n_rows: int) -> int:
+    return min(math.ceil(n_rows / _MIN_PARTITION_ROWS), shuffle_partitions(spark))
 
 
-def _entry(index: Column, value: Column) -> Column:
-    return F.struct(index.cast("int").alias("index"), value.cast("double").alias("value"))
+def _shifted(positions: str, offset: int) -> Column:
+    return F.transform(positions, lambda position: position + offset)

@@ -3,31 +3,29 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shutterwatch.operators.joins import lookup
-from shutterwatch.operators.ranking import top_in_groups
 from shutterwatch.operators.splits import SEED, shuffle_key
-from shutterwatch.session import materialize
+from shutterwatch.session import broadcast_if_small, materialize, shuffle_partitions, small_table
 
 log = logging.getLogger(__name__)
 
 CLUSTERS = 50
 MAX_ITERATIONS = 300
+TILE_SITES = 8192
 
 # A group is settled when moving its centres would lower its squared distance by less than this share.
-_SETTLED_GAIN = 1e-4
-# Starting centres are chosen among this many of a group's points; the iterations then see all of them.
-_SEEDING_POINTS = 1000
+_SETTLED_GAIN = 1e-3
 # Sums arrive in varying order; dropping the last bits makes the centres repeatable.
 _CENTER_DECIMALS = 10
+_CENTER_BYTES = 40
 
 
 def fit_centers(points: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
@@ -39,97 +37,122 @@ def fit_centers(points: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> DataF
         vectors = sites.select(array_to_vector(F.array("lat", "lon")).alias("features"), "weight")
         centers = np.round(kmeans.fit(vectors).clusterCenters(), _CENTER_DECIMALS).tolist()
     rows = [(cluster, *center) for cluster, center in enumerate(sorted(centers))]
-    return points.sparkSession.createDataFrame(rows, "cluster int, center_lat double, center_lon double")
+    return small_table(points.sparkSession, rows, "cluster int, center_lat double, center_lon double")
 
 
 def assign_clusters(points: DataFrame, centers: DataFrame) -> DataFrame:
     """Add the columns of each point's nearest row of :func:`fit_centers`."""
-    choices = centers.agg(_center_list(F.col("center_lat"), F.col("center_lon"))).scalar()
-    return _with_nearest(points.withColumn("centers", choices))
+    known = np.array([row[1:] for row in sorted(centers.collect())]).reshape(-1, 2)
 
+    def nearest(lat: pd.Series, lon: pd.Series) -> pd.Series:
+        return pd.Series(_squared_gaps(lat.to_numpy(), lon.to_numpy(), *known.T).argmin(axis=1))
 
-def cluster_groups(points: DataFrame, group: str, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
-    """Cluster each group's points apart and add ``cluster``, ``center_lat`` and ``center_lon``.
+    assigned = points.withColumn("cluster", F.pandas_udf(nearest, "int")("lat", "lon"))
+    lat, lon = (F.get(F.lit(axis.tolist()).cast("array<double>"), F.col("cluster")) for axis in known.T)
+    return assigned.withColumns({"center_lat": lat, "center_lon": lon})
+
+
+def cluster_groups(
+    points: DataFrame, group: str, k: int = CLUSTERS, seed: int = SEED, tile_sites: int = TILE_SITES
+) -> DataFrame:
+    """Cluster each group's points apart and add ``cluster``, counted from 0.
 
     One MLlib fit per group would mean hundreds of jobs each, and one task per group would not fit
-    the largest. So Lloyd's iteration runs for all groups together as a join and an aggregation,
-    and groups leave it as they settle.
+    the largest. So each group's distinct points are dealt at random into tiles of about ``tile_sites``.
+    Its first tile gives the starting centres; then Lloyd's iteration runs over all tiles of all groups.
     """
-    sites = materialize(_sites(points, group))
-    moving = _starting_centers(sites, group, k, seed)
-    settled = []
+    tiles = materialize(_tiles(_sites(points, group), group, seed, tile_sites))
+    first_tiles = tiles.where(F.col("tile") == 0)
+    centers_bytes = first_tiles.count() * k * _CENTER_BYTES
+    centers = materialize(_starting_centers(first_tiles, group, k, seed))
     for _ in range(MAX_ITERATIONS):
-        moved = materialize(_move_centers(sites, moving, group))
-        settled.append(moved.where("is_settled").select(group, "centers"))
-        moving = moved.where("NOT is_settled").select(group, "centers")
+        moving = centers.where("NOT is_settled")
         if moving.isEmpty():
             break
+        moved = _move_centers(_members(tiles, broadcast_if_small(moving, centers_bytes), group), group)
+        centers = materialize(centers.where("is_settled").unionByName(moved).hint("rebalance"))
     else:
         log.warning("Some groups' centres were still moving after %d iterations", MAX_ITERATIONS)
-        settled.append(moving)
-    return _with_nearest(lookup(points, reduce(DataFrame.unionByName, settled), [group], "inner"))
+    site = [group, "lat", "lon"]
+    members = _members(tiles, broadcast_if_small(centers, centers_bytes), group)
+    return lookup(points, members.select(*site, "cluster"), site, "inner")
 
 
 def _sites(points: DataFrame, *groups: str) -> DataFrame:
     return points.groupBy(*groups, "lat", "lon").agg(F.count("*").cast("double").alias("weight"))
 
 
-def _center_list(lat: Column, lon: Column) -> Column:
-    """An aggregate over at most ``k`` rows. A cluster's number is its place in this sorted list."""
-    return F.sort_array(F.collect_list(F.struct(lat.alias("lat"), lon.alias("lon")))).alias("centers")
+def _tiles(sites: DataFrame, group: str, seed: int, tile_sites: int) -> DataFrame:
+    """One row per group and ``tile`` (of ``n_tiles``), with its ``sites`` as a sorted list."""
+    sizes = sites.groupBy(group).agg(F.ceil(F.count("*") / tile_sites).alias("n_tiles"))
+    tile = F.pmod(shuffle_key(seed, "lat", "lon"), F.col("n_tiles"))
+    dealt = lookup(sites, sizes, [group], "inner").withColumn("tile", tile)
+    spread = dealt.repartition(shuffle_partitions(sites.sparkSession), group, "tile")
+    return spread.groupBy(group, "tile", "n_tiles").agg(_sorted_list("lat", "lon", "weight").alias("sites"))
+
 
+def _starting_centers(tiles: DataFrame, group: str, k: int, seed: int) -> DataFrame:
+    """K-means++ and Lloyd's iteration within each given tile, which settles a group that has no other."""
+
+    def cluster(lat: np.ndarray, lon: np.ndarray, weight: np.ndarray) -> list[np.ndarray]:
+        random = np.random.default_rng(seed)
+        picked, gaps, odds = [], np.inf, weight
+        while len(picked) < k and 0 < odds.sum() < np.inf:
+            picked.append(random.choice(len(lat), p=odds / odds.sum()))
+            gaps = np.minimum(gaps, _squared_gaps(lat, lon, lat[picked[-1]], lon[picked[-1]]).ravel())
+            odds = weight * gaps
+
+        centers, nearest = [lat[picked], lon[picked]], None
+        for _ in range(MAX_ITERATIONS):
+            previous, nearest = nearest, _squared_gaps(lat, lon, *centers).argmin(axis=1)
+            if np.array_equal(previous, nearest):
+                break
+            share = weight / np.bincount(nearest, weight)[nearest]
+            for axis, center in zip((lat, lon), centers):
+                center += np.bincount(nearest, share * (axis - center[nearest]), len(center))
+        return centers
 
-def _squared_gap(lat: Column, lon: Column) -> Column:
-    north, east = F.col("lat") - lat, F.col("lon") - lon
-    return north * north + east * east
+    def cluster_tiles(*lists: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([cluster(*tile) for tile in zip(*lists)], columns=["lat", "lon"])
 
+    udf = F.pandas_udf(cluster_tiles, "lat array<double>, lon array<double>")
+    found = tiles.withColumn("found", udf("sites.lat", "sites.lon", "sites.weight"))
+    centers = F.arrays_zip("found.lat", "found.lon").alias("centers")
+    return found.select(group, centers, (F.col("n_tiles") == 1).alias("is_settled"))
 
-def _with_nearest(points: DataFrame) -> DataFrame:
-    measured = points.withColumn("gaps", F.transform("centers", lambda c: _squared_gap(c["lat"], c["lon"])))
-    chosen = measured.withColumn("cluster", (F.array_position("gaps", F.array_min("gaps")) - 1).cast("int"))
-    center = F.get("centers", F.col("cluster"))
-    return chosen.withColumns({"center_lat": center["lat"], "center_lon": center["lon"]}).drop("gaps", "centers")
 
+def _members(tiles: DataFrame, centers: DataFrame, group: str) -> DataFrame:
+    """One row per site of the groups in ``centers``, with its nearest ``cluster`` and that one's ``center``."""
 
-def _move_centers(sites: DataFrame, centers: DataFrame, group: str) -> DataFrame:
+    def assign_tiles(*lists: pd.Series) -> pd.Series:
+        return pd.Series([_squared_gaps(*tile).argmin(axis=1) for tile in zip(*lists)])
+
+    nearest = F.pandas_udf(assign_tiles, "array<int>")("sites.lat", "sites.lon", "centers.lat", "centers.lon")
+    assigned = tiles.join(centers, group).withColumn("cluster", nearest)
+    members = assigned.select(group, "centers", F.inline_outer(F.arrays_zip("sites", "cluster")))
+    return members.select(group, "sites.*", "cluster", F.get("centers", F.col("cluster")).alias("center"))
+
+
+def _move_centers(members: DataFrame, group: str) -> DataFrame:
     """One step of Lloyd's iteration. Means are taken of offsets from the centre, which keeps them precise."""
-    weight = F.col("weight")
-    members = _with_nearest(lookup(sites, centers, [group], "inner"))
-    clusters = members.groupBy(group, "center_lat", "center_lon").agg(
-        F.sum(weight).alias("size"),
-        F.sum(weight * _squared_gap(F.col("center_lat"), F.col("center_lon"))).alias("cost"),
-        (F.sum(weight * (F.col("lat") - F.col("center_lat"))) / F.sum(weight)).alias("north"),
-        (F.sum(weight * (F.col("lon") - F.col("center_lon"))) / F.sum(weight)).alias("east"),
+    offsets = members.selectExpr(group, "center.*", "weight", "lat - center.lat AS north", "lon - center.lon AS east")
+    clusters = offsets.groupBy(group, "lat", "lon").agg(
+        F.sum("weight").alias("size"),
+        F.expr("sum(weight * (north * north + east * east)) AS cost"),
+        F.expr("sum(weight * north) / sum(weight) AS north"),
+        F.expr("sum(weight * east) / sum(weight) AS east"),
     )
     gain = F.expr("sum(size * (north * north + east * east))")
     return clusters.groupBy(group).agg(
-        _center_list(F.col("center_lat") + F.col("north"), F.col("center_lon") + F.col("east")),
+        _sorted_list(F.expr("lat + north AS lat"), F.expr("lon + east AS lon")).alias("centers"),
         (gain <= _SETTLED_GAIN * F.sum("cost")).alias("is_settled"),
     )
 
 
-def _starting_centers(sites: DataFrame, group: str, k: int, seed: int) -> DataFrame:
-    """K-means++ and Lloyd's iteration on a bounded draw of each group's points."""
-
-    def choose(draw: pa.Table) -> pa.Table:
-        draw = draw.sort_by("draw")
-        points, weights = np.column_stack([draw["lat"], draw["lon"]]), draw["weight"].to_numpy()
-        random = np.random.default_rng(seed)
-        picked, gaps, odds = [], np.inf, weights
-        while len(picked) < k and 0 < odds.sum() < np.inf:
-            picked.append(random.choice(len(points), p=odds / odds.sum()))
-            gaps = np.minimum(gaps, ((points - points[picked[-1]]) ** 2).sum(axis=1))
-            odds = weights * gaps
+def _sorted_list(*fields: Column | str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*fields)))
 
-        centers, clusters = points[picked], None
-        for _ in range(MAX_ITERATIONS):
-            previous, clusters = clusters, ((points[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1)
-            if np.array_equal(previous, clusters):
-                break
-            shares = weights / np.bincount(clusters, weights)[clusters]
-            np.add.at(centers, clusters, shares[:, None] * (points - centers[clusters]))
-        return pa.table({group: draw[group][: len(centers)], "lat": centers[:, 0], "lon": centers[:, 1]})
 
-    draws = top_in_groups(sites, [group], [shuffle_key(seed, "lat", "lon"), "lat", "lon"], _SEEDING_POINTS, "draw")
-    chosen = draws.groupBy(group).applyInArrow(choose, sites.select(group, "lat", "lon").schema.toNullable())
-    return chosen.groupBy(group).agg(_center_list(F.col("lat"), F.col("lon")))
+def _squared_gaps(lat: np.ndarray, lon: np.ndarray, center_lat: np.ndarray, center_lon: np.ndarray) -> np.ndarray:
+    """A matrix with one row per point and one column per centre."""
+    return (lat[:, None] - center_lat) ** 2 + (lon[:, None] - center_lon) ** 2

@@ -10,15 +10,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from shutterwatch.functions.geo import EARTH_RADIUS_M
-from shutterwatch.operators.blocks import SLACK_M, Blocks, cartesian_axes, cut_into_blocks, squared_chord, squared_length
+from shutterwatch.functions.geo import EARTH_RADIUS_M, haversine_array, unit_vectors
+from shutterwatch.operators.blocks import (
+    COSINE_DOUBT,
+    SLACK_M,
+    Blocks,
+    cartesian_axes,
+    cut_into_blocks,
+    squared_chord,
+    squared_length,
+)
 from shutterwatch.operators.joins import lookup
 from shutterwatch.session import materialize, shuffle_partitions
 
 # Two blocks of 2**8 sites make one small matrix product.
 _LEAF_BITS = 8
-# Cosines this close to that of the radius are too coarse to decide, and the distance is worked out in full.
-_COSINE_DOUBT = 1e-14
 
 
 def count_neighbors(points: DataFrame, radius_m: float) -> DataFrame:
@@ -82,24 +88,18 @@ def _block_pairs(blocks: Blocks, radius_m: float) -> DataFrame:
 
 def _weight_in_reach(ours: Column, theirs: Column, radius_m: float) -> Column:
     """For each of our sites, the total weight of their sites within the radius."""
-    outer = math.cos(min((radius_m + SLACK_M) / EARTH_RADIUS_M, math.pi)) - _COSINE_DOUBT
-    inner = math.cos(min(max(radius_m - SLACK_M, 0) / EARTH_RADIUS_M, math.pi)) + _COSINE_DOUBT
-
-    def directions(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
-        lat, lon = np.radians(lat), np.radians(lon)
-        return np.array([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+    outer = math.cos(min((radius_m + SLACK_M) / EARTH_RADIUS_M, math.pi)) - COSINE_DOUBT
+    inner = math.cos(min(max(radius_m - SLACK_M, 0) / EARTH_RADIUS_M, math.pi)) + COSINE_DOUBT
 
     def count(lat, lon, their_lat, their_lon, weight) -> np.ndarray:
         if weight is None:
             return np.zeros(len(lat), np.int64)
-        cosines = directions(lat, lon).T @ directions(their_lat, their_lon)
+        cosines = unit_vectors(lat, lon).T @ unit_vectors(their_lat, their_lon)
         is_near = cosines >= outer
         is_doubtful = is_near & (cosines < inner)
         if is_doubtful.any():
             i, j = is_doubtful.nonzero()
-            north, east = np.radians(their_lat[j] - lat[i]) / 2, np.radians(their_lon[j] - lon[i]) / 2
-            spread = np.sin(north) ** 2 + np.cos(np.radians(lat[i])) * np.cos(np.radians(their_lat[j])) * np.sin(east) ** 2
-            is_near[i, j] = (2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(spread.clip(0, 1)))).round(6) <= radius_m
+            is_near[i, j] = haversine_array(lat[i], lon[i], their_lat[j], their_lon[j]).round(6) <= radius_m
         return (is_near @ weight.astype(float)).astype(np.int64)
 
     def count_pairs(*lists: pd.Series) -> pd.Series:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shutterwatch.functions.numbers import flag
+from shutterwatch.operators.counts import value_counts
 from shutterwatch.operators.joins import lookup
 from shutterwatch.operators.ranking import rank_all
 from shutterwatch.session import materialize, shuffle_partitions
@@ -128,31 +129,48 @@ class OneHotEncoding:
 
 @dataclass(frozen=True)
 class CharTfidfEncoding:
-    """TF-IDF of character grams inside space-padded words, with a vocabulary of its own for each field."""
+    """TF-IDF of character grams inside space-padded words, with a vocabulary of its own for each field.
+
+    Categories and chain names repeat, so each distinct text is cut up and weighed only once.
+    """
 
-    key: str
     fields: Mapping[str, str]
     vocabulary: DataFrame
     width: int
 
     @classmethod
-    def fit(cls, rows: DataFrame, key: str, fields: Mapping[str, str]) -> CharTfidfEncoding:
+    def fit(cls, rows: DataFrame, fields: Mapping[str, str]) -> CharTfidfEncoding:
         """``fields`` maps a field's name to its column of normalised text.
 
         ``vocabulary`` gets ``field``, ``gram``, ``df``, ``idf`` and ``position`` for every gram
-        that enough documents hold.
+        that enough rows hold.
         """
-        frequencies = _gram_counts(rows, key, fields).groupBy("field", "gram").agg(F.count("*").alias("df"))
+        frequencies = _gram_counts(rows, fields).groupBy("field", "gram").agg(F.sum("n_rows").alias("df"))
         idf = F.log((1 + rows.count()) / (1 + F.col("df"))) + 1
-        kept = materialize(frequencies.where(F.col("df") >= MIN_DOCUMENTS).withColumn("idf", idf))
-        return cls(key, fields, *rank_all(kept, ["field", "gram"], "position", start=0))
+        kept = frequencies.where(F.col("df") >= MIN_DOCUMENTS).withColumn("idf", idf)
+        return cls(fields, *rank_all(kept, ["field", "gram"], "position", start=0))
+
+    def transform(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add the known grams as the list ``output``, in ascending ``position``.
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """One row per key, field and known gram: ``position``, ``tf`` and the L2-normalised ``weight``."""
-        known = lookup(_gram_counts(rows, self.key, self.fields), self.vocabulary, ["field", "gram"], "inner")
+        Each entry also has ``field``, ``gram``, ``tf`` and ``weight``, which is L2-normalised per field.
+        """
+        vectors, found = self._text_vectors(rows), rows
+        for field, column in self.fields.items():
+            keyed = found.withColumn("digest", _digest(F.lit(field), F.col(column)))
+            found = lookup(keyed, vectors.toDF("digest", f"_{field}_grams"), ["digest"])
+        grams = F.concat(*[F.coalesce(f"_{field}_grams", F.array()) for field in sorted(self.fields)])
+        return found.select(*rows.columns, grams.alias(output))
+
+    def _text_vectors(self, rows: DataFrame) -> DataFrame:
+        known = lookup(_gram_counts(rows, self.fields), self.vocabulary, ["field", "gram"], "inner")
         weight = F.col("tf") * F.col("idf")
-        norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(self.key, "field")))
-        return known.select(self.key, "field", "gram", "position", "tf", (weight / norm).alias("weight"))
+        entry = F.struct("position", "field", "gram", "tf", weight.alias("weight"))
+        unscaled = known.groupBy("digest").agg(
+            F.sort_array(F.collect_list(entry)).alias("grams"), F.sqrt(F.sum(weight * weight)).alias("norm")
+        )
+        scaled = F.transform("grams", lambda gram: gram.withField("weight", gram["weight"] / F.col("norm")))
+        return unscaled.select("digest", scaled.alias("grams"))
 
 
 @dataclass(frozen=True)
@@ -174,17 +192,25 @@ class UnitVarianceScaling:
         return [(F.col(column) / divisor).alias(column) for column, divisor in self.divisors.items()]
 
 
-def _gram_counts(rows: DataFrame, key: str, fields: Mapping[str, str]) -> DataFrame:
-    """Shuffles the texts by key before they are cut up, so that counting their grams needs no shuffle."""
-    texts = rows.select(key, *[F.col(column).alias(field) for field, column in fields.items()])
-    spread = texts.repartition(shuffle_partitions(rows.sparkSession), key)
-    by_field = F.create_map(*[part for field in fields for part in (F.lit(field), F.col(field))])
+def _digest(field: Column, text: Column) -> Column:
+    """A short key for a field's text, so that a long text is not copied along with each of its grams."""
+    return F.unhex(F.sha2(F.concat_ws(" ", field, text), 256))
+
+
+def _gram_counts(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """``tf`` per distinct text (``digest``, ``field``) and ``gram``, and the ``n_rows`` that have the text.
+
+    The texts are spread by digest before they are cut up, so that counting their grams needs no shuffle.
+    """
+    by_field = F.create_map(*[part for field, column in fields.items() for part in (F.lit(field), F.col(column))])
+    texts = value_counts(rows.select(F.explode(by_field).alias("field", "text")), "field", "text")
+    keyed = texts.withColumn("digest", _digest(F.col("field"), F.col("text")))
     words = (
-        spread.select(key, F.explode(by_field).alias("field", "text"))
-        .select(key, "field", F.explode(F.split("text", " ")).alias("word"))
-        .select(key, "field", F.concat(F.lit(" "), "word", F.lit(" ")).alias("word"))
+        keyed.repartition(shuffle_partitions(rows.sparkSession), "digest")
+        .withColumn("word", F.explode(F.split("text", " ")))
+        .withColumn("word", F.concat(F.lit(" "), "word", F.lit(" ")))
     )
     sized = words.withColumn("size", F.explode(F.lit(list(GRAM_LENGTHS)))).where(F.length("word") >= F.col("size"))
     placed = sized.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("word") - F.col("size") + 1)))
     gram = F.substring("word", F.col("start"), F.col("size")).alias("gram")
-    return placed.groupBy(key, "field", gram).agg(F.count("*").cast("int").alias("tf"))
+    return placed.groupBy("digest", "field", "n_rows", gram).agg(F.count("*").cast("int").alias("tf"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shutterwatch.functions.geo import is_on_map, with_point
@@ -17,9 +17,11 @@ from shutterwatch.functions.numbers import flag
 from shutterwatch.functions.similarity import name_similarities
 from shutterwatch.functions.text import first_filled, or_empty, or_null, phone_digits, web_domain
 from shutterwatch.operators.joins import lookup
-from shutterwatch.operators.proximity import nearest
+from shutterwatch.operators.nearest import nearest
 
-PROVIDER_DATASET = "PoiRef"
+# The name under which the map lists the provider among a place's sources.
+DATASET_SETTING = "spark.shutterwatch.provider.dataset"
+DEFAULT_DATASET = "PoiRef"
 
 # A search match must be at most this far away and at least this similar in name.
 MAX_DISTANCE_M = 100.0
@@ -50,18 +52,18 @@ LABEL_COLUMNS = (
 )
 
 
-def embedded_id(dataset: str = PROVIDER_DATASET) -> Column:
+def embedded_id(spark: SparkSession) -> Column:
     """The provider's id in a raw place's first source from the provider; null if that is missing or empty."""
-    position = F.array_position("sources.dataset", dataset).cast("int")
+    position = F.array_position("sources.dataset", spark.conf.get(DATASET_SETTING, DEFAULT_DATASET)).cast("int")
     return or_null(F.get("sources.record_id", position - 1))
 
 
-def match_keys(places: DataFrame, keep: Sequence[str] = (), dataset: str = PROVIDER_DATASET) -> DataFrame:
+def match_keys(places: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """All that matching needs of a raw place, so that nothing else is read or shuffled."""
     return with_point(places).select(
         *keep,
         F.col("id").alias("place_id"),
-        embedded_id(dataset).alias("embedded_id"),
+        embedded_id(places.sparkSession).alias("embedded_id"),
         "lat",
         "lon",
         or_empty("names.primary").alias("name"),

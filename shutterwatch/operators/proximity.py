@@ -22,21 +22,19 @@ from shutterwatch.session import shuffle_partitions
 _QUERY = ("query_hash", "query_id")
 
 
-def nearest(queries: DataFrame, targets: DataFrame, radius_m: float, count: int) -> DataFrame:
-    """Each query's ``count`` nearest targets within the radius.
+def within_radius(queries: DataFrame, targets: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Each query's nearest targets within its radius.
 
-    Takes ``query_id``, ``lat``, ``lon`` and ``id``, ``lat``, ``lon``. Returns ``query_id``, ``id``,
+    Takes ``query_id``, ``lat``, ``lon``, ``radius_m`` and ``id``, ``lat``, ``lon``. Unless one limit is
+    given for all, each query has its own ``max_rows`` (null for none). Returns ``query_id``, ``id``,
     ``distance`` in metres and ``rank``, which runs from 1 by distance and then id.
     """
-    asked = queries.withColumns({"radius_m": F.lit(float(radius_m)), "max_rows": F.lit(count)})
-    pairs = _pairs_in_circles(asked, targets, all_limited=True)
-    ranked = top_in_groups(pairs, _QUERY, ["rounded", "id"], count, "rank")
-    return ranked.where(F.col("rounded") <= F.col("radius_m")).select("query_id", "id", "distance", "rank")
-
-
-def within_radius(queries: DataFrame, targets: DataFrame) -> DataFrame:
-    """Like :func:`nearest`, with each query's own ``radius_m`` and ``max_rows`` (null for no limit)."""
-    ranked = _up_to_limit(_pairs_in_circles(queries, targets), ["rounded", "id"])
+    order = ["rounded", "id"]
+    if max_rows is None:
+        ranked = _up_to_limit(_pairs_in_circles(queries, targets), order)
+    else:
+        pairs = _pairs_in_circles(queries.withColumn("max_rows", F.lit(max_rows)), targets, all_limited=True)
+        ranked = top_in_groups(pairs, _QUERY, order, max_rows, "rank")
     return ranked.where(F.col("rounded") <= F.col("radius_m")).select("query_id", "id", "distance", "rank")
 
 

@@ -61,7 +61,7 @@ def removed_place_labels(spark: SparkSession, data_dir: str, *, out_dir: str | N
 def removal_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check against the provider's closure data whether leaving the map really means closed."""
     places, earlier = _current_and_earlier(spark, data_dir)
-    known = history.with_removed(history.last_known(earlier, embedded_id().alias("poi_id")), places)
+    known = history.with_removed(history.last_known(earlier, embedded_id(spark).alias("poi_id")), places)
     judged = lookup(known, entry_verdicts(read_table(spark, data_dir, "poi_details")), ["poi_id"], spread_by="id")
     provider_label = F.coalesce("label", F.lit("unknown")).alias("provider_label")
     return with_share(value_counts(judged, "removed", provider_label, name="n_places"), ["removed"], "n_places")

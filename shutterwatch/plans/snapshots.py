@@ -13,7 +13,7 @@ from shutterwatch.operators.counts import value_counts
 from shutterwatch.operators.encoders import CharTfidfEncoding, OneHotEncoding, UnitVarianceScaling
 from shutterwatch.operators.snapshots import CHANGE_COLUMNS, snapshot_features
 from shutterwatch.operators.splits import SEED, with_holdout
-from shutterwatch.session import materialize
+from shutterwatch.session import materialize, small_table
 from shutterwatch.sources.store import Store
 from shutterwatch.sources.tables import table_path
 
@@ -63,16 +63,16 @@ def snapshot_char_tfidf(spark: SparkSession, data_dir: str, *, out_dir: str | No
     """Turn names and categories into TF-IDF weights of their character 3- to 5-grams."""
     features = snapshot_feature_table(spark, data_dir, include_base=False)
     rows = materialize(features.select("pair_id", *models.TEXT_FIELDS.values()))
-    encoding = CharTfidfEncoding.fit(rows, "pair_id", models.TEXT_FIELDS)
+    encoding = CharTfidfEncoding.fit(rows, models.TEXT_FIELDS)
     Store(spark, out_dir).table("gram_vocabulary").add(encoding.vocabulary)
-    return encoding.transform(rows).drop("position")
+    return encoding.transform(rows, "grams").select("pair_id", F.inline("grams")).drop("position")
 
 
 def scale_snapshot_deltas(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Scale the 24 changes to unit variance without centring them."""
     rows = materialize(snapshot_feature_table(spark, data_dir).select("pair_id", *CHANGE_COLUMNS))
     scaling = UnitVarianceScaling.fit(rows, CHANGE_COLUMNS)
-    divisors = spark.createDataFrame(list(scaling.divisors.items()), "feature string, divisor double")
+    divisors = small_table(spark, list(scaling.divisors.items()), "feature string, divisor double")
     Store(spark, out_dir).table("change_divisors").add(divisors)
     return rows.select("pair_id", *scaling.scaled())
 
@@ -81,15 +81,23 @@ def train_snapshot_logistic(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Train and evaluate a logistic regression on name and category text and the changes between snapshots."""
-    return _train_and_report(Store(spark, out_dir), data_dir, "logistic", models.fit_logistic, seed)
+    examples = _split_examples(spark, data_dir, models.SnapshotEncoders.for_logistic, seed)
+    model = models.SnapshotLogistic.fit(examples.where(F.col("split") == "train"))
+    return _store_and_report(Store(spark, out_dir), "logistic", model.score(examples))
 
 
 def train_snapshot_forest(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, trees: int = 500, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    trees: int = models.FOREST_TREES,
+    seed: int = SEED,
 ) -> DataFrame:
     """Train and evaluate a random forest on category, location and the changes between snapshots."""
-    store = Store(spark, out_dir)
-    return _train_and_report(store, data_dir, "forest", lambda train: models.fit_forest(train, trees, seed=seed), seed)
+    examples = _split_examples(spark, data_dir, models.SnapshotEncoders.for_forest, seed)
+    model = models.SnapshotForest.fit(examples.where(F.col("split") == "train"), trees, seed=seed)
+    return _store_and_report(Store(spark, out_dir), "forest", model.score(examples))
 
 
 def _read_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,16 +105,21 @@ def _read_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.conform_export(spark.read.parquet(table_path(data_dir, "snapshot_pairs")))
 
 
-def _train_and_report(
-    store: Store, data_dir: str, name: str, fit: Callable[[DataFrame], models.SnapshotClassifier], seed: int
+def _split_examples(
+    spark: SparkSession, data_dir: str, fit_encoders: Callable[[DataFrame], models.SnapshotEncoders], seed: int
 ) -> DataFrame:
-    labeled = snapshot_feature_table(store.spark, data_dir).where(models.has_class())
-    rows = materialize(with_holdout(labeled.select("pair_id", "label", *models.MODEL_INPUTS), "pair_id", ["label"], seed=seed))
-    classifier = fit(rows.where(F.col("split") == "train"))
-    scored = classifier.score(rows).select(
-        "pair_id", "label", "split", "p_closed", metrics.predicted(F.col("p_closed")).alias("predicted")
-    )
-    scored = store.table(f"{name}_scores").write(scored)
+    """The labelled pairs as examples with their ``split``. The encoders see only the train rows."""
+    labeled = snapshot_feature_table(spark, data_dir).where(models.has_class())
+    inputs = labeled.select("pair_id", "label", *models.MODEL_INPUTS)
+    rows = materialize(with_holdout(inputs, "pair_id", ["label"], seed=seed))
+    encoders = fit_encoders(rows.where(F.col("split") == "train"))
+    return materialize(encoders.transform(rows, keep=["split"]))
+
+
+def _store_and_report(store: Store, name: str, scored: DataFrame) -> DataFrame:
+    predicted = metrics.predicted(F.col("p_closed")).alias("predicted")
+    scored = store.table(f"{name}_scores").write(scored.select("pair_id", "label", "split", "p_closed", predicted))
     test = scored.where(F.col("split") == "test").selectExpr("label AS y", "p_closed AS score")
-    store.report(**{f"{name}_sizes": value_counts(scored, "split"), f"{name}_classes": metrics.classification_report(test)})
+    reports = {f"{name}_sizes": value_counts(scored, "split"), f"{name}_classes": metrics.classification_report(test)}
+    store.report(**reports)
     return scored

@@ -14,7 +14,7 @@ from shutterwatch.operators import metrics
 from shutterwatch.operators.flatten import DEFAULT_AS_OF
 from shutterwatch.operators.splits import with_holdout
 from shutterwatch.plans.inputs import training_rows
-from shutterwatch.session import materialize, side_by_side
+from shutterwatch.session import materialize, side_by_side, small_table
 from shutterwatch.sources.store import Store
 
 CLOSURE_MODEL = "closure_model"
@@ -158,4 +158,4 @@ def _store_cleaned(store: Store, judged: DataFrame) -> DataFrame:
 def _top_features(spark: SparkSession, model: ClosureModel) -> DataFrame:
     top = list(model.importances().items())[:TOP_FEATURES]
     rows = [(rank, feature, importance) for rank, (feature, importance) in enumerate(top, start=1)]
-    return spark.createDataFrame(rows, "importance_rank int, feature string, importance double")
+    return small_table(spark, rows, "importance_rank int, feature string, importance double")

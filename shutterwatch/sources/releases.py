@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +26,13 @@ def newest_release(spark: SparkSession, root: str, default: str | None = None) -
 
 
 def publish_releases(places: DataFrame, root: str) -> None:
-    """Add the releases in ``places`` that the store lacks. A published release never changes."""
-    unpublished = places.where(~F.col("release").isin(list_releases(places.sparkSession, root)))
+    """Add the releases in ``places`` that the store lacks. A release appears whole and then never changes."""
+    spark, draft = places.sparkSession, f"{root}/_draft-{uuid.uuid4().hex}"
+    unpublished = places.where(~F.col("release").isin(list_releases(spark, root)))
     filed = unpublished.withColumns({"theme": F.lit(THEME), "type": F.lit(TYPE)})
-    filed.write.mode("append").partitionBy("release", "theme", "type").parquet(root)
+    filed.write.partitionBy("release", "theme", "type").parquet(draft)
+    for folder in _release_folders(spark, draft).values():
+        folders.move(spark, f"{draft}/{folder}", f"{root}/{folder}")
 
 
 def read_release(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:

@@ -10,13 +10,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shutterwatch.session import scratch_dir
+from shutterwatch.session import default_settings, scratch_dir
 from shutterwatch.sources import folders
 from shutterwatch.sources.store import Store
 from shutterwatch.sources.tables import SCHEMAS, read_table, table_path
 
 BACKFILL_BATCHES = 3
 
+# The state has an entry for every place or probe ever seen, so it belongs on disk rather than on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class FileStream:
@@ -46,7 +55,9 @@ class FileStream:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         writer = self.prepare(reader.parquet(inbox)).writeStream.outputMode("update").foreachBatch(self.save)
         checkpoint = self.store.path(f"checkpoints/{self.name}")
-        writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
+        with default_settings(self.store.spark, STATE_SETTINGS):
+            query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
+        query.awaitTermination()
 
     def backfill(self, data_dir: str, batches: int = BACKFILL_BATCHES) -> None:
         """Stream a stored table. One of many files is read in place; a single file is cut into deliveries."""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shutterwatch.functions import geo, text
 from shutterwatch.functions.lists import first_item, item_count
+from shutterwatch.functions.numbers import leading_bits
 from shutterwatch.functions.similarity import name_similarities, name_similarity
 from shutterwatch.functions.timestamps import days_until, parse_iso_time
 from shutterwatch.functions.vectors import sparse_vector
@@ -70,6 +71,11 @@ def test_list_helpers(spark):
     assert apply(spark, item_count, lists, "array<string>") == [0, 0, 1, 3, 2]
 
 
+def test_leading_bits_keep_small_counts_exact(spark):
+    cases = {0.0: 0.0, 0.5: 0.5, -1.0: -1.0, 31.0: 31.0, 365.0: 368.0, -1000.0: -992.0, 0.13: 17 / 128, None: None}
+    assert apply(spark, lambda _: leading_bits("value", 5), list(cases), "double") == list(cases.values())
+
+
 def test_points_decode_bit_for_bit(spark):
     source = random.Random(1)
     numbers = [0.0, -0.0, 5e-324, 2.3e-308, 1.7e308, -122.4194, math.nan, math.inf, -math.inf]

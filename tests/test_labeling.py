@@ -2,6 +2,7 @@
 
 import pytest
 
+from shutterwatch.operators.matching import DATASET_SETTING
 from shutterwatch.plans import labeling, training_data
 from shutterwatch.plans.inputs import CITY_LABELS
 from shutterwatch.sources.store import Store
@@ -66,6 +67,13 @@ def test_every_route_to_a_label(spark, tables, cases, out_dir):
     assert counts == {None: 9, "open": 3, "closed": 3, "suspected_closed": 2}
 
 
+def test_the_session_names_the_provider(spark, tables, session_settings):
+    sources = [*provider_source("open"), {"dataset": "Register", "record_id": "closed"}]
+    data_dir = tables(places=[place("a", sources=sources)], poi_details=ENTRIES)
+    session_settings({DATASET_SETTING: "Register"})
+    assert keyed(labeling.label_places(spark, data_dir), "place_id", "label") == {"a": "closed"}
+
+
 def test_cache_only_skips_uncaptured_answers(spark, tables, cases, out_dir):
     labeled = keyed(labeling.label_places_cache_only(spark, tables(**cases), out_dir=out_dir), "place_id", "label")
     assert {row["id"] for row in cases["places"]} - set(labeled) == {"never searched", "dangling id", "winner not captured"}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shutterwatch.operators import clustering, proximity
 from shutterwatch.operators.density import count_neighbors, snap_points
 from shutterwatch.operators.flatten import place_points
+from shutterwatch.operators.nearest import nearest
 from shutterwatch.plans import geography
 from shutterwatch.sources.store import Store
 from shutterwatch.sources.tables import read_table
@@ -61,10 +62,12 @@ def ranked_ids(found):
     return answers
 
 
-def test_nearest_equals_brute_force(spark, points, either_join):
-    queries = points.sample(300, random_state=1).rename(columns={"id": "query_id"})
-    queries["lat"] += np.tile([0, 0.0003, 0.01], 100)
-    found = ranked_ids(proximity.nearest(spark.createDataFrame(queries), spark.createDataFrame(points), 1000, 5))
+@pytest.mark.parametrize("stretch_rows", [7, 10_000])
+def test_nearest_equals_brute_force(spark, points, either_join, session_settings, stretch_rows):
+    session_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(stretch_rows)})
+    queries = points.sample(900, random_state=1).rename(columns={"id": "query_id"})
+    queries["lat"] += np.tile([0, 0.0003, 0.01], 300)
+    found = ranked_ids(nearest(spark.createDataFrame(queries), spark.createDataFrame(points), 1000, 5))
     for query_id, lat, lon in queries.itertuples(index=False):
         assert found.get(query_id, []) == nearest_by_hand(points, lat, lon, 1000, 5)
 
@@ -106,7 +109,7 @@ def test_a_neighbor_exactly_on_the_circle_counts(spark):
     rows = spark.createDataFrame([(str(n), lat, 5.0) for n, lat in enumerate(degrees)], "id string, lat double, lon double")
     assert keyed(count_neighbors(rows, 200.0), "id", "neighbors") == {"0": 1, "1": 1, "2": 0}
     center = rows.where("id = '0'").withColumnRenamed("id", "query_id")
-    assert ranked_ids(proximity.nearest(center, rows, 200, 5)) == {"0": ["0", "1"]}
+    assert ranked_ids(nearest(center, rows, 200, 5)) == {"0": ["0", "1"]}
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
@@ -150,9 +153,9 @@ def test_fewer_sites_than_clusters(spark):
     assert keyed(assigned, "id", "cluster", "center_lon") == {"a": (0, 1.0), "b": (0, 1.0), "c": (1, 0.1)}
 
 
-def test_groups_larger_than_the_seeding_draw_converge(spark, points):
+def test_groups_of_many_tiles_converge(spark, points):
     grouped = spark.createDataFrame(points).withColumn("city", F.when(F.col("lat").between(39, 41), "big").otherwise("rest"))
-    rows = clustering.cluster_groups(grouped, "city", k=8).toPandas()
+    rows = clustering.cluster_groups(grouped, "city", k=8, tile_sites=500).toPandas()
     assert sorted(rows.id) == sorted(points.id)
     for _, members in rows.groupby("city"):
         assert_good_clustering(members, 8)

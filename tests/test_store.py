@@ -2,12 +2,13 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from shutterwatch.session import materialize, shared_dir
-from shutterwatch.sources import releases
+from shutterwatch.session import default_settings, materialize, shared_dir
+from shutterwatch.sources import folders, releases
 from shutterwatch.sources.store import Store
 from shutterwatch.sources.tables import read_table
 from tests.support import files_under, keyed, place
@@ -71,6 +72,15 @@ def test_release_store_reads_only_the_chosen_release(spark, tables, out_dir):
         releases.read_release(spark, out_dir, "1999")
 
 
+def test_a_release_that_fails_while_being_written_is_not_published(spark, tables, out_dir):
+    places = read_table(spark, tables(places=[place("a")]), "places")
+    with mock.patch.object(folders, "move", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        releases.publish_releases(places, out_dir)
+    assert releases.list_releases(spark, out_dir) == []
+    releases.publish_releases(places, out_dir)
+    assert keyed(releases.read_release(spark, out_dir), "id", "release") == {"a": "2026-01"}
+
+
 def test_a_missing_column_fails_unless_it_is_optional(spark, tables, tmp_path):
     places = read_table(spark, tables(places=[place("a")]), "places")
     places.drop("operating_status").write.parquet(f"{tmp_path}/old/places.parquet")
@@ -92,3 +102,10 @@ def test_a_cluster_needs_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_dir(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_default_settings_yield_to_the_session_and_do_not_last(spark):
+    chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    with default_settings(spark, {chosen: "1", unset: "5"}):
+        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "5")
+    assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "0")
