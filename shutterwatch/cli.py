@@ -8,7 +8,6 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from dataclasses import fields
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
@@ -47,8 +46,8 @@ def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         hints = get_type_hints(job)
         for option, default in (job.__kwdefaults__ or {}).items():
             if hints[option] is ModelSpec:
-                for field in fields(ModelSpec):
-                    _add_option(command, _SPEC_PREFIX + field.name, get_type_hints(ModelSpec)[field.name], field.default)
+                for field, hint in get_type_hints(ModelSpec).items():
+                    _add_option(command, _SPEC_PREFIX + field, hint, getattr(default, field))
             else:
                 _add_option(command, option, hints[option], default)
     return parser
@@ -59,9 +58,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     jobs = find_jobs()
     options = vars(build_parser(jobs).parse_args(argv))
     job, data_dir, save_to = jobs[options.pop("job")], options.pop("data_dir"), options.pop("save_to")
-    tuning = {name.removeprefix(_SPEC_PREFIX): options.pop(name) for name in [*options] if name.startswith(_SPEC_PREFIX)}
-    if tuning:
-        options["spec"] = ModelSpec(**tuning)
+    tuned = [name for name in options if name.startswith(_SPEC_PREFIX)]
+    if tuned:
+        options["spec"] = ModelSpec(**{name.removeprefix(_SPEC_PREFIX): options.pop(name) for name in tuned})
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("shutterwatch").setLevel(logging.INFO)
@@ -84,4 +83,5 @@ def _add_option(command: argparse.ArgumentParser, name: str, hint: Any, default:
         parsing = {"type": get_args(hint)[0], "nargs": "*"}
     else:
         return
-    command.add_argument(f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, help=f"default: {default}", **parsing)
+    option = "--" + name.replace("_", "-")
+    command.add_argument(option, default=argparse.SUPPRESS, help=f"default: {default}", **parsing)

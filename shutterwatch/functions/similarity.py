@@ -23,13 +23,7 @@ def name_similarity(name: str | None, other: str | None) -> float:
     unmatched = [(name, other)]
     while unmatched:
         ours, theirs = unmatched.pop()
-        block, start = "", 0
-        for end in range(1, len(ours) + 1):
-            window = ours[start:end]
-            if window in theirs:
-                block = window
-            else:
-                start += 1
+        block = _longest_common_block(ours, theirs)
         if block:
             shared += len(block)
             (our_left, _, our_right), (their_left, _, their_right) = ours.partition(block), theirs.partition(block)
@@ -49,3 +43,15 @@ def name_similarities(name: Column | str, others: Column | str) -> Column:
         return pa.array(scores, pa.list_(pa.float64()))
 
     return F.arrow_udf(compare, ArrayType(DoubleType()))(name, others)
+
+
+def _longest_common_block(ours: str, theirs: str) -> str:
+    """Slides a window along our text, which grows whenever their text holds it and never shrinks."""
+    block = window = ""
+    for character in ours:
+        window += character
+        if window in theirs:
+            block = window
+        else:
+            window = window[1:]
+    return block

@@ -15,8 +15,9 @@ def sparse_vector(size: int, indices: Column, values: Column) -> Column:
     Spark has no function for this, but its JSON reader knows the vector type, which keeps the
     rows out of Python.
     """
-    fields = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
-    as_json = F.to_json(F.struct(fields.alias("vector")))
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*[value.alias(name) for name, value in fields.items()])
+    as_json = F.to_json(F.struct(vector.alias("vector")))
     return F.from_json(as_json, StructType([StructField("vector", VectorUDT())]))["vector"]
 
 

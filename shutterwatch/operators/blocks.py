@@ -84,10 +84,10 @@ def cut_into_blocks(
         .agg(F.sum("size").alias("size"), *[pick(bound).alias(bound) for bound, (pick, _) in bounds.items()])
         .withColumn("parent", F.shiftright("block", FAN_OUT_BITS))
     )
-    levels = [
-        broadcast_if_small(summaries.where(F.col("height") == height).drop("height"), blocks_at(height) * _SUMMARY_BYTES)
-        for height in reversed(range(depth))
-    ]
+    levels = []
+    for height in reversed(range(depth)):
+        level = summaries.where(F.col("height") == height).drop("height")
+        levels.append(broadcast_if_small(level, blocks_at(height) * _SUMMARY_BYTES))
     return Blocks(ordered, levels, blocks_at(depth))
 
 

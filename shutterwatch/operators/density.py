@@ -25,6 +25,8 @@ from shutterwatch.session import materialize, shuffle_partitions
 
 # Two blocks of 2**8 sites make one small matrix product.
 _LEAF_BITS = 8
+# One task compares a block with at most 2**10 others.
+_PART_BITS = 10
 
 
 def count_neighbors(points: DataFrame, radius_m: float) -> DataFrame:
@@ -37,12 +39,11 @@ def count_neighbors(points: DataFrame, radius_m: float) -> DataFrame:
     blocks = cut_into_blocks(sites, ("lat", "lon"), ["lat", "lon"], cartesian_axes(), F.col("weight"), _LEAF_BITS)
     members = materialize(blocks.rows.groupBy("parent").agg(F.collect_list(F.struct(*sites.columns)).alias("sites")))
 
-    pairs = _block_pairs(blocks, radius_m).join(members.toDF("theirs", "their_sites"), "theirs", "left")
-    pairs = pairs.repartition(shuffle_partitions(points.sparkSession), "ours").join(members.toDF("ours", "sites"), "ours")
+    pairs = _with_sites(_block_pairs(blocks, radius_m), members)
     compared = pairs.withColumn("found", _weight_in_reach(F.col("sites"), F.col("their_sites"), radius_m))
-    per_site = compared.select("ours", "counted", F.inline_outer(F.arrays_zip("sites", "found")))
+    per_site = compared.select("counted", F.inline_outer(F.arrays_zip("sites", "found")))
     others = F.sum(F.col("counted") + F.col("found")) - 1
-    counts = per_site.groupBy("ours", "sites.lat", "sites.lon").agg(others.alias("neighbors"))
+    counts = per_site.groupBy("sites.lat", "sites.lon").agg(others.alias("neighbors"))
     return lookup(points, counts, ["lat", "lon"]).select("id", "neighbors")
 
 
@@ -86,6 +87,17 @@ def _block_pairs(blocks: Blocks, radius_m: float) -> DataFrame:
     return pairs
 
 
+def _with_sites(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Add both blocks' lists, as ``sites`` and ``their_sites``.
+
+    A block that spans a jump of the curve may border on a whole city, so its partners are split into parts.
+    """
+    parted = pairs.withColumn("part", F.shiftright("theirs", _PART_BITS))
+    ours = parted.select("ours", "part").distinct().join(members.toDF("ours", "sites"), "ours")
+    theirs = parted.join(members.toDF("theirs", "their_sites"), "theirs", "left")
+    return theirs.repartition(shuffle_partitions(pairs.sparkSession), "ours", "part").join(ours, ["ours", "part"])
+
+
 def _weight_in_reach(ours: Column, theirs: Column, radius_m: float) -> Column:
     """For each of our sites, the total weight of their sites within the radius."""
     outer = math.cos(min((radius_m + SLACK_M) / EARTH_RADIUS_M, math.pi)) - COSINE_DOUBT

@@ -155,15 +155,15 @@ class CharTfidfEncoding:
 
         Each entry also has ``field``, ``gram``, ``tf`` and ``weight``, which is L2-normalised per field.
         """
-        vectors, found = self._text_vectors(rows), rows
+        found = rows
         for field, column in self.fields.items():
-            keyed = found.withColumn("digest", _digest(F.lit(field), F.col(column)))
-            found = lookup(keyed, vectors.toDF("digest", f"_{field}_grams"), ["digest"])
+            vectors = self._text_vectors(rows, field).toDF("digest", f"_{field}_grams")
+            found = lookup(found.withColumn("digest", _digest(column)), vectors, ["digest"])
         grams = F.concat(*[F.coalesce(f"_{field}_grams", F.array()) for field in sorted(self.fields)])
         return found.select(*rows.columns, grams.alias(output))
 
-    def _text_vectors(self, rows: DataFrame) -> DataFrame:
-        known = lookup(_gram_counts(rows, self.fields), self.vocabulary, ["field", "gram"], "inner")
+    def _text_vectors(self, rows: DataFrame, field: str) -> DataFrame:
+        known = lookup(_gram_counts(rows, {field: self.fields[field]}), self.vocabulary, ["field", "gram"], "inner")
         weight = F.col("tf") * F.col("idf")
         entry = F.struct("position", "field", "gram", "tf", weight.alias("weight"))
         unscaled = known.groupBy("digest").agg(
@@ -192,9 +192,9 @@ class UnitVarianceScaling:
         return [(F.col(column) / divisor).alias(column) for column, divisor in self.divisors.items()]
 
 
-def _digest(field: Column, text: Column) -> Column:
-    """A short key for a field's text, so that a long text is not copied along with each of its grams."""
-    return F.unhex(F.sha2(F.concat_ws(" ", field, text), 256))
+def _digest(text: str) -> Column:
+    """A short key for a text, so that a long one is not copied along with each of its grams."""
+    return F.unhex(F.sha2(text, 256))
 
 
 def _gram_counts(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
@@ -204,9 +204,9 @@ def _gram_counts(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """
     by_field = F.create_map(*[part for field, column in fields.items() for part in (F.lit(field), F.col(column))])
     texts = value_counts(rows.select(F.explode(by_field).alias("field", "text")), "field", "text")
-    keyed = texts.withColumn("digest", _digest(F.col("field"), F.col("text")))
     words = (
-        keyed.repartition(shuffle_partitions(rows.sparkSession), "digest")
+        texts.withColumn("digest", _digest("text"))
+        .repartition(shuffle_partitions(rows.sparkSession), "digest")
         .withColumn("word", F.explode(F.split("text", " ")))
         .withColumn("word", F.concat(F.lit(" "), "word", F.lit(" ")))
     )

@@ -11,7 +11,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +36,8 @@ def nearest(queries: DataFrame, targets: DataFrame, radius_m: float, count: int)
 
 def _answers_by_stretch(queries: DataFrame, targets: DataFrame, radius_m: float, count: int) -> DataFrame:
     """Each query with what its stretch ``found``, the ``radius_m`` that holds it, and the stretch's two ends."""
-    both = queries.select("query_id", "lat", "lon").unionByName(targets.select("id", "lat", "lon"), True)
+    sites = targets.select("id", "lat", "lon")
+    both = queries.select("query_id", "lat", "lon").unionByName(sites, allowMissingColumns=True)
     # The hash lets the rows on one crowded point spread over many partitions.
     order = [F.col("curve"), F.xxhash64("query_id", "id")]
     along_curve = with_z_order(both, F.col("lat"), F.col("lon"), "curve")
@@ -66,34 +66,37 @@ def _with_finality(answers: DataFrame) -> DataFrame:
 def _answer_stretch(stretch: pa.RecordBatch, radius_m: float, count: int) -> pa.RecordBatch:
     queries = stretch.filter(stretch["query_id"].is_valid())
     targets = _least_ids_per_site(stretch.filter(stretch["id"].is_valid()), count)
-    (lat, lon), (their_lat, their_lon) = _coordinates(queries), _coordinates(targets)
-
-    query, target = _close_pairs(unit_vectors(lat, lon), unit_vectors(their_lat, their_lon), count)
-    metres = haversine_array(lat[query], lon[query], their_lat[target], their_lon[target])
-    pairs = pa.record_batch({"query": query, "rounded": metres.round(6), "id": targets["id"].take(target), "m": metres})
-    pairs = pairs.filter(pc.less_equal(pairs["rounded"], radius_m))
-    pairs = pairs.sort_by([(name, "ascending") for name in ("query", "rounded", "id")])
-
-    query = pairs["query"].to_numpy()
-    rank = (np.arange(len(query)) - query.searchsorted(query) + 1).astype(np.int32)
+    pairs = _ranked_pairs(queries, targets, radius_m, count)
+    query, is_last = pairs["query"].to_numpy(), pairs["rank"].to_numpy() == count
     radius = np.full(len(queries), float(radius_m))
-    radius[query[rank == count]] = pairs["rounded"].to_numpy()[rank == count]
-    found = pa.StructArray.from_arrays([pairs["id"], pairs["m"], rank], ["id", "distance", "rank"]).filter(rank <= count)
-    starts = query[rank <= count].searchsorted(np.arange(len(queries) + 1))
+    radius[query[is_last]] = pairs["rounded"].to_numpy()[is_last]
+    list_starts = query.searchsorted(np.arange(len(queries) + 1))
     return pa.record_batch(
         {
             **{name: queries[name] for name in ("query_id", "lat", "lon")},
             "radius_m": radius,
-            "found": pa.ListArray.from_arrays(starts, found),
+            "found": pa.ListArray.from_arrays(list_starts, pairs.select(["id", "distance", "rank"]).to_struct_array()),
             "first_curve": pa.repeat(stretch["curve"][0], len(queries)),
             "last_curve": pa.repeat(stretch["curve"][-1], len(queries)),
         }
     )
 
 
+def _ranked_pairs(queries: pa.RecordBatch, targets: pa.RecordBatch, radius_m: float, count: int) -> pa.RecordBatch:
+    """The answers as rows, ordered by ``query`` (its index) and ``rank``."""
+    (lat, lon), (their_lat, their_lon) = _coordinates(queries), _coordinates(targets)
+    query, target = _close_pairs(unit_vectors(lat, lon), unit_vectors(their_lat, their_lon), count)
+    metres = haversine_array(lat[query], lon[query], their_lat[target], their_lon[target])
+    order = {"query": query, "rounded": metres.round(6), "id": targets["id"].take(target)}
+    pairs = _sorted(pa.record_batch({**order, "distance": metres}).filter(order["rounded"] <= radius_m), *order)
+    query = pairs["query"].to_numpy()
+    rank = np.arange(len(query)) - query.searchsorted(query) + 1
+    return pairs.append_column("rank", pa.array(rank, pa.int32())).filter(rank <= count)
+
+
 def _least_ids_per_site(targets: pa.RecordBatch, count: int) -> pa.RecordBatch:
     """Of the targets on one point, only the ``count`` least ids can be in anyone's answer."""
-    ordered = targets.sort_by([(name, "ascending") for name in ("lat", "lon", "id")])
+    ordered = _sorted(targets, "lat", "lon", "id")
     lat, lon = _coordinates(ordered)
     is_kept = np.ones(len(ordered), bool)
     is_kept[count:] = (lat[count:] != lat[:-count]) | (lon[count:] != lon[:-count])
@@ -103,8 +106,10 @@ def _least_ids_per_site(targets: pa.RecordBatch, count: int) -> pa.RecordBatch:
 def _close_pairs(ours: np.ndarray, theirs: np.ndarray, count: int) -> np.ndarray:
     """Indices of our and their unit vectors: each of ours with its ``count`` nearest, and with any near-ties."""
     pairs, last = [np.empty((2, 0), np.int64)], min(count, theirs.shape[1]) - 1
+    if last < 0:
+        return pairs[0]
     slack = SLACK_M / EARTH_RADIUS_M
-    for start in range(0, ours.shape[1] if last >= 0 else 0, _PARTY_SIZE):
+    for start in range(0, ours.shape[1], _PARTY_SIZE):
         party = ours[:, start : start + _PARTY_SIZE]
         low, high = party.min(axis=1, keepdims=True), party.max(axis=1, keepdims=True)
         from_box = np.linalg.norm(theirs - theirs.clip(low, high), axis=0)
@@ -120,3 +125,7 @@ def _close_pairs(ours: np.ndarray, theirs: np.ndarray, count: int) -> np.ndarray
 
 def _coordinates(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return rows["lat"].to_numpy(), rows["lon"].to_numpy()
+
+
+def _sorted(rows: pa.RecordBatch, *order: str) -> pa.RecordBatch:
+    return rows.sort_by([(name, "ascending") for name in order])

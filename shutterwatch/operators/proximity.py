@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shutterwatch.functions.geo import Box, arc_of_chord, haversine_m, round_distance
-from shutterwatch.operators.blocks import SLACK_M, Blocks, cartesian_axes, cut_into_blocks, squared_chord, squared_length
+from shutterwatch.operators.blocks import (
+    SLACK_M,
+    Blocks,
+    cartesian_axes,
+    cut_into_blocks,
+    squared_chord,
+    squared_length,
+)
 from shutterwatch.operators.ranking import rank_in_groups, top_in_groups
 from shutterwatch.session import shuffle_partitions
 
@@ -124,7 +131,8 @@ def _pairs_in_circles(queries: DataFrame, targets: DataFrame, all_limited: bool
     def sort_key(metres: Column, stack_id: str) -> Column:
         """All rows of a stack are equally far away, so their ids decide; other blocks only bound the distance."""
         exact = F.struct(round_distance(distance("min_")).alias("metres"), F.col(stack_id).alias("id"))
-        return F.when(_is_stack(["lat", "lon"]), exact).otherwise(F.struct(metres.alias("metres"), F.lit(None).alias("id")))
+        bounded = F.struct(metres.alias("metres"), F.lit(None).alias("id"))
+        return F.when(_is_stack(["lat", "lon"]), exact).otherwise(bounded)
 
     search = _Search(
         cut_into_blocks(targets.select("id", "lat", "lon"), ("lat", "lon"), ["lat", "lon", "id"], cartesian_axes()),

@@ -53,7 +53,8 @@ def _predict(store: Store, data_dir: str, as_of: str, spec: ModelSpec) -> DataFr
         model = ClosureModel.fit(training.where(F.col("split") == "train"), spec)
         save_model(store, model, _MODEL)
     assigned = places.join(training.select("id", "weight", "split"), "id", "left").fillna({"split": "unlabeled"})
-    return model.score(assigned).select("id", "city", "label", "match_status", "url_alive", "weight", "split", "p_closed")
+    scored = model.score(assigned)
+    return scored.select("id", "city", "label", "match_status", "url_alive", "weight", "split", "p_closed")
 
 
 def _assemble(store: Store, data_dir: str, as_of: str) -> DataFrame:

@@ -86,7 +86,8 @@ def _labels(candidates: str, condition: str = "true") -> str:
         matches AS (
             SELECT id, embedded, score, distance,
                 CASE WHEN score IS NULL THEN 'search_not_found' WHEN distance > 100 THEN 'search_rejected_distance'
-                    WHEN name_similarity < 0.5 THEN 'search_rejected_name_similarity' ELSE 'search_match' END AS verdict,
+                    WHEN name_similarity < 0.5 THEN 'search_rejected_name_similarity'
+                    ELSE 'search_match' END AS verdict,
                 coalesce(embedded, if(verdict = 'search_match', candidate_id, NULL)) AS wanted
             FROM (SELECT id, {EMBEDDED_ID} AS embedded FROM places)
             LEFT JOIN winners ON if(embedded IS NULL, id, NULL) = place_id)

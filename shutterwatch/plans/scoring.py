@@ -80,7 +80,8 @@ def active_learning_queue(
     training = materialize(training_rows(store, data_dir, as_of))
     unlabeled = feature_rows(store, data_dir, as_of).join(training, "id", "left_anti")
     gap = F.abs(F.col("p_closed") - DECISION_THRESHOLD).alias("uncertainty_gap")
-    pool = store.table("pool_scores").write(ClosureModel.fit(training, spec).score(unlabeled).select("id", "p_closed", gap))
+    scored = ClosureModel.fit(training, spec).score(unlabeled)
+    pool = store.table("pool_scores").write(scored.select("id", "p_closed", gap))
     return store.table("active_learning_queue").write(least_certain(pool, percent))
 
 

@@ -131,7 +131,8 @@ def _hold_out(store: Store, training: DataFrame, spec: ModelSpec) -> DataFrame:
     rows = materialize(with_holdout(training, seed=spec.seed))
     model = ClosureModel.fit(rows.where(F.col("split") == "train"), spec)
     save_model(store, model)
-    scored = store.table("holdout_scores").write(model.score(rows).select("id", "city", "y", "weight", "split", "p_closed"))
+    scores = model.score(rows).select("id", "city", "y", "weight", "split", "p_closed")
+    scored = store.table("holdout_scores").write(scores)
     test = held_out_scores(scored)
     store.report(
         top_features=_top_features(store.spark, model),

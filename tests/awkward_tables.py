@@ -15,9 +15,28 @@ NAN, INF = math.nan, math.inf
 NUMBERS = [None, NAN, INF, -INF, -0.5, 0.0, 0.1, 0.15, 0.2, 0.3, 0.5, 0.5, 0.7, 0.95, 1.0, 1.5]
 NAMES = [None, "", " ", "Corner Cafe", "corner  CAFE ", "Corner Café", "İnci 🍜", "tide", "diet", 'a,"b"\nc', "x" * 300]
 CATEGORIES = [None, "", "restaurant", "restaurant", "Restaurant ", "bank", "苔 屋", "𠮷", "ｚ"]
-WEBSITES = [None, "", "　", "chain.example", "https://chain.example", "HTTP://WWW.Chain.example/a", "http://", "?q", " /"]
+WEBSITES = [
+    None,
+    "",
+    "　",
+    "chain.example",
+    "https://chain.example",
+    "HTTP://WWW.Chain.example/a",
+    "http://",
+    "?q",
+    " /",
+]
 PHONES = [None, "", "n/a", "+1 555-0100", "15550100", "٥٥٥ ٠١٠٠", "５５５"]
-TIMES = [None, "", "junk", "2025-02-30", "2020-05-05", "2026-01-31T23:59:59.5Z", "2026-02-01T01:00:00+02:00", "2027-01-01T10:00:00"]
+TIMES = [
+    None,
+    "",
+    "junk",
+    "2025-02-30",
+    "2020-05-05",
+    "2026-01-31T23:59:59.5Z",
+    "2026-02-01T01:00:00+02:00",
+    "2027-01-01T10:00:00",
+]
 DATASETS = [None, "", "PoiRef", "PoiRef", "poiref", "feed a", "feed.b"]
 POI_IDS = ["", *(f"poi{number}" for number in range(60))]
 CITIES = [
@@ -30,7 +49,15 @@ CITIES = [
     city("unknown edge", -1.0, NAN, -1.0, 1.0),
     city("deserted", 50.0, 51.0, 50.0, 51.0),
 ]
-SPOTS = [(37.75, -122.45), (37.75, -122.45), (0.0, 0.0), (70.0, 179.9995), (70.0, -179.9995), (84.9995, -179.5), (89.9, 5.0)]
+SPOTS = [
+    (37.75, -122.45),
+    (37.75, -122.45),
+    (0.0, 0.0),
+    (70.0, 179.9995),
+    (70.0, -179.9995),
+    (84.9995, -179.5),
+    (89.9, 5.0),
+]
 RELEASES = ["2025-01", "2025-07", "2025-12", "2026-01"]
 ODD_CELLS = [None, "", " ", "null", "7", "true", '"text"', "[]", "{}", '{"a":1} x', "[1,", "{'a':1}", "1,2", '1]"']
 

@@ -46,7 +46,8 @@ def wkb(lon, lat, byte_order="<"):
 
 def place(place_id, lat=10.5, lon=20.5, name=None, release="2026-01", **fields):
     box = {"xmin": lon, "xmax": lon, "ymin": lat, "ymax": lat}
-    return {"id": place_id, "release": release, "names": {"primary": name}, "geometry": wkb(lon, lat), "bbox": box} | fields
+    location = {"geometry": wkb(lon, lat), "bbox": box}
+    return {"id": place_id, "release": release, "names": {"primary": name}} | location | fields
 
 
 def city(name, xmin=20.0, xmax=21.0, ymin=10.0, ymax=11.0):

@@ -86,7 +86,8 @@ def test_capture_asks_each_question_once_and_feeds_labelling(spark, tables, out_
     first = service(f"{tmp_path}/first", answers)
     log = capture.capture_provider_answers(spark, data_dir, out_dir=out_dir, service=first, requests_per_save=3)
     assert sorted(Path(f"{tmp_path}/first").read_text().split()) == sorted([*answers, "retired"])
-    assert keyed(log.where("outcome <> 'answered'"), "poi_id", "outcome") == {"retired": "not_found", "garbled": "failed"}
+    unanswered = log.where("outcome <> 'answered'")
+    assert keyed(unanswered, "poi_id", "outcome") == {"retired": "not_found", "garbled": "failed"}
 
     second = service(f"{tmp_path}/second", {"garbled": "{}"})
     log = capture.capture_provider_answers(spark, data_dir, out_dir=out_dir, service=second)

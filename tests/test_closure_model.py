@@ -45,12 +45,14 @@ def assert_stratified(rows):
 
 def test_training_ranks_held_out_places_and_saves_what_it_used(spark, medium_dir, out_dir):
     result = training.train_closure_model(spark, medium_dir, out_dir=out_dir)
-    assert_matches_sql(result.select("id", "city", "y", "weight"), medium_dir, f"SELECT id, city, y, weight FROM ({TRAINING_SET})")
+    expected = f"SELECT id, city, y, weight FROM ({TRAINING_SET})"
+    assert_matches_sql(result.select("id", "city", "y", "weight"), medium_dir, expected)
     rows, store = result.toPandas(), Store(spark, out_dir)
     test = rows[rows.split == "test"]
     assert_stratified(rows)
     assert roc_area(test.y, test.p_closed) > 0.84
-    assert keyed(store.read_report("holdout_thresholds"), "threshold", "f1")[0.5] == plain_metrics(test.y, test.p_closed)["f1"]
+    reported_f1 = keyed(store.read_report("holdout_thresholds"), "threshold", "f1")
+    assert reported_f1[0.5] == plain_metrics(test.y, test.p_closed)["f1"]
 
     rescored = training.load_model(store).score(training_rows(store, medium_dir))
     assert keyed(rescored, "id", "p_closed") == dict(zip(rows.id, rows.p_closed))
@@ -132,7 +134,8 @@ def test_a_saved_model_scores_without_labels(spark, small_dir, labeled, tables,
     assert sorted(rows.index) == sorted(run_sql(small_dir, "SELECT id FROM places")["id"].to_pylist())
     assert ((rows.status == "closed") == (rows.p_closed >= 0.5)).all()
     assert roc_area(labeled.y, rows.p_closed[labeled.index]) > 0.8
-    twins = scoring.score_all_places(spark, tables(places=[place("a"), place("b", lat=0.0)]), out_dir=out_dir, retrain=False)
+    unlabeled_dir = tables(places=[place("a"), place("b", lat=0.0)])
+    twins = scoring.score_all_places(spark, unlabeled_dir, out_dir=out_dir, retrain=False)
     scores = keyed(twins, "id", "p_closed")
     assert scores["a"] == scores["b"]
 
@@ -141,8 +144,10 @@ def test_pseudo_labels_need_confidence(spark, small_dir):
     result = scoring.pseudo_label_places(spark, small_dir)
     assert_matches_sql(result.select("id", "city"), small_dir, f"SELECT id, city FROM ({SCORING_SET})")
     rows = result.toPandas()
-    assert (rows.pseudo_label.fillna("") == np.select([rows.p_closed < 0.1, rows.p_closed > 0.8], ["open", "closed"], "")).all()
-    assert rows[rows.days_since_update > 365].p_closed.mean() > rows[rows.days_since_update.between(0, 90)].p_closed.mean()
+    expected = np.select([rows.p_closed < 0.1, rows.p_closed > 0.8], ["open", "closed"], "")
+    assert (rows.pseudo_label.fillna("") == expected).all()
+    fresh = rows[rows.days_since_update.between(0, 90)]
+    assert rows[rows.days_since_update > 365].p_closed.mean() > fresh.p_closed.mean()
 
 
 def test_the_learning_queue_is_the_least_certain_percent(spark, small_dir, labeled, out_dir):
@@ -164,7 +169,8 @@ def test_suspicious_places_are_written_as_a_sheet(spark, small_dir, labeled, out
     rows = audits.suspicious_open_sheet(spark, small_dir, out_dir=out_dir).toPandas()
     assert 0 < len(rows) < 0.15 * (labeled.y == 0).sum()
     assert (rows.p_closed > 0.7).all() and (labeled.y[rows.id] == 0).all()
-    assert rows.sort_values(["p_closed", "id"], ascending=[False, True]).sheet_rank.tolist() == [*range(1, len(rows) + 1)]
+    most_doubted_first = rows.sort_values(["p_closed", "id"], ascending=[False, True])
+    assert most_doubted_first.sheet_rank.tolist() == [*range(1, len(rows) + 1)]
     (path,) = Path(Store(spark, out_dir).table("suspicious_open_audit").newest_folder()).glob("part-*")
     sheet = pd.read_csv(path, skiprows=1)
     assert sheet.model_P_closed.to_numpy() == pytest.approx(sorted(rows.p_closed, reverse=True), abs=0.0005)
@@ -226,7 +232,8 @@ def test_all_stages_run_and_resume(spark, small_dir, out_dir):
     expected = f"""SELECT id, city, label, match_status, alive::DOUBLE AS url_alive,
             if(label IN ('open', 'closed'), coalesce(0.5 + 0.5 * match_score, 1), NULL) AS weight
         FROM (SELECT id, min(city) AS city FROM {CITY_PLACES} GROUP BY id)
-        JOIN ({labeling_sql.PLACE_LABELS}) ON id = place_id LEFT JOIN ({websites_sql.CHECKED_WEBSITES}) USING (place_id)"""
+        JOIN ({labeling_sql.PLACE_LABELS}) ON id = place_id
+        LEFT JOIN ({websites_sql.CHECKED_WEBSITES}) USING (place_id)"""
     assert_matches_sql(result.drop("split", "p_closed"), small_dir, expected)
     rows = result.toPandas().eval("y = label == 'closed'")
     assert ((rows.split == "unlabeled") == rows.weight.isna()).all()

@@ -123,7 +123,8 @@ def test_iso_times_match_python_in_any_session_zone(spark, session_settings, zon
 
 def test_days_are_whole_periods_not_calendar_days(spark):
     moments = [utc(2026, 1, 31, 23), utc(2026, 1, 31, 1), utc(2026, 1, 31, 1, 0, 0, 1), utc(2026, 2, 1, 2), None]
-    assert apply(spark, lambda moment: days_until(moment, "2026-02-01T01:00"), moments, "timestamp") == [0, 1, 0, -1, None]
+    ages = apply(spark, lambda moment: days_until(moment, "2026-02-01T01:00"), moments, "timestamp")
+    assert ages == [0, 1, 0, -1, None]
 
 
 @pytest.mark.parametrize(

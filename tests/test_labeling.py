@@ -29,7 +29,11 @@ SEARCHES = {
     "other name": ([candidate(name="axyz")], "search_rejected_name_similarity", None),
     "first of equals": ([None, candidate("closed"), candidate("open")], "search_match", "closed"),
     "phone decides": ([candidate("closed"), candidate("open", tel="5550100")], "search_match", "open"),
-    "no second choice": ([candidate(distance=200.0), candidate(name="abxy", distance=99.0)], "search_rejected_distance", None),
+    "no second choice": (
+        [candidate(distance=200.0), candidate(name="abxy", distance=99.0)],
+        "search_rejected_distance",
+        None,
+    ),
     "id under another key": ([candidate("", id="closed")], "search_match", "closed"),
     "winner without id": ([candidate(None)], "search_match", None),
     "winner not captured": ([candidate("unknown")], "search_match", None),
@@ -51,7 +55,8 @@ def cases(tables):
         for n, (found, _, _) in enumerate(SEARCHES.values())
     ]
     outdated = searches[0] | {"search_id": -1, "candidates": [candidate("open")]}
-    return {"places": places, "poi_details": ENTRIES, "poi_searches": [*searches, outdated], "city_boxes": [city("town")]}
+    captured = [*searches, outdated]
+    return {"places": places, "poi_details": ENTRIES, "poi_searches": captured, "city_boxes": [city("town")]}
 
 
 def test_every_route_to_a_label(spark, tables, cases, out_dir):
@@ -76,7 +81,8 @@ def test_the_session_names_the_provider(spark, tables, session_settings):
 
 def test_cache_only_skips_uncaptured_answers(spark, tables, cases, out_dir):
     labeled = keyed(labeling.label_places_cache_only(spark, tables(**cases), out_dir=out_dir), "place_id", "label")
-    assert {row["id"] for row in cases["places"]} - set(labeled) == {"never searched", "dangling id", "winner not captured"}
+    skipped = {row["id"] for row in cases["places"]} - set(labeled)
+    assert skipped == {"never searched", "dangling id", "winner not captured"}
     assert records(Store(spark, out_dir).read_report("label_coverage")) == [{"n_labeled": 14, "n_skipped": 3}]
 
 
@@ -110,7 +116,8 @@ def test_resuming_keeps_the_checkpoint_and_feeds_training(spark, tables, cases,
     assert labels["first of equals"] == ("closed", "new")
 
     stored = files_under(out_dir)
-    assert keyed(labeling.label_places_resume(spark, data_dir, out_dir=out_dir), "place_id", "label", "origin") == labels
+    again = labeling.label_places_resume(spark, data_dir, out_dir=out_dir)
+    assert keyed(again, "place_id", "label", "origin") == labels
     assert files_under(out_dir) == stored
 
     assert keyed(labeling.labeling_workload(spark, data_dir, out_dir=out_dir), "city", "calls_needed") == {"town": 0}

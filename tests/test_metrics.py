@@ -25,7 +25,13 @@ def test_groups_with_ties_or_one_class(spark):
 
 @pytest.mark.parametrize(
     "distort",
-    [lambda s: s, lambda s: s.round(), lambda s: 1 - 1e-9 * np.exp(-s), lambda s: np.exp(20 * s), lambda s: s.clip(None, 1)],
+    [
+        lambda s: s,
+        lambda s: s.round(),
+        lambda s: 1 - 1e-9 * np.exp(-s),
+        lambda s: np.exp(20 * s),
+        lambda s: s.clip(None, 1),
+    ],
     ids=["plain", "few values", "crowded near one", "heavy tail", "tied at the top"],
 )
 def test_estimated_average_precision_is_close_for_any_spread_of_scores(spark, distort):

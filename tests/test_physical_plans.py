@@ -31,7 +31,8 @@ def test_boxes_reach_the_parquet_scan(spark, tiny_dir):
 
 
 def test_flattening_needs_neither_a_shuffle_nor_python(spark, tiny_dir):
-    for rows in (flatten_places(read_table(spark, tiny_dir, "places")), snapshots.snapshot_feature_table(spark, tiny_dir)):
+    processed = flatten_places(read_table(spark, tiny_dir, "places"))
+    for rows in (processed, snapshots.snapshot_feature_table(spark, tiny_dir)):
         assert not re.search("Exchange|Python", final_plan(rows))
 
 

@@ -56,7 +56,8 @@ def test_a_stopped_city_run_builds_only_what_is_missing(spark, tables, out_dir):
 
 
 def test_a_limited_run_leaves_the_processed_copy_alone(spark, tables, out_dir):
-    report = places.process_city_places(spark, tables(places=two_towns("a"), city_boxes=TOWNS), out_dir=out_dir, limit=1)
+    data_dir = tables(places=two_towns("a"), city_boxes=TOWNS)
+    report = places.process_city_places(spark, data_dir, out_dir=out_dir, limit=1)
     assert keyed(report, "city", "n_places") == {"west": 1, "east": 1}
     assert not Store(spark, out_dir).table(places.PROCESSED_BY_CITY).exists()
 
@@ -68,7 +69,8 @@ def test_processing_a_place_pinned(spark, tables):
         {"dataset": "a", "update_time": "2024-01-02"},
         {"dataset": "b", "update_time": "soon"},
     ]
-    odd = place("p", name=" 🍜 ", websites=[None, "x"], phones=[None], addresses=[None, {"freeform": "1 St"}], sources=sources)
+    addresses = [None, {"freeform": "1 St"}]
+    odd = place("p", name=" 🍜 ", websites=[None, "x"], phones=[None], addresses=addresses, sources=sources)
     (row,) = records(places.process_places(spark, tables(places=[odd]), as_of="2024-01-04"))
     expected = {
         "name_len": 3,
@@ -114,7 +116,8 @@ def test_invalid_requests_are_reported(spark, tables, out_dir):
 
 def test_change_log_can_be_redone_for_one_release(spark, tables, out_dir):
     history = [place("back", release="r1"), place("gone", release="r1"), place("gone", release="r2")]
-    releases.release_change_log(spark, tables(places=[place("back", release="r3")], place_history=history), out_dir=out_dir)
+    changed_dir = tables(places=[place("back", release="r3")], place_history=history)
+    releases.release_change_log(spark, changed_dir, out_dir=out_dir)
     before = files_under(out_dir)
     corrected = tables(places=[place("back", release="r3"), place("gone", release="r3")], place_history=history)
     redone = releases.release_change_log(spark, corrected, out_dir=out_dir, release="r3")
@@ -146,7 +149,8 @@ def test_merging_is_atomic_and_repeatable(spark, tables, out_dir):
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
 def test_staleness_quantiles_are_within_one_percent_in_rank(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    exact = {(r["release"], r["category_primary"]): r["ages"] for r in run_sql(data_dir, releases_sql.RECORD_AGES).to_pylist()}
+    groups = run_sql(data_dir, releases_sql.RECORD_AGES).to_pylist()
+    exact = {(r["release"], r["category_primary"]): r["ages"] for r in groups}
     for row in records(releases.approx_staleness_quantiles(spark, data_dir)):
         ages = exact.pop((row["release"], row["category_primary"]))
         assert row["n_rows"] == len(ages)

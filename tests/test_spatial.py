@@ -14,6 +14,8 @@ from shutterwatch.sources.store import Store
 from shutterwatch.sources.tables import read_table
 from tests.support import distances, keyed, records, smoothed
 
+POINT_SCHEMA = "id string, lat double, lon double"
+
 # Latitude, longitude, spread in degrees and number of points.
 CLOUDS = [
     (40.0, -74.0, 0.0, 3000),
@@ -106,7 +108,7 @@ def test_neighbor_counts_equal_brute_force(spark, points, either_join):
 
 def test_a_neighbor_exactly_on_the_circle_counts(spark):
     degrees = [float(np.degrees(metres / 6378137)) for metres in (0, 200.0000004, -200.0000006)]
-    rows = spark.createDataFrame([(str(n), lat, 5.0) for n, lat in enumerate(degrees)], "id string, lat double, lon double")
+    rows = spark.createDataFrame([(str(n), lat, 5.0) for n, lat in enumerate(degrees)], POINT_SCHEMA)
     assert keyed(count_neighbors(rows, 200.0), "id", "neighbors") == {"0": 1, "1": 1, "2": 0}
     center = rows.where("id = '0'").withColumnRenamed("id", "query_id")
     assert ranked_ids(nearest(center, rows, 200, 5)) == {"0": ["0", "1"]}
@@ -141,20 +143,22 @@ def test_geo_clusters_are_converged_and_repeatable(spark, request, folder, out_d
     data_dir = request.getfixturevalue(folder)
     rows = geography.geo_clusters(spark, data_dir, out_dir=out_dir).toPandas()
     centers = Store(spark, out_dir).table("cluster_centers").read().toPandas().sort_values("cluster")
-    gaps = ((rows[["lat", "lon"]].to_numpy()[:, None] - centers[["center_lat", "center_lon"]].to_numpy()) ** 2).sum(axis=2)
+    sites = rows[["lat", "lon"]].to_numpy()
+    gaps = ((sites[:, None] - centers[["center_lat", "center_lon"]].to_numpy()) ** 2).sum(axis=2)
     assert (gaps.argmin(axis=1) == rows.cluster).all()
     assert assert_good_clustering(rows, 50) >= 0.99 * gaps.min(axis=1).sum()
     assert keyed(geography.geo_clusters(spark, data_dir), "id", "center_lat") == dict(zip(rows.id, rows.center_lat))
 
 
 def test_fewer_sites_than_clusters(spark):
-    rows = spark.createDataFrame([("a", 1.0, 1.0), ("b", 1.0, 1.0), ("c", 2.0, 0.1)], "id string, lat double, lon double")
+    rows = spark.createDataFrame([("a", 1.0, 1.0), ("b", 1.0, 1.0), ("c", 2.0, 0.1)], POINT_SCHEMA)
     assigned = clustering.assign_clusters(rows, clustering.fit_centers(rows))
     assert keyed(assigned, "id", "cluster", "center_lon") == {"a": (0, 1.0), "b": (0, 1.0), "c": (1, 0.1)}
 
 
 def test_groups_of_many_tiles_converge(spark, points):
-    grouped = spark.createDataFrame(points).withColumn("city", F.when(F.col("lat").between(39, 41), "big").otherwise("rest"))
+    town = F.when(F.col("lat").between(39, 41), "big").otherwise("rest")
+    grouped = spark.createDataFrame(points).withColumn("city", town)
     rows = clustering.cluster_groups(grouped, "city", k=8, tile_sites=500).toPandas()
     assert sorted(rows.id) == sorted(points.id)
     for _, members in rows.groupby("city"):

@@ -26,7 +26,8 @@ def probe_row(probe_id, url, http_status, day=None):
 def sites():
     names = ["up", "down", "cached", "unprobed"]
     return {
-        "places": [place(name, websites=[None, f"{name}.example"]) for name in names] + [place("blank", websites=[" "])],
+        "places": [place(name, websites=[None, f"{name}.example"]) for name in names]
+        + [place("blank", websites=[" "])],
         "url_status": [{"place_id": "cached", "alive": True}, {"place_id": "gone", "alive": False}],
         "url_probes": [
             probe_row(1, "https://up.example", 399, day=20),
