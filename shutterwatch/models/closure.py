@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shutterwatch.functions.numbers import flag, leading_bits
-from shutterwatch.functions.vectors import positive_probability
+from shutterwatch.models.vectors import positive_probability
 from shutterwatch.operators.encoders import MultiHotEncoding, OneHotEncoding, TargetEncoding, cross_fit_rates
 from shutterwatch.operators.splits import FOLDS, SEED, with_folds
 from shutterwatch.session import materialize, side_by_side

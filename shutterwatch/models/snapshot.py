@@ -17,10 +17,11 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shutterwatch.functions.vectors import positive_probability, sparse_vector
+from shutterwatch.models.vectors import materialize_as_vectors, positive_probability, sparse_layout
 from shutterwatch.operators.counts import value_counts, with_share
 from shutterwatch.operators.encoders import CharTfidfEncoding, OneHotEncoding, UnitVarianceScaling
 from shutterwatch.operators.snapshots import CHANGE_COLUMNS
@@ -41,6 +42,9 @@ MAX_LEAVES = 4096
 _GROVES = 8
 # The solvers exchange statistics per partition in every pass, which costs more than a small partition saves.
 _MIN_PARTITION_ROWS = 25_000
+# The sum of squares that is added to each feature per unit of penalty, and the value that carries it.
+_ADDED_SPREAD = 50.0
+_FAR_OUT = 1e6
 
 
 def has_class() -> Column:
@@ -79,7 +83,7 @@ class SnapshotEncoders:
         return cls(OneHotEncoding.fit(train, FOREST_CATEGORIES))
 
     def transform(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """The rows as examples, with the columns in ``keep`` besides."""
+        """The rows as stored examples, with the columns in ``keep`` besides."""
         encoded, size = self.one_hot.transform(rows, "active"), len(CHANGE_COLUMNS)
         changes = F.array(*(self.scaling.scaled() if self.scaling else CHANGE_COLUMNS))
         indices = [F.sequence(F.lit(0), F.lit(size - 1)), _shifted("active", size)]
@@ -90,8 +94,8 @@ class SnapshotEncoders:
             indices.append(_shifted("grams.position", size))
             values.append(F.col("grams.weight"))
             size += self.text.width
-        vector = sparse_vector(size, F.concat(*indices), F.concat(*values))
-        return encoded.select("pair_id", "label", *keep, vector.alias("features"))
+        features = sparse_layout(size, F.concat(*indices), F.concat(*values)).alias("features")
+        return materialize_as_vectors(encoded.select("pair_id", "label", *keep, features), "features")
 
 
 @dataclass(frozen=True)
@@ -113,7 +117,7 @@ class SnapshotLogistic:
             maxIter=max_iterations,
             tol=tolerance,
         )
-        return cls(regression.fit(weighted))
+        return cls(regression.fit(_preconditioned(weighted, _ADDED_SPREAD / inverse_penalty)))
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add ``p_closed``."""
@@ -179,6 +183,18 @@ def _balanced(examples: DataFrame) -> tuple[DataFrame, int]:
     return materialize(spread.sortWithinPartitions("pair_id")), n_rows
 
 
+def _preconditioned(weighted: DataFrame, spread: float) -> DataFrame:
+    """Add one far-out example, which is too light to move the optimum but widens every feature by ``spread``.
+
+    MLlib's solver divides each feature by its standard deviation. For rare grams that magnifies the
+    penalty a hundredfold, and the solver then needs five times as many passes.
+    """
+    far_out = F.array_repeat(F.lit(_FAR_OUT), len(weighted.first().features))
+    example = {"label": F.lit(0), "features": array_to_vector(far_out), "weight": F.lit(spread / _FAR_OUT**2)}
+    extra = weighted.sparkSession.range(1, numPartitions=1).withColumns(example)
+    return weighted.select(*example).unionByName(extra.select(*example))
+
+
 def _partitions(spark: SparkSession, n_rows: int) -> int:
     return min(math.ceil(n_rows / _MIN_PARTITION_ROWS), shuffle_partitions(spark))
 

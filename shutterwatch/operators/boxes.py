@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shutterwatch.functions.geo import MAX_LATITUDE, Box, square_around, with_point
 from shutterwatch.functions.numbers import clamp
 
+# Ready-made boxes for queries without a table of cities.
 SAN_FRANCISCO = Box(xmin=-122.52, xmax=-122.35, ymin=37.70, ymax=37.82)
 NEW_YORK = Box(xmin=-74.26, xmax=-73.70, ymin=40.49, ymax=40.92)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shutterwatch.functions.geo import EARTH_RADIUS_M, haversine_array, is_on_map, unit_vectors, with_z_order
 from shutterwatch.operators.blocks import COSINE_DOUBT, SLACK_M
+from shutterwatch.operators.joins import lookup
 from shutterwatch.operators.proximity import within_radius
 from shutterwatch.session import materialize, shuffle_partitions
 
@@ -30,8 +31,17 @@ def nearest(queries: DataFrame, targets: DataFrame, radius_m: float, count: int)
     ``distance`` in metres and ``rank``, which runs from 1 by distance and then id.
     """
     answers = materialize(_with_finality(_answers_by_stretch(queries, targets, radius_m, count)))
-    final = answers.where("is_final").select("query_id", F.inline("found"))
-    return final.unionByName(within_radius(answers.where("NOT is_final"), targets, count))
+    completed = _search_everywhere(answers.where("NOT is_final"), targets, count)
+    return answers.where("is_final").unionByName(completed).select("query_id", F.inline("found"))
+
+
+def _search_everywhere(answers: DataFrame, targets: DataFrame, count: int) -> DataFrame:
+    """Replace ``found`` by the nearest of all targets. Queries on the same point share one search."""
+    site = ["lat", "lon"]
+    searches = answers.groupBy(*site).agg(F.min("radius_m").alias("radius_m")).withColumn("query_id", F.struct(*site))
+    by_site = within_radius(searches, targets, count).groupBy("query_id.lat", "query_id.lon")
+    found = by_site.agg(F.collect_list(F.struct("id", "distance", "rank")).alias("found"))
+    return lookup(answers.drop("found"), found, site, "inner")
 
 
 def _answers_by_stretch(queries: DataFrame, targets: DataFrame, radius_m: float, count: int) -> DataFrame:

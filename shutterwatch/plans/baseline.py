@@ -10,7 +10,7 @@ from shutterwatch.operators import metrics
 from shutterwatch.operators.assembly import training_labels
 from shutterwatch.operators.ranking import rank_in_groups
 from shutterwatch.operators.splits import FOLDS
-from shutterwatch.session import materialize
+from shutterwatch.session import materialize, side_by_side
 from shutterwatch.sources.tables import read_table
 
 
@@ -27,9 +27,10 @@ def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the baseline's average precision, overall and per city."""
     scored = materialize(_baseline_scores(spark, data_dir).drop("id"))
-    overall = metrics.evaluate(scored).withColumns({"scope": F.lit("all"), "city": F.lit("")})
-    per_city = metrics.evaluate(scored, ["city"]).withColumn("scope", F.lit("city"))
-    return overall.unionByName(per_city).select("scope", "city", "n_rows", "n_closed", "average_precision")
+    overall, per_city = side_by_side(spark, lambda groups: metrics.evaluate(scored, groups), [[], ["city"]])
+    measures = ["n_rows", "n_closed", "average_precision"]
+    overall = overall.selectExpr("'all' AS scope", "'' AS city", *measures)
+    return overall.unionByName(per_city.selectExpr("'city' AS scope", "city", *measures))
 
 
 def approx_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shutterwatch.operators.counts import value_counts
 from shutterwatch.operators.matching import QUESTION, choose_match, match_keys, with_captured_candidates, with_question
 from shutterwatch.operators.ranking import rank_all
-from shutterwatch.plans.inputs import ANSWER_LOG, captured_answers
+from shutterwatch.plans.inputs import ANSWER_LOG, captured_answers, chosen_places
 from shutterwatch.session import materialize
 from shutterwatch.sources import provider
+from shutterwatch.sources.answer_files import answers_on_file
 from shutterwatch.sources.provider import ProviderService
 from shutterwatch.sources.store import Store, StoredTable
-from shutterwatch.sources.tables import read_table
 
 REQUESTS_PER_SAVE = 10_000
 
@@ -25,44 +25,67 @@ def capture_provider_answers(
     data_dir: str,
     *,
     out_dir: str | None = None,
+    city: str | None = None,
+    start: int = 0,
+    limit: int | None = None,
+    answer_files: str | None = None,
     service: ProviderService | None = None,
     requests_per_save: int = REQUESTS_PER_SAVE,
 ) -> DataFrame:
     """Ask the provider for the searches and entries that are not captured yet, and log its answers.
 
-    Each distinct question is asked once. Searches go first, as their winners need details too.
+    ``city``, ``start`` and ``limit`` pick a slice of the work queue, to stay within a quota. Each
+    distinct question is asked once, and not at all if the folder ``answer_files`` holds its answer.
     Failed requests are tried again by the next run; "not found" is final. Returns the whole log.
     """
     service = service or ProviderService.from_settings(spark)
     store = Store(spark, out_dir)
     log = store.table(ANSWER_LOG)
-    keys = match_keys(read_table(spark, data_dir, "places"))
+    keys = match_keys(chosen_places(spark, data_dir, city, start, limit))
 
-    _, searches = captured_answers(store, data_dir)
-    questions = with_question(keys.where("embedded_id IS NULL AND lat IS NOT NULL")).select(*QUESTION).distinct()
-    unasked = questions.join(with_question(searches), list(QUESTION), "left_anti").toDF("lat", "lon", "name")
-    path = provider.search_path(F.col("lat"), F.col("lon"), F.col("name"))
-    _ask(unasked.withColumn("path", path), "search", service, log, requests_per_save)
+    # Searches go first, as their winners need details too.
+    for find_requests in (_search_requests, _entry_requests):
+        requests = find_requests(keys, *captured_answers(store, data_dir))
+        if answer_files:
+            filed, _ = _still_open(answers_on_file(requests, answer_files), log)
+            log.add(filed)
+        _ask(requests, service, log, requests_per_save)
 
-    details, searches = captured_answers(store, data_dir)
+    store.report(provider_outcomes=value_counts(log.read_all(), "kind", "outcome"))
+    return log.read_all().drop("body")
+
+
+def _search_requests(keys: DataFrame, details: DataFrame, searches: DataFrame) -> DataFrame:
+    needing = keys.where("embedded_id IS NULL AND lat IS NOT NULL")
+    needed, captured = (with_question(rows).select(*QUESTION).distinct() for rows in (needing, searches))
+    unasked = needed.join(captured, list(QUESTION), "left_anti").toDF("lat", "lon", "name")
+    return _as_requests(unasked, "search", provider.search_path(F.col("lat"), F.col("lon"), F.col("name")))
+
+
+def _entry_requests(keys: DataFrame, details: DataFrame, searches: DataFrame) -> DataFrame:
     wanted = choose_match(with_captured_candidates(keys, searches)).select(F.col("wanted_id").alias("poi_id"))
     unknown = wanted.dropna().distinct().join(details, "poi_id", "left_anti")
-    _ask(unknown.withColumn("path", provider.entry_path(F.col("poi_id"))), "details", service, log, requests_per_save)
+    return _as_requests(unknown, "details", provider.entry_path(F.col("poi_id")))
 
-    store.report(provider_outcomes=value_counts(log.read_all(), "kind", "outcome"))
-    return log.read_all().drop("body")
+
+def _as_requests(subjects: DataFrame, kind: str, path: Column) -> DataFrame:
+    absent = {name: F.lit(None).cast(type_name) for name, type_name in _SUBJECT.items() if name not in subjects.columns}
+    return subjects.withColumns(absent).select(F.lit(kind).alias("kind"), *_SUBJECT, path.alias("path"))
 
 
-def _ask(requests: DataFrame, kind: str, service: ProviderService, log: StoredTable, requests_per_save: int) -> None:
-    """Send the requests that have no final outcome yet, saving as it goes, since a run may take days."""
-    absent = {name: F.lit(None).cast(type_name) for name, type_name in _SUBJECT.items() if name not in requests.columns}
-    requests = requests.withColumns(absent)
-    first = 1
+def _still_open(requests: DataFrame, log: StoredTable) -> tuple[DataFrame, range]:
+    """The requests that have no final outcome yet, numbered on from the log, and the range of their numbers."""
+    columns, first = requests.columns, 1
     if log.exists():
         requests = requests.join(log.read_all().where(F.col("outcome") != "failed"), "path", "left_anti")
         first += log.read_all().count()
     queue, size = rank_all(materialize(requests), ["path"], "request_no", start=first)
-    queue = queue.select("request_no", F.lit(kind).alias("kind"), *_SUBJECT, "path")
-    for start in range(first, first + max(size, 1), requests_per_save):
-        batch = queue.where(F.col("request_no").between(start, start + requests_per_save - 1))
+    return queue.select("request_no", *columns), range(first, first + size)
+
+
+def _ask(requests: DataFrame, service: ProviderService, log: StoredTable, requests_per_save: int) -> None:
+    """Send the open requests, saving as it goes, since a run may take days. It saves at least once."""
+    queue, numbers = _still_open(requests, log)
+    for first in numbers[::requests_per_save] or [numbers.start]:
+        batch = queue.where(F.col("request_no").between(first, first + requests_per_save - 1))
         log.add(provider.ask_service(batch, service))

@@ -6,14 +6,17 @@ and jobs that are given the same ``out_dir`` see them from here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shutterwatch.operators import assembly
+from shutterwatch.operators.boxes import places_by_city, select_cities
 from shutterwatch.operators.flatten import DEFAULT_AS_OF, flatten_attributes
+from shutterwatch.operators.work_queue import work_queue
 from shutterwatch.sources import folders, provider
 from shutterwatch.sources.store import Store
 from shutterwatch.sources.tables import empty_table, read_table, table_path
+from shutterwatch.sources.url_cache import read_cache_json
 
 ANSWER_LOG = "provider_answers"
 PROBE_LOG = "url_probes"
@@ -24,6 +27,18 @@ CITY_LABELS = "resumed_city_labels"
 _LAST_LABEL_ID = (1 << 63) - 1
 
 
+def chosen_places(
+    spark: SparkSession, data_dir: str, city: str | None, start: int = 0, limit: int | None = None
+) -> DataFrame:
+    """The raw places of one city, or all for ``None``; ``start`` and ``limit`` pick a slice of their work queue."""
+    places = read_table(spark, data_dir, "places")
+    if city is not None:
+        places = places_by_city(places, select_cities(read_table(spark, data_dir, "city_boxes"), [city]))
+    if start or limit:
+        places = places.join(work_queue(places, start=start, limit=limit), "id", "left_semi")
+    return places
+
+
 def captured_answers(store: Store, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The provider's entries, and its search answers."""
     details, searches = (_given_or_empty(store, data_dir, name) for name in ("poi_details", "poi_searches"))
@@ -52,9 +67,13 @@ def all_probes(store: Store, data_dir: str) -> DataFrame:
 
 
 def current_cache(store: Store, data_dir: str) -> DataFrame:
-    """The website cache as it was last left."""
+    """The website cache as it was last left. It starts as the input table, or else as ``url_status.json``."""
     stored = store.table(URL_CACHE)
-    return stored.read() if stored.exists() else _given_or_empty(store, data_dir, URL_CACHE)
+    if stored.exists():
+        return stored.read()
+    if folders.exists(store.spark, table_path(data_dir, URL_CACHE)):
+        return read_table(store.spark, data_dir, URL_CACHE)
+    return read_cache_json(store.spark, f"{data_dir}/{URL_CACHE}.json")
 
 
 def all_labels(store: Store, data_dir: str) -> DataFrame:

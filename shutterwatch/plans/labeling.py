@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from shutterwatch.functions.text import file_key
 from shutterwatch.operators import matching
 from shutterwatch.operators.assembly import trusted_labels
-from shutterwatch.operators.boxes import places_by_city, select_cities
+from shutterwatch.operators.boxes import places_by_city
 from shutterwatch.operators.counts import label_flags, value_counts, with_share
 from shutterwatch.operators.flatten import place_points
 from shutterwatch.operators.joins import lookup
 from shutterwatch.operators.matching import label_from_entries, label_from_searches, match_keys
 from shutterwatch.operators.work_queue import work_queue, workload
-from shutterwatch.plans.inputs import CITY_LABELS, all_labels, captured_answers
+from shutterwatch.plans.inputs import CITY_LABELS, all_labels, captured_answers, chosen_places
+from shutterwatch.sources.answer_files import search_text
 from shutterwatch.sources.store import Store
 from shutterwatch.sources.tables import read_table
 
@@ -37,11 +38,7 @@ def label_places(
     progress is ignored and places that need an uncaptured answer are left out.
     """
     store = Store(spark, out_dir)
-    places = read_table(spark, data_dir, "places")
-    if city is not None:
-        places = places_by_city(places, select_cities(read_table(spark, data_dir, "city_boxes"), [city]))
-    if start or limit:
-        places = places.join(work_queue(places, start=start, limit=limit), "id", "left_semi")
+    places = chosen_places(spark, data_dir, city, start, limit)
     keys, answers = match_keys(places), captured_answers(store, data_dir)
 
     if cache_only:
@@ -110,7 +107,7 @@ def nearest_poi_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_cache_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each captured search's file key, and count the different questions that would share that file."""
-    question = F.format_string("%.5f_%.5f_%s", "lat", "lon", "name").alias("question")
+    question = search_text().alias("question")
     searches = read_table(spark, data_dir, "poi_searches").select("search_id", question).distinct()
     keyed = searches.withColumn("cache_key", file_key("question"))
     sharing = keyed.groupBy("cache_key").agg(F.count_distinct("question").alias("requests_sharing"))

@@ -113,7 +113,7 @@ def _split_examples(
     inputs = labeled.select("pair_id", "label", *models.MODEL_INPUTS)
     rows = materialize(with_holdout(inputs, "pair_id", ["label"], seed=seed))
     encoders = fit_encoders(rows.where(F.col("split") == "train"))
-    return materialize(encoders.transform(rows, keep=["split"]))
+    return encoders.transform(rows, keep=["split"])
 
 
 def _store_and_report(store: Store, name: str, scored: DataFrame) -> DataFrame:

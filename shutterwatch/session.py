@@ -28,6 +28,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM interprets longer methods instead of compiling them; the JSON projections would exceed this.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Folds and stream batches repeat the same plans; their generated classes should be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site for every column expression slows down wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

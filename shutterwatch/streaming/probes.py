@@ -6,6 +6,10 @@ queries set no watermark: they remember every probe id. Each batch stores only t
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +27,7 @@ def stream_url_liveness(
 
     def per_url(probes: DataFrame) -> DataFrame:
         n_dead = F.count_if(~is_alive(F.col("http_status"))).alias("n_dead")
-        urls = probes.drop("failure").dropDuplicates(["probe_id"]).groupBy("url")
+        urls = _each_once(probes.drop("failure")).groupBy("url")
         return urls.agg(deciding_probe().alias("latest"), F.count("*").alias("n_probes"), n_dead).select(
             "url",
             is_alive(F.col("latest.http_status")).alias("alive"),
@@ -47,7 +51,7 @@ def stream_probe_hours(
     def per_hour(probes: DataFrame) -> DataFrame:
         status = F.col("http_status")
         timed = probes.select("probe_id", "probed_at", status).where(F.isnotnull("probed_at"))
-        hours = timed.dropDuplicates(["probe_id"]).groupBy(F.window("probed_at", "1 hour")["start"].alias("hour_start"))
+        hours = _each_once(timed).groupBy(F.window("probed_at", "1 hour")["start"].alias("hour_start"))
         return hours.agg(
             F.count("*").alias("n_probes"),
             F.count_if(is_alive(status)).alias("n_alive"),
@@ -58,3 +62,14 @@ def stream_probe_hours(
 
     FileStream(store, "probe_hours", "url_probes", per_hour, table.add).run(data_dir, inbox)
     return table.read_upserted(["hour_start"])
+
+
+def _each_once(probes: DataFrame) -> DataFrame:
+    """Drop repeated probes. Spark would send all copies of one to the same task, so most are dropped before."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["probe_id"]
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    return probes.mapInArrow(thin_out, probes.schema).dropDuplicates(["probe_id"])

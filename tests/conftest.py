@@ -1,6 +1,7 @@
 """The shared session and the folders of test tables."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -14,6 +15,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
@@ -41,7 +43,7 @@ def awkward_dir(spark, tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def tables(spark, tmp_path_factory):
     """Writes the given rows as a new data folder, in which all other tables are empty."""
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
@@ -68,3 +70,25 @@ def session_settings(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def running_cases():
+    """Threads, and the future result of each test case that has been started on them."""
+    with ThreadPoolExecutor(6) as pool:
+        yield pool, {}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run_with_other_cases(request, running_cases):
+    """Calls a function with this case's parameters. Tiny jobs mostly wait, so all cases of the test start at once."""
+    pool, futures = running_cases
+
+    def run(work):
+        if request.node not in futures:
+            cases = [case for case in request.session.items if case.function is request.function]
+            futures.update({case: pool.submit(work, **case.callspec.params) for case in cases})
+        return futures.pop(request.node).result()
+
+    return run

@@ -8,7 +8,7 @@ import pytest
 from shutterwatch.plans import capture, labeling
 from shutterwatch.sources.provider import Connection, ProviderService
 from shutterwatch.sources.web import Response
-from tests.support import keyed, place, provider_source
+from tests.support import city, keyed, place, provider_source
 
 
 class ScriptedService:
@@ -102,3 +102,42 @@ def test_capture_asks_each_question_once_and_feeds_labelling(spark, tables, out_
         "twin 2": "closed",
         "pointless": None,
     }
+
+
+def knows_nothing():
+    return ProviderService("https://provider.example", requests_per_second=1e6, transport=lambda *_: Response(404))
+
+
+def test_capture_can_keep_to_the_head_of_one_city(spark, tables):
+    longitudes = {"elsewhere": 50.0, "first": 20.5, "second": 20.5}
+    rows = [place(key, lon=lon, sources=provider_source(key)) for key, lon in longitudes.items()]
+    data_dir = tables(places=rows, city_boxes=[city("town")])
+    log = capture.capture_provider_answers(spark, data_dir, city="town", limit=1, service=knows_nothing())
+    assert keyed(log, "poi_id", "outcome") == {"first": "not_found"}
+
+
+def test_answers_on_file_are_not_asked_for(spark, tables, out_dir, tmp_path):
+    files = {
+        "search/10_50000_-20_50000_Tea___Co.json": json.dumps([{"id": "tea:1", "name": "Tea & Co", "distance": 4}]),
+        "search/10_50000_20_50000_Nowhere.json": "[]",
+        "details/tea_1.json": json.dumps({"date_closed": "2025-01-01"}, indent=2),
+        "details/cut.json": '{"date_closed": "20',
+    }
+    for name, content in files.items():
+        (tmp_path / "files" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "files" / name).write_text(content)
+    rows = [place("tea", lon=-20.5, name="Tea & Co"), place("none", name="Nowhere")]
+    data_dir = tables(places=[*rows, place("cut", sources=provider_source("cut"))])
+
+    options = {"out_dir": out_dir, "answer_files": f"{tmp_path}/files", "service": knows_nothing()}
+    log = capture.capture_provider_answers(spark, data_dir, **options)
+    assert keyed(log, "request_no", "name", "poi_id", "outcome") == {
+        1: ("Tea & Co", None, "answered"),
+        2: ("Nowhere", None, "answered"),
+        3: (None, "tea:1", "answered"),
+        4: (None, "cut", "not_found"),
+    }
+    assert keyed(labeling.label_places_cache_only(spark, data_dir, out_dir=out_dir), "place_id", "label") == {
+        "tea": "closed",
+        "none": None,
+    }

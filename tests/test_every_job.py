@@ -23,10 +23,15 @@ def offline_options(job):
     return {name: value for name, value in offline.items() if name in (job.__kwdefaults__ or {})}
 
 
+@pytest.fixture(scope="module")
+def empty_dir(tables):
+    return tables()
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_a_result_or_a_clear_message(spark, tables, name):
+def test_empty_tables_give_a_result_or_a_clear_message(spark, empty_dir, run_with_other_cases, name):
     try:
-        rows = JOBS[name](spark, tables(), **offline_options(JOBS[name])).collect()
+        rows = run_with_other_cases(lambda name: JOBS[name](spark, empty_dir, **offline_options(JOBS[name])).collect())
     except ValueError as error:
         assert re.search(NOTHING_TO_WORK_ON, str(error))
     else:
@@ -34,7 +39,7 @@ def test_empty_tables_give_a_result_or_a_clear_message(spark, tables, name):
 
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if "spec" in (job.__kwdefaults__ or {})])
-def test_models_cope_with_a_few_bare_places_of_one_class(spark, tables, name):
+def test_models_cope_with_a_few_bare_places_of_one_class(spark, tables, run_with_other_cases, name):
     ids = list("abcdef")
     data_dir = tables(
         places=[place(key, sources=provider_source("entry")) for key in ids],
@@ -43,7 +48,7 @@ def test_models_cope_with_a_few_bare_places_of_one_class(spark, tables, name):
         poi_details=[{"poi_id": "entry"}],
         city_boxes=[city("town")],
     )
-    for row in JOBS[name](spark, data_dir).collect():
+    for row in run_with_other_cases(lambda name: JOBS[name](spark, data_dir).collect()):
         assert 0 <= row.asDict().get("p_closed", 0) < 0.5
 
 

@@ -19,7 +19,7 @@ from shutterwatch.functions.lists import first_item, item_count
 from shutterwatch.functions.numbers import leading_bits
 from shutterwatch.functions.similarity import name_similarities, name_similarity
 from shutterwatch.functions.timestamps import days_until, parse_iso_time
-from shutterwatch.functions.vectors import sparse_vector
+from shutterwatch.models.vectors import materialize_as_vectors, sparse_layout
 from tests.support import distances, keyed, utc, wkb
 
 
@@ -148,6 +148,9 @@ def test_name_similarities_keep_list_positions(spark):
     assert found == [[0.25, 0.0, 1.0], [], []]
 
 
-def test_sparse_vector_keeps_every_digit(spark):
-    vector = spark.range(1).select(sparse_vector(9, F.lit([1, 7]), F.lit([0.1 + 0.2, -1e-300]))).first()[0]
+@pytest.mark.parametrize("index_type", ["int", "bigint"])
+def test_sparse_vector_keeps_every_digit(spark, index_type):
+    indices = F.lit([1, 7]).cast(f"array<{index_type}>")
+    rows = spark.range(1).withColumn("vector", sparse_layout(9, indices, F.lit([0.1 + 0.2, -1e-300])))
+    vector = materialize_as_vectors(rows, "vector").first().vector
     assert vector == SparseVector(9, {1: 0.1 + 0.2, 7: -1e-300})

@@ -74,6 +74,19 @@ def test_nearest_equals_brute_force(spark, points, either_join, session_settings
         assert found.get(query_id, []) == nearest_by_hand(points, lat, lon, 1000, 5)
 
 
+def test_nearest_is_exact_for_every_query_of_an_even_field(spark):
+    random = np.random.default_rng(9)
+    queries, targets = (
+        pd.DataFrame({name: np.arange(n).astype(str), "lat": random.uniform(69.99, 70.01, n)})
+        .assign(lon=random.uniform(-0.03, 0.03, n))
+        .round(4)
+        for name, n in (("query_id", 1500), ("id", 4000))
+    )
+    found = ranked_ids(nearest(spark.createDataFrame(queries), spark.createDataFrame(targets), 50, 5))
+    for query_id, lat, lon in queries.itertuples(index=False):
+        assert found.get(query_id, []) == nearest_by_hand(targets, lat, lon, 50, 5)
+
+
 def test_within_radius_equals_brute_force(spark, points, either_join):
     asks = [(radius, limit) for radius in (0.0, 120.0, 900.0, 5e6, 3e7) for limit in (None, 1, 17, 3100)]
     queries = [(n, *query) for n, query in enumerate((*cloud[:2], *ask) for cloud in CLOUDS[1:6] for ask in asks)]

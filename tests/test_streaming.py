@@ -55,6 +55,13 @@ def test_a_table_of_many_files_is_streamed_in_place(spark, awkward_dir, out_dir,
     assert not (tmp_path / "out" / "inbox").exists()
 
 
+def test_a_flood_of_copies_counts_once(spark, tables):
+    flood = [{"probe_id": 1, "url": "https://chain.example", "http_status": 200}] * 30_000
+    data_dir = tables(url_probes=[*flood, {"probe_id": 2, "url": "https://chain.example"}])
+    liveness = keyed(probes.stream_url_liveness(spark, data_dir), "url", "alive", "n_probes", "n_dead")
+    assert liveness == {"https://chain.example": (False, 2, 1)}
+
+
 def test_hours_are_utc_in_any_session_zone(spark, awkward_dir, session_settings):
     session_settings({"spark.sql.session.timeZone": "Asia/Kathmandu"})
     assert_matches_sql(probes.stream_probe_hours(spark, awkward_dir), awkward_dir, final_tables_sql.PROBE_HOURS)

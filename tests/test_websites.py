@@ -40,6 +40,13 @@ def sites():
     }
 
 
+def test_a_json_cache_stands_in_for_a_missing_table(spark, sites, tmp_path):
+    write_rows(f"{tmp_path}/places.parquet", "places", sites["places"])
+    (tmp_path / "url_status.json").write_text(json.dumps({"up": True, "gone": False}, indent=2))
+    summary = websites.website_check_summary(spark, str(tmp_path)).first()
+    assert (summary.n_cached, summary.n_dead, summary.n_due) == (2, 1, 3)
+
+
 def test_checking_merges_new_verdicts_once(spark, tables, sites, out_dir):
     data_dir, store = tables(**sites), Store(spark, out_dir)
     first = keyed(websites.check_websites(spark, data_dir, out_dir=out_dir), "place_id", "alive", "is_new")
