@@ -23,8 +23,6 @@ FAN_OUT_BITS = 4
 
 # Bounds are widened by this much, which exceeds all rounding; the rows themselves are tested exactly.
 SLACK_M = 1e-5
-# Cosines this close to each other are too coarse to decide, and the distances are worked out in full.
-COSINE_DOUBT = 1e-14
 
 # A generous size of one block's summary, for deciding which levels are small enough to broadcast.
 _SUMMARY_BYTES = 256

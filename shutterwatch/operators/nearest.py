@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shutterwatch.functions.geo import EARTH_RADIUS_M, haversine_array, is_on_map, unit_vectors, with_z_order
-from shutterwatch.operators.blocks import COSINE_DOUBT, SLACK_M
+from shutterwatch.operators.blocks import SLACK_M
 from shutterwatch.operators.joins import lookup
 from shutterwatch.operators.proximity import within_radius
 from shutterwatch.session import materialize, shuffle_partitions
@@ -126,8 +126,10 @@ def _close_pairs(ours: np.ndarray, theirs: np.ndarray, count: int) -> np.ndarray
         reach = np.partition(from_box, last)[last] + np.linalg.norm(high - low) + slack
         around = np.flatnonzero(from_box <= reach)
 
-        remoteness = -party.T @ theirs[:, around]
-        cut = np.partition(remoteness, last)[:, last, None] + reach * slack + COSINE_DOUBT
+        # Half the squared distance, less a constant per query. Offsets from the box keep it precise.
+        offsets = theirs[:, around] - low
+        remoteness = (offsets**2).sum(axis=0) / 2 - (party - low).T @ offsets
+        cut = np.partition(remoteness, last)[:, last, None] + reach * slack
         query, target = np.nonzero(remoteness <= cut)
         pairs.append([start + query, around[target]])
     return np.hstack(pairs)

@@ -102,7 +102,8 @@ def city_copies(
     if limit:
         first = top_in_groups(raw, ["city"], ["id"], limit, "position").drop("position")
         return first, flatten_places(first, as_of, keep=["city"])
-    return raw, store.table(PROCESSED_BY_CITY, "city").ensure_parts(names, process, refresh=not use_cache)
+    processed = store.table(PROCESSED_BY_CITY, "city", regroup=False)
+    return raw, processed.ensure_parts(names, process, refresh=not use_cache)
 
 
 def places_in_box(

@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -65,7 +67,7 @@ def shared_dir(spark: SparkSession) -> str:
     with _checkpoint_lock:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not folder and not _is_single_machine(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="shutterwatch-"))
         return context.getCheckpointDir()
@@ -90,8 +92,10 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many partitions the session shuffles into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many partitions to spread work over: the session's setting, or without one a single machine's cores."""
+    if spark.conf.get(SHUFFLE_SETTING, None) is None and _is_single_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_SETTING))
 
 
 def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
@@ -107,3 +111,7 @@ def side_by_side(
     with ThreadPoolExecutor(threads) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in running]
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))

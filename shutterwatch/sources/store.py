@@ -12,6 +12,7 @@ import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import reduce
 from typing import Any
 
@@ -40,9 +41,13 @@ class Store:
         """The path of an entry."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, folder_per: str | None = None) -> StoredTable:
-        """A table in this store, optionally with one folder per value of a never-null text column."""
-        return StoredTable(self.spark, self.path(name), folder_per)
+    def table(self, name: str, folder_per: str | None = None, regroup: bool = True) -> StoredTable:
+        """A table in this store, optionally with one folder per value of a never-null text column.
+
+        Rows are shuffled by that column to keep the files few. Switch ``regroup`` off for rows that
+        come from such folders already.
+        """
+        return StoredTable(self.spark, self.path(name), folder_per, regroup)
 
     def report(self, **reports: DataFrame) -> None:
         """Keep summaries as tables under ``reports/`` and log their first rows."""
@@ -59,13 +64,14 @@ class Store:
         return self.table(f"reports/{name}").read()
 
 
+@dataclass(frozen=True)
 class StoredTable:
     """A sequence of complete writes, read as the newest one, as all together, or as the newest per part."""
 
-    def __init__(self, spark: SparkSession, path: str, folder_per: str | None = None):
-        self.spark = spark
-        self.path = path
-        self.folder_per = folder_per
+    spark: SparkSession
+    path: str
+    folder_per: str | None = None
+    regroup: bool = True
 
     def versions(self) -> dict[int, str]:
         """The folder of each complete version, oldest first. Of two tries at one number, one counts."""
@@ -98,11 +104,10 @@ class StoredTable:
         A stream passes its batch id as ``number``, so that a repeated batch counts once. ``parts``
         names the values of the folder column that this version replaces, even those without rows.
         """
-        writer = rows.write
-        if self.folder_per:
-            writer = rows.hint("rebalance", self.folder_per).write.partitionBy(self.folder_per)
+        if self.folder_per and self.regroup:
+            rows = rows.hint("rebalance", self.folder_per)
         with self.new_version(number, {"schema": rows.schema.jsonValue(), "parts": list(parts)}) as folder:
-            writer.parquet(folder)
+            rows.write.parquet(folder, partitionBy=self.folder_per)
         return folder
 
     def write(self, rows: DataFrame, number: int | None = None, parts: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shutterwatch.session import default_settings, scratch_dir
+from shutterwatch.session import SHUFFLE_SETTING, default_settings, scratch_dir, shuffle_partitions
 from shutterwatch.sources import folders
 from shutterwatch.sources.store import Store
 from shutterwatch.sources.tables import SCHEMAS, read_table, table_path
@@ -50,12 +50,13 @@ class FileStream:
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
         """Start from the checkpoint, process the files not seen yet and stop."""
-        reader = self.store.spark.readStream.schema(SCHEMAS[self.table]).option("recursiveFileLookup", True)
+        spark = self.store.spark
+        reader = spark.readStream.schema(SCHEMAS[self.table]).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         writer = self.prepare(reader.parquet(inbox)).writeStream.outputMode("update").foreachBatch(self.save)
         checkpoint = self.store.path(f"checkpoints/{self.name}")
-        with default_settings(self.store.spark, STATE_SETTINGS):
+        with default_settings(spark, {**STATE_SETTINGS, SHUFFLE_SETTING: str(shuffle_partitions(spark))}):
             query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
         query.awaitTermination()
 

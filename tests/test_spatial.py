@@ -25,6 +25,7 @@ CLOUDS = [
     (-20.0, 180.0, 0.003, 400),
     (84.9, 10.0, 0.02, 400),
     (0.0, 0.0, 80.0, 400),
+    (10.1, 10.1, 1e-7, 400),
 ]
 
 
@@ -119,6 +120,12 @@ def test_neighbor_counts_equal_brute_force(spark, points, either_join):
     assert all(n[1] <= estimates[key] <= n[3] for key, n in expected.items())
 
 
+def test_neighbor_counts_do_not_depend_on_how_partners_are_split(spark, points, monkeypatch):
+    monkeypatch.setattr("shutterwatch.operators.density._PART_BITS", 1)
+    counts = keyed(count_neighbors(spark.createDataFrame(points), 200.0), "id", "neighbors")
+    assert counts == {key: n for key, (n,) in neighbors_by_hand(points, 200).items()}
+
+
 def test_a_neighbor_exactly_on_the_circle_counts(spark):
     degrees = [float(np.degrees(metres / 6378137)) for metres in (0, 200.0000004, -200.0000006)]
     rows = spark.createDataFrame([(str(n), lat, 5.0) for n, lat in enumerate(degrees)], POINT_SCHEMA)

@@ -7,7 +7,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from shutterwatch.session import default_settings, materialize, shared_dir
+from shutterwatch.session import default_settings, materialize, shared_dir, shuffle_partitions
 from shutterwatch.sources import folders, releases
 from shutterwatch.sources.store import Store
 from shutterwatch.sources.tables import read_table
@@ -109,3 +109,10 @@ def test_default_settings_yield_to_the_session_and_do_not_last(spark):
     with default_settings(spark, {chosen: "1", unset: "5"}):
         assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "5")
     assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "0")
+
+
+def test_a_single_machine_spreads_work_over_its_cores_unless_told_otherwise(spark, session_settings):
+    session_settings({"spark.sql.shuffle.partitions": "37"})
+    assert shuffle_partitions(spark) == 37
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    assert shuffle_partitions(spark) == spark.sparkContext.defaultParallelism
