@@ -79,7 +79,7 @@ def _answer_stretch(stretch: pa.RecordBatch, radius_m: float, count: int) -> pa.
     pairs = _ranked_pairs(queries, targets, radius_m, count)
     query, is_last = pairs["query"].to_numpy(), pairs["rank"].to_numpy() == count
     radius = np.full(len(queries), float(radius_m))
-    radius[query[is_last]] = pairs["rounded"].to_numpy()[is_last]
+    radius[query[is_last]] = np.minimum(pairs["rounded"].to_numpy()[is_last] + SLACK_M, radius_m)
     list_starts = query.searchsorted(np.arange(len(queries) + 1))
     return pa.record_batch(
         {
