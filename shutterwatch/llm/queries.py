@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shutterwatch.functions.text import or_empty
 from shutterwatch.llm import (
     decontamination,
     jaccard,
@@ -118,7 +119,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier documents, and a digest of the words that it keeps."""
     result = substrings.deduplicate_substrings(read_corpus_table(spark, data_dir, "documents"))
-    kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
+    kept_words = F.trim(F.regexp_replace(or_empty("text"), r"\s{2,}|[\x09-\x0D]", " "))
     return result.select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"), F.size("spans").alias("n_spans")
     )
