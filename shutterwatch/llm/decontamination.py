@@ -75,7 +75,7 @@ def _contamination(docs: DataFrame, benchmark: DataFrame, window: int, min_share
         items = docs.sparkSession.sparkContext.broadcast(part)
         passes.append(stored(docs.mapInArrow(partial(_search_shards, items=items, window=window), _MATCH_SCHEMA)))
         items.destroy()
-    matches = F.array_sort(F.array_distinct(F.flatten(F.collect_list("matches")))).alias("matches")
+    matches = F.sort_array(F.flatten(F.collect_list("matches"))).alias("matches")
     found = reduce(DataFrame.unionByName, passes).groupBy("doc_id", "n_words").agg(matches)
     hits, of = Fraction(min_share).limit_denominator(10_000).as_integer_ratio()
     item_ids = F.array_sort(F.array_distinct(F.array_compact("matches.item_id")))
