@@ -51,7 +51,7 @@ class Limits(NamedTuple):
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    character_distance: float = 0.2
+    character_distance: float = 0.16
     word_distance: float = 0.3
 
 
@@ -185,7 +185,7 @@ def _judge_chunk(texts: pa.Array, references: Sequence[Reference], limits: Limit
 
     return struct_array(
         n_words=words.counts,
-        word_chars=characters.sum(axis=1) - in_class["space"],
+        word_chars=pc.utf8_length(texts).fill_null(0).to_numpy() - in_class["space"],
         n_symbols=in_class["symbol"],
         n_dup_lines=statistics.duplicate_lines(texts),
         n_repeat_words=n_repeat_words,

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shutterwatch.llm.arrays import KeyGroups, combine, mix, offsets_of, row_numbers, window_hashes
+from shutterwatch.llm.arrays import KeyGroups, combine, mix, row_numbers, run_starts, window_hashes
 from shutterwatch.llm.words import WHITESPACE, Words, is_among, map_bytes
 
 # Signs of markup, code and spam.
@@ -35,10 +35,16 @@ _REPEAT_WORDS = 3
 
 
 def character_histograms(words: Words) -> np.ndarray:
-    """One row for each text, with its number of code points in each of the ``CHARACTER_CLASSES``."""
+    """One row for each text, with its number of code points in each of the ``CHARACTER_CLASSES``.
+
+    A number counts once however many digits it has, so that a phone number does not unbalance a short text.
+    """
     n_classes = len(CHARACTER_CLASSES)
     class_of = {code: index for index, codes in enumerate(CHARACTER_CLASSES.values()) for code in codes}
-    classes = map_bytes(words.data, bytes(class_of.get(code, n_classes) for code in range(256)))
+    classes = map_bytes(words.data, bytes(class_of.get(code, n_classes) for code in range(256))).copy()
+    digits = np.flatnonzero(classes == class_of[ord("0")])
+    text_of_digit = np.searchsorted(words.text_offsets, digits, "right")
+    classes[digits[~run_starts(text_of_digit, digits - np.arange(len(digits)))]] = n_classes
     rows = [np.bincount(text, minlength=n_classes + 1) for text in np.split(classes, words.text_offsets[1:-1])]
     return np.array(rows)[:, :n_classes]
 
@@ -67,7 +73,7 @@ def plain_forms(spellings: pa.Array) -> pa.Array:
 def word_histograms(words: Words, columns: np.ndarray, n_columns: int) -> np.ndarray:
     """One row for each text, with its number of words in each column; a word whose column is negative is in none."""
     counted = columns >= 0
-    cells = row_numbers(np.diff(offsets_of(counted)[words.offsets])) * n_columns + columns[counted]
+    cells = row_numbers(words.count_per_text(counted)) * n_columns + columns[counted]
     return np.bincount(cells, minlength=len(words.counts) * n_columns).reshape(len(words.counts), n_columns)
 
 
