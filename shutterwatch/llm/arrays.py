@@ -110,11 +110,10 @@ class KeyGroups:
         """Whether each entry's group holds more than one value."""
         return (self._reduce(np.minimum, values) != self._reduce(np.maximum, values))[self._group]
 
-    def one_each(self) -> np.ndarray:
-        """A mask of the first entry of every group."""
-        chosen = np.zeros(len(self._order), bool)
-        chosen[np.minimum.reduceat(self._order, self._starts)] = True
-        return chosen
+    def one_each(self, preferred: np.ndarray | bool = True) -> np.ndarray:
+        """A mask of one entry of every group: its first preferred one, or else its first."""
+        standing = np.arange(len(self._order)) + np.where(preferred, 0, len(self._order))
+        return standing == self.least(standing)
 
     def _reduce(self, operation: np.ufunc, values: np.ndarray) -> np.ndarray:
         return operation.reduceat(values[self._order], self._starts)

@@ -1,13 +1,17 @@
-"""A shuffle for fingerprints, of which a corpus has about one per word.
+"""Brings equal fingerprints together, of which a corpus has about one per word.
 
-As rows they would cost several times their size, so they travel as packed arrays: one packet for
-each chunk of text and bucket of keys. The number of buckets grows with the number of entries, so
-a bucket always fits a task. A frequent key cannot flood its bucket, because each chunk settles
-the keys that repeat inside it and sends only a witness for them.
+As rows they would cost several times their size, so they are shuffled as packed arrays: one packet
+for each chunk of text and bucket of keys. The number of buckets grows with the number of entries, so
+that a bucket always fits a task. Where there are so many that packets would become tiny, entries get
+to their bucket in several shuffles, each of which narrows the choice down as in a radix sort.
+
+A frequent key cannot flood its bucket: before every shuffle, the entries that already have a match
+among their neighbours are settled, and only witnesses for their key travel on.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -16,77 +20,99 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shutterwatch.llm.arrays import run_starts
+from shutterwatch.llm.arrays import KeyGroups, combine, mix, run_starts
 from shutterwatch.llm.words import text_chunks
 from shutterwatch.session import shuffle_partitions
 
 BUCKET_ENTRIES = 1 << 20
+MAX_FAN_OUT = 1 << 14
+
+_PACKET_SCHEMA = "address long, settled boolean, packet binary"
 
 Entries = dict[str, np.ndarray]
+Fields = dict[str, type]
 
 
-class Outbox(NamedTuple):
-    """A chunk's entries, a hash that sends equal keys to the same bucket, and two masks over the entries."""
+class Matching(NamedTuple):
+    """What makes entries with the same ``key`` match.
+
+    ``fields`` gives the entries' integer types; wider values are cut to them. ``thin`` sees some of a key's
+    entries and returns two masks: those that are settled as matches, and those that must be sent on.
+    ``match`` sees all that were sent and returns a mask of the matches.
+    """
 
-    entries: Entries
-    route: np.ndarray
-    settled: np.ndarray
-    sent: np.ndarray
+    fields: Fields
+    thin: Callable[[Entries, KeyGroups], tuple[np.ndarray, np.ndarray]]
+    match: Callable[[Entries, KeyGroups], np.ndarray]
 
 
 def matching_entries(
-    docs: DataFrame,
-    fields: dict[str, type],
-    n_entries: int,
-    post: Callable[[pa.RecordBatch], Outbox],
-    match: Callable[[Entries], np.ndarray],
+    docs: DataFrame, extract: Callable[[pa.RecordBatch], Entries], matching: Matching, n_entries: int
 ) -> DataFrame:
-    """Rows for the entries that ``post`` settles within a chunk of ``docs`` or ``match`` picks from a bucket.
+    """One row for each matching entry; one that is both settled and sent may come twice.
 
-    ``fields`` gives the entries' integer types; wider values are cut to them. ``n_entries`` is an
-    estimate that sets the number of buckets. An entry that is both settled and sent may come twice.
+    ``extract`` gives the entries of a chunk of ``docs``, with a 64-bit ``route`` besides the fields. Its high
+    half picks the bucket and is part of an entry's identity. ``n_entries`` is an estimate of their number.
     """
-    n_buckets = max(shuffle_partitions(docs.sparkSession), -(-n_entries // BUCKET_ENTRIES))
-    schema = pa.schema({name: pa.from_numpy_dtype(kind) for name, kind in fields.items()})
+    least_buckets = max(shuffle_partitions(docs.sparkSession), n_entries / BUCKET_ENTRIES, 2)
+    n_shuffles = math.ceil(math.log(least_buckets, MAX_FAN_OUT))
+    fan_out = math.ceil(least_buckets ** (1 / n_shuffles))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            outbox = post(chunk)
-            if len(outbox.route):
-                yield _packets(outbox, fields, n_buckets)
+            found = extract(chunk)
+            entries = {name: found[name].astype(kind) for name, kind in matching.fields.items()}
+            entries["bucket"] = (found["route"] >> np.uint64(32)).astype(np.uint32) % fan_out**n_shuffles
+            yield _packets(entries, matching, fan_out ** (n_shuffles - 1), sender=chunk["doc_id"][0].as_py())
 
     def receive(packets: pa.Table) -> pa.Table:
-        is_settled = packets["settled"].to_numpy()
-        settled, sent = (_unpack(packets["packet"].filter(mask), fields) for mask in (is_settled, ~is_settled))
-        matched = match(sent)
-        return pa.table({name: np.concatenate([settled[name], sent[name][matched]]) for name in fields})
-
-    packets = docs.mapInArrow(send, "bucket long, settled boolean, packet binary")
-    return packets.groupBy("bucket").applyInArrow(receive, from_arrow_schema(schema))
-
-
-def _packets(outbox: Outbox, fields: dict[str, type], n_buckets: int) -> pa.RecordBatch:
-    columns = [outbox.entries[name].astype(kind) for name, kind in fields.items()]
-    buckets = ((outbox.route >> np.uint64(32)) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
-    sent = np.flatnonzero(outbox.sent)
-    sent = sent[np.argsort(buckets[sent], kind="stable")]
-    firsts = np.flatnonzero(run_starts(buckets[sent]))
-    selections = [np.flatnonzero(outbox.settled), *np.split(sent, firsts)[1:]]
-    # Settled entries only pass through, by way of a bucket that differs from chunk to chunk.
-    passage = sum(int(column.sum()) for column in columns) % n_buckets
-    return pa.record_batch(
-        {
-            "bucket": [passage, *buckets[sent[firsts]].tolist()],
-            "settled": np.arange(len(selections)) == 0,
-            "packet": [b"".join(column[rows].tobytes() for column in columns) for rows in selections],
-        }
-    )
-
-
-def _unpack(packets: pa.ChunkedArray, fields: dict[str, type]) -> Entries:
+        settled, sent = (_unpack(some, matching.fields) for some in _by_state(packets))
+        matched = matching.match(sent, KeyGroups(sent["key"]))
+        return pa.table({name: np.concatenate([settled[name], sent[name][matched]]) for name in matching.fields})
+
+    # A retried task must cut the same chunks, or its packets would not fit those that were already delivered.
+    packets = docs.sortWithinPartitions("doc_id").mapInArrow(send, _PACKET_SCHEMA)
+    for remaining in reversed(range(n_shuffles - 1)):
+        packets = _relayed(packets, matching, fan_out**remaining)
+    schema = pa.schema({name: pa.from_numpy_dtype(kind) for name, kind in matching.fields.items()})
+    return packets.groupBy("address").applyInArrow(receive, from_arrow_schema(schema))
+
+
+def _relayed(addressed: DataFrame, matching: Matching, span: int) -> DataFrame:
+    def relay(packets: pa.Table) -> pa.Table:
+        settled, sent = _by_state(packets)
+        entries = _unpack(sent, matching.fields | {"bucket": np.uint32})
+        onward = _packets(entries, matching, span, sender=packets["address"][0].as_py())
+        return pa.concat_tables([settled, pa.table(onward).cast(settled.schema)])
+
+    return addressed.groupBy("address").applyInArrow(relay, _PACKET_SCHEMA)
+
+
+def _packets(entries: Entries, matching: Matching, span: int, sender: int) -> pa.RecordBatch:
+    """Address the entries to one of the ``span`` consecutive buckets among which their own lies."""
+    identities = combine(entries["key"].astype(np.uint64), entries["bucket"])
+    settled, sent = map(np.flatnonzero, matching.thin(entries, KeyGroups(identities)))
+    spans = entries["bucket"][sent] // span
+    order = np.argsort(spans.astype(np.min_scalar_type(spans.max(initial=0))), kind="stable")
+    firsts = np.flatnonzero(run_starts(spans[order]))
+    # The lane spreads senders evenly over a span, and their settled entries over all tasks.
+    lane = int(mix(np.array([sender]))[0]) >> 1
+    addresses = [lane, *(first * span + lane % span for first in spans[order[firsts]].tolist())]
+    carried = [*matching.fields, "bucket"] if span > 1 else list(matching.fields)
+    contents = [(settled, matching.fields), *((rows, carried) for rows in np.split(sent[order], firsts)[1:])]
+    packets = [b"".join(entries[name][rows].tobytes() for name in names) for rows, names in contents]
+    return pa.record_batch({"address": addresses, "settled": np.arange(len(packets)) == 0, "packet": packets})
+
+
+def _by_state(packets: pa.Table) -> tuple[pa.Table, pa.Table]:
+    is_settled = packets["settled"].to_numpy()
+    return packets.filter(is_settled), packets.filter(~is_settled)
+
+
+def _unpack(packets: pa.Table, fields: Fields) -> Entries:
     entry_bytes = sum(np.dtype(kind).itemsize for kind in fields.values())
     parts = {name: [np.empty(0, kind)] for name, kind in fields.items()}
-    for packet in packets:
+    for packet in packets["packet"]:
         content, offset = packet.as_buffer(), 0
         for name, kind in fields.items():
             parts[name].append(np.frombuffer(content, kind, content.size // entry_bytes, offset))

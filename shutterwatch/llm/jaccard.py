@@ -1,6 +1,7 @@
-"""An exact Jaccard self-join on word shingles, by PartEnum signatures, that returns groups of near duplicates.
+"""An exact Jaccard self-join on word shingles, by PartEnum signatures.
 
-No step lists the pairs of a group, so copies and near copies cost in proportion to their number.
+Groups of near duplicates are found without listing their pairs, so copies and near copies cost in
+proportion to their number.
 
 1. Documents with the same shingle set are one set from here on.
 2. Only signatures that several sets hold are kept. Similar sets share a known number of them, so
@@ -21,12 +22,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shutterwatch.llm.arrays import KeyGroups, offsets_of, ranges
 from shutterwatch.llm.components import connected_components
-from shutterwatch.llm.exchange import Entries, Outbox, matching_entries
+from shutterwatch.llm.exchange import Entries, Matching, matching_entries
 from shutterwatch.llm.frames import id_and_text, identified, stored
 from shutterwatch.llm.partenum import PartEnum, shingle_sets
 from shutterwatch.llm.words import text_bytes, text_chunks
@@ -38,62 +39,129 @@ BLOCK_SHINGLES = 1 << 18
 
 # A small set takes up this much of a block, which bounds the number of sets in it.
 _LEAST_LOAD = 256
+_SET_DIGEST = ["set_id", "set_check"]
+_DIGEST_SCHEMA = "doc_id long, n_shingles long, set_id long, set_check long"
+_SHINGLE_SCHEMA = "node long, load long, shingles binary"
 _SIGNATURE_FIELDS = {"key": np.int64, "set_id": np.int64, "band": np.int8, "needed": np.int32}
 
 
-def near_duplicate_groups(
-    docs: DataFrame,
-    shingle_words: int = SHINGLE_WORDS,
-    threshold: float = THRESHOLD,
-    block_shingles: int = BLOCK_SHINGLES,
-) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``copy_of``.
+class JaccardJoin:
+    """The join of a table of documents with itself. Making it finds and stores the candidates.
 
-    Two documents link if the Jaccard similarity of their shingle sets reaches ``threshold``.
-    ``component_id`` is the smallest id that links lead to, and ``copy_of`` the smallest id with
-    the very same set. A null text or one without words has an empty set and links with nothing.
-    Rows without an id are left out, rows that share one count once, and other columns are ignored.
-    ``block_shingles`` sizes the work of a task and does not change the result.
+    Two documents link if the Jaccard similarity of their shingle sets reaches ``threshold``. A null text
+    or one without words has an empty set and links with nothing. Rows without an id are left out, rows that
+    share one count once, and other columns are ignored. ``block_shingles`` sizes the work of a task and
+    does not change any result.
     """
-    return _groups(id_and_text(identified(docs)), shingle_words, PartEnum(threshold), block_shingles)
-
-
-def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
-) -> DataFrame:
-    """The first document of each of the :func:`near_duplicate_groups`, with all its columns."""
-    docs = identified(docs)
-    groups = _groups(id_and_text(docs), shingle_words, PartEnum(threshold), BLOCK_SHINGLES)
-    later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.select("doc_id", F.struct("*").alias("row")).join(later, "doc_id", "left_anti").select("row.*")
-
-
-def _groups(docs: DataFrame, width: int, scheme: PartEnum, block_shingles: int) -> DataFrame:
-    identity = ["set_id", "set_check"]
-    schema = "doc_id long, n_shingles long, set_id long, set_check long"
-    digests = stored(docs.mapInArrow(partial(_digest_rows, width=width), schema))
-    sets = digests.where(F.col("n_shingles") > 0).groupBy(*identity).agg(F.min("doc_id").alias("node"))
-
-    # A set has fewer signatures than shingles at any threshold from 0.8 up.
-    n_shingles = digests.agg(F.sum("n_shingles")).first()[0] or 0
-    sign = partial(_signatures, width=width, scheme=scheme)
-    shared = stored(matching_entries(docs.select("text"), _SIGNATURE_FIELDS, n_shingles, sign, _is_shared))
-    members = stored(_neighbourhoods(_rarest(shared)).join(sets, "set_id").select("pivot", "set_id", "node"))
-
-    wanted = docs.join(members.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    shingles = stored(wanted.mapInArrow(partial(_shingle_rows, width=width), "node long, load long, shingles binary"))
-    members = members.join(shingles.select("node", "load"), "node")
-    roots = connected_components(_verified_links(_blocks(members, block_shingles), shingles, scheme))
-    remainder = stored(_remaining_tiles(members, roots, block_shingles))
-    if not remainder.isEmpty():
-        roots = connected_components(roots.unionByName(_verified_links(remainder, shingles, scheme)))
-
-    return lookup(lookup(digests, sets, identity), roots, ["node"], spread_by="doc_id").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("root", "node", "doc_id").alias("component_id"),
-        F.coalesce("node", "doc_id").alias("copy_of"),
-    )
+
+    def __init__(
+        self,
+        docs: DataFrame,
+        shingle_words: int = SHINGLE_WORDS,
+        threshold: float = THRESHOLD,
+        block_shingles: int = BLOCK_SHINGLES,
+    ):
+        if shingle_words < 1:
+            raise ValueError("shingle_words must be at least 1")
+        self._docs, self._scheme, self._block_shingles = identified(docs), PartEnum(threshold), block_shingles
+        texts = id_and_text(self._docs)
+        self._digests = stored(texts.mapInArrow(partial(_digest_rows, width=shingle_words), _DIGEST_SCHEMA))
+        with_words = self._digests.where(F.col("n_shingles") > 0)
+        self._sets = with_words.groupBy(*_SET_DIGEST).agg(F.min("doc_id").alias("node"))
+
+        n_shingles = self._digests.agg(F.sum("n_shingles")).first()[0] or 0
+        sign = partial(_signatures, width=shingle_words, scheme=self._scheme)
+        sharing = Matching(_SIGNATURE_FIELDS, _thin_signatures, _is_shared)
+        shared = stored(matching_entries(texts, sign, sharing, self._scheme.estimate(n_shingles)))
+        members = stored(_neighbourhoods(_rarest(shared)).join(self._sets, "set_id").select("pivot", "set_id", "node"))
+
+        wanted = texts.join(members.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+        self._shingles = stored(wanted.mapInArrow(partial(_shingle_rows, width=shingle_words), _SHINGLE_SCHEMA))
+        self._members = members.join(self._shingles.select("node", "load"), "node")
+
+    def groups(self) -> DataFrame:
+        """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``copy_of``.
+
+        ``component_id`` is the smallest id that links lead to, and ``copy_of`` the smallest with the very same set.
+        """
+        roots = connected_components(self._connecting_links(_blocks(self._members, self._block_shingles)))
+        remainder = stored(_remaining_tiles(self._members, roots, self._block_shingles))
+        if not remainder.isEmpty():
+            roots = connected_components(roots.unionByName(self._connecting_links(remainder)))
+        return lookup(lookup(self._digests, self._sets, _SET_DIGEST), roots, ["node"], spread_by="doc_id").select(
+            "doc_id",
+            "n_shingles",
+            F.coalesce("root", "node", "doc_id").alias("component_id"),
+            F.coalesce("node", "doc_id").alias("copy_of"),
+        )
+
+    def first_of_each_group(self) -> DataFrame:
+        """The document with the smallest id of each of the :meth:`groups`, with all its columns."""
+        later = self.groups().where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+        rows = self._docs.select("doc_id", F.struct("*").alias("row"))
+        return rows.join(later, "doc_id", "left_anti").select("row.*")
+
+    def links(self) -> DataFrame:
+        """Every link between different sets: the smaller ``doc_id``, ``other_doc_id`` and their ``similarity``.
+
+        A set is named by its ``copy_of``. Unlike the groups, this result itself can be quadratic in size.
+        """
+        scheme = self._scheme
+
+        def verify(rows: pa.Table) -> pa.Table:
+            tile, nodes = _Tile(rows, scheme), rows["node"].to_numpy()
+            found = [tile.similar_to(one, nodes > nodes[one]) for one in range(len(nodes))]
+            others, similarities = (np.concatenate(parts) for parts in zip(*found))
+            ones = np.repeat(nodes, [len(own) for own, _ in found])
+            return pa.table({"doc_id": ones, "other_doc_id": nodes[others], "similarity": similarities})
+
+        blocks = _with_block_count(self._members, self._block_shingles).withColumn("root", F.col("node"))
+        tiles = _paired_blocks(blocks, _block_number(F.col("n_blocks")), F.col("n_blocks"))
+        verified = self._with_sets(tiles).applyInArrow(verify, "doc_id long, other_doc_id long, similarity double")
+        return verified.distinct()
+
+    def _connecting_links(self, tiles: DataFrame) -> DataFrame:
+        scheme = self._scheme
+
+        def merge(rows: pa.Table) -> pa.Table:
+            tile, before = _Tile(rows, scheme), rows["root"].to_numpy()
+            roots = before.copy()
+            for one in range(1, len(roots)):
+                others, _ = tile.similar_to(one, roots[:one] != roots[one])
+                if len(others):
+                    linked = np.append(roots[others], roots[one])
+                    roots[np.isin(roots, linked)] = linked.min()
+            return pa.table({"node": before[before != roots], "root": roots[before != roots]})
+
+        return self._with_sets(tiles).applyInArrow(merge, "node long, root long")
+
+    def _with_sets(self, tiles: DataFrame) -> GroupedData:
+        return lookup(tiles, self._shingles.select("node", "shingles"), ["node"], "inner").groupBy("pivot", "tile")
+
+
+class _Tile:
+    """The shingle sets of one or two blocks, for exact comparison inside a task."""
+
+    def __init__(self, rows: pa.Table, scheme: PartEnum):
+        data, byte_offsets = text_bytes(rows["shingles"].combine_chunks())
+        _, codes, holders = np.unique(data.view(np.uint64), return_inverse=True, return_counts=True)
+        # A shingle that one set alone holds is in no overlap, so the others bound what a set can share.
+        is_common = holders[codes] > 1
+        self._scheme, self._n_codes, self._sizes = scheme, len(holders), np.diff(byte_offsets // 8)
+        self._codes, self._offsets = codes[is_common], offsets_of(is_common)[byte_offsets // 8]
+        self._n_common = np.diff(self._offsets)
+
+    def similar_to(self, one: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the sets marked as ``wanted`` that link with set ``one``, and their similarities."""
+        others, size = np.flatnonzero(wanted), self._sizes[one]
+        most_shared = np.minimum(self._n_common[others], self._n_common[one])
+        others = others[self._scheme.is_similar(most_shared, self._sizes[others], size)]
+        held = np.zeros(self._n_codes, bool)
+        held[self._codes[self._offsets[one] : self._offsets[one + 1]]] = True
+        found = held[self._codes[ranges(self._offsets[others], self._n_common[others])]]
+        overlaps = np.add.reduceat(found, offsets_of(self._n_common[others])[:-1], dtype=np.int64)
+        is_linked = self._scheme.is_similar(overlaps, self._sizes[others], size)
+        return others[is_linked], (overlaps / (self._sizes[others] + size - overlaps))[is_linked]
 
 
 def _digests(sets: list[np.ndarray]) -> np.ndarray:
@@ -118,17 +186,19 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
         yield pa.record_batch({"node": chunk["doc_id"], "load": loads, "shingles": [each.tobytes() for each in sets]})
 
 
-def _signatures(chunk: pa.RecordBatch, width: int, scheme: PartEnum) -> Outbox:
+def _signatures(chunk: pa.RecordBatch, width: int, scheme: PartEnum) -> Entries:
     sets = shingle_sets(chunk["text"], width)
     set_ids, firsts = np.unique(_digests(sets)[:, 0], return_index=True)
     signed = scheme.signatures([sets[index] for index in firsts])
-    entries = {"key": signed.key, "set_id": set_ids[signed.owner], "band": signed.band, "needed": signed.needed}
-    groups = KeyGroups(signed.key)
-    return Outbox(entries, signed.key, groups.differ(signed.owner), groups.one_each())
+    return signed._asdict() | {"route": signed.key, "set_id": set_ids[signed.owner]}
 
 
-def _is_shared(signatures: Entries) -> np.ndarray:
-    return KeyGroups(signatures["key"]).differ(signatures["set_id"])
+def _thin_signatures(signatures: Entries, groups: KeyGroups) -> tuple[np.ndarray, np.ndarray]:
+    return _is_shared(signatures, groups), groups.one_each()
+
+
+def _is_shared(signatures: Entries, groups: KeyGroups) -> np.ndarray:
+    return groups.differ(signatures["set_id"])
 
 
 def _rarest(shared: DataFrame) -> DataFrame:
@@ -150,12 +220,16 @@ def _block_number(n_blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), n_blocks)
 
 
+def _with_block_count(members: DataFrame, block_shingles: int) -> DataFrame:
+    sizes = members.groupBy("pivot").agg(F.ceil(F.sum("load") / block_shingles).alias("n_blocks"))
+    return lookup(members, sizes, ["pivot"], "inner")
+
+
 def _blocks(members: DataFrame, block_shingles: int) -> DataFrame:
     """Deal each neighbourhood into blocks. Its pivot is in all of them and so ties their near copies together."""
-    sizes = members.groupBy("pivot").agg(F.ceil(F.sum("load") / block_shingles).alias("n_blocks"))
     every_block, own_block = F.sequence(F.lit(0), F.col("n_blocks") - 1), F.array(_block_number(F.col("n_blocks")))
     tiles = F.when(F.col("set_id") == F.col("pivot"), every_block).otherwise(own_block)
-    return lookup(members, sizes, ["pivot"], "inner").select(
+    return _with_block_count(members, block_shingles).select(
         "pivot", F.explode(tiles).alias("tile"), "node", F.col("node").alias("root")
     )
 
@@ -174,39 +248,11 @@ def _remaining_tiles(members: DataFrame, roots: DataFrame, block_shingles: int)
     is_stray, stray_blocks, core_blocks = F.col("root") != F.col("core"), F.col("stray_blocks"), F.col("core_blocks")
     block = F.when(is_stray, _block_number(stray_blocks)).otherwise(stray_blocks + _block_number(core_blocks))
     n_partners = F.when(is_stray, stray_blocks + core_blocks).otherwise(stray_blocks)
-    paired = lookup(labelled, unfinished, ["pivot"], "inner").select(
-        "pivot", "node", "root", block.alias("block"), F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner")
-    )
-    return paired.select("pivot", F.sort_array(F.array("block", "partner")).alias("tile"), "node", "root")
+    return _paired_blocks(lookup(labelled, unfinished, ["pivot"], "inner"), block, n_partners)
 
 
-def _verified_links(tiles: DataFrame, shingles: DataFrame, scheme: PartEnum) -> DataFrame:
-    def verify(tile: pa.Table) -> pa.Table:
-        data, offsets = text_bytes(tile["shingles"].combine_chunks())
-        before = tile["root"].to_numpy()
-        after = _merge_similar(data.view(np.uint64), offsets // 8, before, scheme)
-        return pa.table({"node": before[before != after], "root": after[before != after]})
-
-    with_sets = lookup(tiles, shingles.select("node", "shingles"), ["node"], "inner")
-    return with_sets.groupBy("pivot", "tile").applyInArrow(verify, "node long, root long")
-
-
-def _merge_similar(shingles: np.ndarray, offsets: np.ndarray, labels: np.ndarray, scheme: PartEnum) -> np.ndarray:
-    """The sets' labels after those of all similar sets have been merged into the smallest."""
-    sizes, labels = np.diff(offsets), labels.copy()
-    _, codes, holders = np.unique(shingles, return_inverse=True, return_counts=True)
-    # A shingle that one set alone holds is in no overlap, so the others bound what a set can share.
-    is_common = holders[codes] > 1
-    codes, offsets = codes[is_common], offsets_of(is_common)[offsets]
-    n_common = np.diff(offsets)
-    for one in range(1, len(sizes)):
-        could_link = scheme.is_similar(np.minimum(n_common[:one], n_common[one]), sizes[:one], sizes[one])
-        others = np.flatnonzero(could_link & (labels[:one] != labels[one]))
-        if len(others):
-            held = np.zeros(len(holders), np.int64)
-            held[codes[offsets[one] : offsets[one + 1]]] = 1
-            found = held[codes[ranges(offsets[others], n_common[others])]]
-            overlaps = np.add.reduceat(found, offsets_of(n_common[others])[:-1])
-            linked = np.append(labels[others[scheme.is_similar(overlaps, sizes[others], sizes[one])]], labels[one])
-            labels[np.isin(labels, linked)] = linked.min()
-    return labels
+def _paired_blocks(members: DataFrame, block: Column, n_partners: Column) -> DataFrame:
+    """Put each member into the tiles that its block forms with the first ``n_partners`` blocks."""
+    partner = F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner")
+    paired = members.select("pivot", "node", "root", block.alias("block"), partner)
+    return paired.select("pivot", F.sort_array(F.array("block", "partner")).alias("tile"), "node", "root")

@@ -71,6 +71,10 @@ class PartEnum:
         """Whether sets of these sizes with this many common shingles reach the threshold."""
         return overlap * self._of >= (size + other_size - overlap) * self._shared
 
+    def estimate(self, n_shingles: int) -> int:
+        """About how many signatures sets of this total size have: each is signed for some 2.5 times its size."""
+        return int(2.5 * n_shingles * PARTS * (self._partitions[-1] / self._band_tops[-1]))
+
     def signatures(self, sets: list[np.ndarray]) -> Signatures:
         """Sign each set in its own band, and in the next if a similar set could be large enough to lie there."""
         sizes = np.array([len(shingles) for shingles in sets], np.int64)

@@ -56,7 +56,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under links of at least 0.9 similarity on three-word shingles."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return jaccard.near_duplicate_groups(docs, shingle_words=3, threshold=0.9)
+    return jaccard.JaccardJoin(docs, shingle_words=3, threshold=0.9).groups()
 
 
 def token_id_files(

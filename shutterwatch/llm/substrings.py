@@ -35,7 +35,7 @@ from shutterwatch.llm.arrays import (
     struct_array,
     window_hashes,
 )
-from shutterwatch.llm.exchange import Entries, Outbox, matching_entries
+from shutterwatch.llm.exchange import Entries, Matching, matching_entries
 from shutterwatch.llm.frames import id_and_text, identified, stored
 from shutterwatch.llm.words import Words, chunk_slices, string_array
 
@@ -75,39 +75,38 @@ def repeated_windows(docs: DataFrame, min_words: int) -> DataFrame:
     block = (min_words + 1) // 2
     # Prose has a word in about six bytes, and no text has more than one in two.
     n_probes = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 6
-    hits = _positions(
-        matching_entries(docs, _PROBE_FIELDS, n_probes, partial(_probes, block=block), partial(_hits, block=block))
-    )
+    probing = Matching(_PROBE_FIELDS, partial(_thin_probes, block=block), partial(_hits, block=block))
+    hits = _positions(matching_entries(docs, partial(_probes, block=block), probing, n_probes))
     n_windows = min(n_probes, block * (hits.agg(F.sum(F.size("positions"))).first()[0] or 0))
     extend = partial(_windows_around_hits, block=block, width=min_words)
-    return _positions(matching_entries(docs.join(hits, "doc_id"), _WINDOW_FIELDS, n_windows, extend, _repeats))
+    repeating = Matching(_WINDOW_FIELDS, _thin_windows, _repeats)
+    return _positions(matching_entries(docs.join(hits, "doc_id"), extend, repeating, n_windows))
 
 
 def _positions(entries: DataFrame) -> DataFrame:
     return stored(entries.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("position").alias("positions")))
 
 
-def _probes(chunk: pa.RecordBatch, block: int) -> Outbox:
+def _probes(chunk: pa.RecordBatch, block: int) -> Entries:
     """Every rolling block. Those at a multiple of the block length are also the index."""
     words = Words(chunk["text"])
     text, first = words.windows(block)
-    keys = window_hashes(words.hashes(), block)[first]
-    doc_ids, positions = chunk["doc_id"].to_numpy()[text], first - words.offsets[text]
-    groups = KeyGroups(keys)
-    shared = groups.differ(doc_ids)
-    sent = ~shared | groups.one_each()
-    indexed = np.flatnonzero(positions % block == 0)
-    sent[indexed[KeyGroups(keys[indexed]).one_each()]] = True
-    return Outbox({"key": keys, "doc_id": doc_ids, "position": positions}, keys, shared, sent)
+    keys, doc_ids = window_hashes(words.hashes(), block)[first], chunk["doc_id"].to_numpy()[text]
+    return {"route": keys, "key": keys, "doc_id": doc_ids, "position": first - words.offsets[text]}
+
+
+def _thin_probes(probes: Entries, groups: KeyGroups, block: int) -> tuple[np.ndarray, np.ndarray]:
+    """A block that several documents have here counts as a hit; its witness is an indexed one if there is any."""
+    shared = groups.differ(probes["doc_id"])
+    return shared, ~shared | groups.one_each(probes["position"] % block == 0)
 
 
-def _hits(probes: Entries, block: int) -> np.ndarray:
+def _hits(probes: Entries, groups: KeyGroups, block: int) -> np.ndarray:
     """The probes that meet an indexed block, and the blocks that are met, unless all are of one document."""
-    groups = KeyGroups(probes["key"])
     return groups.any(probes["position"] % block == 0) & groups.differ(probes["doc_id"])
 
 
-def _windows_around_hits(chunk: pa.RecordBatch, block: int, width: int) -> Outbox:
+def _windows_around_hits(chunk: pa.RecordBatch, block: int, width: int) -> Entries:
     """The windows that start less than a block before a hit: in the indexed document, it is their first block."""
     words = Words(chunk["text"])
     hit_text, hit_position = _flatten(chunk["positions"])
@@ -116,17 +115,21 @@ def _windows_around_hits(chunk: pa.RecordBatch, block: int, width: int) -> Outbo
     text, first = words.windows(width)
     text, first = text[reached[first]], first[reached[first]]
     hashes = words.hashes()
-    windows = {
+    return {
+        "route": window_hashes(mix(hashes), width)[first],
         "key": window_hashes(hashes, width)[first],
         "doc_id": chunk["doc_id"].to_numpy()[text],
         "position": first - words.offsets[text],
     }
-    repeats = _repeats(windows)
-    return Outbox(windows, window_hashes(mix(hashes), width)[first], repeats, ~repeats)
 
 
-def _repeats(windows: Entries) -> np.ndarray:
-    return windows["doc_id"] > KeyGroups(windows["key"]).least(windows["doc_id"])
+def _thin_windows(windows: Entries, groups: KeyGroups) -> tuple[np.ndarray, np.ndarray]:
+    repeats = _repeats(windows, groups)
+    return repeats, ~repeats
+
+
+def _repeats(windows: Entries, groups: KeyGroups) -> np.ndarray:
+    return windows["doc_id"] > groups.least(windows["doc_id"])
 
 
 def _flatten(positions: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:

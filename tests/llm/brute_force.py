@@ -57,18 +57,20 @@ def components(nodes, links):
     return {node: find(node) for node in nodes}
 
 
-def jaccard_groups(texts, width, threshold):
-    """Each document's set size and component."""
-    sets, ratio = {doc_id: shingles(text, width) for doc_id, text in texts.items()}, Fraction(str(threshold))
+def jaccard_links(texts, width, threshold):
+    """Every linked pair of ids, the smaller first, with its similarity."""
+    sets, ratio = sorted((key, shingles(text, width)) for key, text in texts.items()), Fraction(str(threshold))
+    for (key, one), (other_key, other) in itertools.combinations(sets, 2):
+        if min(len(one), len(other)) * ratio.denominator >= max(len(one), len(other), 1) * ratio.numerator:
+            overlap = len(one & other)
+            if overlap >= ratio * (len(one) + len(other) - overlap):
+                yield key, other_key, overlap / len(one | other)
 
-    def is_linked(one, other):
-        if min(len(one), len(other)) * ratio.denominator < max(len(one), len(other), 1) * ratio.numerator:
-            return False
-        overlap = len(one & other)
-        return overlap >= ratio * (len(one) + len(other) - overlap)
 
-    roots = components(sets, (pair for pair in itertools.combinations(sets, 2) if is_linked(*map(sets.get, pair))))
-    return {doc_id: (len(sets[doc_id]), roots[doc_id]) for doc_id in texts}
+def jaccard_groups(texts, width, threshold):
+    """Each document's set size and component."""
+    roots = components(texts, (link[:2] for link in jaccard_links(texts, width, threshold)))
+    return {doc_id: (len(shingles(text, width)), roots[doc_id]) for doc_id, text in texts.items()}
 
 
 def substring_dedup(texts, width=50):

@@ -8,8 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shutterwatch.llm import jaccard, queries
+from shutterwatch.llm import queries
 from shutterwatch.llm.components import connected_components
+from shutterwatch.llm.jaccard import JaccardJoin
 from shutterwatch.llm.partenum import PartEnum
 from shutterwatch.session import small_table
 from tests.llm import brute_force
@@ -43,7 +44,7 @@ def test_sets_at_the_threshold_share_the_promised_signatures(threshold, n_common
 def test_the_threshold_itself_links(spark):
     words = [f"w{n}" for n in range(100)]
     texts = {1: " ".join(words), 2: " ".join(words[:90]).upper(), 3: " ".join(words[11:]), 4: "\n".join(words[::-1])}
-    result = jaccard.near_duplicate_groups(documents(spark, texts), 1, 0.9)
+    result = JaccardJoin(documents(spark, texts), 1, 0.9).groups()
     assert keyed(result, "doc_id", "component_id", "copy_of") == {1: (1, 1), 2: (1, 2), 3: (3, 3), 4: (1, 1)}
 
 
@@ -59,14 +60,16 @@ def test_no_link_is_lost_in_a_large_group_of_borderline_copies(spark, monkeypatc
     every_text = [*chain, *borderline, *twins, *boilerplate, *[original] * 100]
     random.Random(5).shuffle(every_text)
     texts = dict(enumerate(every_text))
-    result = jaccard.near_duplicate_groups(documents(spark, texts), width, threshold, block_shingles)
-    assert groups(result) == brute_force.jaccard_groups(texts, width, threshold)
+    join = JaccardJoin(documents(spark, texts), width, threshold, block_shingles)
+    assert groups(join.groups()) == brute_force.jaccard_groups(texts, width, threshold)
+    distinct = {every_text.index(text): text for text in every_text}
+    assert sorted(map(tuple, join.links().collect())) == sorted(brute_force.jaccard_links(distinct, width, threshold))
 
 
-def test_small_sets_over_few_words(spark):
+def test_small_sets_over_few_words(spark, several_shuffles):
     source = random.Random(3)
     texts = {n: " ".join(source.sample("abcdefghijklmnopqrst", source.randrange(1, 14))) for n in range(300)}
-    result = jaccard.near_duplicate_groups(documents(spark, texts), 1, 0.7, block_shingles=600)
+    result = JaccardJoin(documents(spark, texts), 1, 0.7, block_shingles=600).groups()
     assert groups(result) == brute_force.jaccard_groups(texts, 1, 0.7)
 
 
@@ -74,8 +77,9 @@ def test_odd_rows_and_very_long_texts(spark):
     long = prose(1, 150_000)
     texts = dict(enumerate([long, *ODD_TEXTS, *ODD_TEXTS, edited(long, 1, 1000)], start=-3))
     docs, expected = untidy_documents(spark, texts), brute_force.jaccard_groups(texts, 5, 0.8)
-    assert groups(jaccard.near_duplicate_groups(docs)) == expected
-    kept = jaccard.drop_near_duplicates(docs)
+    join = JaccardJoin(docs)
+    assert groups(join.groups()) == expected
+    kept = join.first_of_each_group()
     assert kept.columns == docs.columns
     assert keyed(kept, "doc_id", "text") == {root: texts[root] for _, root in expected.values()}
 

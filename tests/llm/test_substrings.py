@@ -41,8 +41,7 @@ def test_a_window_is_found_at_every_alignment_and_a_shorter_run_is_not(spark, mo
 
 
 @pytest.mark.parametrize(("width", "alphabet"), [(1, "abcdefghijklmnop"), (4, "abcde"), (9, "ab"), (12, "ab")])
-def test_dense_random_repeats(spark, monkeypatch, width, alphabet):
-    monkeypatch.setattr("shutterwatch.llm.words.CHUNK_BYTES", 200)
+def test_dense_random_repeats(spark, several_shuffles, width, alphabet):
     source = random.Random(width)
     texts = {n - 40: " ".join(source.choices(alphabet, k=source.randrange(60))) for n in range(120)}
     assert_as_defined(substrings.deduplicate_substrings(documents(spark, texts), width), texts, width)
