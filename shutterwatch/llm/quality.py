@@ -60,9 +60,10 @@ def judge_quality(docs: DataFrame, references: Sequence[Reference], limits: Limi
 
     Words are runs of anything but ASCII white space. The counts are ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines`` and ``n_repeat_words`` (see ``text_statistics``). The base rules fail a text with too few
-    words, which includes a null one, or too many repeated ones. The verdict depends on the text alone,
-    not on its ``lang``; of equally near references the first wins. Without references only the base rules
-    apply and the distances are null. Every row is judged, whether its id is null or repeated.
+    words, which includes a null one, or too many repeated ones. A text is held against the reference that is
+    nearest to it, the first of equals, so a wrong or null ``lang`` does no harm. Only the base rules apply to
+    a ``lang`` that has no reference, and to all texts if there are no references; the distances are then null.
+    Every row is judged, whether its id is null or repeated, and other columns are ignored.
     """
     return docs.select("doc_id", _verdict(references, limits).alias("verdict")).select("doc_id", "verdict.*")
 
@@ -84,7 +85,7 @@ def fit_references(
     The documents need not be clean. Each text has one vote for each of its most frequent words, and
     shares are medians over texts, so neither a minority of junk nor any number of copies moves them.
     A null ``lang`` is the language ``""``. Languages with fewer than ``min_documents`` such texts get no
-    reference, and more than ``max_languages`` others raise ``ValueError``, since all go to every task.
+    reference, and neither do those beyond the ``max_languages`` largest, since all references go to every task.
     """
     text = F.col("text").cast("string")
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(""))
@@ -92,12 +93,11 @@ def fit_references(
 
     ballot = partial(_ballots, min_words=limits.min_words, n_votes=common_words)
     ballots = stored(texts.mapInArrow(ballot, "lang string, text_id long, words array<string>").distinct())
-    languages = ballots.groupBy("lang").count().where(F.col("count") >= min_documents).select("lang")
-    names = [row.lang for row in languages.limit(max_languages + 1).collect()]
-    if len(names) > max_languages:
-        raise ValueError(f"The documents have more than {max_languages} languages")
+    languages = ballots.groupBy("lang").count().where(F.col("count") >= min_documents)
+    names = [row.lang for row in languages.orderBy(F.desc("count"), "lang").limit(max_languages).collect()]
     votes = ballots.where(F.col("lang").isin(names)).select("lang", F.explode("words").alias("word"))
-    elected = top_in_groups(votes.groupBy("lang", "word").count(), ["lang"], [F.desc("count"), "word"], common_words, "rank")
+    tallies = votes.groupBy("lang", "word").count()
+    elected = top_in_groups(tallies, ["lang"], [F.desc("count"), "word"], common_words, "rank")
     words = {name: [] for name in sorted(names)}
     for row in sorted(elected.collect(), key=lambda row: row.rank):
         words[row.lang].append(row.word)
@@ -123,14 +123,15 @@ def _ballots(batches: Iterator[pa.RecordBatch], min_words: int, n_votes: int) ->
         words = Words(chunk["text"])
         codes, spellings = words.encode()
         forms = statistics.plain_forms(spellings).dictionary_encode()
-        n_forms = max(1, len(forms.dictionary))
-        cells, counts = np.unique(row_numbers(words.counts) * n_forms + forms.indices.to_numpy()[codes], return_counts=True)
+        n_forms, form = max(1, len(forms.dictionary)), forms.indices.to_numpy()[codes]
+        cells, counts = np.unique(row_numbers(words.counts) * n_forms + form, return_counts=True)
         text, form = np.divmod(cells[counts > 1], n_forms)
         uses = pa.record_batch({"text": text, "count": counts[counts > 1], "word": forms.dictionary.take(form)})
         uses = uses.filter(pc.not_equal(uses["word"], ""))
         uses = uses.sort_by([("text", "ascending"), ("count", "descending"), ("word", "ascending")])
         n_used = np.bincount(uses["text"].to_numpy(), minlength=len(chunk))
-        votes = list_array(np.minimum(n_used, n_votes), uses["word"].filter(ranges(0, n_used) < n_votes).cast(pa.string()))
+        leading = uses["word"].filter(ranges(0, n_used) < n_votes).cast(pa.string())
+        votes = list_array(np.minimum(n_used, n_votes), leading)
         yield chunk.select(["lang", "text_id"]).append_column("words", votes).filter(words.counts >= min_words)
 
 
@@ -158,13 +159,15 @@ def _common_word_counts(words: Words, codes: np.ndarray, forms: pa.Array, common
 
 def _verdict(references: Sequence[Reference], limits: Limits) -> Column:
     @F.arrow_udf(_VERDICT_SCHEMA)
-    def judge(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_judge_chunk(texts[rows], references, limits) for rows in chunk_slices(texts)])
+    def judge(texts: pa.Array, excused: pa.Array) -> pa.Array:
+        verdicts = [_judge_chunk(texts[rows], excused[rows], references, limits) for rows in chunk_slices(texts)]
+        return pa.concat_arrays(verdicts)
 
-    return judge(F.col("text").cast("string"))
+    is_known = F.col("lang").cast("string").isin([reference.lang for reference in references])
+    return judge(F.col("text").cast("string"), (F.isnotnull("lang") & ~is_known) | F.lit(not references))
 
 
-def _judge_chunk(texts: pa.Array, references: Sequence[Reference], limits: Limits) -> pa.StructArray:
+def _judge_chunk(texts: pa.Array, excused: pa.Array, references: Sequence[Reference], limits: Limits) -> pa.Array:
     words = Words(texts)
     codes, spellings = words.encode()
     forms, characters = statistics.plain_forms(spellings), statistics.character_histograms(words)
@@ -173,7 +176,7 @@ def _judge_chunk(texts: pa.Array, references: Sequence[Reference], limits: Limit
     base_failed = (words.counts < limits.min_words) | (100 * n_repeat_words > limits.max_repeat_percent * words.counts)
 
     nearest, distances = np.full(len(texts), None), np.full((2, len(texts)), np.nan)
-    least_strain = np.full(len(texts), np.inf if references else 0)
+    least_strain = np.where(excused.to_numpy(zero_copy_only=False), 0, np.inf)
     for reference in references:
         common = _common_word_counts(words, codes, forms, reference.words)
         by_characters = _compare(characters, reference.character_shares, limits.character_distance)

@@ -76,10 +76,16 @@ def test_without_references_only_the_base_rules_apply(spark):
     assert keyed(result, "doc_id", "kept", "word_distance") == {1: (True, None), 2: (False, None), 3: (False, None)}
 
 
-def test_too_many_languages_are_an_error(spark):
-    docs = documents(spark, {n: prose(n, 60) for n in range(3)}).withColumn("lang", F.col("doc_id"))
-    with pytest.raises(ValueError, match="more than 2 languages"):
-        quality.fit_references(docs, min_documents=1, max_languages=2)
+def test_a_language_without_a_reference_is_not_judged_by_the_others(spark, references):
+    cyrillic = prose(1, 200).translate(str.maketrans("aeiou", "аеиоу"))
+    rows = [(1, "xx", cyrillic), (2, "en", cyrillic), (3, None, prose(1, 200)), (4, None, JUNK["symbols"])]
+    result = quality.judge_quality(small_table(spark, rows, "doc_id long, lang string, text string"), references)
+    assert keyed(result, "doc_id", "kept") == {1: True, 2: False, 3: True, 4: False}
+
+
+def test_the_largest_languages_get_the_references(spark):
+    docs = documents(spark, {n: prose(n, 60) for n in range(7)}).withColumn("lang", F.col("doc_id") % 5)
+    assert [each.lang for each in quality.fit_references(docs, min_documents=1, max_languages=2)] == ["0", "1"]
 
 
 def test_judging_is_one_pass_without_a_shuffle(spark, tiny_dir, references):
