@@ -59,7 +59,9 @@ class LanguageModel(NamedTuple):
     network: LogBilinear
 
 
-def fit_and_score(docs: DataFrame, training: Column, settings: Settings = Settings()) -> tuple[LanguageModel, DataFrame]:
+def fit_and_score(
+    docs: DataFrame, training: Column, settings: Settings = Settings()
+) -> tuple[LanguageModel, DataFrame]:
     """Train on every token of the documents for which ``training`` is true, and score all documents.
 
     The scores are those of :func:`score_documents`, with ``held_out`` false for the training documents.
@@ -160,10 +162,9 @@ class _Block:
 
     def contexts(self, network: LogBilinear, places: np.ndarray) -> np.ndarray:
         """The symbols before each of these tokens, nearest first, within the token's own document."""
-        in_text, before_start = ranges(0, self.lengths)[places], len(network.biases)
-        distances = range(1, network.context_size + 1)
-        earlier = [np.where(in_text >= back, self.symbols.take(places - back, mode="clip"), before_start) for back in distances]
-        return np.column_stack(earlier)
+        back = np.arange(1, network.context_size + 1)
+        is_in_text = ranges(0, self.lengths)[places, None] >= back
+        return np.where(is_in_text, self.symbols.take(places[:, None] - back, mode="clip"), len(network.biases))
 
 
 def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:

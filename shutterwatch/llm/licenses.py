@@ -53,7 +53,8 @@ def scan_licenses(
         .select("doc_id", "passage", _bigrams(F.col("words")).alias("bigrams"))
     )
     size = F.size("bigrams")
-    candidates = passages.join(index, (F.length(F.bin(size)) == index.size_class) & size.between(index.least, index.most))
+    in_bounds = (F.length(F.bin(size)) == F.col("size_class")) & size.between(F.col("least"), F.col("most"))
+    candidates = passages.join(index, in_bounds)
     dice = 2 * F.size(F.array_intersect("bigrams", "template")) / (size + F.size("template"))
     matches = candidates.select("doc_id", "passage", "license", dice.alias("dice")).where(F.col("dice") >= threshold)
 

@@ -59,7 +59,8 @@ class LogBilinear(NamedTuple):
 
         result = np.empty(len(symbols))
         for first, places in zip(range(0, len(distinct), _BATCH), batches):
-            scores = self._embed(contexts[examples[first : first + _BATCH]]) @ self.mapping @ self.targets.T + self.biases
+            predicted = self._embed(contexts[examples[first : first + _BATCH]]) @ self.mapping
+            scores = predicted @ self.targets.T + self.biases
             scores -= scores.max(axis=1, keepdims=True)
             rows = kinds[places] - first
             result[places] = scores[rows, symbols[places]] - np.log(np.exp(scores).sum(axis=1))[rows]

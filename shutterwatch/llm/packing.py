@@ -65,8 +65,8 @@ def pack_pieces(
         return struct_array(sequence_id=sequence_id, offset=offset)
 
     ranked, _ = rank_all(rows, [length.desc(), "row.doc_id", "row.piece"], "rank", start=0)
-    placed = ranked.select(F.col("row").dropFields("sequence_id", "offset").alias("row"), place("rank", length).alias("at"))
-    return placed.select("row.*", "at.*")
+    given = F.col("row").dropFields("sequence_id", "offset")
+    return ranked.select(given.alias("row"), place("rank", length).alias("at")).select("row.*", "at.*")
 
 
 def build_sequences(packed: DataFrame) -> DataFrame:

@@ -92,7 +92,8 @@ def fit_lexicon(
     count = partial(_rate_rows, terms=terms, exceptions=seed.exceptions)
     rates = examples.mapInArrow(count, "example long, toxic int, term long, rate double").toArrow()
     prior = np.array([seed.weights.get(term, 0.0) for term in terms])
-    weights, bias = _fit_weights(rates.sort_by([("example", "ascending"), ("term", "ascending")]), sizes, prior, seed.bias)
+    in_order = rates.sort_by([("example", "ascending"), ("term", "ascending")])
+    weights, bias = _fit_weights(in_order, sizes, prior, seed.bias)
     return Lexicon({term: float(weight) for term, weight in zip(terms, weights) if weight > 0}, bias, seed.exceptions)
 
 

@@ -63,8 +63,8 @@ def enclosing_prefixes(prefixes: DataFrame, probes: DataFrame) -> DataFrame:
     by writing to the stack's slot at its depth and closes it by clearing that slot. The sorted events
     are cut into ranges, and each range starts from the slots that the ranges before it left.
     """
-    closing = F.concat("key", F.lit(_AFTER_ALL))
-    both_ends = F.array(F.struct("key", F.lit(1).alias("step")), F.struct(closing.alias("key"), F.lit(-1).alias("step")))
+    closing = F.concat("key", F.lit(_AFTER_ALL)).alias("key")
+    both_ends = F.array(F.struct("key", F.lit(1).alias("step")), F.struct(closing, F.lit(-1).alias("step")))
     edges = running_totals(prefixes.select("value", F.inline(both_ends)), [], ["key"], {"depth": F.col("step")})
     opens = F.col("step") > 0
     level, content = F.col("depth") - opens.cast("int"), F.struct(F.when(opens, F.col("value")).alias("value"))

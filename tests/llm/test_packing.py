@@ -59,7 +59,8 @@ def test_the_plan_does_not_grow_with_the_corpus():
 
 
 def test_the_job_holds_every_token_once(spark, small_dir):
-    ids, rows = brute_force.token_ids(read_texts(small_dir), WORD_LEVEL, 0), records(queries.packed_pieces(spark, small_dir))
+    ids = brute_force.token_ids(read_texts(small_dir), WORD_LEVEL, 0)
+    rows = records(queries.packed_pieces(spark, small_dir))
     assert sorted((r["doc_id"], r["piece"], r["start"], r["length"], r["ids_crc32"]) for r in rows) == [
         (key, piece, start, len(ids[key][start:][:2048]), brute_force.ids_crc32(ids[key][start:][:2048]))
         for key in sorted(ids)
@@ -76,7 +77,8 @@ def test_odd_rows_can_be_read_back_from_the_sequences(spark):
     sequences, restored = keyed(packing.build_sequences(packed), "sequence_id", "ids"), defaultdict(list)
     rows = sorted(records(packed), key=lambda row: (row["doc_id"], row["piece"]))
     for row in rows:
-        restored[row["doc_id"]] += np.frombuffer(sequences[row["sequence_id"]], "<u4", row["length"], 4 * row["offset"]).tolist()
+        ids = np.frombuffer(sequences[row["sequence_id"]], "<u4")
+        restored[row["doc_id"]] += ids[row["offset"] :][: row["length"]].tolist()
     assert restored == brute_force.token_ids(texts, WORD_LEVEL, 0)
 
     again = records(packing.pack_pieces(packed.repartition(5), capacity=64))

@@ -44,7 +44,8 @@ def verdicts(result):
 def test_the_job_matches_brute_force_without_python(spark, small_dir):
     result = queries.url_verdicts(spark, small_dir)
     pages = pq.read_table(f"{small_dir}/pages.parquet").to_pylist()
-    assert verdicts(result) == {page["page_id"]: brute_force.url_verdict(page["url"], queries.URL_RULES) for page in pages}
+    expected = {page["page_id"]: brute_force.url_verdict(page["url"], queries.URL_RULES) for page in pages}
+    assert verdicts(result) == expected
     assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", final_plan(result))
 
 
