@@ -7,16 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shutterwatch.functions.text import first_filled, has_content, or_empty, strip
+from shutterwatch.functions.text import WHITE_SPACE, first_filled, has_content, or_empty
 
+# The white space that JSON itself allows around a value.
+JSON_SPACE = " \t\n\r"
 
-def parse_cells(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Strip the named cells and parse each once, so that :class:`JsonCell` can read them.
+_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
+
+def parse_cells(rows: DataFrame, names: Sequence[str], padding: str = WHITE_SPACE) -> DataFrame:
+    """Strip ``padding`` from the named cells and parse each once, so that :class:`JsonCell` can read them.
 
     Spark's parser stops after the first value and ignores what follows. Each cell is therefore
     parsed as ``[cell, checksum]``: it is exactly one value only if the checksum comes second.
+    Of a repeated key the last value counts. Spark offers that only as a session setting, which
+    must still hold when the plan runs, so it is switched on and left on.
     """
-    rows = rows.withColumns({name: strip(name) for name in names})
+    rows.sparkSession.conf.set(_REPEATED_KEYS_SETTING, "true")
+    rows = rows.withColumns({name: F.btrim(name, F.lit(padding)) for name in names})
     rows = rows.withColumns(
         {f"{name}_json": F.expr(f"try_parse_json(concat('[', {name}, ',', xxhash64({name}), ']'))") for name in names}
     )
@@ -31,6 +39,10 @@ class JsonCell:
         self._text = F.col(name)
         self._value = F.col(f"{name}_json")
 
+    def members(self) -> Column:
+        """An object as a map from its keys to their values; null for anything else."""
+        return members_of(self._value)
+
     def shape(self) -> Column:
         """``missing``, ``blank``, ``invalid`` or the JSON type of the value."""
         opening = F.substring(self._text, 1, 1)
@@ -48,11 +60,11 @@ class JsonCell:
 
     def item_count(self, path: str = "$") -> Column:
         """The length of the array at ``path``; 0 for anything else."""
-        return F.coalesce(F.array_size(self._items(path)), F.lit(0))
+        return F.coalesce(F.array_size(items_of(self._value, path)), F.lit(0))
 
     def key_count(self) -> Column:
         """The number of keys of an object; 0 for anything else."""
-        return F.greatest(F.size(_members(self._value)), F.lit(0))
+        return F.greatest(F.size(members_of(self._value)), F.lit(0))
 
     def size(self) -> Column:
         """Items of an array, keys of an object or characters of a string; 0 for anything else."""
@@ -65,37 +77,41 @@ class JsonCell:
 
     def text(self, path: str) -> Column:
         """The string at ``path``, other values as compact JSON text, null if there is none."""
-        is_object = _members(self._value, path).isNotNull()
+        is_object = members_of(self._value, path).isNotNull()
         as_written = F.to_json(self._members_as_written(path))
         return F.when(is_object, as_written).otherwise(F.try_variant_get(self._value, path, "string"))
 
     def display_name(self, path: str) -> Column:
         """The string at ``path``; of a language map the English name, else the first. Never null."""
         languages = self._members_as_written(path)
-        translated = first_filled(_string(self._value, f"{path}.en"), _string(F.get(F.map_values(languages), 0)))
-        is_object = _members(self._value, path).isNotNull()
-        return or_empty(F.when(is_object, translated).otherwise(_string(self._value, path)))
+        translated = first_filled(string_of(self._value, f"{path}.en"), string_of(F.get(F.map_values(languages), 0)))
+        is_object = members_of(self._value, path).isNotNull()
+        return or_empty(F.when(is_object, translated).otherwise(string_of(self._value, path)))
 
     def first_contact(self) -> Column:
         """The first contact of a list whose items are strings or ``{"value": ...}`` objects. Never null."""
 
         def contact(item: Column) -> Column:
-            return F.when(_members(item).isNotNull(), or_empty(_string(item, "$.value"))).otherwise(_string(item))
+            return F.when(members_of(item).isNotNull(), or_empty(string_of(item, "$.value"))).otherwise(string_of(item))
 
-        return or_empty(F.get(F.array_compact(F.transform(self._items("$"), contact)), 0))
-
-    def _items(self, path: str) -> Column:
-        return F.try_variant_get(self._value, path, "array<variant>")
+        return or_empty(F.get(F.array_compact(F.transform(items_of(self._value), contact)), 0))
 
     def _members_as_written(self, path: str) -> Column:
         """Parsed objects keep their keys sorted, so the written order has to come from the text."""
         return F.from_json(F.get_json_object(self._text, path), "map<string,variant>")
 
 
-def _members(value: Column, path: str = "$") -> Column:
+def members_of(value: Column, path: str = "$") -> Column:
+    """The object at ``path`` of a parsed value as a map; null for anything else."""
     return F.try_variant_get(value, path, "map<string,variant>")
 
 
-def _string(value: Column, path: str = "$") -> Column:
+def items_of(value: Column, path: str = "$") -> Column:
+    """The array at ``path`` of a parsed value; null for anything else."""
+    return F.try_variant_get(value, path, "array<variant>")
+
+
+def string_of(value: Column, path: str = "$") -> Column:
+    """The string at ``path`` of a parsed value; null for anything else."""
     is_string = F.schema_of_variant(F.try_variant_get(value, path, "variant")) == "STRING"
     return F.when(is_string, F.try_variant_get(value, path, "string"))

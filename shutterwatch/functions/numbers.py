@@ -31,9 +31,3 @@ def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
 def clamp(number: Column, low: float, high: float) -> Column:
     """The nearest value in ``low..high``."""
     return F.least(F.greatest(number, F.lit(low)), F.lit(high))
-
-
-def leading_bits(number: str, bits: int) -> Column:
-    """A SQL expression's value, rounded to that many significant binary digits (Veltkamp's splitting)."""
-    stretched = f"({number}) * {2 ** (53 - bits) + 1}D"
-    return F.expr(f"{stretched} - ({stretched} - ({number}))")

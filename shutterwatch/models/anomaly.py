@@ -34,7 +34,7 @@ class AnomalyModel:
     def fit(cls, open_places: DataFrame) -> AnomalyModel:
         """Learn from rows with the closure model's features; the category plays no part."""
         encoders = FeatureEncoders.fit(open_places, ModelSpec(rated=()))
-        values = encoders.transform(open_places).select(F.posexplode("values").alias("feature", "value"))
+        values = open_places.select(F.posexplode(_values(encoders)).alias("feature", "value"))
         histograms = [[1] * _BINS for _ in encoders.names()]
         for feature, position, count in values.groupBy("feature", _bin(F.col("value"))).count().collect():
             histograms[feature][position] += count
@@ -47,7 +47,7 @@ class AnomalyModel:
         table = F.expr(f"array({', '.join(f'{value!r}D' for bins in self.surprises for value in bins)})")
         surprises = F.transform("values", lambda value, feature: F.get(table, feature * _BINS + _bin(value)))
         total = F.aggregate(surprises, F.lit(0.0), lambda so_far, surprise: so_far + surprise)
-        return self.encoders.transform(rows).select(*rows.columns, total.alias("anomaly_score"))
+        return rows.withColumn("values", _values(self.encoders)).select(*rows.columns, total.alias("anomaly_score"))
 
 
 def flagging_cut(open_scores: DataFrame, percent: float = FLAGGED_PERCENT) -> float:
@@ -58,6 +58,11 @@ def flagging_cut(open_scores: DataFrame, percent: float = FLAGGED_PERCENT) -> fl
     return allowed.agg(F.coalesce(F.min("anomaly_score"), F.lit(math.inf))).first()[0]
 
 
+def _values(encoders: FeatureEncoders) -> Column:
+    """Every feature's value; a source that is missing can surprise as much as one that is there."""
+    return F.concat(encoders.numbers(), encoders.sources.flags().cast("array<double>"))
+
+
 def _bin(value: Column) -> Column:
     magnitude = F.length(F.bin(value.cast("long"))) + 1
     return F.when(value >= 1, magnitude).when(value == 0, 1).otherwise(0)

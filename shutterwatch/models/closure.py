@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shutterwatch.functions.numbers import flag, leading_bits
-from shutterwatch.models.vectors import positive_probability
+from shutterwatch.models import vectors
 from shutterwatch.operators.encoders import MultiHotEncoding, OneHotEncoding, TargetEncoding, cross_fit_rates
-from shutterwatch.operators.splits import FOLDS, SEED, with_folds
+from shutterwatch.operators.splits import FOLDS, SEED, at_most, with_folds
 from shutterwatch.session import materialize, side_by_side
 from shutterwatch.sources import folders
 
@@ -42,21 +41,23 @@ NUMERIC_FEATURES = (
 # and alive, so a single split can put an unchecked website on either side.
 UNKNOWN = 0.5
 
-# Trees see only which bin a value is in, so values are rounded to within 3 percent; counts up to 32 stay
-# exact. Many places then have equal features, and the rows to learn from stop growing with the data.
-_SIGNIFICANT_BITS = 5
-
 # The logistic loss of a row curves by at most this much per unit of its weight.
 _MAX_CURVATURE = 0.25
 
+# The pilot model takes steps as long as this many trees', and is first grown to this many steps.
+_PILOT_STRIDE = 8
+_FIRST_PILOT_STEPS = 40
+
 
 @dataclass(frozen=True)
 class ModelSpec:
     """What the closure model sees and how it is boosted.
 
     ``rated`` columns are replaced by their closure rate. ``min_child_weight`` is the least curvature
-    of the loss in a leaf. Boosting ends at ``max_trees``, or when a tree improves the loss on a
-    held-back tenth of the rows by less than the share ``min_improvement``.
+    of the loss in a leaf. A pilot model on nine tenths of the rows finds the number of trees, up to
+    ``max_trees``, with the least loss on the other tenth, and looks at least ``patience`` trees beyond it.
+    The model itself then learns from all rows. Above ``max_fit_rows``, the trees learn from a seeded,
+    stratified draw of that many; the encoders still see all rows.
     """
 
     numeric: Sequence[str] = NUMERIC_FEATURES
@@ -68,13 +69,14 @@ class ModelSpec:
     learning_rate: float = 0.03
     min_child_weight: float = 5.0
     max_bins: int = 64
-    min_improvement: float = 1e-4
+    patience: int = 50
+    max_fit_rows: int = 5_000_000
     seed: int = SEED
 
 
 @dataclass(frozen=True)
 class FeatureEncoders:
-    """The fitted encoders that turn a row of the training or scoring table into a list of numbers."""
+    """The fitted encoders that turn a row of the training or scoring table into a sparse vector."""
 
     numeric: Sequence[str]
     rates: Sequence[TargetEncoding]
@@ -91,8 +93,13 @@ class FeatureEncoders:
             OneHotEncoding.fit(rows, spec.one_hot) if spec.one_hot else None,
         )
 
+    def numbers(self) -> Column:
+        """The numeric features and the closure rates as a list, with :data:`UNKNOWN` for null."""
+        columns = (*self.numeric, *(f"{encoding.column}_rate" for encoding in self.rates))
+        return F.array(*[F.coalesce(F.col(column).cast("double"), F.lit(UNKNOWN)) for column in columns])
+
     def transform(self, rows: DataFrame, cross_fit: bool = False) -> DataFrame:
-        """Add ``values``. With ``cross_fit``, closure rates come from the rows' other folds."""
+        """The rows with ``features``, stored. With ``cross_fit``, closure rates come from the rows' other folds."""
         encoded = rows
         for encoding in self.rates:
             output = f"{encoding.column}_rate"
@@ -100,17 +107,19 @@ class FeatureEncoders:
                 encoded = cross_fit_rates(encoded, encoding.column, output)
             else:
                 encoded = encoding.transform(encoded, output)
-        columns = (*self.numeric, *(f"{encoding.column}_rate" for encoding in self.rates))
-        numbers = [leading_bits(f"coalesce({column}, {UNKNOWN}D)", _SIGNIFICANT_BITS) for column in columns]
-        parts = [F.array(*numbers), self.sources.flags()]
+        n_numbers = len(self.numeric) + len(self.rates)
+        active, size = vectors.shifted(self.sources.positions(), n_numbers), n_numbers + len(self.sources.vocabulary)
         if self.one_hot:
-            encoded = self.one_hot.transform(encoded, "active")
-            positions = F.sequence(F.lit(0), F.lit(self.one_hot.width - 1))
-            parts.append(F.transform(positions, lambda position: flag(F.array_contains("active", position))))
-        return encoded.select(*rows.columns, F.concat(*[part.cast("array<double>") for part in parts]).alias("values"))
+            encoded = self.one_hot.transform(encoded, "one_hot")
+            active, size = F.concat(active, vectors.shifted("one_hot", size)), size + self.one_hot.width
+        indices = F.concat(F.lit(list(range(n_numbers))), "active")
+        values = F.concat(self.numbers(), F.array_repeat(F.lit(1.0), F.size("active")))
+        features = vectors.sparse_layout(size, indices, values).alias("features")
+        laid_out = encoded.withColumn("active", active).select(*rows.columns, features)
+        return vectors.materialize_as_vectors(laid_out, "features")
 
     def names(self) -> list[str]:
-        """The feature behind each entry of ``values``; a one-hot column is named once per position."""
+        """The feature behind each entry of ``features``; a one-hot column is named once per position."""
         names = [*self.numeric, *(encoding.column for encoding in self.rates)]
         names += [SOURCE_PREFIX + dataset for dataset in self.sources.vocabulary]
         if self.one_hot:
@@ -131,32 +140,20 @@ class ClosureModel:
     def fit(cls, training: DataFrame, spec: ModelSpec = ModelSpec()) -> ClosureModel:
         """Learn from rows with ``id``, ``y``, ``weight`` and the spec's features."""
         rows = materialize(_with_roles(training, spec))
-        n_rows, n_held_back, fitted_weight = rows.agg(
-            F.count("*"), F.count_if("held_back"), F.sum(F.when(~F.col("held_back"), F.col("weight")))
-        ).first()
+        n_rows = min(rows.count(), spec.max_fit_rows)
         if not n_rows:
             raise ValueError("There are no labelled places to train on")
-
-        booster = GBTClassifier(
-            labelCol="y",
-            weightCol="weight",
-            maxIter=spec.max_trees if n_held_back else min(spec.max_trees, n_rows),
-            maxDepth=spec.max_depth,
-            stepSize=spec.learning_rate,
-            maxBins=spec.max_bins,
-            minWeightFractionPerNode=min(spec.min_child_weight / _MAX_CURVATURE / fitted_weight, 0.49),
-            validationTol=spec.min_improvement,
-            seed=spec.seed,
-        )
-        if n_held_back:
-            booster.setValidationIndicatorCol("held_back")
         encoders = FeatureEncoders.fit(rows, spec)
-        return cls(spec, encoders, booster.fit(materialize(_merged_examples(rows, encoders))))
+        encoded = encoders.transform(rows, cross_fit=True).select("id", "y", "weight", "tenth", "features")
+        drawn = at_most(encoded, spec.max_fit_rows, seed=spec.seed + 2)
+        spread = drawn.repartition(vectors.solver_partitions(rows.sparkSession, n_rows), "id")
+        examples = materialize(spread.sortWithinPartitions("id"))
+        return cls(spec, encoders, _booster(examples, spec).setMaxIter(choose_rounds(examples, spec)).fit(examples))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``p_closed`` to rows that have the model's features."""
-        vectors = self.encoders.transform(rows).withColumn("features", array_to_vector(F.col("values")))
-        return self.trees.transform(vectors).select(*rows.columns, positive_probability().alias("p_closed"))
+        scored = self.trees.transform(self.encoders.transform(rows))
+        return scored.select(*rows.columns, vectors.positive_probability().alias("p_closed"))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the loss reduction over all splits, greatest first and then by name."""
@@ -201,21 +198,56 @@ class ClosureModel:
         return cls(spec, FeatureEncoders(spec.numeric, rates, sources, one_hot), trees)
 
 
+def model_inputs(spec: ModelSpec) -> list[str]:
+    """The columns of the training table that a model with this spec learns from."""
+    return ["id", "y", "weight", "source_datasets", *spec.numeric, *spec.rated, *spec.one_hot]
+
+
+def choose_rounds(examples: DataFrame, spec: ModelSpec) -> int:
+    """The number of trees after which the loss on the examples' last ``tenth`` is least.
+
+    MLlib's own validation ends at the first tree that does not help, and a fit cannot be continued.
+    So a pilot is grown, twice as far each time its best step is too near its end. Boosting follows
+    nearly the same path in longer steps, which makes the pilot cheap.
+    """
+    last = examples.agg(F.max("tenth")).first()[0]
+    held_back = examples.where(F.col("tenth") == last)
+    others = examples.where(F.col("tenth") != last)
+    learnt_from = examples if others.isEmpty() else others
+    booster = _booster(learnt_from, spec).setStepSize(min(_PILOT_STRIDE * spec.learning_rate, 1.0))
+    stride = booster.getStepSize() / spec.learning_rate
+    most_steps = 1 + math.ceil((spec.max_trees - 1) / stride)
+    steps = min(_FIRST_PILOT_STEPS, most_steps)
+    while True:
+        pilot = booster.setMaxIter(steps).fit(learnt_from)
+        # Trees after the last one that splits have found nothing to learn.
+        last_split = max((step for step, tree in enumerate(pilot.trees) if tree.depth), default=0)
+        losses = pilot.evaluateEachIteration(held_back)[: last_split + 1]
+        best = losses.index(min(losses))
+        if steps == most_steps or (steps - 1 - best) * stride >= spec.patience:
+            return min(1 + round(best * stride), spec.max_trees)
+        steps = min(2 * steps, most_steps)
+
+
+def _booster(examples: DataFrame, spec: ModelSpec) -> GBTClassifier:
+    total_weight = examples.agg(F.sum("weight")).first()[0]
+    return GBTClassifier(
+        labelCol="y",
+        weightCol="weight",
+        maxDepth=spec.max_depth,
+        stepSize=spec.learning_rate,
+        maxBins=spec.max_bins,
+        minWeightFractionPerNode=min(spec.min_child_weight / _MAX_CURVATURE / total_weight, 0.49),
+        seed=spec.seed,
+    )
+
+
 def _with_roles(training: DataFrame, spec: ModelSpec) -> DataFrame:
-    """The columns to learn from, with the final ``weight``, a ``fold`` for the encoders and the ``held_back`` mark."""
-    needed = training.select("id", "y", "weight", "source_datasets", *spec.numeric, *spec.rated, *spec.one_hot)
-    return with_folds(needed, folds=2 * FOLDS, seed=spec.seed + 1).withColumns(
+    """The columns to learn from, with the final ``weight``, a ``fold`` for the encoders and a ``tenth``."""
+    return with_folds(training.select(model_inputs(spec)), folds=2 * FOLDS, seed=spec.seed + 1).withColumns(
         {
-            "held_back": F.col("fold") == 2 * FOLDS - 1,
+            "tenth": F.col("fold"),
             "fold": F.col("fold") % FOLDS,
             "weight": F.col("weight") * F.when(F.col("y") == 1, spec.positive_weight).otherwise(1.0),
         }
     )
-
-
-def _merged_examples(rows: DataFrame, encoders: FeatureEncoders) -> DataFrame:
-    """Every tree takes several passes, so equal rows are merged into one with their total weight."""
-    alike = ["values", "y", "held_back"]
-    merged = encoders.transform(rows, cross_fit=True).groupBy(*alike).agg(F.sum("weight").alias("weight"))
-    features = array_to_vector(F.col("values")).alias("features")
-    return merged.sortWithinPartitions(*alike).select(features, "y", "held_back", "weight")

@@ -17,16 +17,22 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shutterwatch.models.vectors import materialize_as_vectors, positive_probability, sparse_layout
+from shutterwatch.models.vectors import (
+    materialize_as_vectors,
+    positive_probability,
+    shifted,
+    solver_partitions,
+    sparse_layout,
+)
 from shutterwatch.operators.counts import value_counts, with_share
 from shutterwatch.operators.encoders import CharTfidfEncoding, OneHotEncoding, UnitVarianceScaling
 from shutterwatch.operators.snapshots import CHANGE_COLUMNS
-from shutterwatch.operators.splits import SEED
-from shutterwatch.session import materialize, shuffle_partitions, side_by_side
+from shutterwatch.operators.splits import SEED, at_most
+from shutterwatch.session import materialize, side_by_side
+from shutterwatch.sources import folders
 
 TEXT_FIELDS = {"name": "name_primary", "category": "category_primary"}
 LOGISTIC_CATEGORIES = ("country", "region")
@@ -36,15 +42,10 @@ MODEL_INPUTS = ("name_primary", *FOREST_CATEGORIES, *CHANGE_COLUMNS)
 FOREST_TREES = 500
 # The deepest tree that MLlib can grow.
 MAX_TREE_DEPTH = 30
-# A forest is held in one process's memory, so on large data its leaves grow in size rather than in number.
-MAX_LEAVES = 4096
+# Deep trees grow with the rows that they learn from, and a forest is held in one process's memory.
+MAX_FOREST_ROWS = 50_000
 
 _GROVES = 8
-# The solvers exchange statistics per partition in every pass, which costs more than a small partition saves.
-_MIN_PARTITION_ROWS = 25_000
-# The sum of squares that is added to each feature per unit of penalty, and the value that carries it.
-_ADDED_SPREAD = 50.0
-_FAR_OUT = 1e6
 
 
 def has_class() -> Column:
@@ -86,12 +87,12 @@ class SnapshotEncoders:
         """The rows as stored examples, with the columns in ``keep`` besides."""
         encoded, size = self.one_hot.transform(rows, "active"), len(CHANGE_COLUMNS)
         changes = F.array(*(self.scaling.scaled() if self.scaling else CHANGE_COLUMNS))
-        indices = [F.sequence(F.lit(0), F.lit(size - 1)), _shifted("active", size)]
+        indices = [F.sequence(F.lit(0), F.lit(size - 1)), shifted("active", size)]
         values = [changes, F.array_repeat(F.lit(1.0), F.size("active"))]
         size += self.one_hot.width
         if self.text:
             encoded = self.text.transform(encoded, "grams")
-            indices.append(_shifted("grams.position", size))
+            indices.append(shifted("grams.position", size))
             values.append(F.col("grams.weight"))
             size += self.text.width
         features = sparse_layout(size, F.concat(*indices), F.concat(*values)).alias("features")
@@ -117,13 +118,52 @@ class SnapshotLogistic:
             maxIter=max_iterations,
             tol=tolerance,
         )
-        return cls(regression.fit(_preconditioned(weighted, _ADDED_SPREAD / inverse_penalty)))
+        return cls(regression.fit(weighted))
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add ``p_closed``."""
         return self.regression.transform(examples).select(*examples.columns, positive_probability().alias("p_closed"))
 
 
+@dataclass(frozen=True)
+class TextAndChangeModel:
+    """The logistic regression together with its encoders, to be kept for scoring later exports."""
+
+    encoders: SnapshotEncoders
+    classifier: SnapshotLogistic
+
+    @classmethod
+    def fit(cls, train: DataFrame) -> TextAndChangeModel:
+        """Learn from labelled rows of the snapshot feature table."""
+        encoders = SnapshotEncoders.for_logistic(train)
+        return cls(encoders, SnapshotLogistic.fit(encoders.transform(train)))
+
+    def score(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """``pair_id``, ``label``, the columns in ``keep`` and ``p_closed`` for rows of the snapshot feature table."""
+        return self.classifier.score(self.encoders.transform(rows, keep)).drop("features")
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write coefficients, vocabularies and divisors into an unused folder."""
+        writers = {
+            "regression": self.classifier.regression.save,
+            "one_hot": self.encoders.one_hot.vocabulary.write.parquet,
+            "grams": self.encoders.text.vocabulary.write.parquet,
+        }
+        side_by_side(spark, lambda name: writers[name](f"{folder}/{name}"), writers)
+        folders.write_json(spark, f"{folder}/divisors.json", self.encoders.scaling.divisors)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> TextAndChangeModel:
+        """Read a model written by :meth:`save`."""
+        values, grams = (spark.read.parquet(f"{folder}/{name}") for name in ("one_hot", "grams"))
+        encoders = SnapshotEncoders(
+            OneHotEncoding(LOGISTIC_CATEGORIES, values, values.count()),
+            UnitVarianceScaling(folders.read_json(spark, f"{folder}/divisors.json")),
+            CharTfidfEncoding(TEXT_FIELDS, grams, grams.count()),
+        )
+        return cls(encoders, SnapshotLogistic(LogisticRegressionModel.load(f"{folder}/regression")))
+
+
 @dataclass(frozen=True)
 class SnapshotForest:
     """A random forest of deep trees with balanced classes.
@@ -136,17 +176,22 @@ class SnapshotForest:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, trees: int = FOREST_TREES, min_leaf_rows: int = 2, seed: int = SEED
+        cls,
+        examples: DataFrame,
+        trees: int = FOREST_TREES,
+        min_leaf_rows: int = 2,
+        max_fit_rows: int = MAX_FOREST_ROWS,
+        seed: int = SEED,
     ) -> SnapshotForest:
-        """Leaves get more than ``min_leaf_rows`` only where a tree could otherwise exceed :data:`MAX_LEAVES`."""
-        weighted, n_rows = _balanced(examples)
+        """Learn from all examples, or above ``max_fit_rows`` from a seeded, stratified draw of that many."""
+        weighted, n_rows = _balanced(at_most(examples, max_fit_rows, "pair_id", ["label"], seed + 1))
 
         def grow(grove: int) -> RandomForestClassificationModel:
             return RandomForestClassifier(
                 weightCol="weight",
                 numTrees=len(range(grove, trees, _GROVES)),
                 maxDepth=MAX_TREE_DEPTH,
-                minInstancesPerNode=max(min_leaf_rows, math.ceil(n_rows / MAX_LEAVES)),
+                minInstancesPerNode=min_leaf_rows,
                 # MLlib adds a partition's number to the seed, so the groves' seeds must lie far apart.
                 seed=seed + (grove << 24),
                 # Rows remember their node, so that the growing trees are not sent along with every task.
@@ -155,7 +200,7 @@ class SnapshotForest:
 
         # Each running grove caches a copy of the rows, so no more run at once than it takes to fill the cores.
         spark = examples.sparkSession
-        threads = math.ceil(spark.sparkContext.defaultParallelism / _partitions(spark, n_rows))
+        threads = math.ceil(spark.sparkContext.defaultParallelism / solver_partitions(spark, n_rows))
         return cls(side_by_side(spark, grow, range(min(trees, _GROVES)), threads))
 
     def score(self, examples: DataFrame) -> DataFrame:
@@ -179,25 +224,5 @@ def _balanced(examples: DataFrame) -> tuple[DataFrame, int]:
     n_rows = sum(sizes.values())
     class_size = F.when(F.col("label") == 1, sizes.get(1)).otherwise(sizes.get(0))
     weighted = examples.withColumn("weight", n_rows / len(sizes) / class_size)
-    spread = weighted.repartition(_partitions(examples.sparkSession, n_rows), "pair_id")
+    spread = weighted.repartition(solver_partitions(examples.sparkSession, n_rows), "pair_id")
     return materialize(spread.sortWithinPartitions("pair_id")), n_rows
-
-
-def _preconditioned(weighted: DataFrame, spread: float) -> DataFrame:
-    """Add one far-out example, which is too light to move the optimum but widens every feature by ``spread``.
-
-    MLlib's solver divides each feature by its standard deviation. For rare grams that magnifies the
-    penalty a hundredfold, and the solver then needs five times as many passes.
-    """
-    far_out = F.array_repeat(F.lit(_FAR_OUT), len(weighted.first().features))
-    example = {"label": F.lit(0), "features": array_to_vector(far_out), "weight": F.lit(spread / _FAR_OUT**2)}
-    extra = weighted.sparkSession.range(1, numPartitions=1).withColumns(example)
-    return weighted.select(*example).unionByName(extra.select(*example))
-
-
-def _partitions(spark: SparkSession, n_rows: int) -> int:
-    return min(math.ceil(n_rows / _MIN_PARTITION_ROWS), shuffle_partitions(spark))
-
-
-def _shifted(positions: str, offset: int) -> Column:
-    return F.transform(positions, lambda position: position + offset)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from shutterwatch.session import scratch_dir
+from shutterwatch.session import scratch_dir, shuffle_partitions
 
 _SPARSE = 0
+# The solvers exchange statistics per partition in every pass, which costs more than a small partition saves.
+_MIN_PARTITION_ROWS = 25_000
 
 
 def sparse_layout(size: int, indices: Column, values: Column) -> Column:
@@ -19,6 +23,16 @@ def sparse_layout(size: int, indices: Column, values: Column) -> Column:
     return F.struct(F.lit(_SPARSE), F.lit(size), indices, values).cast(layout)
 
 
+def shifted(positions: Column | str, offset: int) -> Column:
+    """A list of positions within one block of a vector, as positions in the whole."""
+    return F.transform(positions, lambda position: position + offset)
+
+
+def solver_partitions(spark: SparkSession, n_rows: int) -> int:
+    """How many partitions a solver should get this many examples in."""
+    return min(math.ceil(n_rows / _MIN_PARTITION_ROWS), shuffle_partitions(spark))
+
+
 def materialize_as_vectors(rows: DataFrame, column: str) -> DataFrame:
     """Store the rows in the shared folder, and read their :func:`sparse_layout` column back as vectors.
 

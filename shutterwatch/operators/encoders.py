@@ -95,6 +95,11 @@ class MultiHotEncoding:
         """The flags as a list."""
         return F.transform(self.values(), lambda value: flag(F.array_contains(self.column, value)))
 
+    def positions(self) -> Column:
+        """The ascending positions whose flag is 1."""
+        known = F.array_intersect(F.coalesce(self.column, F.array()), self.values())
+        return F.sort_array(F.transform(known, lambda value: F.array_position(self.values(), value).cast("int") - 1))
+
     def present(self, prefix: str) -> Column:
         """The prefixed values whose flag is 1."""
         values = F.filter(self.values(), lambda value: F.array_contains(self.column, value))
@@ -145,32 +150,45 @@ class CharTfidfEncoding:
         ``vocabulary`` gets ``field``, ``gram``, ``df``, ``idf`` and ``position`` for every gram
         that enough rows hold.
         """
-        frequencies = _gram_counts(rows, fields).groupBy("field", "gram").agg(F.sum("n_rows").alias("df"))
-        idf = F.log((1 + rows.count()) / (1 + F.col("df"))) + 1
-        kept = frequencies.where(F.col("df") >= MIN_DOCUMENTS).withColumn("idf", idf)
-        return cls(fields, *rank_all(kept, ["field", "gram"], "position", start=0))
+        return cls._from_counts(_gram_counts(rows, fields), fields, rows.count())
+
+    @classmethod
+    def fit_and_weigh(cls, rows: DataFrame, fields: Mapping[str, str]) -> tuple[CharTfidfEncoding, DataFrame]:
+        """Like :meth:`fit`, and from the same counts one row per row and known gram, in place of the texts.
+
+        Those rows have ``field``, ``gram``, ``tf`` and ``weight``.
+        """
+        counts = materialize(_gram_counts(rows, fields))
+        encoding = cls._from_counts(counts, fields, rows.count())
+        kept = rows.drop(*fields.values()).columns
+        texts = rows.select(*kept, _field_texts(fields)).withColumn("digest", _digest("text"))
+        weighed = lookup(texts, encoding._weights(counts), ["digest", "field"], "inner")
+        return encoding, weighed.select(*kept, "field", "gram", "tf", "weight")
 
     def transform(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the known grams as the list ``output``, in ascending ``position``.
 
         Each entry also has ``field``, ``gram``, ``tf`` and ``weight``, which is L2-normalised per field.
         """
-        found = rows
+        found, entry = rows, F.struct("position", "field", "gram", "tf", "weight")
         for field, column in self.fields.items():
-            vectors = self._text_vectors(rows, field).toDF("digest", f"_{field}_grams")
+            texts = self._weights(_gram_counts(rows, {field: column})).groupBy("digest", "field")
+            vectors = texts.agg(F.sort_array(F.collect_list(entry)).alias(f"_{field}_grams")).drop("field")
             found = lookup(found.withColumn("digest", _digest(column)), vectors, ["digest"])
         grams = F.concat(*[F.coalesce(f"_{field}_grams", F.array()) for field in sorted(self.fields)])
         return found.select(*rows.columns, grams.alias(output))
 
-    def _text_vectors(self, rows: DataFrame, field: str) -> DataFrame:
-        known = lookup(_gram_counts(rows, {field: self.fields[field]}), self.vocabulary, ["field", "gram"], "inner")
+    @classmethod
+    def _from_counts(cls, counts: DataFrame, fields: Mapping[str, str], n_rows: int) -> CharTfidfEncoding:
+        frequencies = counts.groupBy("field", "gram").agg(F.sum("n_rows").alias("df"))
+        idf = F.log((1 + n_rows) / (1 + F.col("df"))) + 1
+        kept = frequencies.where(F.col("df") >= MIN_DOCUMENTS).withColumn("idf", idf)
+        return cls(fields, *rank_all(kept, ["field", "gram"], "position", start=0))
+
+    def _weights(self, counts: DataFrame) -> DataFrame:
         weight = F.col("tf") * F.col("idf")
-        entry = F.struct("position", "field", "gram", "tf", weight.alias("weight"))
-        unscaled = known.groupBy("digest").agg(
-            F.sort_array(F.collect_list(entry)).alias("grams"), F.sqrt(F.sum(weight * weight)).alias("norm")
-        )
-        scaled = F.transform("grams", lambda gram: gram.withField("weight", gram["weight"] / F.col("norm")))
-        return unscaled.select("digest", scaled.alias("grams"))
+        norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("digest", "field")))
+        return lookup(counts, self.vocabulary, ["field", "gram"], "inner").withColumn("weight", weight / norm)
 
 
 @dataclass(frozen=True)
@@ -197,13 +215,18 @@ def _digest(text: str) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def _field_texts(fields: Mapping[str, str]) -> Column:
+    """A generator of each ``field`` with its ``text``."""
+    by_field = F.create_map(*[part for field, column in fields.items() for part in (F.lit(field), F.col(column))])
+    return F.explode(by_field).alias("field", "text")
+
+
 def _gram_counts(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """``tf`` per distinct text (``digest``, ``field``) and ``gram``, and the ``n_rows`` that have the text.
 
     The texts are spread by digest before they are cut up, so that counting their grams needs no shuffle.
     """
-    by_field = F.create_map(*[part for field, column in fields.items() for part in (F.lit(field), F.col(column))])
-    texts = value_counts(rows.select(F.explode(by_field).alias("field", "text")), "field", "text")
+    texts = value_counts(rows.select(_field_texts(fields)), "field", "text")
     words = (
         texts.withColumn("digest", _digest("text"))
         .repartition(shuffle_partitions(rows.sparkSession), "digest")

@@ -41,6 +41,8 @@ CHANGE_COLUMNS = (
     *(f"{text}_changed" for text in _COMPARED_TEXTS),
 )
 
+_DECIMAL_NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+
 
 def conform_export(export: DataFrame) -> DataFrame:
     """Bring an export into one shape: cells as JSON text, numbers as numbers, absent columns as null."""
@@ -56,13 +58,14 @@ def conform_export(export: DataFrame) -> DataFrame:
 
     def number(name: str) -> Column:
         is_text = name in types and types[name].typeName() == "string"
-        return (strip(name) if is_text else given(name)).try_cast("double")
+        return (F.regexp_extract(strip(name), _DECIMAL_NUMBER, 0) if is_text else given(name)).try_cast("double")
 
     label = number("label")
+    whole_label = F.when(label == F.rint(label), label).try_cast("bigint")
     return export.select(
-        "pair_id",
+        given("pair_id").cast("bigint").alias("pair_id"),
         *[given(name).cast("string").alias(name) for name in ("id", "base_id")],
-        F.when(label == F.rint(label), label).try_cast("bigint").alias("label"),
+        F.coalesce(given("label").cast("string").try_cast("bigint"), whole_label).alias("label"),
         *[number(name).alias(name) for name in ("confidence", "base_confidence")],
         *[cell(name).alias(name) for name in (*CELLS, *BASE_CELLS)],
     )

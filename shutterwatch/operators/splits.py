@@ -43,6 +43,15 @@ def with_folds(
     return _shuffled(rows, key, strata, seed).select(*rows.columns, fold.alias("fold"))
 
 
+def at_most(rows: DataFrame, size: int, key: str = "id", strata: Sequence[str] = ("y",), seed: int = SEED) -> DataFrame:
+    """All rows if there are at most ``size``; else the same share of each stratum, rounded down to at least one row."""
+    n_rows = rows.count()
+    if n_rows <= size:
+        return rows
+    quota = F.greatest(F.expr(f"_draw_total * {size} DIV {n_rows}"), F.lit(1))
+    return _shuffled(rows, key, strata, seed).where(F.col("_draw") <= quota).select(*rows.columns)
+
+
 def sample_per_stratum(
     rows: DataFrame, strata: Sequence[str], size: int, key: str = "id", seed: int = SEED
 ) -> DataFrame:

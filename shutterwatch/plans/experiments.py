@@ -57,7 +57,13 @@ def feature_ablation(
     training = training_rows(Store(spark, out_dir), data_dir, as_of)
     for extra in side_by_side(spark, lambda job: job(spark, data_dir), [place_density, geo_clusters, _latest_deltas]):
         training = training.join(extra, "id", "left")
-    specs = {
+    training = training.fillna({"cluster": _NO_CLUSTER})
+    return _compare_on_one_split(training, ablation_variants(spec), "variant", spec.seed)
+
+
+def ablation_variants(spec: ModelSpec) -> dict[str, ModelSpec]:
+    """The models that :func:`feature_ablation` compares."""
+    return {
         "standard": spec,
         "no_url_alive": _without_liveness(spec),
         "no_category": replace(spec, rated=()),
@@ -65,7 +71,6 @@ def feature_ablation(
         "with_region": replace(spec, one_hot=("address_region", "address_country")),
         "with_release_deltas": replace(spec, numeric=(*spec.numeric, *CHANGE_COLUMNS)),
     }
-    return _compare_on_one_split(training.fillna({"cluster": _NO_CLUSTER}), specs, "variant", spec.seed)
 
 
 def multi_city_comparison(

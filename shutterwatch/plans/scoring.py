@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shutterwatch.models.closure import ClosureModel, ModelSpec
+from shutterwatch.models.closure import ClosureModel, ModelSpec, model_inputs
 from shutterwatch.operators.counts import value_counts
 from shutterwatch.operators.flatten import DEFAULT_AS_OF
 from shutterwatch.operators.metrics import DECISION_THRESHOLD
@@ -102,7 +102,7 @@ def least_certain(pool: DataFrame, percent: float) -> DataFrame:
 
 def fit_on_all_labels(store: Store, data_dir: str, as_of: str, spec: ModelSpec) -> ClosureModel:
     """The closure model fitted on the whole training table."""
-    return ClosureModel.fit(materialize(training_rows(store, data_dir, as_of)), spec)
+    return ClosureModel.fit(materialize(training_rows(store, data_dir, as_of).select(model_inputs(spec))), spec)
 
 
 def with_status(scored: DataFrame) -> DataFrame:

@@ -11,12 +11,15 @@ from shutterwatch.models import snapshot as models
 from shutterwatch.operators import metrics, snapshots
 from shutterwatch.operators.counts import value_counts
 from shutterwatch.operators.encoders import CharTfidfEncoding, OneHotEncoding, UnitVarianceScaling
+from shutterwatch.operators.ranking import rank_all
 from shutterwatch.operators.snapshots import CHANGE_COLUMNS, snapshot_features
 from shutterwatch.operators.splits import SEED, with_holdout
 from shutterwatch.session import materialize, small_table
 from shutterwatch.sources.store import Store
 from shutterwatch.sources.tables import table_path
 
+EXPORT_MODEL = "text_and_change_model"
+
 
 def snapshot_feature_table(
     spark: SparkSession,
@@ -63,9 +66,9 @@ def snapshot_char_tfidf(spark: SparkSession, data_dir: str, *, out_dir: str | No
     """Turn names and categories into TF-IDF weights of their character 3- to 5-grams."""
     features = snapshot_feature_table(spark, data_dir, include_base=False)
     rows = materialize(features.select("pair_id", *models.TEXT_FIELDS.values()))
-    encoding = CharTfidfEncoding.fit(rows, models.TEXT_FIELDS)
+    encoding, weights = CharTfidfEncoding.fit_and_weigh(rows, models.TEXT_FIELDS)
     Store(spark, out_dir).table("gram_vocabulary").add(encoding.vocabulary)
-    return encoding.transform(rows, "grams").select("pair_id", F.inline("grams")).drop("position")
+    return weights
 
 
 def scale_snapshot_deltas(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -92,17 +95,54 @@ def train_snapshot_forest(
     *,
     out_dir: str | None = None,
     trees: int = models.FOREST_TREES,
+    max_fit_rows: int = models.MAX_FOREST_ROWS,
     seed: int = SEED,
 ) -> DataFrame:
-    """Train and evaluate a random forest on category, location and the changes between snapshots."""
+    """Train and evaluate a random forest on category, location and the changes between snapshots.
+
+    The trees learn from at most ``max_fit_rows`` of the train rows, drawn by class; every row is scored.
+    """
     examples = _split_examples(spark, data_dir, models.SnapshotEncoders.for_forest, seed)
-    model = models.SnapshotForest.fit(examples.where(F.col("split") == "train"), trees, seed=seed)
+    train = examples.where(F.col("split") == "train")
+    model = models.SnapshotForest.fit(train, trees, max_fit_rows=max_fit_rows, seed=seed)
     return _store_and_report(Store(spark, out_dir), "forest", model.score(examples))
 
 
+def score_snapshot_export(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, export: str | None = None, retrain: bool = True
+) -> DataFrame:
+    """Score every row of a delivered export with the saved text-and-change model; it needs no row numbers.
+
+    ``export`` is a Parquet table with any of the snapshot columns, as JSON text or nested; by default it is
+    ``snapshot_pairs`` without ``pair_id``. Without ``retrain``, the model last saved in ``out_dir`` is used.
+    """
+    store = Store(spark, out_dir)
+    if retrain:
+        labeled = snapshot_feature_table(spark, data_dir).where(models.has_class())
+        model = models.TextAndChangeModel.fit(materialize(labeled.select("pair_id", "label", *models.MODEL_INPUTS)))
+        with store.table(EXPORT_MODEL).new_version() as folder:
+            model.save(spark, folder)
+    delivered = spark.read.parquet(export or table_path(data_dir, "snapshot_pairs")).drop("pair_id")
+    if not export:
+        delivered = store.table("snapshot_export").write(delivered)
+
+    n_changes = F.size(F.array_remove(F.array(*CHANGE_COLUMNS), 0.0)).alias("n_changes")
+    features = snapshot_features(snapshots.conform_export(delivered))
+    rows = materialize(features.select("pair_id", "id", "base_id", "label", *models.MODEL_INPUTS, n_changes))
+    shown = ["name_primary", "category_primary", "n_changes"]
+    model = models.TextAndChangeModel.load(spark, store.table(EXPORT_MODEL).newest_folder())
+    scored = model.score(rows, ["id", "base_id", *shown]).select("id", "base_id", "label", *shown, "p_closed")
+    return store.table("export_scores").write(scored.withColumn("predicted", metrics.predicted(F.col("p_closed"))))
+
+
 def _read_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exports differ in their columns and types, so this table alone has no declared schema."""
-    return snapshots.conform_export(spark.read.parquet(table_path(data_dir, "snapshot_pairs")))
+    """Exports differ in their columns and types, so this table alone has no declared schema.
+
+    One without ``pair_id`` is numbered along a hash of its rows, which is the same in every run.
+    """
+    export = spark.read.parquet(table_path(data_dir, "snapshot_pairs"))
+    pairs = snapshots.conform_export(export)
+    return pairs if "pair_id" in export.columns else rank_all(pairs, [F.xxhash64(*pairs.columns)], "pair_id")[0]
 
 
 def _split_examples(

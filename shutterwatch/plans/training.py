@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shutterwatch.functions.numbers import ratio_or_zero
-from shutterwatch.models.closure import ClosureModel, ModelSpec
+from shutterwatch.models.closure import ClosureModel, ModelSpec, model_inputs
 from shutterwatch.models.validation import judge_labels, out_of_fold_scores
 from shutterwatch.operators import metrics
 from shutterwatch.operators.flatten import DEFAULT_AS_OF
@@ -31,7 +31,7 @@ def train_closure_model(
 ) -> DataFrame:
     """Train the closure model on a stratified 80 percent of the labelled places, save it and score them all."""
     store = Store(spark, out_dir)
-    scored = _hold_out(store, materialize(training_rows(store, data_dir, as_of)), spec)
+    scored = _hold_out(store, _model_rows(store, data_dir, as_of, spec), spec)
     return scored.withColumn("predicted", metrics.predicted(F.col("p_closed")))
 
 
@@ -45,7 +45,7 @@ def cross_validate_closure_model(
 ) -> DataFrame:
     """Cross-validate the closure model over five stratified folds, scoring each place out of fold."""
     store = Store(spark, out_dir)
-    scored = out_of_fold_scores(materialize(training_rows(store, data_dir, as_of)), spec)
+    scored = out_of_fold_scores(_model_rows(store, data_dir, as_of, spec), spec)
     _report_folds(store, "cv", scored)
     return scored.select("id", "city", "y", "fold", "p_closed", metrics.predicted(F.col("p_closed")).alias("predicted"))
 
@@ -76,8 +76,8 @@ def closure_feature_importance(
     spec: ModelSpec = ModelSpec(),
 ) -> DataFrame:
     """List the 15 features that the closure model relies on most."""
-    rows = with_holdout(materialize(training_rows(Store(spark, out_dir), data_dir, as_of)), seed=spec.seed)
-    return _top_features(spark, ClosureModel.fit(materialize(rows.where(F.col("split") == "train")), spec))
+    rows = with_holdout(_model_rows(Store(spark, out_dir), data_dir, as_of, spec), seed=spec.seed)
+    return _top_features(spark, ClosureModel.fit(rows.where(F.col("split") == "train"), spec))
 
 
 def closure_training_run(
@@ -127,6 +127,11 @@ def held_out_scores(scored: DataFrame) -> DataFrame:
     return scored.where(F.col("split") == "test").withColumnRenamed("p_closed", "score")
 
 
+def _model_rows(store: Store, data_dir: str, as_of: str, spec: ModelSpec) -> DataFrame:
+    """Only what the model and its reports need. A split reads its rows twice, so they are assembled first."""
+    return materialize(training_rows(store, data_dir, as_of).select("city", *model_inputs(spec)))
+
+
 def _hold_out(store: Store, training: DataFrame, spec: ModelSpec) -> DataFrame:
     rows = materialize(with_holdout(training, seed=spec.seed))
     model = ClosureModel.fit(rows.where(F.col("split") == "train"), spec)

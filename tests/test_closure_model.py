@@ -7,11 +7,13 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
-from shutterwatch.models.closure import NUMERIC_FEATURES, ClosureModel, ModelSpec
+from shutterwatch.models.closure import NUMERIC_FEATURES, ClosureModel, FeatureEncoders, ModelSpec
 from shutterwatch.models.validation import out_of_fold_scores
 from shutterwatch.operators.metrics import METRICS
+from shutterwatch.operators.snapshots import CHANGE_COLUMNS
 from shutterwatch.plans import audits, end_to_end, experiments, labeling_sql, scoring, training, websites_sql
 from shutterwatch.plans.inputs import training_rows
 from shutterwatch.plans.shared_sql import CITY_PLACES
@@ -59,6 +61,53 @@ def test_training_ranks_held_out_places_and_saves_what_it_used(spark, medium_dir
     assert keyed(store.read_report("top_features"), "feature", "importance_rank")["days_since_update"] <= 3
 
 
+def invented_training_rows(spark, size):
+    """A training table, made up for the tests, in which a place is closed once its record is 368 days old."""
+    days = 360 + F.col("id") % 10
+    columns = dict.fromkeys([*NUMERIC_FEATURES, *CHANGE_COLUMNS, "neighbors", "cluster"], F.lit(0)) | {
+        "days_since_update": days,
+        "y": (days >= 368).cast("int"),
+        "weight": F.lit(1.0),
+        "category_primary": F.lit("shop"),
+        "source_datasets": F.array(F.lit("map")),
+        "address_region": F.col("id").cast("string"),
+        "address_country": F.lit("xx"),
+    }
+    return spark.range(size).withColumns(columns)
+
+
+@pytest.mark.parametrize(("max_fit_rows", "n_fitted"), [(1000, 1000), (500, 500)])
+def test_the_final_trees_learn_from_every_row_up_to_the_bound(spark, monkeypatch, max_fit_rows, n_fitted):
+    fitted, fit = [], GBTClassifier.fit
+    monkeypatch.setattr(GBTClassifier, "fit", lambda booster, rows: fitted.append(rows) or fit(booster, rows))
+    rows = invented_training_rows(spark, 1000)
+    model = ClosureModel.fit(rows, replace(FEW_TREES, max_fit_rows=max_fit_rows))
+    examples, position = fitted[-1].collect(), model.encoders.names().index("days_since_update")
+    assert (len({row.id for row in examples}), sum(row.y for row in examples)) == (n_fitted, n_fitted / 5)
+    assert all(row.features[position] == 360 + row.id % 10 for row in examples)
+    assert model.score(rows).where("(p_closed >= 0.5) = (y = 1)").count() == 1000
+
+
+def test_thousands_of_regions_stay_sparse(spark):
+    rows = invented_training_rows(spark, 5000)
+    model = ClosureModel.fit(rows, experiments.ablation_variants(FEW_TREES)["with_region"])
+    vector = model.encoders.transform(rows).first().features
+    assert vector.size > 5000 and len(vector.indices) == len(NUMERIC_FEATURES) + 4
+
+
+def test_each_ablation_variant_has_its_own_features(spark):
+    rows, standard = invented_training_rows(spark, 20), {*NUMERIC_FEATURES, "category_primary", "src_map"}
+    variants = experiments.ablation_variants(ModelSpec())
+    assert {name: set(FeatureEncoders.fit(rows, spec).names()) for name, spec in variants.items()} == {
+        "standard": standard,
+        "no_url_alive": standard - {"url_alive"},
+        "no_category": standard - {"category_primary"},
+        "with_geography": standard | {"neighbors", "cluster"},
+        "with_region": standard | {"address_region", "address_country"},
+        "with_release_deltas": standard | set(CHANGE_COLUMNS),
+    }
+
+
 def test_every_kind_of_encoder_survives_saving(spark, awkward_dir, out_dir):
     rows = materialize(training_rows(Store(spark), awkward_dir))
     model = ClosureModel.fit(rows, replace(FEW_TREES, one_hot=("address_region", "address_country")))
@@ -177,16 +226,16 @@ def test_suspicious_places_are_written_as_a_sheet(spark, small_dir, labeled, out
     assert sheet["Model correct"].isna().all()
 
 
-def test_a_heavier_closed_class_raises_recall(spark, small_dir, labeled):
-    result = experiments.positive_weight_tuning(spark, small_dir, spec=FEW_TREES, weights=(1, 9))
+def test_a_heavier_closed_class_raises_recall(spark, medium_dir):
+    result = experiments.positive_weight_tuning(spark, medium_dir, spec=ModelSpec(max_trees=20))
     rows = result.toPandas().set_index("positive_weight")
-    assert rows.recall[9] > rows.recall[1]
-    assert (rows.n_train + rows.n_test == len(labeled)).all()
+    assert rows.recall[5] > rows.recall[3] and rows.precision[5] < rows.precision[3]
+    assert (rows.n_train + rows.n_test == len(run_sql(medium_dir, TRAINING_SET))).all()
 
 
 def test_ablation_keeps_every_row_in_every_variant(spark, small_dir, labeled):
     rows = experiments.feature_ablation(spark, small_dir).toPandas()
-    assert len(set(rows.variant)) == 6
+    assert len(set(rows.variant)) == 6 and rows.average_precision.nunique() >= 5
     assert (rows.n_train + rows.n_test == len(labeled)).all()
     assert (rows.average_precision > 2 * labeled.y.mean()).all()
 
