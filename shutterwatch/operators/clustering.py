@@ -59,7 +59,8 @@ def cluster_groups(
 
     One MLlib fit per group would mean hundreds of jobs each, and one task per group would not fit
     the largest. So each group's distinct points are dealt at random into tiles of about ``tile_sites``.
-    Its first tile gives the starting centres; then Lloyd's iteration runs over all tiles of all groups.
+    Its first tile gives the starting centres; then Lloyd's iteration runs over all tiles of all groups,
+    and a group of any size is settled once a step gains less than a thousandth of its squared distance.
     """
     tiles = materialize(_tiles(_sites(points, group), group, seed, tile_sites))
     first_tiles = tiles.where(F.col("tile") == 0)
@@ -83,16 +84,16 @@ def _sites(points: DataFrame, *groups: str) -> DataFrame:
 
 
 def _tiles(sites: DataFrame, group: str, seed: int, tile_sites: int) -> DataFrame:
-    """One row per group and ``tile`` (of ``n_tiles``), with its ``sites`` as a sorted list."""
+    """One row per group and ``tile``, with its ``sites`` as a sorted list."""
     sizes = sites.groupBy(group).agg(F.ceil(F.count("*") / tile_sites).alias("n_tiles"))
     tile = F.pmod(shuffle_key(seed, "lat", "lon"), F.col("n_tiles"))
     dealt = lookup(sites, sizes, [group], "inner").withColumn("tile", tile)
     spread = dealt.repartition(shuffle_partitions(sites.sparkSession), group, "tile")
-    return spread.groupBy(group, "tile", "n_tiles").agg(_sorted_list("lat", "lon", "weight").alias("sites"))
+    return spread.groupBy(group, "tile").agg(_sorted_list("lat", "lon", "weight").alias("sites"))
 
 
 def _starting_centers(tiles: DataFrame, group: str, k: int, seed: int) -> DataFrame:
-    """K-means++ and Lloyd's iteration within each given tile, which settles a group that has no other."""
+    """K-means++ and Lloyd's iteration within each given tile, which leaves few steps for the whole group."""
 
     def cluster(lat: np.ndarray, lon: np.ndarray, weight: np.ndarray) -> list[np.ndarray]:
         random = np.random.default_rng(seed)
@@ -118,7 +119,7 @@ def _starting_centers(tiles: DataFrame, group: str, k: int, seed: int) -> DataFr
     udf = F.pandas_udf(cluster_tiles, "lat array<double>, lon array<double>")
     found = tiles.withColumn("found", udf("sites.lat", "sites.lon", "sites.weight"))
     centers = F.arrays_zip("found.lat", "found.lon").alias("centers")
-    return found.select(group, centers, (F.col("n_tiles") == 1).alias("is_settled"))
+    return found.select(group, centers, F.lit(False).alias("is_settled"))
 
 
 def _members(tiles: DataFrame, centers: DataFrame, group: str) -> DataFrame:

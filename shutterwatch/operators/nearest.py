@@ -2,7 +2,7 @@
 
 Queries and targets are sorted together along a Z-order curve, and each stretch of the curve answers
 its own queries. Nearly all answers are provably final, because the circle that holds them lies
-wholly on that stretch. The other queries are searched again among all targets, within that circle.
+wholly on that stretch. The other queries are searched again among all targets near that circle.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shutterwatch.functions.geo import EARTH_RADIUS_M, haversine_array, is_on_map, unit_vectors, with_z_order
-from shutterwatch.operators.blocks import SLACK_M
+from shutterwatch.operators.blocks import AXES, SLACK_M, cartesian_axes
 from shutterwatch.operators.joins import lookup
 from shutterwatch.operators.proximity import within_radius
 from shutterwatch.session import materialize, shuffle_partitions
@@ -30,33 +30,46 @@ def nearest(queries: DataFrame, targets: DataFrame, radius_m: float, count: int)
     Takes ``query_id``, ``lat``, ``lon`` and ``id``, ``lat``, ``lon``. Returns ``query_id``, ``id``,
     ``distance`` in metres and ``rank``, which runs from 1 by distance and then id.
     """
-    answers = materialize(_with_finality(_answers_by_stretch(queries, targets, radius_m, count)))
-    completed = _search_everywhere(answers.where("NOT is_final"), targets, count)
+    targets = targets.select("id", "lat", "lon")
+    both = queries.select("query_id", "lat", "lon").unionByName(targets, allowMissingColumns=True)
+    # Range partitioning reads its input twice, and the points may be costly to decode.
+    along_curve = materialize(with_z_order(both, F.col("lat"), F.col("lon"), "curve"))
+    answers = materialize(_with_finality(_answers_by_stretch(along_curve, radius_m, count)))
+    completed = _search_again(answers.where("NOT is_final"), targets, radius_m, count)
     return answers.where("is_final").unionByName(completed).select("query_id", F.inline("found"))
 
 
-def _search_everywhere(answers: DataFrame, targets: DataFrame, count: int) -> DataFrame:
+def _search_again(answers: DataFrame, targets: DataFrame, radius_m: float, count: int) -> DataFrame:
     """Replace ``found`` by the nearest of all targets. Queries on the same point share one search."""
     site = ["lat", "lon"]
     searches = answers.groupBy(*site).agg(F.min("radius_m").alias("radius_m")).withColumn("query_id", F.struct(*site))
-    by_site = within_radius(searches, targets, count).groupBy("query_id.lat", "query_id.lon")
+    nearby = _targets_in_reach(searches, targets, radius_m)
+    by_site = within_radius(searches, nearby, count).groupBy("query_id.lat", "query_id.lon")
     found = by_site.agg(F.collect_list(F.struct("id", "distance", "rank")).alias("found"))
     return lookup(answers.drop("found"), found, site, "inner")
 
 
-def _answers_by_stretch(queries: DataFrame, targets: DataFrame, radius_m: float, count: int) -> DataFrame:
+def _targets_in_reach(searches: DataFrame, targets: DataFrame, radius_m: float) -> DataFrame:
+    """The targets in a cube of space that some search's circle touches. A cube is as wide as the largest radius."""
+    side, reach = radius_m + 1, F.col("radius_m") + SLACK_M
+    cubes = searches
+    for axis, value in cartesian_axes().items():
+        touched = F.sequence(F.floor((value - reach) / side), F.floor((value + reach) / side))
+        cubes = cubes.withColumn(axis, F.explode(touched))
+    filed = targets.withColumns({axis: F.floor(value / side) for axis, value in cartesian_axes().items()})
+    return lookup(filed, cubes.select(*AXES).distinct(), AXES, "left_semi").drop(*AXES)
+
+
+def _answers_by_stretch(along_curve: DataFrame, radius_m: float, count: int) -> DataFrame:
     """Each query with what its stretch ``found``, the ``radius_m`` that holds it, and the stretch's two ends."""
-    sites = targets.select("id", "lat", "lon")
-    both = queries.select("query_id", "lat", "lon").unionByName(sites, allowMissingColumns=True)
     # The hash lets the rows on one crowded point spread over many partitions.
     order = [F.col("curve"), F.xxhash64("query_id", "id")]
-    along_curve = with_z_order(both, F.col("lat"), F.col("lon"), "curve")
-    stretches = along_curve.repartitionByRange(shuffle_partitions(queries.sparkSession), *order)
+    stretches = along_curve.repartitionByRange(shuffle_partitions(along_curve.sparkSession), *order)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_answer_stretch(batch, radius_m, count) for batch in batches)
 
-    types = dict(both.dtypes)
+    types = dict(along_curve.dtypes)
     schema = f"""query_id {types["query_id"]}, lat double, lon double, radius_m double,
         found array<struct<id: {types["id"]}, distance: double, rank: int>>, first_curve long, last_curve long"""
     return stretches.sortWithinPartitions(*order).mapInArrow(answer, schema)
