@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+from difflib import SequenceMatcher
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+LONG_NAME = 200
+
 
 def name_similarity(name: str | None, other: str | None) -> float:
     """The share of characters that two names have in common, 0 to 1, ignoring case and outer white space.
 
     The longest common block counts first (the earliest in ``name`` on ties), then the same is
-    done left and right of it. The measure is not symmetric. A missing name gives 0.
+    done left and right of it. The measure is not symmetric. A missing name gives 0. Where ``other``
+    has :data:`LONG_NAME` characters or more, its frequent ones can extend a block but not start one.
     """
     if not name or not other:
         return 0.0
     name, other = name.lower().strip(), other.lower().strip()
+    if len(other) >= LONG_NAME:
+        return SequenceMatcher(None, name, other).ratio()
     if name == other:
         return 1.0
     shared = 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -21,11 +22,13 @@ DEFAULT_MAX_ROWS = 1000
 
 SHORT_FIELDS = ("id", "names", "categories", "confidence", "lon", "lat")
 
-# Up to this many city boxes are also spelled out as a filter, which lets Parquet skip row groups.
-_MAX_PUSHED_BOXES = 16
-# A place whose box is wider than this many degrees is filed in a catch-all cell, which every city has too.
-_WIDE_DEGREES = 0.05
-_CATCH_ALL_CELL = -1
+# Jobs that keep one folder per city handle the names as a list, and take at most this many in one run.
+MAX_CITIES = 20_000
+
+# The cities are covered by this many boxes, which are spelled out as a filter so that Parquet can skip row groups.
+_COVERING_BOXES = 16
+_REGION_DEGREES = 5
+_GRIDS = list(range(10))
 
 
 def places_in_box(places: DataFrame, box: Box, limit: int | None = None, all_fields: bool = True) -> DataFrame:
@@ -63,35 +66,49 @@ def select_cities(boxes: DataFrame, cities: Sequence[str] | None) -> DataFrame:
 
 
 def city_names(boxes: DataFrame) -> list[str]:
-    """The cities' names, for jobs that keep one folder for each."""
-    return sorted(row.city for row in boxes.select("city").collect())
+    """The cities' names, for jobs that keep one folder for each. Above :data:`MAX_CITIES` it raises ``ValueError``."""
+    rows = boxes.select("city").take(MAX_CITIES + 1)
+    if len(rows) > MAX_CITIES:
+        raise ValueError(f"More than {MAX_CITIES} cities; name some of them for each run")
+    return sorted(row.city for row in rows)
 
 
 def places_by_city(places: DataFrame, boxes: DataFrame) -> DataFrame:
     """One row per city and place whose ``bbox`` overlaps the city's box, edges included.
 
-    Each place is filed in the one-degree cell of its south-west corner, and each city in all cells
-    in which such a corner may lie. Spark broadcasts the cities if they are few, as they usually are.
+    There are grids of 1, 2, 4 and up to 512 degrees. Each place is filed once, by its south-west corner,
+    in the finest grid whose cells are wider than its box, and each city in all cells of every grid in
+    which such a corner may lie. Spark broadcasts the cities if they are few, as they usually are.
     """
     bbox, city_box = Box.of("bbox."), Box.of("_box.")
     boxes = boxes.where(Box.of().is_known())
-    located = places.where(bbox.is_known())
-    few = boxes.select(*Box._fields).take(_MAX_PUSHED_BOXES + 1)
-    if len(few) <= _MAX_PUSHED_BOXES:
-        located = located.where(_scan_filter([Box(*row) for row in few]))
-
-    is_wide = F.greatest(bbox.xmax - bbox.xmin, bbox.ymax - bbox.ymin) > _WIDE_DEGREES
-    home = F.when(is_wide, _CATCH_ALL_CELL).otherwise(_cell(_degree(bbox.xmin), _degree(bbox.ymin)))
-    columns, rows = (
-        F.sequence(_degree(low - 2 * _WIDE_DEGREES), _degree(high)) for low, high in (city_box[:2], city_box[2:])
-    )
-    cells = F.flatten(F.transform(columns, lambda column: F.transform(rows, lambda row: _cell(column, row))))
-    cover = boxes.select("city", F.struct(*Box._fields).alias("_box"))
-    cover = cover.withColumn("_cell", F.explode(F.array_append(cells, _CATCH_ALL_CELL)))
-    pairs = located.withColumn("_cell", home).join(cover, "_cell").where(bbox.overlaps(city_box))
+    located = places.where(bbox.is_known() & _scan_filter(_covering_boxes(boxes)))
+
+    west, east, south, north = map(_degree, bbox)
+    extent = F.greatest(east - west, north - south)
+    grid = F.when(extent > 0, F.length(F.bin(extent))).otherwise(0)
+    located = located.withColumns({"_grid": grid, "_column": _cell(west, grid), "_row": _cell(south, grid)})
+
+    west, east, south, north = map(_degree, city_box)
+    cities = boxes.select("city", F.struct(*Box._fields).alias("_box"), F.explode(F.lit(_GRIDS)).alias("_grid"))
+    grid, widest = F.col("_grid"), F.expr("shiftleft(1, _grid) - 1")
+    for name, low, high in (("_column", west, east), ("_row", south, north)):
+        cities = cities.withColumn(name, F.explode(F.sequence(_cell(low - widest, grid), _cell(high, grid))))
+    pairs = located.join(cities, ["_grid", "_column", "_row"]).where(bbox.overlaps(city_box))
     return pairs.select("city", *places.columns)
 
 
+def _covering_boxes(boxes: DataFrame) -> list[Box]:
+    """A few boxes around all the given ones: merged by region, then parted at the widest gaps from west to east."""
+    region = [F.floor(_degree(F.col(edge)) / _REGION_DEGREES) for edge in ("xmin", "ymin")]
+    hulls = boxes.groupBy(*region).agg(F.min("xmin"), F.max("xmax"), F.min("ymin"), F.max("ymax")).collect()
+    ordered = sorted(Box(*row[len(region) :]) for row in hulls)
+    widest_first = sorted(range(1, len(ordered)), key=lambda index: ordered[index - 1].xmax - ordered[index].xmin)
+    cuts = sorted({0, *widest_first[: _COVERING_BOXES - 1], len(ordered)})
+    runs = [Box(*zip(*ordered[start:end])) for start, end in pairwise(cuts)]
+    return [Box(min(run.xmin), max(run.xmax), min(run.ymin), max(run.ymax)) for run in runs]
+
+
 def _scan_filter(boxes: Sequence[Box]) -> Column:
     """A looser overlap test on floats. The exact test widens ``bbox`` to double, which Parquet cannot do."""
     as_floats = [Box(*(F.lit(edge).cast("float") for edge in box)) for box in boxes]
@@ -103,5 +120,5 @@ def _degree(edge: Column) -> Column:
     return (clamp(edge, -180.0, 180.0) + 180).cast("int")
 
 
-def _cell(column: Column, row: Column) -> Column:
-    return column * 361 + row
+def _cell(degree: Column, grid: Column) -> Column:
+    return F.call_function("shiftright", degree, grid)

@@ -118,6 +118,27 @@ def change_log(sightings: DataFrame, releases: Sequence[str]) -> DataFrame:
     )
 
 
+def turnover(areas: DataFrame, sightings: DataFrame, area: str, releases: Sequence[str]) -> DataFrame:
+    """For each ``area`` and each of the consecutive ``releases``, how many places it held, gained and lost.
+
+    ``sightings`` has the ``area``, ``id`` and ``release``. The first release has no changes, so those are null.
+    """
+    log = change_log(sightings.select(F.struct(area, "id").alias("id"), "release"), releases)
+    changes = log.groupBy(f"id.{area}", "release").agg(
+        *[F.count_if(F.col("change") == change).alias(f"n_{change}") for change in ("added", "removed", "kept")]
+    )
+    sizes = sightings.groupBy(area, "release").agg(F.count("*").alias("n_places"))
+    every = areas.select(area, F.posexplode(F.lit(list(releases)).cast("array<string>")).alias("number", "release"))
+    counts = every.join(sizes, [area, "release"], "left").join(changes, [area, "release"], "left").fillna(0)
+    return counts.select(
+        area,
+        "release",
+        "n_places",
+        *[F.when(F.col("number") > 0, F.col(name)).alias(name) for name in ("n_added", "n_removed")],
+        F.try_divide("n_removed", F.col("n_kept") + F.col("n_removed")).alias("removal_rate"),
+    )
+
+
 def merge_release(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Merge a release's processed places by id into stored ones, which also have the mark ``retired``.
 

@@ -60,16 +60,16 @@ def embedded_id(spark: SparkSession) -> Column:
 
 def match_keys(places: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """All that matching needs of a raw place, so that nothing else is read or shuffled."""
-    return with_point(places).select(
+    keys = places.select(
         *keep,
         F.col("id").alias("place_id"),
         embedded_id(places.sparkSession).alias("embedded_id"),
-        "lat",
-        "lon",
+        "geometry",
         or_empty("names.primary").alias("name"),
         phone_digits(first_item("phones")).alias("digits"),
         web_domain(first_item("websites")).alias("domain"),
     )
+    return with_point(keys).drop("geometry")
 
 
 def with_question(rows: DataFrame) -> DataFrame:
@@ -101,8 +101,8 @@ def nearest_entries(points: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def with_nearest_candidates(keys: DataFrame, details: DataFrame) -> DataFrame:
-    """Add the nearest entries as ``candidates`` to the places without an embedded id."""
-    near = nearest_entries(keys.where(F.isnull("embedded_id")), details)
+    """Add the nearest entries as ``candidates``."""
+    near = nearest_entries(keys, details)
     traits = _traits(F.col("poi_id"), F.col("name"), F.col("tel"), F.col("website"))
     entries = details.select("poi_id", F.struct(*traits).alias("traits"))
     described = lookup(near, entries, ["poi_id"], "inner")
@@ -144,20 +144,40 @@ def score_candidates(searched: DataFrame) -> DataFrame:
     return compared.withColumn("candidates", scored).drop("similarities")
 
 
+def direct_matches(keys: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The rows of :func:`choose_match` for the places with an embedded id, which need no search."""
+    return keys.where(F.isnotnull("embedded_id")).select(
+        *keep,
+        "place_id",
+        F.lit("direct_match").alias("match_status"),
+        *[F.lit(None).cast("double").alias(name) for name in ("match_score", "search_distance")],
+        F.col("embedded_id").alias("wanted_id"),
+        F.lit(False).alias("lacks_search"),
+    )
+
+
+def search_matches(keys: DataFrame, searches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The matches of the places without an embedded id, from captured searches."""
+    return choose_match(with_captured_candidates(keys.where(F.isnull("embedded_id")), searches), keep)
+
+
+def captured_matches(keys: DataFrame, searches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every place's match, by whichever route it takes."""
+    return direct_matches(keys, keep).unionByName(search_matches(keys, searches, keep))
+
+
 def choose_match(searched: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Decide each place's ``match_status`` and which entry to look up for it: ``wanted_id``.
+    """Decide each searched place's ``match_status`` and which entry to look up for it: ``wanted_id``.
 
     The best score wins, then the earliest position. Only the winner is tested for distance and
     name; a runner-up never takes its place.
     """
-    is_direct = F.isnotnull("embedded_id")
-    scored = score_candidates(searched.withColumn("candidates", F.when(~is_direct, F.col("candidates"))))
+    scored = score_candidates(searched)
     standings = F.transform("candidates", lambda c: F.struct(F.rint(c["score"] * 1e9), -c["position"], c.alias("best")))
     # The generator keeps later filters from repeating the scoring.
     decided = scored.withColumn("best", F.explode(F.array(F.array_max(standings)["best"])))
     status = (
-        F.when(is_direct, "direct_match")
-        .when(F.isnull("best"), "search_not_found")
+        F.when(F.isnull("best"), "search_not_found")
         .when(F.col("best.distance") > MAX_DISTANCE_M, "search_rejected_distance")
         .when(F.col("best.name_similarity") < MIN_NAME_SIMILARITY, "search_rejected_name_similarity")
         .otherwise("search_match")
@@ -168,8 +188,8 @@ def choose_match(searched: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         status.alias("match_status"),
         F.col("best.score").alias("match_score"),
         F.col("best.distance").alias("search_distance"),
-        F.coalesce("embedded_id", F.when(status == "search_match", F.col("best.candidate_id"))).alias("wanted_id"),
-        (~is_direct & ~F.col("was_searched")).alias("lacks_search"),
+        F.when(status == "search_match", F.col("best.candidate_id")).alias("wanted_id"),
+        (~F.col("was_searched")).alias("lacks_search"),
     )
 
 
@@ -207,12 +227,13 @@ def label_from_searches(
     keys: DataFrame, details: DataFrame, searches: DataFrame, keep: Sequence[str] = (), captured_only: bool = False
 ) -> DataFrame:
     """Label the rows of :func:`match_keys` from the provider's captured entries and search answers."""
-    return label_matches(choose_match(with_captured_candidates(keys, searches), keep), details, keep, captured_only)
+    return label_matches(captured_matches(keys, searches, keep), details, keep, captured_only)
 
 
 def label_from_entries(keys: DataFrame, details: DataFrame) -> DataFrame:
     """Label the rows of :func:`match_keys` from a bulk copy of the provider's entries alone."""
-    return label_matches(choose_match(with_nearest_candidates(keys, details)), details)
+    searched = choose_match(with_nearest_candidates(keys.where(F.isnull("embedded_id")), details))
+    return label_matches(direct_matches(keys).unionByName(searched), details)
 
 
 def _traits(poi_id: Column, name: Column, phone: Column, website: Column) -> list[Column]:

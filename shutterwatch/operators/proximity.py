@@ -45,11 +45,11 @@ def within_radius(queries: DataFrame, targets: DataFrame, max_rows: int | None =
     return ranked.where(F.col("rounded") <= F.col("radius_m")).select("query_id", "id", "distance", "rank")
 
 
-def overlapping(queries: DataFrame, places: DataFrame) -> DataFrame:
+def overlapping(queries: DataFrame, places: DataFrame, limited: bool = True) -> DataFrame:
     """For each query box, the places whose ``bbox`` overlaps it: all, or those with the least ids.
 
     Takes ``query_id``, the four edges and ``max_rows`` (null for no limit). Returns ``query_id``
-    and the places' columns other than ``bbox``.
+    and the places' columns other than ``bbox``. Unless ``limited``, ``max_rows`` is not needed.
     """
     payload = places.drop("bbox").columns
     edges = [F.col(f"bbox.{edge}").cast("double").alias(edge) for edge in Box._fields]
@@ -67,9 +67,10 @@ def overlapping(queries: DataFrame, places: DataFrame) -> DataFrame:
         sure_rows=F.when(~is_whole, 0).when(is_stack, F.col("size")).otherwise(1),
         bound=F.least("bound", "cutoff"),
     )
-    asked = queries.select("query_id", "max_rows", *[F.col(edge).alias(f"q_{edge}") for edge in Box._fields])
-    pairs = search.pairs(asked.withColumn("bound", F.lit(None).cast("string")))
-    return _up_to_limit(pairs.select(*_QUERY, "max_rows", *payload), ["id"]).select("query_id", *payload)
+    max_rows = F.col("max_rows") if limited else F.lit(None).cast("int").alias("max_rows")
+    asked = queries.select("query_id", max_rows, *[F.col(edge).alias(f"q_{edge}") for edge in Box._fields])
+    pairs = search.pairs(asked.withColumn("bound", F.lit(None).cast("string"))).select(*_QUERY, "max_rows", *payload)
+    return (_up_to_limit(pairs, ["id"]) if limited else pairs).select("query_id", *payload)
 
 
 @dataclass(frozen=True)

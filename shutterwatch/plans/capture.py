@@ -1,23 +1,32 @@
-"""The job that asks the provider's service for what labelling still lacks."""
+"""Jobs that get answers from the provider's service, or from its recorded responses, and watch its quota."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shutterwatch.operators import responses
 from shutterwatch.operators.counts import value_counts
-from shutterwatch.operators.matching import QUESTION, choose_match, match_keys, with_captured_candidates, with_question
+from shutterwatch.operators.matching import QUESTION, captured_matches, match_keys, with_question
 from shutterwatch.operators.ranking import rank_all
-from shutterwatch.plans.inputs import ANSWER_LOG, captured_answers, chosen_places
+from shutterwatch.operators.responses import QUESTION_COLUMNS
+from shutterwatch.plans.inputs import ANSWER_LOG, captured_answers, chosen_places, given_or_empty
 from shutterwatch.session import materialize
 from shutterwatch.sources import provider
 from shutterwatch.sources.answer_files import answers_on_file
-from shutterwatch.sources.provider import ProviderService
+from shutterwatch.sources.provider import ID_FIELDS, ProviderService
 from shutterwatch.sources.store import Store, StoredTable
+from shutterwatch.sources.tables import read_table
 
 REQUESTS_PER_SAVE = 10_000
+NOT_SENT = "not_sent"
 
 _SUBJECT = {"poi_id": "string", "lat": "double", "lon": "double", "name": "string"}
+# Only answers from the live service have the quota, and only imported ones a response id.
+_PROVENANCE = {"quota_limit": "string", "quota_remaining": "string", "response_id": "bigint"}
 
 
 def capture_provider_answers(
@@ -30,62 +39,146 @@ def capture_provider_answers(
     limit: int | None = None,
     answer_files: str | None = None,
     service: ProviderService | None = None,
+    id_fields: Sequence[str] = ID_FIELDS,
     requests_per_save: int = REQUESTS_PER_SAVE,
 ) -> DataFrame:
     """Ask the provider for the searches and entries that are not captured yet, and log its answers.
 
     ``city``, ``start`` and ``limit`` pick a slice of the work queue, to stay within a quota. Each
     distinct question is asked once, and not at all if the folder ``answer_files`` holds its answer.
-    Failed requests are tried again by the next run; "not found" is final. Returns the whole log.
+    Failed requests are tried again by the next run; "not found" is final. If no service is configured,
+    the open requests are logged as ``not_sent``. Returns the whole log and reports the remaining quota.
     """
     service = service or ProviderService.from_settings(spark)
+    if not service:
+        logging.getLogger(__name__).warning("Nothing is sent, because %s is not set", provider.URL_SETTING)
     store = Store(spark, out_dir)
     log = store.table(ANSWER_LOG)
     keys = match_keys(chosen_places(spark, data_dir, city, start, limit))
 
+    def save(replies: DataFrame) -> None:
+        parsed = provider.parse_answers(replies, id_fields)
+        is_garbled = (F.col("outcome") == "answered") & ~F.col("is_readable")
+        _append(log, parsed.withColumn("outcome", F.when(is_garbled, "failed").otherwise(F.col("outcome"))))
+
     # Searches go first, as their winners need details too.
     for find_requests in (_search_requests, _entry_requests):
         requests = find_requests(keys, *captured_answers(store, data_dir))
         if answer_files:
-            filed, _ = _still_open(answers_on_file(requests, answer_files), log)
-            log.add(filed)
-        _ask(requests, service, log, requests_per_save)
+            save(_still_open(answers_on_file(requests, answer_files), log, NOT_SENT, "failed")[0])
+        if service:
+            queue, numbers = _still_open(requests, log, NOT_SENT, "failed")
+            for first in numbers[::requests_per_save] or [numbers.start]:
+                batch = queue.where(F.col("request_no").between(first, first + requests_per_save - 1))
+                save(provider.ask_service(batch, service))
+        else:
+            queue, _ = _still_open(requests, log)
+            save(queue.withColumns({"outcome": F.lit(NOT_SENT), "body": F.lit(None).cast("string")}))
+
+    logged = log.read_all()
+    quota = logged.agg(responses.latest_quota(F.col("outcome") == "answered", "request_no").alias("quota"))
+    store.report(provider_outcomes=value_counts(logged, "kind", "outcome"), provider_quota=quota.select("quota.*"))
+    return logged.select("request_no", *QUESTION_COLUMNS, "path", "outcome", *provider.QUOTA_HEADERS)
+
+
+def import_provider_responses(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, id_fields: Sequence[str] = ID_FIELDS
+) -> DataFrame:
+    """Turn the service's recorded responses into captured answers, and show where each question stands.
 
-    store.report(provider_outcomes=value_counts(log.read_all(), "kind", "outcome"))
-    return log.read_all().drop("body")
+    A question's newest usable response replaces its answer for the labelling jobs that share ``out_dir``;
+    an unanswered question changes nothing there, and neither does importing the same responses again.
+    Incomplete questions and unreadable bodies are set aside in the report ``unusable_responses``.
+    """
+    store = Store(spark, out_dir)
+    recorded = responses.with_kind(read_table(spark, data_dir, "provider_responses"))
+    distinct = recorded.select("response_id", *QUESTION_COLUMNS, "http_status", "failure", "body").distinct()
+    parsed = materialize(provider.parse_answers(distinct, id_fields))
+    questions = materialize(responses.deciding_responses(parsed.where(F.isnotnull("kind"))))
+    _upsert(store.table(ANSWER_LOG), questions.where(F.col("outcome") == "answered"))
+
+    is_garbled = (F.col("http_status") == 200) & ~F.col("is_readable")
+    problem = F.when(F.isnull("kind"), "incomplete question").when(is_garbled, "unreadable body")
+    store.report(
+        unusable_responses=parsed.select("response_id", problem.alias("problem"), "body").dropna(subset="problem"),
+        question_outcomes=value_counts(questions, "kind", "outcome"),
+    )
+
+    details, searches = (given_or_empty(store, data_dir, name) for name in ("poi_details", "poi_searches"))
+    captured = _as_requests(details.select("poi_id")).unionByName(_as_requests(searches.select("lat", "lon", "name")))
+    question = F.struct(*QUESTION_COLUMNS).alias("question")
+    known = captured.select(question, F.lit(True).alias("was_captured")).distinct()
+    entry, is_answered = F.col("entry"), F.col("outcome") == "answered"
+    lists = {
+        "entry_ids": F.coalesce("candidates.poi_id", F.array(entry["poi_id"])),
+        "entry_names": F.coalesce("candidates.name", F.array(entry["name"])),
+        "dates_closed": F.coalesce("candidates.date_closed", F.array(entry["date_closed"])),
+    }
+    return questions.select("*", question).join(known, "question", "left").select(
+        "response_id",
+        "kind",
+        "n_responses",
+        "outcome",
+        *[F.when(is_answered, items).otherwise(F.array()).alias(name) for name, items in lists.items()],
+        F.isnotnull("was_captured").alias("was_captured"),
+    )
+
+
+def provider_quota_report(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Show for each labelling run, hour by hour, how much quota is left and how often refusals forced a long pause."""
+    store = Store(spark, out_dir)
+    needed = ("response_id", "run_id", "responded_at", "http_status", *provider.QUOTA_HEADERS)
+    recorded = read_table(spark, data_dir, "provider_responses").select(*needed)
+    last = responses.latest_quota(F.col("http_status") == 200, "response_id").alias("quota")
+    store.report(quota_per_run=recorded.groupBy("run_id").agg(last).select("run_id", "quota.*"))
+    return store.table("provider_quota").write(responses.hourly_quota(recorded.distinct(), provider.SUSTAINED_REFUSALS))
 
 
 def _search_requests(keys: DataFrame, details: DataFrame, searches: DataFrame) -> DataFrame:
     needing = keys.where("embedded_id IS NULL AND lat IS NOT NULL")
     needed, captured = (with_question(rows).select(*QUESTION).distinct() for rows in (needing, searches))
-    unasked = needed.join(captured, list(QUESTION), "left_anti").toDF("lat", "lon", "name")
-    return _as_requests(unasked, "search", provider.search_path(F.col("lat"), F.col("lon"), F.col("name")))
+    return _as_requests(needed.join(captured, list(QUESTION), "left_anti").toDF("lat", "lon", "name"))
 
 
 def _entry_requests(keys: DataFrame, details: DataFrame, searches: DataFrame) -> DataFrame:
-    wanted = choose_match(with_captured_candidates(keys, searches)).select(F.col("wanted_id").alias("poi_id"))
-    unknown = wanted.dropna().distinct().join(details, "poi_id", "left_anti")
-    return _as_requests(unknown, "details", provider.entry_path(F.col("poi_id")))
+    wanted = captured_matches(keys, searches).select(F.col("wanted_id").alias("poi_id"))
+    return _as_requests(wanted.dropna().distinct().join(details, "poi_id", "left_anti"))
+
+
+def _as_requests(subjects: DataFrame) -> DataFrame:
+    questions = responses.with_kind(_with_absent(subjects, _SUBJECT))
+    return questions.select(*QUESTION_COLUMNS, provider.request_path().alias("path"))
 
 
-def _as_requests(subjects: DataFrame, kind: str, path: Column) -> DataFrame:
-    absent = {name: F.lit(None).cast(type_name) for name, type_name in _SUBJECT.items() if name not in subjects.columns}
-    return subjects.withColumns(absent).select(F.lit(kind).alias("kind"), *_SUBJECT, path.alias("path"))
+def _with_absent(rows: DataFrame, types: dict[str, str]) -> DataFrame:
+    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items() if name not in rows.columns})
 
 
-def _still_open(requests: DataFrame, log: StoredTable) -> tuple[DataFrame, range]:
-    """The requests that have no final outcome yet, numbered on from the log, and the range of their numbers."""
-    columns, first = requests.columns, 1
+def _still_open(requests: DataFrame, log: StoredTable, *open_outcomes: str) -> tuple[DataFrame, range]:
+    """The requests that are not logged, or only with one of ``open_outcomes``, as a numbered queue."""
     if log.exists():
-        requests = requests.join(log.read_all().where(F.col("outcome") != "failed"), "path", "left_anti")
-        first += log.read_all().count()
-    queue, size = rank_all(materialize(requests), ["path"], "request_no", start=first)
-    return queue.select("request_no", *columns), range(first, first + size)
-
-
-def _ask(requests: DataFrame, service: ProviderService, log: StoredTable, requests_per_save: int) -> None:
-    """Send the open requests, saving as it goes, since a run may take days. It saves at least once."""
-    queue, numbers = _still_open(requests, log)
-    for first in numbers[::requests_per_save] or [numbers.start]:
-        batch = queue.where(F.col("request_no").between(first, first + requests_per_save - 1))
-        log.add(provider.ask_service(batch, service))
+        requests = requests.join(log.read_all().where(~F.col("outcome").isin(*open_outcomes)), "path", "left_anti")
+    return _numbered(requests, log, "path")
+
+
+def _numbered(requests: DataFrame, log: StoredTable, order: str) -> tuple[DataFrame, range]:
+    """The requests with a ``request_no`` that continues the log, and the range of those numbers."""
+    first = 1 + (log.read_all().count() if log.exists() else 0)
+    queue, size = rank_all(materialize(requests), [order], "request_no", start=first)
+    return queue, range(first, first + size)
+
+
+def _upsert(log: StoredTable, answers: DataFrame) -> None:
+    """Log the answers that are newer than any imported before for their question."""
+    answers = answers.withColumn("path", provider.request_path())
+    if log.exists():
+        imported = log.read_all().groupBy("path").agg(F.max("response_id").alias("newest"))
+        answers = answers.join(imported, "path", "left").where("newest IS NULL OR response_id > newest")
+    numbered, numbers = _numbered(answers, log, "response_id")
+    if numbers:
+        _append(log, numbered)
+
+
+def _append(log: StoredTable, replies: DataFrame) -> None:
+    columns = ("request_no", *QUESTION_COLUMNS, "path", "outcome", "body", "entry", "candidates", *_PROVENANCE)
+    log.add_batch(_with_absent(replies, _PROVENANCE).select(*columns), max(log.versions(), default=-1) + 1)

@@ -6,25 +6,28 @@ and jobs that are given the same ``out_dir`` see them from here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shutterwatch.operators import assembly
 from shutterwatch.operators.boxes import places_by_city, select_cities
 from shutterwatch.operators.flatten import DEFAULT_AS_OF, flatten_attributes
 from shutterwatch.operators.work_queue import work_queue
-from shutterwatch.sources import folders, provider
-from shutterwatch.sources.store import Store
+from shutterwatch.sources import folders
+from shutterwatch.sources.store import Store, StoredTable
 from shutterwatch.sources.tables import empty_table, read_table, table_path
 from shutterwatch.sources.url_cache import read_cache_json
 
 ANSWER_LOG = "provider_answers"
 PROBE_LOG = "url_probes"
 URL_CACHE = "url_status"
-CITY_LABELS = "resumed_city_labels"
+LABELS = "labels"
 
-# Stored labels come after every row of the checkpoint.
-_LAST_LABEL_ID = (1 << 63) - 1
+# Where a row of the stored label table comes from: the input table, a run for its city, or a run over all places.
+CHECKPOINT, NEW, EVERYWHERE = "checkpoint", "new", "everywhere"
+
+# New labels come after every row of the checkpoint.
+LAST_LABEL_ID = (1 << 63) - 1
 
 
 def chosen_places(
@@ -39,30 +42,36 @@ def chosen_places(
     return places
 
 
+def city_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw places, once for each ``city`` that they lie in."""
+    return places_by_city(read_table(spark, data_dir, "places"), read_table(spark, data_dir, "city_boxes"))
+
+
 def captured_answers(store: Store, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The provider's entries, and its search answers."""
-    details, searches = (_given_or_empty(store, data_dir, name) for name in ("poi_details", "poi_searches"))
+    """The provider's entries, and its search answers. The newest stored answer to a question comes before all."""
+    details, searches = (given_or_empty(store, data_dir, name) for name in ("poi_details", "poi_searches"))
     log = store.table(ANSWER_LOG)
     if not log.exists():
         return details, searches
 
     answers = log.read_all().where(F.col("outcome") == "answered")
-    entry = provider.parse_entry(F.col("body")).withField("poi_id", F.col("poi_id"))
-    entries = answers.where(F.col("kind") == "details").select(entry.alias("entry")).select("entry.*")
+    by_id = answers.where(F.col("kind") == "details").groupBy("poi_id")
+    newest = by_id.agg(F.max_by("entry", "request_no").alias("entry"))
+    entries = newest.select("poi_id", *[f"entry.{name}" for name in details.drop("poi_id").columns])
     last_search_id = searches.agg(F.coalesce(F.max("search_id"), F.lit(0))).scalar()
     new_searches = answers.where(F.col("kind") == "search").select(
         (last_search_id + F.col("request_no")).alias("search_id"),
         "lat",
         "lon",
         "name",
-        provider.parse_candidates(F.col("body")).alias("candidates"),
+        F.transform("candidates", _as_candidate).alias("candidates"),
     )
-    return details.unionByName(entries.join(details, "poi_id", "left_anti")), searches.unionByName(new_searches)
+    return details.join(entries, "poi_id", "left_anti").unionByName(entries), searches.unionByName(new_searches)
 
 
 def all_probes(store: Store, data_dir: str) -> DataFrame:
     """The website probes."""
-    captured, logged = _given_or_empty(store, data_dir, PROBE_LOG), store.table(PROBE_LOG)
+    captured, logged = given_or_empty(store, data_dir, PROBE_LOG), store.table(PROBE_LOG)
     return captured.unionByName(logged.read_all()) if logged.exists() else captured
 
 
@@ -76,13 +85,22 @@ def current_cache(store: Store, data_dir: str) -> DataFrame:
     return read_cache_json(store.spark, f"{data_dir}/{URL_CACHE}.json")
 
 
+def label_table(store: Store) -> StoredTable:
+    """The table, with a folder per city, that all labelling jobs write to."""
+    return store.table(LABELS, "city")
+
+
 def all_labels(store: Store, data_dir: str) -> DataFrame:
-    """The label checkpoint, and the labels by which a resumed run has completed it."""
-    checkpoint, stored = _given_or_empty(store, data_dir, "place_labels"), store.table(CITY_LABELS, "city")
-    if not stored.exists():
+    """The label checkpoint and what labelling jobs have added. A run over all places counts for each place's cities."""
+    checkpoint, table = given_or_empty(store, data_dir, "place_labels"), label_table(store)
+    if not table.exists():
         return checkpoint
-    added = stored.read_all().where(F.col("origin") == "new").drop("origin")
-    return checkpoint.unionByName(added.withColumn("label_id", F.lit(_LAST_LABEL_ID)))
+    stored, pair = table.read_all(), ["city", "place_id"]
+    added, everywhere = (stored.where(F.col("origin") == origin) for origin in (NEW, EVERYWHERE))
+    if not everywhere.isEmpty():
+        unfiled = city_places(store.spark, data_dir).select("city", "id").toDF(*pair).join(added, pair, "left_anti")
+        added = added.unionByName(unfiled.join(everywhere.drop("city"), "place_id"))
+    return checkpoint.unionByName(added.select(*checkpoint.columns))
 
 
 def labeled_places(store: Store, data_dir: str) -> DataFrame:
@@ -94,7 +112,7 @@ def training_rows(store: Store, data_dir: str, as_of: str = DEFAULT_AS_OF) -> Da
     """The training table; raises ``ValueError`` if nothing has been labelled yet."""
     labels = all_labels(store, data_dir)
     if labels.isEmpty():
-        raise ValueError(f"No city has labels in {data_dir} or {store.root}; run label_places_resume first")
+        raise ValueError(f"No city has labels in {data_dir} or {store.root}; run label_places first")
     return assembly.training_table(flat_places(store, data_dir, as_of), labels, current_cache(store, data_dir))
 
 
@@ -108,7 +126,13 @@ def flat_places(store: Store, data_dir: str, as_of: str = DEFAULT_AS_OF) -> Data
     return flatten_attributes(read_table(store.spark, data_dir, "places"), as_of)
 
 
-def _given_or_empty(store: Store, data_dir: str, name: str) -> DataFrame:
+def given_or_empty(store: Store, data_dir: str, name: str) -> DataFrame:
     """Logs and caches start out empty, so a new project need not have them."""
     is_given = folders.exists(store.spark, table_path(data_dir, name))
     return read_table(store.spark, data_dir, name) if is_given else empty_table(store.spark, name)
+
+
+def _as_candidate(entry: Column) -> Column:
+    other_ids = [F.lit(None).cast("string").alias(name) for name in ("legacy_id", "id")]
+    described = [entry[name].alias(name) for name in ("name", "tel", "website", "distance")]
+    return F.struct(entry["poi_id"].alias("poi_id"), *other_ids, *described)

@@ -2,23 +2,34 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shutterwatch.functions.text import file_key
 from shutterwatch.operators import matching
-from shutterwatch.operators.assembly import trusted_labels
+from shutterwatch.operators.assembly import training_table, trusted_labels
 from shutterwatch.operators.boxes import places_by_city
 from shutterwatch.operators.counts import label_flags, value_counts, with_share
-from shutterwatch.operators.flatten import place_points
+from shutterwatch.operators.flatten import DEFAULT_AS_OF, place_points
 from shutterwatch.operators.joins import lookup
 from shutterwatch.operators.matching import label_from_entries, label_from_searches, match_keys
 from shutterwatch.operators.work_queue import work_queue, workload
-from shutterwatch.plans.inputs import CITY_LABELS, all_labels, captured_answers, chosen_places
+from shutterwatch.plans import inputs
+from shutterwatch.plans.inputs import all_labels, captured_answers, chosen_places, city_places, label_table
+from shutterwatch.plans.training_data import store_training_set
+from shutterwatch.session import materialize
 from shutterwatch.sources.answer_files import search_text
 from shutterwatch.sources.store import Store
 from shutterwatch.sources.tables import read_table
 
+PLACES_PER_SAVE = 1_000_000
+
+# Every save reads the provider's answers again, so a route is not cut finer than this.
+_MAX_SAVES_PER_ROUTE = 8
+_PAIR = ["city", "place_id"]
+
 
 def label_places(
     spark: SparkSession,
@@ -29,31 +40,34 @@ def label_places(
     start: int = 0,
     limit: int | None = None,
     cache_only: bool = False,
-    saves: int = 1,
+    places_per_save: int = PLACES_PER_SAVE,
 ) -> DataFrame:
     """Match places to the provider by embedded id or captured search, and derive open or closed.
 
-    ``start`` and ``limit`` pick a slice of the work queue. Places already in the stored label table
-    are skipped; a long run can store its progress in several ``saves``. With ``cache_only`` earlier
-    progress is ignored and places that need an uncaptured answer are left out.
+    ``start`` and ``limit`` pick a slice of the work queue. The labels go to the stored label table,
+    from which training reads: first the matches by id, then those by search, each in several saves if
+    they exceed ``places_per_save``. A restart skips the places that are saved. With ``cache_only``
+    that table is left alone, and places that need an uncaptured answer are left out.
     """
     store = Store(spark, out_dir)
     places = chosen_places(spark, data_dir, city, start, limit)
-    keys, answers = match_keys(places), captured_answers(store, data_dir)
+    keys = match_keys(places)
 
     if cache_only:
+        answers = captured_answers(store, data_dir)
         labels = store.table("cache_only_labels").write(label_from_searches(keys, *answers, captured_only=True))
         n_skipped = places.agg(F.count("*")).scalar() - F.col("n_labeled")
         coverage = value_counts(labels, name="n_labeled").withColumn("n_skipped", n_skipped)
         store.report(label_coverage=coverage, **_label_counts(labels))
         return labels
 
-    table = store.table("labels")
+    table, origin = label_table(store), inputs.EVERYWHERE if city is None else inputs.NEW
+    is_own = (F.col("city") == (city or "")) & (F.col("origin") == origin)
     is_restart = table.exists()
-    for save in range(saves):
-        share = keys.where(F.pmod(F.xxhash64("place_id"), saves) == save) if saves > 1 else keys
-        table.append_missing(share, {"place_id": "place_id"}, lambda pending: label_from_searches(pending, *answers))
-    labels = table.read_all().join(keys, "place_id", "left_semi") if is_restart else table.read_all()
+    pending = keys.join(table.read_all().where(is_own), "place_id", "left_anti") if is_restart else keys
+    _label_and_save(store, data_dir, pending.withColumn("city", F.lit(city or "")), origin, places_per_save)
+    labels = table.read_all().where(is_own).select(*matching.LABEL_COLUMNS)
+    labels = labels.join(keys, "place_id", "left_semi") if is_restart else labels
     store.report(**_label_counts(labels))
     return labels
 
@@ -66,19 +80,27 @@ def label_places_cache_only(spark: SparkSession, data_dir: str, *, out_dir: str
 def label_places_resume(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Finish a stopped labelling run: keep what ``place_labels`` holds and label each city's other places."""
     store = Store(spark, out_dir)
-    table = store.table(CITY_LABELS, "city")
-    outcome = ("label", "match_status", "match_score")
-    pair = {"city": "city", "place_id": "place_id"}
+    _load_checkpoint(store, data_dir)
+    stored = _complete_cities(store, data_dir, city_places(spark, data_dir))
+    earliest = F.min_by(F.struct("label", "match_status", "match_score", "origin"), "label_id")
+    return stored.groupBy(*_PAIR).agg(earliest.alias("earliest")).select(*_PAIR, "earliest.*")
 
-    def label(pending: DataFrame) -> DataFrame:
-        labels = label_from_searches(pending, *captured_answers(store, data_dir), keep=["city"])
-        return labels.select(*pair, *outcome, F.lit("new").alias("origin"))
 
-    earliest = F.min_by(F.struct(*outcome), "label_id").alias("earliest")
-    checkpoint = all_labels(store, data_dir).groupBy(*pair).agg(earliest)
-    table.append_missing(checkpoint.select(*pair, "earliest.*", F.lit("checkpoint").alias("origin")), pair)
-    table.append_missing(match_keys(_city_places(spark, data_dir), keep=["city"]), pair, label)
-    return table.read_all()
+def onboard_cities(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: str = DEFAULT_AS_OF
+) -> DataFrame:
+    """Label every city that ``place_labels`` lacks, and rebuild the training table from all cities' labels.
+
+    Cities that have any labels gain none, even if unfinished. ``origin`` tells the two kinds apart.
+    """
+    store = Store(spark, out_dir)
+    known = _load_checkpoint(store, data_dir).select("city").distinct().withColumn("origin", F.lit("stored"))
+    new_boxes = read_table(spark, data_dir, "city_boxes").join(known, "city", "left_anti")
+    labels = _complete_cities(store, data_dir, places_by_city(read_table(spark, data_dir, "places"), new_boxes))
+    rows = training_table(inputs.flat_places(store, data_dir, as_of), labels, inputs.current_cache(store, data_dir))
+    marked = lookup(store_training_set(store, rows), known, ["city"]).fillna({"origin": "new"})
+    signals = ("category_primary", "source_datasets", "days_since_update", "url_alive", "contact_richness")
+    return marked.select("id", "city", "origin", "y", "weight", *signals)
 
 
 def label_places_offline(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -116,12 +138,12 @@ def search_cache_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labeling_work_queue(spark: SparkSession, data_dir: str, *, start: int = 0, limit: int | None = None) -> DataFrame:
     """Order each city's places for labelling, cheap id lookups first, in batches of 50."""
-    return work_queue(_city_places(spark, data_dir), ["city"], start, limit)
+    return work_queue(city_places(spark, data_dir), ["city"], start, limit)
 
 
 def labeling_workload(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Show per city how far labelling has come and how many provider calls are still needed."""
-    counts = workload(_city_places(spark, data_dir), all_labels(Store(spark, out_dir), data_dir))
+    counts = workload(city_places(spark, data_dir), all_labels(Store(spark, out_dir), data_dir))
     return read_table(spark, data_dir, "city_boxes").select("city").join(counts, "city", "left").fillna(0)
 
 
@@ -155,7 +177,7 @@ def city_label_summary(spark: SparkSession, data_dir: str, *, out_dir: str | Non
         *[F.sum(value).alias(name) for name, value in tallies.items()],
         *[F.count_if(F.col("match_status") == f"{route}_match").alias(route) for route in ("direct", "search")],
     )
-    places = _city_places(spark, data_dir).select("city", "id", F.lit(1).alias("in_city"))
+    places = city_places(spark, data_dir).select("city", "id", F.lit(1).alias("in_city"))
     merged = {name: F.sum(F.col(name) * F.col("in_city")) for name in ("n_merged", *tallies, "direct", "search")}
     ratios = {"closure_rate": "n_closed", "direct_share": "direct", "search_share": "search"}
     cities = places.join(per_place, ["city", "id"], "full").groupBy("city")
@@ -170,8 +192,41 @@ def city_label_summary(spark: SparkSession, data_dir: str, *, out_dir: str | Non
     return summary
 
 
-def _city_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    return places_by_city(read_table(spark, data_dir, "places"), read_table(spark, data_dir, "city_boxes"))
+def _load_checkpoint(store: Store, data_dir: str) -> DataFrame:
+    """Bring the rows of ``place_labels`` into the stored label table, and return them."""
+    checkpoint = inputs.given_or_empty(store, data_dir, "place_labels")
+    unrecorded = {name: F.lit(None).cast("string") for name in ("poi_id", "poi_name", "date_closed")}
+    unrecorded |= {"suspected_closed": F.lit(None).cast("boolean"), "search_distance": F.lit(None).cast("double")}
+    rows = checkpoint.withColumns({**unrecorded, "origin": F.lit(inputs.CHECKPOINT)})
+    label_table(store).append_missing(rows, ["origin", "label_id"])
+    return checkpoint
+
+
+def _complete_cities(store: Store, data_dir: str, places: DataFrame) -> DataFrame:
+    """Label those of the places that their ``city`` has no row for yet, and return all cities' stored labels."""
+    table, has_city = label_table(store), F.col("origin") != inputs.EVERYWHERE
+    pending = match_keys(places, keep=["city"]).join(table.read_all().where(has_city), _PAIR, "left_anti")
+    _label_and_save(store, data_dir, pending, inputs.NEW, PLACES_PER_SAVE)
+    return table.read_all().where(has_city)
+
+
+def _label_and_save(store: Store, data_dir: str, keys: DataFrame, origin: str, places_per_save: int) -> None:
+    """Append the labels of match keys with a ``city`` to the label table, the cheap matches by id first."""
+    table, keys = label_table(store), materialize(keys)
+    details, searches = captured_answers(store, data_dir)
+
+    def save(share: DataFrame, by_search: bool) -> None:
+        keep = ["city"]
+        matches = matching.search_matches(share, searches, keep) if by_search else matching.direct_matches(share, keep)
+        labels = matching.label_matches(matches, details, keep)
+        table.add(labels.withColumns({"label_id": F.lit(inputs.LAST_LABEL_ID), "origin": F.lit(origin)}))
+
+    for by_search, n_places in sorted(value_counts(keys, F.isnull("embedded_id")).collect()):
+        n_saves = min(math.ceil(n_places / places_per_save), _MAX_SAVES_PER_ROUTE)
+        for number in range(n_saves):
+            save(keys.where(F.pmod(F.xxhash64("place_id"), n_saves) == number), by_search)
+    if not table.exists():
+        save(keys, by_search=False)
 
 
 def _label_counts(labels: DataFrame) -> dict[str, DataFrame]:

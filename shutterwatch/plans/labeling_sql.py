@@ -14,7 +14,9 @@ from shutterwatch.plans.shared_sql import (
     lowered,
     processed,
     stripped,
+    training_labels,
 )
+from shutterwatch.plans.training_data_sql import PLACE_FEATURES
 
 _SEARCHED = f"""(
     SELECT p.id AS place_id, s.candidates
@@ -45,7 +47,10 @@ _NEAREST_CANDIDATES = f"""
 
 
 def _scored(candidates: str) -> str:
-    """The recursion finds each longest common block by bisecting its length, then goes on left and right."""
+    """The recursion finds each longest common block by bisecting its length, then goes on left and right.
+
+    A long name's frequent characters are masked while a block is sought, and the block is extended over them.
+    """
     ours, theirs = (stripped(lowered(f"nullif({side}.name, '')")) for side in "pc")
     return rf"""
         WITH RECURSIVE compared AS MATERIALIZED (
@@ -54,21 +59,33 @@ def _scored(candidates: str) -> str:
                     = regexp_replace(c.tel, '\P{{Nd}}', '', 'g'), false) AS phone_match,
                 coalesce(nullif({domain("p.website")}, '') = {domain("c.website")}, false) AS domain_match
             FROM ({candidates}) c JOIN {processed("places")} p ON p.id = c.place_id),
-        blocks(a, b, ours, theirs, low, high, shared) AS (
-            SELECT DISTINCT a, b, a, b, 0::BIGINT, least(length(a), length(b)), 0::BIGINT FROM compared
+        blocks(a, b, frequent, ours, theirs, low, high, shared) AS (
+            SELECT a, b,
+                coalesce(array_to_string([c FOR c IN list_distinct(string_split(b, ''))
+                    IF length(b) >= 200 AND length(b) - length(replace(b, c, '')) > 1 + length(b) // 100], ''), ''),
+                a, b, 0::BIGINT, least(length(a), length(b)), 0::BIGINT
+            FROM (SELECT DISTINCT a, b FROM compared)
             UNION ALL
-            SELECT a, b, unnest(CASE
+            SELECT a, b, frequent, unnest(CASE
                 WHEN start IS NULL THEN [{{o: ours, t: theirs, l: low, h: size - 1, s: 0}}]
                 WHEN size < high THEN [{{o: ours, t: theirs, l: size, h: high, s: 0}}]
-                ELSE [{{o: left(ours, start - 1), t: left(theirs, found - 1), l: 0, h: size, s: size}},
-                    {{o: substr(ours, start + size), t: substr(theirs, found + size), l: 0, h: size, s: 0}}]
+                WHEN back + ahead > 0 THEN [
+                    {{o: left(ours, start - back - 1), t: left(theirs, found - back - 1), l: 0, h: size, s: back}},
+                    {{o: substr(ours, start + ahead), t: substr(theirs, found + ahead), l: 0, h: size, s: ahead}}]
                 END, recursive := true)
             FROM (
-                SELECT *, instr(theirs, substr(ours, start, size)) AS found FROM (
+                SELECT *, instr(masked, substr(ours, start, size)) AS found,
+                    [n FOR n IN range(start) IF n + 1 IN (start, found)
+                        OR ours[start - n - 1] <> theirs[found - n - 1]][1] AS back,
+                    [n FOR n IN range(size, length(ours) + 1) IF ours[start + n] = ''
+                        OR ours[start + n] <> theirs[found + n]][1] AS ahead
+                FROM (
                     SELECT *, [i FOR i IN range(1, length(ours) - size + 2)
-                        IF contains(theirs, substr(ours, i, size))][1] AS start
-                    FROM (SELECT *, (low + high + 1) // 2 AS size FROM blocks
-                        WHERE high > 0 AND ours <> '' AND theirs <> '')))),
+                        IF contains(masked, substr(ours, i, size))][1] AS start
+                    FROM (
+                        SELECT *, (low + high + 1) // 2 AS size,
+                            translate(theirs, frequent, repeat(chr(1), length(frequent))) AS masked
+                        FROM blocks WHERE ours <> '' AND theirs <> '')))),
         similarities AS (
             SELECT a, b, if(a || b = '', 1, 2 * sum(shared) / length(a || b)) AS ratio FROM blocks GROUP BY a, b)
         SELECT place_id, position, candidate_id, distance, coalesce(ratio, 0) AS name_similarity,
@@ -116,6 +133,17 @@ RESUMED_LABELS = f"""
     SELECT city, place_id, label, match_status, match_score, 'new'
     FROM {CITY_PLACES} JOIN ({PLACE_LABELS}) ON id = place_id ANTI JOIN place_labels USING (city, place_id)"""
 
+_ONBOARDED_LABELS = f"""(
+    SELECT label_id, place_id, city, label, match_status, match_score FROM place_labels
+    UNION ALL
+    SELECT 0, place_id, city, label, match_status, match_score
+    FROM {CITY_PLACES} JOIN ({PLACE_LABELS}) ON id = place_id ANTI JOIN place_labels USING (city))"""
+
+ONBOARDED_TRAINING_SET = f"""
+    SELECT id, city, if(city IN (SELECT city FROM place_labels), 'stored', 'new') AS origin, y, weight,
+        category_primary, source_datasets, days_since_update, url_alive, contact_richness
+    FROM {training_labels(_ONBOARDED_LABELS)} JOIN ({PLACE_FEATURES}) USING (id)"""
+
 SEARCH_CACHE_KEYS = r"""
     SELECT search_id, cache_key, count(DISTINCT question) OVER (PARTITION BY cache_key) AS requests_sharing
     FROM (

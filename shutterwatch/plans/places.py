@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,12 @@ from shutterwatch.functions.geo import Box, is_on_map, square_around, with_point
 from shutterwatch.functions.numbers import is_finite
 from shutterwatch.operators import boxes, proximity
 from shutterwatch.operators.flatten import DEFAULT_AS_OF, flatten_places, place_points, short_fields
-from shutterwatch.operators.history import all_releases
+from shutterwatch.operators.history import all_releases, turnover
 from shutterwatch.operators.ranking import top_in_groups
-from shutterwatch.sources.releases import publish_releases, read_release
+from shutterwatch.session import small_table
+from shutterwatch.sources.releases import list_releases, publish_releases, read_release
 from shutterwatch.sources.store import Store
-from shutterwatch.sources.tables import read_table
+from shutterwatch.sources.tables import empty_table, read_table
 
 RAW_BY_CITY = "raw_city_places"
 PROCESSED_BY_CITY = "processed_city_places"
@@ -37,10 +39,7 @@ def fetch_city_places(
     """
     store = Store(spark, out_dir)
     chosen = boxes.select_cities(read_table(spark, data_dir, "city_boxes"), cities)
-    if release_store is None:
-        release_store = store.path("releases")
-        known = all_releases(read_table(spark, data_dir, "places"), read_table(spark, data_dir, "place_history"))
-        publish_releases(known, release_store)
+    release_store = release_store or _publish_known_releases(store, data_dir)
     raw = with_point(boxes.places_by_city(read_release(spark, release_store, release), chosen))
     stored = store.table(RAW_BY_CITY, "city").write(raw, parts=boxes.city_names(chosen))
     place_id, *described = short_fields()
@@ -87,8 +86,9 @@ def city_copies(
 ) -> tuple[DataFrame, DataFrame]:
     """The cities' raw and processed places; whatever the store lacks is built, all cities in one pass.
 
-    With a limit, each city's least ids are flattened on the fly: a partial copy must never be
-    mistaken for the whole city later.
+    A processed copy is built again when its city has been fetched anew, or ``as_of`` differs. With a
+    limit, each city's least ids are flattened on the fly: a partial copy must never be mistaken for
+    the whole city later.
     """
     names = boxes.city_names(city_boxes)
 
@@ -98,12 +98,14 @@ def city_copies(
     def process(missing: Sequence[str]) -> DataFrame:
         return flatten_places(raw.where(F.col("city").isin(missing)), as_of, keep=["city"])
 
-    raw = store.table(RAW_BY_CITY, "city").ensure_parts(names, fetch, refresh=not use_cache)
+    raw_table = store.table(RAW_BY_CITY, "city")
+    raw = raw_table.ensure_parts(names, fetch, refresh=not use_cache)
     if limit:
         first = top_in_groups(raw, ["city"], ["id"], limit, "position").drop("position")
         return first, flatten_places(first, as_of, keep=["city"])
     processed = store.table(PROCESSED_BY_CITY, "city", regroup=False)
-    return raw, processed.ensure_parts(names, process, refresh=not use_cache)
+    sources = {city: f"{folder.rpartition('/')[2]} as of {as_of}" for city, folder in raw_table.parts().items()}
+    return raw, processed.ensure_parts(names, process, sources=sources)
 
 
 def places_in_box(
@@ -113,34 +115,112 @@ def places_in_box(
     box: Sequence[float] = boxes.SAN_FRANCISCO,
     limit: int | None = None,
     all_fields: bool = False,
+    release: str | None = None,
+    release_store: str | None = None,
 ) -> DataFrame:
-    """List the places in one box (xmin, xmax, ymin, ymax), with the short field list or all raw fields."""
-    found = boxes.places_in_box(read_table(spark, data_dir, "places"), Box(*box), limit, all_fields)
+    """List the places in one box (xmin, xmax, ymin, ymax), with the short field list or all raw fields.
+
+    The places are the current ones, unless a ``release`` or a ``release_store`` is named.
+    """
+    found = boxes.places_in_box(_places_of(spark, data_dir, release, release_store), Box(*box), limit, all_fields)
     if all_fields:
         return found
     place_id, name, category, *located = short_fields()
     return found.select(place_id, name, category, F.col("categories.alternate").alias("alternates"), *located)
 
 
-def places_near_points(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Answer all radius requests by the square around each radius, keeping the least ids up to its limit."""
-    requests = _radius_requests(spark, data_dir)
-    Store(spark, out_dir).report(rejected_requests=requests.where(F.isnotnull("problem")))
-    square = square_around(F.col("lat"), F.col("lon"), F.col("radius_m"))
-    places = read_table(spark, data_dir, "places").select(
-        "id", "names", F.struct("categories.primary").alias("categories"), "confidence", "geometry", "bbox"
-    )
-    found = proximity.overlapping(_accepted(requests).withColumns(square._asdict()), places)
+def places_near_points(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    release: str | None = None,
+    release_store: str | None = None,
+) -> DataFrame:
+    """Answer all radius requests by the square around each radius, keeping the least ids up to its limit.
+
+    The places are the current ones, unless a ``release`` or a ``release_store`` is named.
+    """
+    places = _for_listing(_places_of(spark, data_dir, release, release_store))
+    found = proximity.overlapping(_requested_squares(Store(spark, out_dir), data_dir), places)
     return with_point(found).select(F.col("query_id").alias("request_id"), *short_fields())
 
 
-def places_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer all radius requests by true distance, keeping the nearest places up to each limit."""
-    points = place_points(read_table(spark, data_dir, "places"))
+def places_within_radius(
+    spark: SparkSession, data_dir: str, *, release: str | None = None, release_store: str | None = None
+) -> DataFrame:
+    """Answer all radius requests by true distance, keeping the nearest places up to each limit.
+
+    The places are the current ones, unless a ``release`` or a ``release_store`` is named.
+    """
+    points = place_points(_places_of(spark, data_dir, release, release_store))
     found = proximity.within_radius(_accepted(_radius_requests(spark, data_dir)), points)
     return found.selectExpr("query_id AS request_id", "id", "int(rank) AS nearness", "distance AS distance_m")
 
 
+def area_turnover(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    box: Sequence[float] | None = None,
+    releases: Sequence[str] | None = None,
+    release_store: str | None = None,
+) -> DataFrame:
+    """Follow areas through the map's releases: how many places each held, and how many came and went.
+
+    The areas are the squares of the radius requests, or one ``box`` (xmin, xmax, ymin, ymax) as request 0.
+    Only the named ``releases`` are read, by default all. The places found are stored as ``area_places``.
+    """
+    store = Store(spark, out_dir)
+    if box:
+        schema = "query_id bigint, xmin double, xmax double, ymin double, ymax double"
+        areas = small_table(spark, [(0, *map(float, box))], schema)
+    else:
+        areas = _requested_squares(store, data_dir)
+    release_store = release_store or _publish_known_releases(store, data_dir)
+    chosen = sorted(set(releases or list_releases(spark, release_store)))
+    scans = [read_release(spark, release_store, release) for release in chosen]
+    places = _for_listing(reduce(DataFrame.unionByName, scans, empty_table(spark, "places")), "release")
+    found = with_point(proximity.overlapping(areas, places, limited=False))
+    request_id = F.col("query_id").alias("request_id")
+    sightings = store.table("area_places").write(found.select(request_id, "release", *short_fields()))
+    return turnover(areas.select(request_id), sightings, "request_id", chosen)
+
+
+def _known_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return all_releases(read_table(spark, data_dir, "places"), read_table(spark, data_dir, "place_history"))
+
+
+def _publish_known_releases(store: Store, data_dir: str) -> str:
+    publish_releases(_known_releases(store.spark, data_dir), store.path("releases"))
+    return store.path("releases")
+
+
+def _places_of(spark: SparkSession, data_dir: str, release: str | None, release_store: str | None) -> DataFrame:
+    """A release of the store, by default its newest; without a store, of the tables, by default the current places."""
+    if release_store:
+        return read_release(spark, release_store, release)
+    if release is None:
+        return read_table(spark, data_dir, "places")
+    places = _known_releases(spark, data_dir).where(F.col("release") == release)
+    if places.isEmpty():
+        raise ValueError(f"No release {release} in {data_dir}")
+    return places
+
+
+def _for_listing(places: DataFrame, *more: str) -> DataFrame:
+    category = F.struct("categories.primary").alias("categories")
+    return places.select("id", *more, "names", category, "confidence", "geometry", "bbox")
+
+
+def _requested_squares(store: Store, data_dir: str) -> DataFrame:
+    """The valid requests with their squares; the others are reported."""
+    requests = _radius_requests(store.spark, data_dir)
+    store.report(rejected_requests=requests.where(F.isnotnull("problem")))
+    return _accepted(requests).withColumns(square_around(F.col("lat"), F.col("lon"), F.col("radius_m"))._asdict())
+
+
 def _radius_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests with defaults filled in, null ``max_rows`` for no limit, and a ``problem`` if they are invalid."""
     max_rows = F.coalesce("max_rows", F.lit(boxes.DEFAULT_MAX_ROWS))

@@ -96,6 +96,18 @@ def processed(table: str) -> str:
         FROM {located(table)})"""
 
 
+def training_labels(labels: str) -> str:
+    """Each place's first trusted row in a relation of labels, with its class and weight."""
+    return f"""(
+        SELECT place_id AS id, city, label, match_status, (label = 'closed')::INT AS y,
+            CASE WHEN match_status = 'direct_match' THEN 1 WHEN match_score IS NULL OR {is_nan("match_score")} THEN 0.5
+                ELSE 0.5 + 0.5 * least(1, greatest(0, match_score)) END::DOUBLE AS weight
+        FROM {labels}
+        WHERE label IN ('open', 'closed') AND match_status IN ('direct_match', 'search_match')
+            AND place_id IN (SELECT id FROM places)
+        QUALIFY row_number() OVER (PARTITION BY place_id ORDER BY city, label_id) = 1)"""
+
+
 EMBEDDED_ID = "nullif(list_filter(sources, lambda s: s.dataset = 'PoiRef')[1].record_id, '')"
 
 ENTRY_LABEL = """CASE WHEN date_closed <> '' THEN 'closed'
@@ -105,14 +117,7 @@ ON_MAP = "lat BETWEEN -85 AND 85 AND lon BETWEEN -180 AND 180"
 
 CITY_PLACES = f"(SELECT city, places.* FROM places JOIN city_boxes ON {overlaps('city_boxes')})"
 
-TRAINING_LABELS = f"""(
-    SELECT place_id AS id, city, label, match_status, (label = 'closed')::INT AS y,
-        CASE WHEN match_status = 'direct_match' THEN 1 WHEN match_score IS NULL OR {is_nan("match_score")} THEN 0.5
-            ELSE 0.5 + 0.5 * least(1, greatest(0, match_score)) END::DOUBLE AS weight
-    FROM place_labels
-    WHERE label IN ('open', 'closed') AND match_status IN ('direct_match', 'search_match')
-        AND place_id IN (SELECT id FROM places)
-    QUALIFY row_number() OVER (PARTITION BY place_id ORDER BY city, label_id) = 1)"""
+TRAINING_LABELS = training_labels("place_labels")
 
 LABEL_TALLIES = """count(*) FILTER (label = 'open') AS n_open, count(*) FILTER (label = 'closed') AS n_closed,
     count(*) FILTER (label = 'suspected_closed') AS n_suspected,

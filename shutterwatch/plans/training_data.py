@@ -23,7 +23,12 @@ def assemble_training_set(
 ) -> DataFrame:
     """Join places, trusted labels and website status into one weighted table without leaking columns."""
     store = Store(spark, out_dir)
-    training = store.table("training_set").write(training_rows(store, data_dir, as_of))
+    return store_training_set(store, training_rows(store, data_dir, as_of))
+
+
+def store_training_set(store: Store, rows: DataFrame) -> DataFrame:
+    """Keep the training table, and report its rows per city and per class."""
+    training = store.table("training_set").write(rows)
     store.report(rows_per_city=value_counts(training, "city"), rows_per_class=value_counts(training, "y"))
     return training
 

@@ -28,6 +28,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def move(spark: SparkSession, path: str, target: str) -> None:
     """Move a file or folder to an unused path, where it appears whole."""
     file_system, location = _locate(spark, target)

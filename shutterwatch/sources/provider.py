@@ -4,21 +4,28 @@ from __future__ import annotations
 
 import os
 import time
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from shutterwatch.functions.json_cells import JSON_SPACE, JsonCell, items_of, members_of, parse_cells, string_of
+from shutterwatch.functions.text import first_filled
 from shutterwatch.operators.matching import CANDIDATES_PER_SEARCH
-from shutterwatch.sources.tables import CANDIDATES, SCHEMAS
 from shutterwatch.sources.web import NO_ANSWER, Response, Transport, send
 
 URL_SETTING = "spark.shutterwatch.provider.url"
 KEY_VARIABLE = "SHUTTERWATCH_PROVIDER_KEY"
 
+# The fields in which the service may give an entry's id, in order of preference.
+ID_FIELDS = ("place_ref", "ref", "id")
+
+# The rate-limit headers, by the column that records them.
+QUOTA_HEADERS = {"quota_limit": "x-ratelimit-limit", "quota_remaining": "x-ratelimit-remaining"}
+
 # How long to wait after each failed try, and after this many refusals for rate in a row.
 RETRY_WAITS_S = (1, 2, 4)
 SUSTAINED_REFUSALS = 3
@@ -38,16 +45,17 @@ class ProviderService:
     transport: Transport = send
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> ProviderService:
-        """The service named by the session, with the key from the environment."""
+    def from_settings(cls, spark: SparkSession) -> ProviderService | None:
+        """The service named by the session, if any, with the key from the environment."""
         base_url = spark.conf.get(URL_SETTING, None)
-        if not base_url:
-            raise ValueError(f"Set {URL_SETTING} to the provider's address and {KEY_VARIABLE} to its key")
-        return cls(base_url.rstrip("/"), os.environ.get(KEY_VARIABLE, ""))
+        return cls(base_url.rstrip("/"), os.environ.get(KEY_VARIABLE, "")) if base_url else None
 
 
 class Connection:
-    """One task's use of the service: it keeps to its share of the rate and retries what may pass."""
+    """One task's use of the service: it keeps to its share of the rate and retries what may pass.
+
+    ``quota`` holds the rate-limit headers of the last answer, as they were sent.
+    """
 
     def __init__(self, service: ProviderService, clock=time):
         self._service = service
@@ -56,6 +64,7 @@ class Connection:
         self._headers.update(service.extra_headers)
         self._not_before = 0.0
         self._refusals = 0
+        self.quota = dict.fromkeys(QUOTA_HEADERS)
 
     def ask(self, path: str) -> tuple[str, str | None]:
         """The outcome (``answered``, ``not_found`` or ``failed``) and, if answered, the body."""
@@ -82,48 +91,64 @@ class Connection:
         except NO_ANSWER:
             return None
         self._refusals = self._refusals + 1 if answer.status == 429 else 0
+        self.quota = {name: answer.headers.get(header) for name, header in QUOTA_HEADERS.items()}
         return answer
 
     def _hold(self, seconds: float) -> None:
         self._not_before = max(self._not_before, self._clock.time() + seconds)
 
 
-def entry_path(poi_id: Column) -> Column:
-    """The request for one entry's details."""
-    return F.concat(F.lit("/places/"), F.replace(F.url_encode(poi_id), F.lit("+"), F.lit("%20")))
-
-
-def search_path(lat: Column, lon: Column, name: Column) -> Column:
-    """The request for the entries of that name around a point."""
+def request_path() -> Column:
+    """The request for a question: the details of ``poi_id``, or else the entries called ``name`` around a point."""
+    details = F.concat(F.lit("/places/"), F.replace(F.url_encode("poi_id"), F.lit("+"), F.lit("%20")))
     template = f"/places/search?ll=%.5f,%.5f&query=%s&limit={CANDIDATES_PER_SEARCH}"
-    return F.format_string(template, lat, lon, F.url_encode(name))
-
+    return F.coalesce(details, F.format_string(template, "lat", "lon", F.url_encode("name")))
 
-def parse_entry(body: Column) -> Column:
-    """An answer about one entry as a ``poi_details`` record."""
-    return F.from_json(body, SCHEMAS["poi_details"])
 
+def parse_answers(rows: DataFrame, id_fields: Sequence[str] = ID_FIELDS) -> DataFrame:
+    """Read each ``body`` as its ``kind`` says: ``details`` into an ``entry``, a ``search`` into ``candidates``.
 
-def parse_candidates(body: Column) -> Column:
-    """The candidates in a search answer; an answer without any gives an empty list."""
-    return F.coalesce(F.from_json(body, f"results {CANDIDATES}")["results"], F.array())
+    Either is read into the fields of ``poi_details`` and a ``distance``, with the first filled of ``id_fields``
+    as ``poi_id``. Both are null, and ``is_readable`` is false, unless the body is exactly one JSON object.
+    """
+    if not id_fields:
+        raise ValueError("Name at least one field that holds an entry's id")
+
+    def read_entry(members: Column) -> Column:
+        return F.struct(
+            first_filled(*[string_of(members[name]) for name in id_fields]).alias("poi_id"),
+            *[string_of(members[name]).alias(name) for name in ("name", "tel", "website", "date_closed")],
+            F.transform(items_of(members["unresolved_flags"]), lambda flag: string_of(flag)).alias("unresolved_flags"),
+            *[F.try_variant_get(members[name], "$", "double").alias(name) for name in ("lat", "lon", "distance")],
+        )
+
+    answer = F.col("answer")
+    results = F.array_compact(F.transform(items_of(answer["results"]), lambda result: members_of(result)))
+    entry, candidates = read_entry(answer), F.coalesce(F.transform(results, read_entry), F.array())
+    parsed = parse_cells(rows.withColumn("cell", F.col("body")), ["cell"], JSON_SPACE)
+    return parsed.withColumn("answer", JsonCell("cell").members()).select(
+        *rows.columns,
+        answer.isNotNull().alias("is_readable"),
+        F.when(answer.isNotNull() & (F.col("kind") == "details"), entry).alias("entry"),
+        F.when(answer.isNotNull() & (F.col("kind") == "search"), candidates).alias("candidates"),
+    )
 
 
 def ask_service(requests: DataFrame, service: ProviderService) -> DataFrame:
-    """Send each row's ``path`` and add ``outcome`` and ``body``. An answer that is not JSON has failed.
+    """Send each row's ``path`` and add ``outcome``, ``body``, ``quota_limit`` and ``quota_remaining``.
 
     There is one task per connection, which is what keeps the total rate. Every action on the
     result sends the requests again, so store it first.
     """
+    added = ["outcome", "body", *QUOTA_HEADERS]
 
     def ask_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         connection = Connection(service)
         for batch in batches:
-            replies = [connection.ask(path) for path in batch["path"].to_pylist()]
-            batch = batch.append_column("outcome", pa.array([outcome for outcome, _ in replies], pa.string()))
-            yield batch.append_column("body", pa.array([body for _, body in replies], pa.string()))
-
-    schema = StructType(list(requests.schema)).add("outcome", "string").add("body", "string")
-    replies = requests.repartition(service.connections).mapInArrow(ask_batches, schema)
-    is_garbled = F.isnotnull("body") & F.isnull(F.json_object_keys("body"))
-    return replies.withColumn("outcome", F.when(is_garbled, "failed").otherwise(F.col("outcome")))
+            replies = [(*connection.ask(path), *connection.quota.values()) for path in batch["path"].to_pylist()]
+            for index, name in enumerate(added):
+                batch = batch.append_column(name, pa.array([reply[index] for reply in replies], pa.string()))
+            yield batch
+
+    schema = StructType([*requests.schema, *[StructField(name, StringType()) for name in added]])
+    return requests.repartition(service.connections).mapInArrow(ask_batches, schema)

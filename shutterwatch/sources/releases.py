@@ -1,4 +1,7 @@
-"""The release store: map releases in folders ``release=<name>/theme=places/type=place``."""
+"""The release store: map releases in folders ``release=<name>/theme=places/type=place``.
+
+A store that was published elsewhere may have ``release/<name>`` instead, and is read just the same.
+"""
 
 from __future__ import annotations
 
@@ -8,15 +11,15 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shutterwatch.functions.geo import with_z_order
 from shutterwatch.sources import folders
 from shutterwatch.sources.tables import RAW_PLACES
 
-THEME = "places"
-TYPE = "place"
+_PLACES_FOLDER = "theme=places/type=place"
 
 
 def list_releases(spark: SparkSession, root: str) -> list[str]:
-    """The store's release names, oldest first. Only the top folder is listed."""
+    """The store's release names, oldest first. No release's own folder is listed."""
     return sorted(_release_folders(spark, root))
 
 
@@ -26,13 +29,18 @@ def newest_release(spark: SparkSession, root: str, default: str | None = None) -
 
 
 def publish_releases(places: DataFrame, root: str) -> None:
-    """Add the releases in ``places`` that the store lacks. A release appears whole and then never changes."""
+    """Add the releases in ``places`` that the store lacks. A release appears whole and then never changes.
+
+    Rows are sorted along a Z-order curve, so that a query for one area can skip most row groups.
+    """
     spark, draft = places.sparkSession, f"{root}/_draft-{uuid.uuid4().hex}"
     unpublished = places.where(~F.col("release").isin(list_releases(spark, root)))
-    filed = unpublished.withColumns({"theme": F.lit(THEME), "type": F.lit(TYPE)})
-    filed.write.partitionBy("release", "theme", "type").parquet(draft)
+    along_curve = with_z_order(unpublished, F.col("bbox.ymin"), F.col("bbox.xmin"), "curve")
+    ordered = along_curve.repartitionByRange("release", "curve").sortWithinPartitions("release", "curve")
+    ordered.drop("curve").write.partitionBy("release").parquet(draft)
     for folder in _release_folders(spark, draft).values():
-        folders.move(spark, f"{draft}/{folder}", f"{root}/{folder}")
+        folders.move(spark, f"{draft}/{folder}", f"{draft}/filed/{folder}/{_PLACES_FOLDER}")
+        folders.move(spark, f"{draft}/filed/{folder}", f"{root}/{folder}")
 
 
 def read_release(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
@@ -41,10 +49,13 @@ def read_release(spark: SparkSession, root: str, release: str | None = None) ->
     chosen = max(available, default=None) if release is None else release
     if chosen not in available:
         raise ValueError(f"No release {release or 'at all'} in {root}; it holds {sorted(available)}")
-    folder = f"{root}/{available[chosen]}/theme={THEME}/type={TYPE}"
+    folder = f"{root}/{available[chosen]}/{_PLACES_FOLDER}"
     return spark.read.schema(RAW_PLACES).parquet(folder).withColumn("release", F.lit(chosen))
 
 
 def _release_folders(spark: SparkSession, root: str) -> dict[str, str]:
-    names = [name for name in folders.child_names(spark, root) if name.startswith("release=")]
-    return {unquote(name.removeprefix("release=")).replace("__HIVE_DEFAULT_PARTITION__", ""): name for name in names}
+    found = {name: f"release/{name}" for name in folders.child_names(spark, f"{root}/release") if name[0] not in "._"}
+    for name in folders.child_names(spark, root):
+        if name.startswith("release="):
+            found[unquote(name.removeprefix("release=")).replace("__HIVE_DEFAULT_PARTITION__", "")] = name
+    return found

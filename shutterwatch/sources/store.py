@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 
 _MARKER = "_complete.json"
 _LOGGED_ROWS = 20
+_MERGED_AT_ONCE = 4
 
 
 class Store:
@@ -73,17 +74,26 @@ class StoredTable:
     folder_per: str | None = None
     regroup: bool = True
 
-    def versions(self) -> dict[int, str]:
-        """The folder of each complete version, oldest first. Of two tries at one number, one counts."""
-        complete = {}
+    def versions(self, before: int | None = None) -> dict[int, str]:
+        """The folder of each complete version (numbered below ``before``) that no later one has merged, oldest first.
+
+        Of two tries at one number, one counts.
+        """
+        tries = {}
         for name in folders.child_names(self.spark, self.path):
-            if name.startswith("version=") and folders.exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
-                complete[int(name.removeprefix("version=").partition("-")[0])] = f"{self.path}/{name}"
-        return complete
+            if name.startswith("version="):
+                tries.setdefault(int(name.removeprefix("version=").partition("-")[0]), []).append(f"{self.path}/{name}")
+        live = {}
+        for number in sorted(tries, reverse=True):
+            if before is None or number < before:
+                complete = [folder for folder in tries[number] if folders.exists(self.spark, f"{folder}/{_MARKER}")]
+                if complete:
+                    before, live[number] = min((self._notes(each).get("since", number), each) for each in complete)
+        return dict(reversed(live.items()))
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any version (numbered below ``before``) is complete."""
-        return any(before is None or number < before for number in self.versions())
+        return bool(self.versions(before))
 
     def newest_folder(self) -> str:
         """The folder of the newest version."""
@@ -98,18 +108,34 @@ class StoredTable:
         yield folder
         folders.write_json(self.spark, f"{folder}/{_MARKER}", notes or {})
 
-    def add(self, rows: DataFrame, number: int | None = None, parts: Sequence[str] = ()) -> str:
+    def add(self, rows: DataFrame, number: int | None = None, parts: Sequence[str] = (), **notes: Any) -> str:
         """Store rows as a new version and return its folder.
 
-        A stream passes its batch id as ``number``, so that a repeated batch counts once. ``parts``
-        names the values of the folder column that this version replaces, even those without rows.
+        ``parts`` names the values of the folder column that this version replaces, even those without rows.
         """
         if self.folder_per and self.regroup:
             rows = rows.hint("rebalance", self.folder_per)
-        with self.new_version(number, {"schema": rows.schema.jsonValue(), "parts": list(parts)}) as folder:
+        with self.new_version(number, {"schema": rows.schema.jsonValue(), "parts": list(parts), **notes}) as folder:
             rows.write.parquet(folder, partitionBy=self.folder_per)
         return folder
 
+    def add_batch(self, rows: DataFrame, number: int, keys: Sequence[str] = ()) -> DataFrame:
+        """Store a stream's batch under its number, so that a repeated batch counts once, and return it as stored.
+
+        Every four batches are merged into one version, every four of those again, and so on; with ``keys``
+        only the newest row of each is kept. A reader of a million batches thus opens at most thirty versions.
+        """
+        batch = self.write(rows, number)
+        span = 1
+        while (number + 1) % (span * _MERGED_AT_ONCE) == 0:
+            span *= _MERGED_AT_ONCE
+        if span > 1:
+            since = number + 1 - span
+            recent = self._scan([folder for own, folder in self.versions(number + 1).items() if own >= since])
+            merged = _newest_rows(recent, keys) if keys else recent.drop("version")
+            self.add(merged.hint("rebalance"), number, since=since)
+        return batch
+
     def write(self, rows: DataFrame, number: int | None = None, parts: Sequence[str] = ()) -> DataFrame:
         """Like :meth:`add`, but return the rows as stored."""
         return self._scan([self.add(rows, number, parts)]).drop("version")
@@ -124,34 +150,37 @@ class StoredTable:
 
     def read_upserted(self, keys: Sequence[str]) -> DataFrame:
         """The newest row of each key, for tables whose versions hold only the changed rows."""
-        changes = self._scan(self._folders())
-        row = F.struct(*changes.drop("version").columns)
-        return changes.groupBy(*keys).agg(F.max_by(row, "version").alias("row")).select("row.*")
+        return _newest_rows(self._scan(self._folders()), keys)
 
     def read_or_write(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The newest version; ``build`` is called, and its rows are stored, only if there is none."""
         return self.read() if self.exists() else self.write(build())
 
-    def append_missing(
-        self, rows: DataFrame, keys: Mapping[str, str], build: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> None:
-        """Append ``build`` of those rows whose key is not stored yet. ``keys`` maps their columns to stored ones."""
+    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Append those rows whose key is not stored yet."""
         if self.exists():
-            done = self.read_all().select(*[F.col(stored).alias(given) for given, stored in keys.items()])
-            rows = rows.join(done, list(keys), "left_anti")
+            rows = rows.join(self.read_all(), list(keys), "left_anti").select(*rows.columns)
             if rows.isEmpty():
                 return
-        self.add(build(rows))
+        self.add(rows)
 
     def ensure_parts(
-        self, wanted: Sequence[str], build: Callable[[Sequence[str]], DataFrame], refresh: bool = False
+        self,
+        wanted: Sequence[str],
+        build: Callable[[Sequence[str]], DataFrame],
+        refresh: bool = False,
+        sources: Mapping[str, str] | None = None,
     ) -> DataFrame:
-        """The wanted parts, after building those that are missing (with ``refresh``, all of them)."""
-        missing = list(wanted) if refresh else sorted(set(wanted) - set(self.parts()))
+        """The wanted parts, after building those that are missing (with ``refresh``, all of them).
+
+        ``sources`` says what each part is made from; one that was stored from something else is built again.
+        """
+        sources, stored = sources or {}, {}
+        for notes in map(self._notes, self.versions().values()):
+            stored |= {part: notes.get("sources", {}).get(part) for part in notes["parts"]}
+        missing = [part for part in wanted if refresh or part not in stored or stored[part] != sources.get(part)]
         if missing or not self.exists():
-            written = self.write(build(missing), parts=missing)
-            if len(missing) == len(wanted):
-                return written
+            self.add(build(missing), parts=missing, sources={part: sources.get(part) for part in missing})
         return self.read_parts(wanted)
 
     def parts(self) -> dict[str, str]:
@@ -168,7 +197,7 @@ class StoredTable:
         return reduce(DataFrame.unionByName, scans).drop("version")
 
     def _folders(self, before: int | None = None) -> list[str]:
-        found = [folder for number, folder in self.versions().items() if before is None or number < before]
+        found = list(self.versions(before).values())
         if not found:
             raise FileNotFoundError(f"Nothing has been stored at {self.path}")
         return found
@@ -181,3 +210,8 @@ class StoredTable:
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.names)
         # Spark reads the folder of the empty string back as null.
         return rows.withColumn(self.folder_per, or_empty(self.folder_per)) if self.folder_per else rows
+
+
+def _newest_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    row = F.struct(*changes.drop("version").columns)
+    return changes.groupBy(*keys).agg(F.max_by(row, "version").alias("row")).select("row.*")

@@ -34,6 +34,9 @@ SCHEMAS = {
     "url_probes": "probe_id bigint, url string, probed_at timestamp, http_status int, failure string",
     "audit_sheets": "sheet_id bigint, body string",
     "radius_requests": "request_id bigint, lat double, lon double, radius_m double, max_rows int",
+    "provider_responses": """response_id bigint, run_id bigint, responded_at timestamp, poi_id string, lat double,
+        lon double, name string, http_status int, failure string, quota_limit string, quota_remaining string,
+        quota_reset string, body string""",
 }
 
 # Old map releases were published without this column; it then reads as null.

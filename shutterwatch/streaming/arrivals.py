@@ -8,14 +8,18 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shutterwatch.session import SHUFFLE_SETTING, default_settings, scratch_dir, shuffle_partitions
 from shutterwatch.sources import folders
 from shutterwatch.sources.store import Store
 from shutterwatch.sources.tables import SCHEMAS, read_table, table_path
 
-BACKFILL_BATCHES = 3
+# A batch takes files up to this many bytes, or one larger file.
+BATCH_BYTES_SETTING = "spark.shutterwatch.stream.batchBytes"
+DEFAULT_BATCH_BYTES = 8 << 30
+
+REPLAY_BATCHES = 3
+_REPLAY_FILE_BYTES = 128 << 20
 
 # The state has an entry for every place or probe ever seen, so it belongs on disk rather than on the heap.
 STATE_SETTINGS = {
@@ -42,40 +46,33 @@ class FileStream:
     save: Callable[[DataFrame, int], object]
 
     def run(self, data_dir: str, inbox: str | None = None) -> None:
-        """Take in the new files under ``inbox``; without one, the input table in several batches."""
-        if inbox:
-            self.catch_up(inbox)
-        else:
-            self.backfill(data_dir)
-
-    def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
-        """Start from the checkpoint, process the files not seen yet and stop."""
+        """Start from the checkpoint, process the files under ``inbox`` not seen yet in bounded batches, and stop.
+
+        Without an inbox, a copy of the input table is replayed in at least :data:`REPLAY_BATCHES` batches.
+        To read a table of many files in place instead, name its folder as the inbox.
+        """
         spark = self.store.spark
-        reader = spark.readStream.schema(SCHEMAS[self.table]).option("recursiveFileLookup", True)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        writer = self.prepare(reader.parquet(inbox)).writeStream.outputMode("update").foreachBatch(self.save)
+        batch_bytes = int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+        if not inbox:
+            inbox = self._deliver_table(data_dir, min(batch_bytes, _REPLAY_FILE_BYTES))
+            batch_bytes = min(batch_bytes, folders.size_bytes(spark, inbox) // REPLAY_BATCHES)
+        reader = spark.readStream.schema(SCHEMAS[self.table])
+        files = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(inbox)
+        writer = self.prepare(files).writeStream.outputMode("update").foreachBatch(self.save)
         checkpoint = self.store.path(f"checkpoints/{self.name}")
         with default_settings(spark, {**STATE_SETTINGS, SHUFFLE_SETTING: str(shuffle_partitions(spark))}):
             query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
         query.awaitTermination()
 
-    def backfill(self, data_dir: str, batches: int = BACKFILL_BATCHES) -> None:
-        """Stream a stored table. One of many files is read in place; a single file is cut into deliveries."""
-        spark = self.store.spark
-        rows = read_table(spark, data_dir, self.table)
-        n_files = len(rows.inputFiles())
-        if n_files >= batches:
-            self.catch_up(table_path(data_dir, self.table), math.ceil(n_files / batches))
-            return
-        inbox = self.store.path(f"inbox/{self.name}")
-        for batch in range(batches):
-            delivery = f"{inbox}/delivery-{batch}"
-            if not folders.exists(spark, delivery):
-                draft = self.store.path(f"inbox/{self.name}-draft-{uuid.uuid4().hex}")
-                rows.where(F.pmod(F.xxhash64(*rows.columns[:2]), batches) == batch).write.parquet(draft)
-                folders.move(spark, draft, delivery)
-            self.catch_up(inbox)
+    def _deliver_table(self, data_dir: str, file_bytes: int) -> str:
+        """An inbox in the store that holds the input table. It appears whole, and a restart finds it again."""
+        spark, inbox = self.store.spark, self.store.path(f"inbox/{self.name}")
+        if not folders.exists(spark, inbox):
+            rows, draft = read_table(spark, data_dir, self.table), f"{inbox}-draft-{uuid.uuid4().hex}"
+            n_files = math.ceil(folders.size_bytes(spark, table_path(data_dir, self.table)) / file_bytes)
+            rows.repartition(max(n_files, REPLAY_BATCHES)).write.parquet(draft)
+            folders.move(spark, draft, inbox)
+        return inbox
 
 
 def hand_over(batch: DataFrame, store: Store) -> DataFrame:

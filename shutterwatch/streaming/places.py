@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ def stream_label_places(
         return match_keys(places).dropDuplicates(["place_id"])
 
     def label(keys: DataFrame, number: int) -> None:
-        table.add(label_from_searches(hand_over(keys, store), *answers), number)
+        table.add_batch(label_from_searches(hand_over(keys, store), *answers), number)
 
     FileStream(store, "labels", "places", unseen, label).run(data_dir, inbox)
     return table.read_all()
@@ -57,7 +59,7 @@ def stream_score_places(
 
     def score(places: DataFrame, number: int) -> None:
         scored = model.score(place_features(hand_over(places, store), cache))
-        table.add(with_status(scored.select("id", "p_closed")), number)
+        table.add_batch(with_status(scored.select("id", "p_closed")), number)
 
     FileStream(store, "scores", "places", unseen, score).run(data_dir, inbox)
     return table.read_all()
@@ -77,6 +79,7 @@ def stream_release_catalog(
         sightings = history.selectExpr("id", "release", "names.primary AS name", "categories.primary AS category")
         return last_known(sightings.dropDuplicates(["id", "release"]), F.col("name"), F.col("category"))
 
-    FileStream(store, "release_catalog", "place_history", catalog, table.add).run(data_dir, inbox)
+    upsert = partial(table.add_batch, keys=["id"])
+    FileStream(store, "release_catalog", "place_history", catalog, upsert).run(data_dir, inbox)
     newest = table.read_all().agg(F.max("last_release")).scalar()
     return table.read_upserted(["id"]).withColumn("removed", F.col("last_release") < newest)

@@ -7,6 +7,7 @@ queries set no watermark: they remember every probe id. Each batch stores only t
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -37,7 +38,8 @@ def stream_url_liveness(
             "n_dead",
         )
 
-    FileStream(store, "url_liveness", "url_probes", per_url, table.add).run(data_dir, inbox)
+    upsert = partial(table.add_batch, keys=["url"])
+    FileStream(store, "url_liveness", "url_probes", per_url, upsert).run(data_dir, inbox)
     return table.read_upserted(["url"])
 
 
@@ -60,7 +62,8 @@ def stream_probe_hours(
             (100.0 * F.count_if(~is_alive(status)) / F.count("*")).alias("percent_dead"),
         )
 
-    FileStream(store, "probe_hours", "url_probes", per_hour, table.add).run(data_dir, inbox)
+    upsert = partial(table.add_batch, keys=["hour_start"])
+    FileStream(store, "probe_hours", "url_probes", per_hour, upsert).run(data_dir, inbox)
     return table.read_upserted(["hour_start"])
 
 

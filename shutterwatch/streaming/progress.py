@@ -27,7 +27,7 @@ def stream_label_progress(
         return labels.groupBy(*_PLACE).agg(F.min_by("label", "label_id").alias("label"), F.count("*").alias("n_rows"))
 
     def update(batch: DataFrame, number: int) -> None:
-        changed = places.write(batch, number)
+        changed = places.add_batch(batch, number, _PLACE)
         entries = _contributions(changed, 1)
         if summary.exists(before=number):
             superseded = places.read_all(before=number).join(changed, _PLACE, "left_semi").groupBy(*_PLACE)
@@ -35,7 +35,7 @@ def stream_label_progress(
             so_far = summary.read(before=number).drop("closure_rate")
             entries = entries.unionByName(_contributions(previous, -1)).unionByName(so_far)
         totals = entries.groupBy("city").agg(*[F.sum(name).alias(name) for name in entries.columns[1:]])
-        summary.add(totals.withColumn("closure_rate", F.expr("n_closed / n_places")), number)
+        summary.add_batch(totals.withColumn("closure_rate", F.expr("n_closed / n_places")), number, ["city"])
 
     FileStream(store, "label_progress", "place_labels", per_place, update).run(data_dir, inbox)
     return summary.read()

@@ -86,6 +86,7 @@ def write_awkward_tables(folder):
         url_probes=probes + probes[:20],
         snapshot_pairs=[draw.pair(number) for number in range(150)],
         radius_requests=[draw.request(number) for number in range(120)],
+        provider_responses=[draw.response(n) for n in range(600)] * 2,
     )
 
 
@@ -204,3 +205,26 @@ class _Draw:
         radius_m = self.pick([None, None, NAN, INF, -1.0, 0.0, 50.0, 300.0, 5000.0, 3e7])
         max_rows = self.pick([None, -1, 0, 1, 3, 20, 40])
         return {"request_id": request_id, "lat": lat, "lon": lon, "radius_m": radius_m, "max_rows": max_rows}
+
+    def response(self, response_id):
+        def entry():
+            ids = {field: self.pick([None, "", 7, self.pick(POI_IDS)]) for field in ("place_ref", "ref", "id")}
+            return self.contact() | ids | {"date_closed": self.pick([None, "", 2024, "2024-01-01"]), "distance": 3}
+
+        answer = json.dumps(entry() | {"results": self.pick([self.several(entry), [1, [], entry()], "none"])})
+        bodies = [answer] * 6 + [None, answer[:-1], answer * 2, f"\xa0{answer}", "[]", '{"id": "a", "id": "b"}']
+        headers = [None, "", "0", "99", "100", "5000", " 7", "7\n", "-1", "many", "٥", "9" * 19]
+        return {
+            "response_id": response_id,
+            "run_id": self.pick([1, 1, 1, 2, 3]),
+            "responded_at": self.maybe(utc(2026, 1, 20) + timedelta(minutes=30 * self.random.randrange(6))),
+            "poi_id": self.pick([None, self.pick(POI_IDS)]),
+            "lat": self.pick([None, NAN, 0.0, -0.0, 1.5, 1.5]),
+            "lon": 2.5,
+            "name": self.pick(NAMES),
+            "http_status": self.pick([None, 200, 200, 200, 404, 403, 503, *[429] * 5]),
+            "failure": self.pick([None, "timeout", "dns"]),
+            "quota_limit": self.pick(headers),
+            "quota_remaining": self.pick(headers),
+            "body": self.pick(bodies),
+        }

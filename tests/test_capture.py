@@ -1,14 +1,19 @@
 """Pacing, retries and the capture job. The service, its key and its answers are made up for the tests."""
 
 import json
+import math
+from collections import defaultdict
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from shutterwatch.plans import capture, labeling
-from shutterwatch.sources.provider import Connection, ProviderService
+from shutterwatch.plans.inputs import ANSWER_LOG
+from shutterwatch.sources.provider import URL_SETTING, Connection, ProviderService
+from shutterwatch.sources.store import Store
 from shutterwatch.sources.web import Response
-from tests.support import city, keyed, place, provider_source
+from tests.support import assert_same_rows, city, files_under, keyed, place, provider_source, records, utc
 
 
 class ScriptedService:
@@ -55,9 +60,10 @@ def test_rate_refusals_wait_for_the_reset_and_then_pause():
     assert service.asked_at == [0, 30, 32, 92]
 
 
-def test_the_service_must_be_configured_and_hides_its_key(spark):
-    with pytest.raises(ValueError, match="spark.shutterwatch.provider.url"):
-        ProviderService.from_settings(spark)
+def test_the_session_names_the_service_and_the_key_stays_hidden(spark, session_settings):
+    assert ProviderService.from_settings(spark) is None
+    session_settings({URL_SETTING: "https://provider.example/"})
+    assert ProviderService.from_settings(spark).base_url == "https://provider.example"
     assert "test-key" not in repr(ProviderService("https://provider.example", "test-key"))
 
 
@@ -77,7 +83,7 @@ def test_capture_asks_each_question_once_and_feeds_labelling(spark, tables, out_
     data_dir = tables(places=rows, poi_details=[{"poi_id": "known"}])
     search = "search?ll=10.50000,20.50000&query=Tea+%26+Co&limit=5"
     answers = {
-        search: json.dumps({"results": [{"legacy_id": "tea", "name": "Tea and Co", "distance": 4}]}),
+        search: json.dumps({"results": [{"ref": "tea", "name": "Tea and Co", "distance": 4}]}),
         "tea": json.dumps({"date_closed": "2025-01-01"}),
         "a%20b%2Fc": json.dumps({"unresolved_flags": ["closed"]}),
         "garbled": "<html>",
@@ -141,3 +147,120 @@ def test_answers_on_file_are_not_asked_for(spark, tables, out_dir, tmp_path):
         "tea": "closed",
         "none": None,
     }
+
+
+def test_without_a_service_the_open_requests_are_logged_as_not_sent(spark, tables, out_dir):
+    rows = [place("new", name="Tea"), place("twin", name="Tea"), place("searched", name="Inn")]
+    rows += [place(key, name="by id", sources=provider_source(key)) for key in ("known", "unknown")]
+    found = {"candidates": [{"poi_id": "inn", "name": "Inn", "distance": 1.0}]}
+    search = {"search_id": 1, "lat": 10.5, "lon": 20.5, "name": "Inn"} | found
+    data_dir = tables(places=rows, poi_details=[{"poi_id": "known"}], poi_searches=[search])
+    paths = ["/places/search?ll=10.50000,20.50000&query=Tea&limit=5", "/places/inn", "/places/unknown"]
+    for _ in range(2):
+        log = capture.capture_provider_answers(spark, data_dir, out_dir=out_dir)
+        assert keyed(log, "path", "outcome") == dict.fromkeys(paths, "not_sent")
+    log = capture.capture_provider_answers(spark, data_dir, out_dir=out_dir, service=knows_nothing())
+    assert keyed(log.where("request_no > 3"), "path", "outcome") == dict.fromkeys(paths, "not_found")
+
+
+def test_id_fields_can_be_named_and_the_quota_is_reported(spark, tables, out_dir):
+    def transport(method, url, headers, timeout):
+        found = {"results": [{"id": "wrong", "venue.key": "tea", "name": "Tea", "distance": 1}]}
+        body, remaining = (found, "100") if "search" in url else ({"date_closed": "2025-01-01"}, "99")
+        quota = {"x-ratelimit-limit": "500", "x-ratelimit-remaining": remaining}
+        return Response(200, quota, json.dumps(body).encode())
+
+    data_dir = tables(places=[place("a", name="Tea")])
+    service = ProviderService("https://provider.example", transport=transport)
+    capture.capture_provider_answers(spark, data_dir, out_dir=out_dir, service=service, id_fields=["venue.key", "id"])
+    assert keyed(labeling.label_places(spark, data_dir, out_dir=out_dir), "poi_id", "label") == {"tea": "closed"}
+    assert tuple(Store(spark, out_dir).read_report("provider_quota").first()) == (500, 99, True)
+
+
+def questions_by_hand(data_dir):
+    """The rows of the import, with the standard library's JSON parser."""
+    details, searches, recorded = (
+        pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+        for name in ("poi_details", "poi_searches", "provider_responses")
+    )
+    captured = {row["poi_id"] for row in details} | {(row["lat"], row["lon"], row["name"]) for row in searches}
+    asked = defaultdict(dict)
+    for row in recorded:
+        search = row["lat"], row["lon"], row["name"]
+        if row["poi_id"] is not None or not (None in search or math.isnan(row["lat"] + row["lon"])):
+            asked[search if row["poi_id"] is None else row["poi_id"]][row["response_id"]] = row
+
+    def answer(row):
+        try:
+            body = json.loads(row["body"] or "")
+        except ValueError:
+            return None
+        return body if row["http_status"] == 200 and isinstance(body, dict) else None
+
+    def text(entry, name):
+        return entry[name] if isinstance(entry.get(name), str) else None
+
+    for question, rows in asked.items():
+        row = max(rows.values(), key=lambda row: (answer(row) is not None, row["response_id"]))
+        body, status, is_search = answer(row), row["http_status"], row["poi_id"] is None
+        found = (body or {}).get("results") if is_search else [body]
+        entries = [entry for entry in found if isinstance(entry, dict)] if isinstance(found, list) else []
+        may_pass = row["failure"] == "timeout" if status is None else status == 429 or status >= 500
+        failure = "not_found" if status == 404 else "retry" if may_pass else "failed"
+        yield {
+            "response_id": row["response_id"],
+            "kind": "search" if is_search else "details",
+            "n_responses": len(rows),
+            "outcome": failure if body is None else "answered",
+            "entry_ids": [text(each, "place_ref") or text(each, "ref") or text(each, "id") or None for each in entries],
+            "entry_names": [text(each, "name") for each in entries],
+            "dates_closed": [text(each, "date_closed") for each in entries],
+            "was_captured": question in captured,
+        }
+
+
+@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
+def test_the_import_matches_plain_python(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(records(capture.import_provider_responses(spark, data_dir)), list(questions_by_hand(data_dir)))
+
+
+def test_imported_answers_replace_captured_ones_once(spark, tables, out_dir):
+    closed = json.dumps({"date_closed": "2025-01-01"})
+    recorded = [
+        {"poi_id": "renewed", "http_status": 200, "body": closed},
+        {"poi_id": "renewed", "http_status": 200, "body": "<html>"},
+        {"poi_id": "kept", "http_status": 404, "body": closed},
+        {"name": "no point", "http_status": 200, "body": "{}"},
+    ]
+    inputs = {
+        "places": [place(key, sources=provider_source(key)) for key in ("renewed", "kept")],
+        "poi_details": [{"poi_id": "renewed"}, {"poi_id": "kept"}],
+    }
+    data_dir = tables(**inputs, provider_responses=[{"response_id": n} | row for n, row in enumerate(recorded, 1)])
+    capture.import_provider_responses(spark, data_dir, out_dir=out_dir)
+    set_aside = keyed(Store(spark, out_dir).read_report("unusable_responses"), "response_id", "problem")
+    assert set_aside == {2: "unreadable body", 4: "incomplete question"}
+
+    stored = files_under(f"{out_dir}/{ANSWER_LOG}")
+    older = tables(provider_responses=[recorded[0] | {"response_id": 0, "body": "{}"}])
+    for folder in (data_dir, older):
+        capture.import_provider_responses(spark, folder, out_dir=out_dir)
+    assert files_under(f"{out_dir}/{ANSWER_LOG}") == stored
+    labels = labeling.label_places(spark, data_dir, out_dir=out_dir)
+    assert keyed(labels, "place_id", "label") == {"renewed": "closed", "kept": "open"}
+
+
+def test_refusals_are_counted_across_hours_until_a_request_is_served(spark, tables, out_dir):
+    statuses = {10: [200, 429, 429, 404, 429, 429], 11: [503, None, 429, 429, 429, 429]}
+    timed = [(utc(2026, 1, 20, hour, 59), status) for hour, own in statuses.items() for status in own]
+    rows = [
+        {"response_id": n, "run_id": 1, "responded_at": moment, "http_status": status, "quota_limit": "500"}
+        for n, (moment, status) in enumerate(timed)
+    ]
+    report = capture.provider_quota_report(spark, tables(provider_responses=rows * 2), out_dir=out_dir)
+    assert keyed(report, "hour_start", "n_responses", "n_refused", "n_pauses", "quota_remaining", "quota_low") == {
+        utc(2026, 1, 20, 10): (6, 4, 0, 0, True),
+        utc(2026, 1, 20, 11): (6, 4, 2, None, None),
+    }
+    assert keyed(Store(spark, out_dir).read_report("quota_per_run"), "run_id", "quota_limit") == {1: 500}

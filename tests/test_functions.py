@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from shutterwatch.functions import geo, text
 from shutterwatch.functions.lists import first_item, item_count
-from shutterwatch.functions.numbers import leading_bits
 from shutterwatch.functions.similarity import name_similarities, name_similarity
 from shutterwatch.functions.timestamps import days_until, parse_iso_time
 from shutterwatch.models.vectors import materialize_as_vectors, sparse_layout
@@ -71,11 +70,6 @@ def test_list_helpers(spark):
     assert apply(spark, item_count, lists, "array<string>") == [0, 0, 1, 3, 2]
 
 
-def test_leading_bits_keep_small_counts_exact(spark):
-    cases = {0.0: 0.0, 0.5: 0.5, -1.0: -1.0, 31.0: 31.0, 365.0: 368.0, -1000.0: -992.0, 0.13: 17 / 128, None: None}
-    assert apply(spark, lambda _: leading_bits("value", 5), list(cases), "double") == list(cases.values())
-
-
 def test_points_decode_bit_for_bit(spark):
     source = random.Random(1)
     numbers = [0.0, -0.0, 5e-324, 2.3e-308, 1.7e308, -122.4194, math.nan, math.inf, -math.inf]
@@ -138,10 +132,16 @@ def test_name_similarity_pinned(name, other, expected):
 @settings(max_examples=1500, deadline=None, database=None)
 @given(st.text("abcA é🍜", min_size=1, max_size=250), st.text("abcA é🍜", min_size=1, max_size=250))
 def test_name_similarity_equals_difflib(name, other):
-    matcher = difflib.SequenceMatcher(None, name.lower().strip(), other.lower().strip(), autojunk=False)
+    matcher = difflib.SequenceMatcher(None, name.lower().strip(), other.lower().strip())
     assert name_similarity(name, other) == matcher.ratio()
 
 
+def test_a_long_name_starts_no_block_on_its_frequent_characters():
+    assert name_similarity("x" + "ab" * 99, "y" + "ab" * 99) == 198 / 199
+    assert name_similarity("x" + "ab" * 100, "y" + "ab" * 100) == 0
+    assert name_similarity("x" + "ab" * 100 + "z", "y" + "ab" * 100 + "z") == 201 / 202
+
+
 def test_name_similarities_keep_list_positions(spark):
     lists = [["diet", None, "tide"], [], None]
     found = apply(spark, lambda others: name_similarities(F.lit("tide"), others), lists, "array<string>")

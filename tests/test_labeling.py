@@ -4,7 +4,7 @@ import pytest
 
 from shutterwatch.operators.matching import DATASET_SETTING
 from shutterwatch.plans import labeling, training_data
-from shutterwatch.plans.inputs import CITY_LABELS
+from shutterwatch.plans.inputs import LABELS, label_table
 from shutterwatch.sources.store import Store
 from tests.support import city, files_under, keyed, label_row, place, provider_source, records, stopped_while_writing
 
@@ -94,10 +94,11 @@ def test_a_limited_run_takes_the_head_of_the_city_queue(spark, tables, cases):
     assert keyed(queue, "id", "calls_so_far") == {"at the distance limit": 3, "at the name limit": 5}
 
 
-def test_a_restart_skips_finished_places(spark, tables, cases, out_dir):
-    with stopped_while_writing("labels", skip=1):
-        labeling.label_places(spark, tables(**cases), out_dir=out_dir, saves=2)
-    finished = keyed(Store(spark, out_dir).table("labels").read_all(), "place_id", "label")
+@pytest.mark.parametrize(("options", "saves"), [({}, 1), ({"places_per_save": 5}, 3)])
+def test_a_restart_skips_finished_places(spark, tables, cases, out_dir, options, saves):
+    with stopped_while_writing(LABELS, skip=saves):
+        labeling.label_places(spark, tables(**cases), out_dir=out_dir, **options)
+    finished = keyed(label_table(Store(spark, out_dir)).read_all(), "place_id", "label")
     assert any(finished.values())
     without_answers = tables(places=cases["places"])
     labels = keyed(labeling.label_places(spark, without_answers, out_dir=out_dir), "place_id", "label")
@@ -105,10 +106,41 @@ def test_a_restart_skips_finished_places(spark, tables, cases, out_dir):
     assert labels == {row["id"]: None for row in cases["places"]} | finished
 
 
+@pytest.mark.parametrize(("chosen", "cities"), [("town", {"a": "town"}), (None, {"a": "town", "b": "other"})])
+def test_labelling_feeds_training(spark, tables, out_dir, chosen, cities):
+    longitudes = {"a": 20.5, "b": 30.5, "in no city": 50.0}
+    data_dir = tables(
+        places=[place(key, lon=lon, sources=provider_source("closed")) for key, lon in longitudes.items()],
+        poi_details=ENTRIES,
+        city_boxes=[city("town"), city("other", 30.0, 31.0)],
+    )
+    labeling.label_places(spark, data_dir, out_dir=out_dir, city=chosen)
+    training = training_data.assemble_training_set(spark, data_dir, out_dir=out_dir)
+    assert keyed(training, "id", "city", "y") == {key: (name, 1) for key, name in cities.items()}
+
+
+def test_onboarding_labels_only_new_cities_and_survives_a_stop(spark, tables, out_dir):
+    longitudes = {"labelled": 20.2, "unfinished": 20.3, "shared": 20.9, "new": 21.5}
+    data_dir = tables(
+        places=[place(key, lon=lon, sources=provider_source("closed")) for key, lon in longitudes.items()],
+        poi_details=ENTRIES,
+        city_boxes=[city("town"), city("newport", 20.8, 22.0)],
+        place_labels=[label_row(1, "labelled", None), label_row(2, "labelled"), label_row(3, "shared")],
+    )
+    with stopped_while_writing(LABELS, skip=1):
+        labeling.onboard_cities(spark, data_dir, out_dir=out_dir)
+    expected = {"labelled": ("town", "stored", 0), "shared": ("newport", "new", 1), "new": ("newport", "new", 1)}
+    assert keyed(labeling.onboard_cities(spark, data_dir, out_dir=out_dir), "id", "city", "origin", "y") == expected
+    stored = files_under(f"{out_dir}/{LABELS}")
+    assert keyed(labeling.onboard_cities(spark, data_dir, out_dir=out_dir), "id", "city", "origin", "y") == expected
+    assert files_under(f"{out_dir}/{LABELS}") == stored
+    assert keyed(Store(spark, out_dir).read_report("rows_per_city"), "city", "n_rows") == {"town": 1, "newport": 2}
+
+
 def test_resuming_keeps_the_checkpoint_and_feeds_training(spark, tables, cases, out_dir):
     checkpoint = [label_row(2, "by id", "closed"), label_row(1, "by id", "open"), label_row(3, "gone", None, "boxless")]
     data_dir = tables(**cases, place_labels=checkpoint)
-    with stopped_while_writing(CITY_LABELS, skip=1):
+    with stopped_while_writing(LABELS, skip=1):
         labeling.label_places_resume(spark, data_dir, out_dir=out_dir)
     labels = keyed(labeling.label_places_resume(spark, data_dir, out_dir=out_dir), "place_id", "label", "origin")
     assert len(labels) == len(cases["places"])

@@ -30,6 +30,13 @@ def test_boxes_reach_the_parquet_scan(spark, tiny_dir):
         assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(bbox.xmax,-122.52\)", final_plan(rows))
 
 
+def test_all_cities_together_still_push_coordinate_ranges(spark, tiny_dir):
+    boxes = read_table(spark, tiny_dir, "city_boxes")
+    plan = final_plan(places_by_city(read_table(spark, tiny_dir, "places"), boxes))
+    assert boxes.count() > 100
+    assert len(re.findall(r"GreaterThanOrEqual\(bbox.xmax,", plan)) == 16
+
+
 def test_flattening_needs_neither_a_shuffle_nor_python(spark, tiny_dir):
     processed = flatten_places(read_table(spark, tiny_dir, "places"))
     for rows in (processed, snapshots.snapshot_feature_table(spark, tiny_dir)):
@@ -45,7 +52,8 @@ def test_each_json_cell_is_parsed_once(spark, tiny_dir, session_settings):
 def test_labelling_reads_little_and_scores_once(spark, tiny_dir, captured_only):
     raw, details, searches = (read_table(spark, tiny_dir, name) for name in ("places", "poi_details", "poi_searches"))
     plan = final_plan(label_from_searches(match_keys(raw), details, searches, captured_only=captured_only))
-    assert len(read_schemas(plan)) == 3
+    assert len(read_schemas(plan)) == 4
+    assert sum("names" in schema for schema in read_schemas(plan)) == 1
     assert not re.search("addresses|update_time|bbox|categories", " ".join(read_schemas(plan)))
     assert plan.count("ArrowEvalPython") == 1
 

@@ -1,5 +1,7 @@
 """Options, stored copies and restarts of the place and release jobs."""
 
+from functools import partial
+
 import pytest
 
 from shutterwatch.operators.boxes import places_near
@@ -43,6 +45,43 @@ def test_stored_copies_are_reused_unless_the_cache_is_off(spark, tables, out_dir
     assert counts(shrunk, use_cache=False) == {"west": 1}
 
 
+def test_a_new_fetch_renews_only_that_city_s_processed_copy(spark, tables, out_dir):
+    old = [place("w1", release="2025-01"), place("e0", lon=30.5, release="2025-01")]
+    data_dir = tables(places=two_towns("new"), place_history=old, city_boxes=TOWNS)
+    for options, n_west in (({"release": "2025-01"}, 1), ({"cities": ["west"]}, 2)):
+        places.fetch_city_places(spark, data_dir, out_dir=out_dir, **options)
+        report = places.process_city_places(spark, data_dir, out_dir=out_dir)
+        assert keyed(report, "city", "n_places") == {"west": n_west, "east": 1}
+    processed = files_under(f"{out_dir}/{places.PROCESSED_BY_CITY}")
+    assert len({path.parent for path in processed if path.parent.name == "city=east"}) == 1
+
+
+def test_area_queries_take_a_release(spark, tables, out_dir):
+    request = {"request_id": 1, "lat": 10.5, "lon": 20.5}
+    data_dir = tables(places=[place("new")], place_history=[place("old", release="2025-01")], radius_requests=[request])
+    places.fetch_city_places(spark, data_dir, out_dir=out_dir)
+    in_box = partial(places.places_in_box, box=(20, 21, 10, 11))
+    for job in (in_box, places.places_near_points, places.places_within_radius):
+        assert [row.id for row in job(spark, data_dir, release="2025-01").collect()] == ["old"]
+    assert [row.id for row in in_box(spark, "no tables", release_store=f"{out_dir}/releases").collect()] == ["new"]
+    with pytest.raises(ValueError, match="No release 1999"):
+        in_box(spark, data_dir, release="1999")
+
+
+def test_turnover_of_a_box_over_chosen_releases(spark, tables, out_dir):
+    history = [place(key, release="r1") for key in ("stays", "moves", "returns")]
+    history += [place("stays", release="r2"), place("moves", lon=50.0, release="r2")]
+    data_dir = tables(places=[place(key, release="r3") for key in ("stays", "returns", "opens")], place_history=history)
+
+    def turnover(**options):
+        result = places.area_turnover(spark, data_dir, out_dir=out_dir, box=(20, 21, 10, 11), **options)
+        return keyed(result, "release", "n_places", "n_added", "n_removed", "removal_rate")
+
+    assert turnover() == {"r1": (3, None, None, None), "r2": (1, 0, 2, 2 / 3), "r3": (3, 2, 0, 0)}
+    assert turnover(releases=["r3", "r1"]) == {"r1": (3, None, None, None), "r3": (3, 1, 1, 1 / 3)}
+    assert Store(spark, out_dir).table("area_places").read().where("lon = 20.5").count() == 6
+
+
 def test_a_stopped_city_run_builds_only_what_is_missing(spark, tables, out_dir):
     data_dir = tables(places=two_towns("a"), city_boxes=TOWNS)
     places.process_city_places(spark, data_dir, out_dir=out_dir, cities=["east"])

@@ -11,7 +11,7 @@ from shutterwatch.session import default_settings, materialize, shared_dir, shuf
 from shutterwatch.sources import folders, releases
 from shutterwatch.sources.store import Store
 from shutterwatch.sources.tables import read_table
-from tests.support import files_under, keyed, place
+from tests.support import files_under, keyed, place, stopped_while_writing, write_rows
 
 
 def pairs(spark, **values):
@@ -48,6 +48,27 @@ def test_a_repeated_batch_counts_once(spark, out_dir):
     assert table.read_all().count() == 1
 
 
+def test_merged_batches_keep_the_files_to_read_few(spark, out_dir):
+    table, n_files = Store(spark, out_dir).table("t"), []
+    for number in range(34):
+        table.add_batch(spark.sql(f"SELECT {number % 5} AS key, {number} AS value"), number, ["key"])
+        n_files.append(len(table.read_all().inputFiles()))
+    assert max(n_files) <= 7 and n_files[-1] == 4
+    assert keyed(table.read_upserted(["key"]), "key", "value") == {number % 5: number for number in range(34)}
+
+
+def test_a_batch_that_is_repeated_around_a_merge_counts_once(spark, out_dir):
+    table = Store(spark, out_dir).table("t")
+    with stopped_while_writing("t", skip=4):
+        for number in range(4):
+            table.add_batch(spark.range(number, number + 1), number)
+    for _ in range(2):
+        assert sorted(row.id for row in table.read_all(before=3).collect()) == [0, 1, 2]
+        table.add_batch(spark.range(3, 4), 3)
+        assert sorted(row.id for row in table.read_all().collect()) == [0, 1, 2, 3]
+    assert list(table.versions()) == [3]
+
+
 def test_parts_are_replaced_singly_and_nothing_is_deleted(spark, out_dir):
     table = Store(spark, out_dir).table("t", "key")
     first = {"": 1, "007": 2, "a/b=c": 3, "emptied": 4}
@@ -72,6 +93,20 @@ def test_release_store_reads_only_the_chosen_release(spark, tables, out_dir):
         releases.read_release(spark, out_dir, "1999")
 
 
+def test_releases_may_lie_in_plain_folders(spark, out_dir):
+    for folder, key in (("release/2026-01", "plain"), ("release=2025-01", "named")):
+        write_rows(f"{out_dir}/{folder}/theme=places/type=place/part.parquet", "places", [place(key)])
+    assert releases.list_releases(spark, out_dir) == ["2025-01", "2026-01"]
+    assert keyed(releases.read_release(spark, out_dir), "id", "release") == {"plain": "2026-01"}
+
+
+def test_a_published_release_keeps_near_places_together(spark, tables, out_dir):
+    rows = [place(str(n), lon=(-100.0, 20.0)[n % 2] + n / 1000) for n in range(40)]
+    releases.publish_releases(read_table(spark, tables(places=rows), "places"), out_dir)
+    longitudes = [row.bbox.xmin for row in releases.read_release(spark, out_dir).collect()]
+    assert longitudes == sorted(longitudes)
+
+
 def test_a_release_that_fails_while_being_written_is_not_published(spark, tables, out_dir):
     places = read_table(spark, tables(places=[place("a")]), "places")
     with mock.patch.object(folders, "move", side_effect=InterruptedError), pytest.raises(InterruptedError):

@@ -10,7 +10,7 @@ from shutterwatch.plans import labeling_sql
 from shutterwatch.plans.inputs import feature_rows
 from shutterwatch.plans.training import load_model
 from shutterwatch.sources.store import Store
-from shutterwatch.streaming import final_tables_sql, places, probes, progress
+from shutterwatch.streaming import arrivals, final_tables_sql, places, probes, progress
 from tests.support import assert_matches_sql, keyed, stopped_while_writing, write_rows
 
 # The input table, the table at whose write the job is stopped, and the final result.
@@ -46,13 +46,19 @@ def test_a_stream_survives_a_failed_batch(spark, awkward_dir, out_dir, tmp_path,
     assert_matches_sql(job(spark, awkward_dir, **options), awkward_dir, sql)
 
 
-def test_a_table_of_many_files_is_streamed_in_place(spark, awkward_dir, out_dir, tmp_path):
-    for number, rows in enumerate(shuffled_deliveries(awkward_dir, "url_probes")):
-        write_rows(f"{tmp_path}/data/url_probes.parquet/{number}.parquet", "url_probes", rows)
-    result = probes.stream_url_liveness(spark, f"{tmp_path}/data", out_dir=out_dir)
-    assert_matches_sql(result, awkward_dir, final_tables_sql.URL_LIVENESS)
-    assert len(Store(spark, out_dir).table("url_liveness").versions()) == 3
-    assert not (tmp_path / "out" / "inbox").exists()
+def test_a_backlog_is_taken_in_bounded_batches(spark, awkward_dir, out_dir, tmp_path, session_settings):
+    rows, inbox = pq.read_table(f"{awkward_dir}/place_labels.parquet").to_pylist(), tmp_path / "inbox"
+    for number in range(12):
+        write_rows(f"{inbox}/{number}.parquet", "place_labels", rows[number::12])
+    session_settings({arrivals.BATCH_BYTES_SETTING: str(2 * max(path.stat().st_size for path in inbox.iterdir()))})
+    result = progress.stream_label_progress(spark, awkward_dir, out_dir=out_dir, inbox=str(inbox))
+    assert_matches_sql(result, awkward_dir, final_tables_sql.LABEL_PROGRESS)
+    assert list(Store(spark, out_dir).table("label_progress_places").versions()) == [3, 4, 5]
+
+
+def test_a_stored_table_is_replayed_in_several_batches(spark, awkward_dir, out_dir):
+    probes.stream_url_liveness(spark, awkward_dir, out_dir=out_dir)
+    assert list(Store(spark, out_dir).table("url_liveness").versions()) == [0, 1, 2]
 
 
 def test_a_flood_of_copies_counts_once(spark, tables):

@@ -4,6 +4,7 @@ import io
 import json
 import socket
 import ssl
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -15,7 +16,7 @@ from shutterwatch.sources import web
 from shutterwatch.sources.store import Store
 from shutterwatch.sources.url_cache import read_cache_json, write_cache_json
 from shutterwatch.sources.web import Response
-from tests.support import files_under, keyed, place, records, run_sql, utc, write_rows
+from tests.support import files_under, keyed, place, records, run_sql, stopped_while_writing, utc, write_rows
 
 
 def probe_row(probe_id, url, http_status, day=None):
@@ -152,6 +153,31 @@ def test_live_probes_continue_the_log_and_reach_the_cache(spark, tables, sites,
     assert verdicts == {"up": False, "down": True, "unprobed": True, "same chain": True}
 
 
+def test_live_probes_resume_and_spare_a_chain_host(spark, tables, out_dir, tmp_path):
+    def transport(method, url, headers, timeout):
+        with open(f"{tmp_path}/calls", "a") as calls:
+            calls.write(f"{time.monotonic()} {url}\n")
+        return Response(200)
+
+    def calls():
+        lines = (tmp_path / "calls").read_text().splitlines()
+        return sorted((float(moment), url) for moment, url in map(str.split, lines))
+
+    urls = [f"https://Chain.example:{n}/shop" for n in range(18)] + [f"https://{n}.example" for n in range(12)]
+    data_dir = tables(places=[place(url, websites=[url]) for url in urls])
+    options = {"out_dir": out_dir, "transport": transport, "probes_per_save": 10, "host_pause_s": 0.05}
+    with stopped_while_writing("url_probes", skip=3):
+        websites.probe_websites_live(spark, data_dir, **options)
+    saved, n_earlier = keyed(Store(spark, out_dir).table("url_probes").read_all(), "url", "probe_id"), len(calls())
+    probes = keyed(websites.probe_websites_live(spark, data_dir, **options), "url", "probe_id")
+
+    assert len(saved) == 20 and saved.items() <= probes.items()
+    assert sorted(url for _, url in calls()[n_earlier:]) == sorted(set(urls) - saved.keys())
+    assert sorted(probes.values()) == list(range(1, 31))
+    at_chain = [moment for moment, url in calls() if "Chain" in url]
+    assert all(later - earlier >= 0.05 for earlier, later in zip(at_chain, at_chain[web.HOST_CONNECTIONS :]))
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
 def test_distinct_counts_are_within_five_percent(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
