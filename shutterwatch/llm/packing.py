@@ -6,7 +6,7 @@ The packing is planned for the whole corpus at once, from a histogram of the pie
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -23,7 +23,7 @@ from shutterwatch.operators.ranking import rank_all
 
 CAPACITY = 2048
 N_GROUPS = 256
-SMALL_SHARE = 0.125
+SMALL_SHARES = (1 / 5, 1 / 4, 1 / 3)
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -40,12 +40,13 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = CAPACITY, n_groups: int = N_GROUPS, small_share: float = SMALL_SHARE
+    pieces: DataFrame, capacity: int = CAPACITY, n_groups: int = N_GROUPS, small_shares: Sequence[float] = SMALL_SHARES
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows of ``doc_id``, ``piece`` and ``length``.
 
-    Sequences are numbered from 0 and filled without gaps. Pieces of at most ``small_share`` of the
-    capacity are small and placed by best fit; the larger ones are rounded up in ``n_groups`` groups.
+    Sequences are numbered from 0 and filled without gaps. Pieces up to a share of the capacity are small
+    and placed by best fit; the larger ones are rounded up in ``n_groups`` groups. Which share is best
+    depends on the lengths, so a plan is made for each of ``small_shares`` and the shortest is used.
     Equal lengths are taken in order of ``doc_id`` and ``piece``, so the result does not depend on the
     partitioning. Other columns are kept, or replaced if they have one of the two new names. An empty
     table stays empty. A length that is null or outside 1 to ``capacity`` raises ``ValueError``.
@@ -57,7 +58,8 @@ def pack_pieces(
         if valid_length is None:
             raise ValueError(f"{count} pieces have no length between 1 and {capacity}")
         histogram[valid_length] = count
-    plan = plan_packing(histogram, n_groups, int(capacity * small_share))
+    plans = (plan_packing(histogram, n_groups, int(capacity * share)) for share in small_shares)
+    plan = min(plans, key=lambda each: each.n_sequences)
 
     @F.arrow_udf("sequence_id long, offset long")
     def place(ranks: pa.Array, lengths: pa.Array) -> pa.Array:

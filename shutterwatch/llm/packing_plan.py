@@ -23,6 +23,7 @@ _TOLERANCE = 1e-7
 class Plan(NamedTuple):
     """From each ``first_rank`` on, ``per_sequence`` pieces at a time go to ``offset`` in consecutive sequences."""
 
+    n_sequences: int
     first_rank: np.ndarray
     first_sequence: np.ndarray
     per_sequence: np.ndarray
@@ -104,7 +105,7 @@ class _Packer:
             rank += per_sequence * filled
 
     def plan(self) -> Plan:
-        return Plan(*np.array(sorted(self._placed), np.int64).reshape(-1, 4).T)
+        return Plan(int(self._n_sequences), *np.array(sorted(self._placed), np.int64).reshape(-1, 4).T)
 
     def _open(self, n_sequences: int) -> int:
         self._n_sequences += n_sequences

@@ -32,9 +32,11 @@ def count_valid_sequences(places, capacity):
 
 def planned_sequences(lengths, capacity, n_groups=packing.N_GROUPS):
     lengths = np.array(sorted(lengths, reverse=True), np.int64)
-    plan = plan_packing(np.bincount(lengths, minlength=capacity + 1), n_groups, int(capacity * packing.SMALL_SHARE))
+    plan = plan_packing(np.bincount(lengths, minlength=capacity + 1), n_groups, capacity // 5)
     sequences, offsets = plan.place(np.arange(len(lengths)), lengths)
-    return count_valid_sequences(zip(sequences.tolist(), offsets.tolist(), lengths.tolist()), capacity)
+    places = zip(sequences.tolist(), offsets.tolist(), lengths.tolist())
+    assert count_valid_sequences(places, capacity) == plan.n_sequences
+    return plan.n_sequences
 
 
 @settings(max_examples=300, deadline=None, database=None)
