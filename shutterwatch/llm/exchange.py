@@ -49,7 +49,7 @@ class Matching(NamedTuple):
 def matching_entries(
     docs: DataFrame, extract: Callable[[pa.RecordBatch], Entries], matching: Matching, n_entries: int
 ) -> DataFrame:
-    """One row for each matching entry; one that is both settled and sent may come twice.
+    """One row for each matching entry, with its ``bucket``; one that is both settled and sent may come twice.
 
     ``extract`` gives the entries of a chunk of ``docs``, with a 64-bit ``route`` besides the fields. Its high
     half picks the bucket and is part of an entry's identity. ``n_entries`` is an estimate of their number.
@@ -62,26 +62,28 @@ def matching_entries(
         for chunk in text_chunks(batches):
             found = extract(chunk)
             entries = {name: found[name].astype(kind) for name, kind in matching.fields.items()}
-            entries["bucket"] = (found["route"] >> np.uint64(32)).astype(np.uint32) % fan_out**n_shuffles
+            entries["bucket"] = (found["route"] >> np.uint64(33)).astype(np.int32) % fan_out**n_shuffles
             yield _packets(entries, matching, fan_out ** (n_shuffles - 1), sender=chunk["doc_id"][0].as_py())
 
     def receive(packets: pa.Table) -> pa.Table:
-        settled, sent = (_unpack(some, matching.fields) for some in _by_state(packets))
+        settled_packets, sent_packets = _by_state(packets)
+        settled, sent = _unpack(settled_packets, _with_bucket(matching)), _unpack(sent_packets, matching.fields)
+        sent["bucket"] = np.full(len(sent["key"]), packets["address"][0].as_py()).astype(np.int32)
         matched = matching.match(sent, KeyGroups(sent["key"]))
-        return pa.table({name: np.concatenate([settled[name], sent[name][matched]]) for name in matching.fields})
+        return pa.table({name: np.concatenate([settled[name], sent[name][matched]]) for name in settled})
 
     # A retried task must cut the same chunks, or its packets would not fit those that were already delivered.
     packets = docs.sortWithinPartitions("doc_id").mapInArrow(send, _PACKET_SCHEMA)
     for remaining in reversed(range(n_shuffles - 1)):
         packets = _relayed(packets, matching, fan_out**remaining)
-    schema = pa.schema({name: pa.from_numpy_dtype(kind) for name, kind in matching.fields.items()})
+    schema = pa.schema({name: pa.from_numpy_dtype(kind) for name, kind in _with_bucket(matching).items()})
     return packets.groupBy("address").applyInArrow(receive, from_arrow_schema(schema))
 
 
 def _relayed(addressed: DataFrame, matching: Matching, span: int) -> DataFrame:
     def relay(packets: pa.Table) -> pa.Table:
         settled, sent = _by_state(packets)
-        entries = _unpack(sent, matching.fields | {"bucket": np.uint32})
+        entries = _unpack(sent, _with_bucket(matching))
         onward = _packets(entries, matching, span, sender=packets["address"][0].as_py())
         return pa.concat_tables([settled, pa.table(onward).cast(settled.schema)])
 
@@ -98,12 +100,17 @@ def _packets(entries: Entries, matching: Matching, span: int, sender: int) -> pa
     # The lane spreads senders evenly over a span, and their settled entries over all tasks.
     lane = int(mix(np.array([sender]))[0]) >> 1
     addresses = [lane, *(first * span + lane % span for first in spans[order[firsts]].tolist())]
-    carried = [*matching.fields, "bucket"] if span > 1 else list(matching.fields)
-    contents = [(settled, matching.fields), *((rows, carried) for rows in np.split(sent[order], firsts)[1:])]
+    carried = entries if span > 1 else matching.fields
+    contents = [(settled, entries), *((rows, carried) for rows in np.split(sent[order], firsts)[1:])]
     packets = [b"".join(entries[name][rows].tobytes() for name in names) for rows, names in contents]
     return pa.record_batch({"address": addresses, "settled": np.arange(len(packets)) == 0, "packet": packets})
 
 
+def _with_bucket(matching: Matching) -> Fields:
+    """The fields in all packets but those that are addressed to their entries' own bucket."""
+    return matching.fields | {"bucket": np.int32}
+
+
 def _by_state(packets: pa.Table) -> tuple[pa.Table, pa.Table]:
     is_settled = packets["settled"].to_numpy()
     return packets.filter(is_settled), packets.filter(~is_settled)

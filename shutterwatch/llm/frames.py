@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shutterwatch.session import default_settings, scratch_dir
+from shutterwatch.session import default_settings, scratch_dir, small_table
+
+MAX_BITMAP_BYTES = 16 << 20
 
 # Once a table is stored nothing reads the shuffles behind it again, so their files need not wait for a collection.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -41,6 +44,22 @@ def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *more)
 
 
+def narrowed(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All ``docs`` whose ``doc_id`` is in ``wanted``, and few others, so that a join need not shuffle every text.
+
+    The ids are hashed into a bitmap of at most :data:`MAX_BITMAP_BYTES`, which lets more others pass as it fills.
+    """
+    bitmap = np.zeros(min(wanted.count() // 2 + 1, MAX_BITMAP_BYTES // 8), "<i8")
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(64 * len(bitmap))).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot % 64)
+    places, bits = wanted.groupBy(F.shiftright(slot, 6)).agg(F.bit_or(bit)).toArrow().columns
+    bitmap[places.to_numpy()] = bits.to_numpy()
+    # As a literal, the bitmap would be spelled out in every description of the plan.
+    shipped = small_table(docs.sparkSession, [(bitmap.tobytes(),)], "bitmap binary").scalar()
+    byte = F.conv(F.hex(F.substring(shipped, F.shiftright(slot, 3) + 1, 1)), 16, 10).cast("int")
+    return docs.where(F.getbit(byte, slot % 8) == 1)
+
+
 def in_first_fold(folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text is divisible by ``folds``: a repeatable way to hold documents out."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0

@@ -25,10 +25,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from shutterwatch.llm.arrays import KeyGroups, offsets_of, ranges
+from shutterwatch.llm.arrays import KeyGroups, list_array, offsets_of, ranges
 from shutterwatch.llm.components import connected_components
 from shutterwatch.llm.exchange import Entries, Matching, matching_entries
-from shutterwatch.llm.frames import id_and_text, identified, stored
+from shutterwatch.llm.frames import id_and_text, identified, narrowed, stored
 from shutterwatch.llm.partenum import PartEnum, shingle_sets
 from shutterwatch.llm.words import text_bytes, text_chunks
 from shutterwatch.operators.joins import lookup
@@ -40,9 +40,10 @@ BLOCK_SHINGLES = 1 << 18
 # A small set takes up this much of a block, which bounds the number of sets in it.
 _LEAST_LOAD = 256
 _SET_DIGEST = ["set_id", "set_check"]
-_DIGEST_SCHEMA = "doc_id long, n_shingles long, set_id long, set_check long"
+_DIGEST_SCHEMA = "doc_id long, n_shingles long, set_id long, set_check long, needed array<long>"
 _SHINGLE_SCHEMA = "node long, load long, shingles binary"
-_SIGNATURE_FIELDS = {"key": np.int64, "set_id": np.int64, "band": np.int8, "needed": np.int32}
+# Signatures that are equal by chance only add candidates, so 32 bits within a bucket are enough.
+_SIGNATURE_FIELDS = {"key": np.int32, "set_id": np.int64}
 
 
 class JaccardJoin:
@@ -65,17 +66,20 @@ class JaccardJoin:
             raise ValueError("shingle_words must be at least 1")
         self._docs, self._scheme, self._block_shingles = identified(docs), PartEnum(threshold), block_shingles
         texts = id_and_text(self._docs)
-        self._digests = stored(texts.mapInArrow(partial(_digest_rows, width=shingle_words), _DIGEST_SCHEMA))
+        digest = partial(_digest_rows, width=shingle_words, scheme=self._scheme)
+        self._digests = stored(texts.mapInArrow(digest, _DIGEST_SCHEMA))
         with_words = self._digests.where(F.col("n_shingles") > 0)
         self._sets = with_words.groupBy(*_SET_DIGEST).agg(F.min("doc_id").alias("node"))
 
         n_shingles = self._digests.agg(F.sum("n_shingles")).first()[0] or 0
         sign = partial(_signatures, width=shingle_words, scheme=self._scheme)
         sharing = Matching(_SIGNATURE_FIELDS, _thin_signatures, _is_shared)
-        shared = stored(matching_entries(texts, sign, sharing, self._scheme.estimate(n_shingles)))
-        members = stored(_neighbourhoods(_rarest(shared)).join(self._sets, "set_id").select("pivot", "set_id", "node"))
+        shared = matching_entries(texts, sign, sharing, self._scheme.estimate(n_shingles))
+        neighbourhoods = _neighbourhoods(_rarest(shared, with_words.select("set_id", "needed").distinct()))
+        members = stored(neighbourhoods.join(self._sets, "set_id").select("pivot", "set_id", "node"))
 
-        wanted = texts.join(members.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+        candidates = members.select(F.col("node").alias("doc_id"))
+        wanted = narrowed(texts, candidates).join(candidates, "doc_id", "left_semi")
         self._shingles = stored(wanted.mapInArrow(partial(_shingle_rows, width=shingle_words), _SHINGLE_SCHEMA))
         self._members = members.join(self._shingles.select("node", "load"), "node")
 
@@ -169,13 +173,14 @@ def _digests(sets: list[np.ndarray]) -> np.ndarray:
     return np.frombuffer(b"".join(xxhash.xxh3_128_digest(shingles) for shingles in sets), np.int64).reshape(-1, 2)
 
 
-def _digest_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _digest_rows(batches: Iterator[pa.RecordBatch], width: int, scheme: PartEnum) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         sets = shingle_sets(chunk["text"], width)
         set_id, set_check = _digests(sets).T
-        sizes = [len(shingles) for shingles in sets]
+        sizes = np.array([len(shingles) for shingles in sets], np.int64)
+        needed = list_array(np.full(len(sets), 2), scheme.needed(sizes).ravel())
         yield pa.record_batch(
-            {"doc_id": chunk["doc_id"], "n_shingles": sizes, "set_id": set_id, "set_check": set_check}
+            {"doc_id": chunk["doc_id"], "n_shingles": sizes, "set_id": set_id, "set_check": set_check, "needed": needed}
         )
 
 
@@ -189,8 +194,8 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
 def _signatures(chunk: pa.RecordBatch, width: int, scheme: PartEnum) -> Entries:
     sets = shingle_sets(chunk["text"], width)
     set_ids, firsts = np.unique(_digests(sets)[:, 0], return_index=True)
-    signed = scheme.signatures([sets[index] for index in firsts])
-    return signed._asdict() | {"route": signed.key, "set_id": set_ids[signed.owner]}
+    keys, owners = scheme.signatures([sets[index] for index in firsts])
+    return {"route": keys, "key": keys, "set_id": set_ids[owners]}
 
 
 def _thin_signatures(signatures: Entries, groups: KeyGroups) -> tuple[np.ndarray, np.ndarray]:
@@ -201,11 +206,14 @@ def _is_shared(signatures: Entries, groups: KeyGroups) -> np.ndarray:
     return groups.differ(signatures["set_id"])
 
 
-def _rarest(shared: DataFrame) -> DataFrame:
+def _rarest(shared: DataFrame, needs: DataFrame) -> DataFrame:
     """Each set's shared signatures but the ``needed - 1`` most frequent; two similar sets keep their rarest one."""
+    key = F.shiftleft(F.col("bucket").cast("long"), 32) + F.col("key")
+    distinct = shared.select(key.alias("key"), "set_id").repartition("set_id").distinct()
+    banded = distinct.withColumn("band", F.getbit("key", F.lit(0)).cast("int")).join(needs, "set_id")
     of_set = Window.partitionBy("set_id", "band")
-    counted = shared.repartition("set_id").distinct().withColumn("n_shared", F.count("*").over(of_set))
-    viable = counted.where(F.col("n_shared") >= F.col("needed"))
+    counted = banded.withColumns({"needed": F.get("needed", "band"), "n_shared": F.count("*").over(of_set)})
+    viable = stored(counted.where(F.col("n_shared") >= F.col("needed")).drop("n_shared"))
     with_holders = lookup(viable, viable.groupBy("key").agg(F.count("*").alias("holders")), ["key"], "inner")
     ranked = with_holders.withColumn("rank", F.row_number().over(of_set.orderBy(F.desc("holders"), "key")))
     return stored(ranked.where((F.col("rank") >= F.col("needed")) & (F.col("holders") > 1)).select("key", "set_id"))

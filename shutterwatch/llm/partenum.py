@@ -10,7 +10,6 @@ there the signature that leaves out its part is the same for both sets.
 from __future__ import annotations
 
 from fractions import Fraction
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,15 +42,6 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [hashes[run_starts(hashes)] for hashes in ordered]
 
 
-class Signatures(NamedTuple):
-    """Per signature: its hash, its set's index, its band, and how many there a similar set shares at least."""
-
-    key: np.ndarray
-    owner: np.ndarray
-    band: np.ndarray
-    needed: np.ndarray
-
-
 class PartEnum:
     """The signature scheme for one similarity threshold. All comparisons with it are made in integers."""
 
@@ -75,15 +65,21 @@ class PartEnum:
         """About how many signatures sets of this total size have: each is signed for some 2.5 times its size."""
         return int(2.5 * n_shingles * PARTS * (self._partitions[-1] / self._band_tops[-1]))
 
-    def signatures(self, sets: list[np.ndarray]) -> Signatures:
-        """Sign each set in its own band, and in the next if a similar set could be large enough to lie there."""
+    def needed(self, sizes: np.ndarray) -> np.ndarray:
+        """How many signatures a set shares at least with a similar one: a column for its even and its odd band."""
+        owner, band = self._bands(sizes)
+        largest_partner = np.minimum(self._largest_partner(sizes[owner]), self._band_tops[band])
+        differences, partitions = self._differences(sizes[owner], largest_partner), self._partitions[band]
+        needed = np.zeros((len(sizes), 2), np.int64)
+        # The first difference in a partition spoils all its signatures but one, and the second spoils that one.
+        needed[owner, band % 2] = PARTS * partitions - differences - (PARTS - 2) * np.minimum(differences, partitions)
+        return needed
+
+    def signatures(self, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of every signature, whose lowest bit is that of its band, and the index of its set."""
         sizes = np.array([len(shingles) for shingles in sets], np.int64)
-        largest_partner = sizes * self._of // self._shared
-        home = np.searchsorted(self._band_tops, sizes)
-        residents, guests = np.flatnonzero(sizes), np.flatnonzero(largest_partner > self._band_tops[home])
-        owner, band = np.concatenate([residents, guests]), np.concatenate([home[residents], home[guests] + 1])
-        partitions = self._partitions[band]
-        n_parts = partitions * PARTS
+        owner, band = self._bands(sizes)
+        n_parts = self._partitions[band] * PARTS
 
         shingles = np.concatenate([np.empty(0, np.uint64), *(sets[index] for index in owner)])
         signing, part_offsets = row_numbers(sizes[owner]), offsets_of(n_parts)
@@ -93,12 +89,18 @@ class PartEnum:
         content = content.reshape(-1, PARTS)
         all_but_one = (content.sum(axis=1, keepdims=True) - content).ravel()
 
-        # The first difference in a partition spoils all its signatures but one, and the second spoils that one.
-        differences = self._differences(sizes[owner], np.minimum(largest_partner[owner], self._band_tops[band]))
-        needed = n_parts - differences - (PARTS - 2) * np.minimum(differences, partitions)
         signing = row_numbers(n_parts)
         keys = combine(combine(mix(band)[signing], ranges(0, n_parts)), all_but_one)
-        return Signatures(keys, owner[signing], band[signing], needed[signing])
+        return keys << np.uint64(1) | (band % 2).astype(np.uint64)[signing], owner[signing]
+
+    def _bands(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each set with its own band, and again with the next if a similar set could be large enough to lie there."""
+        home = np.searchsorted(self._band_tops, sizes)
+        residents, guests = np.flatnonzero(sizes), np.flatnonzero(self._largest_partner(sizes) > self._band_tops[home])
+        return np.concatenate([residents, guests]), np.concatenate([home[residents], home[guests] + 1])
+
+    def _largest_partner(self, size: np.ndarray) -> np.ndarray:
+        return size * self._of // self._shared
 
     def _differences(self, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
         return (size + other_size) * (self._of - self._shared) // (self._of + self._shared)

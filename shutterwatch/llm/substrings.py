@@ -36,7 +36,7 @@ from shutterwatch.llm.arrays import (
     window_hashes,
 )
 from shutterwatch.llm.exchange import Entries, Matching, matching_entries
-from shutterwatch.llm.frames import id_and_text, identified, stored
+from shutterwatch.llm.frames import id_and_text, identified, narrowed, stored
 from shutterwatch.llm.words import Words, chunk_slices, string_array
 
 MIN_WORDS = 50
@@ -80,7 +80,7 @@ def repeated_windows(docs: DataFrame, min_words: int) -> DataFrame:
     n_windows = min(n_probes, block * (hits.agg(F.sum(F.size("positions"))).first()[0] or 0))
     extend = partial(_windows_around_hits, block=block, width=min_words)
     repeating = Matching(_WINDOW_FIELDS, _thin_windows, _repeats)
-    return _positions(matching_entries(docs.join(hits, "doc_id"), extend, repeating, n_windows))
+    return _positions(matching_entries(narrowed(docs, hits).join(hits, "doc_id"), extend, repeating, n_windows))
 
 
 def _positions(entries: DataFrame) -> DataFrame:

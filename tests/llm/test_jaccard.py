@@ -34,11 +34,11 @@ def test_sets_at_the_threshold_share_the_promised_signatures(threshold, n_common
     # Evenly spread differences spoil more signatures than random ones.
     different = np.array([(n << 64) // (n_different * crowding) for n in range(n_different)], np.uint64)
     sets = [np.concatenate([common, own]) for own in np.split(different, [int(share * n_different)])]
-    signed = PartEnum(float(threshold)).signatures(sets)
-    is_shared = np.isin(signed.key, np.intersect1d(signed.key[signed.owner == 0], signed.key[signed.owner == 1]))
-    in_bands = [signed.band == band for band in set(signed.band)]
-    assert any(is_shared[in_band].sum() >= signed.needed[in_band].max() for in_band in in_bands)
-    assert signed.needed.min() >= 1
+    scheme = PartEnum(float(threshold))
+    keys, owners = scheme.signatures(sets)
+    n_shared = np.bincount(np.intersect1d(keys[owners == 0], keys[owners == 1]).astype(int) % 2, minlength=2)
+    needed = scheme.needed(np.array([len(shingles) for shingles in sets]))
+    assert ((n_shared >= needed) & (needed >= 1)).all(axis=0).any()
 
 
 def test_the_threshold_itself_links(spark):
