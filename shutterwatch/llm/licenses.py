@@ -39,17 +39,14 @@ def scan_licenses(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     docs = id_and_text(docs).where(F.col("doc_id").isNotNull())
-    index, key_words = _template_index(docs.sparkSession, templates, Fraction(threshold).limit_denominator(10_000))
-
-    def has_key_word(words: Column) -> Column:
-        return F.exists(words, lambda word: word.isin(key_words))
+    index, key_bigrams = _template_index(docs.sparkSession, templates, Fraction(threshold).limit_denominator(10_000))
 
     cuts = F.array_distinct(F.concat(F.array("text"), *(F.split("text", pattern) for pattern in _PASSAGE_BREAKS)))
     passages = (
-        docs.where(has_key_word(_words(F.col("text"))))
+        docs.where(_has_any(F.col("text"), key_bigrams))
         .select("doc_id", F.explode(cuts).alias("passage"))
+        .where(_has_any(F.col("passage"), key_bigrams))
         .withColumn("words", _words(F.col("passage")))
-        .where(has_key_word(F.col("words")))
         .select("doc_id", "passage", _bigrams(F.col("words")).alias("bigrams"))
     )
     size = F.size("bigrams")
@@ -76,16 +73,30 @@ def _bigrams(words: Column) -> Column:
     return F.array_distinct(F.array_compact(F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b))))
 
 
+def _has_any(text: Column, bigrams: Sequence[str]) -> Column:
+    """Whether the text has one of the bigrams; only those that start with the right word are formed."""
+    first_words = sorted({bigram.partition(" ")[0] for bigram in bigrams})
+
+    def is_in(words: Column) -> Column:
+        def starts_one(word: Column, place: Column) -> Column:
+            return word.isin(first_words) & F.concat(word, F.lit(" "), F.get(words, place + 1)).isin(bigrams)
+
+        return F.size(F.filter(words, starts_one)) > 0
+
+    # As the only item of a list, the words are split once rather than at each use.
+    return F.exists(F.array(_words(text)), is_in)
+
+
 def _template_index(
     spark: SparkSession, templates: Sequence[tuple[str, str]], threshold: Fraction
 ) -> tuple[DataFrame, list[str]]:
-    """The templates, once for each binary length that a matching passage's size can have, and their key words.
+    """The templates, once for each binary length that a matching passage's size can have, and their key bigrams.
 
     A match has at least ``least`` of a template's bigrams, so it cannot lack all of any ``size - least + 1``
-    of them. A text without the longer word of any of those is therefore no match, and is not cut up.
+    of them. The longest are taken, as they tend to be rare; a text without any is not cut into passages.
     """
     given = small_table(spark, list(templates), "license string, text string")
-    rows, key_words = [], set()
+    rows, key_bigrams = [], set()
     for license_id, bigrams in given.select("license", _bigrams(_words(F.col("text")))).collect():
         if not bigrams:
             raise ValueError(f"A template of {license_id} has fewer than two words")
@@ -93,7 +104,6 @@ def _template_index(
         most = math.floor(len(bigrams) * (2 - threshold) / threshold)
         size_classes = range(least.bit_length(), most.bit_length() + 1)
         rows += [(size_class, least, most, license_id, bigrams) for size_class in size_classes]
-        longer_words = sorted((max(bigram.split(" "), key=len) for bigram in bigrams), key=len)
-        key_words.update(longer_words[least - 1 :])
+        key_bigrams.update(sorted(bigrams, key=len)[least - 1 :])
     size_bytes = sum(len(repr(row).encode()) for row in rows)
-    return broadcast_if_small(small_table(spark, rows, _INDEX_SCHEMA), size_bytes), sorted(key_words)
+    return broadcast_if_small(small_table(spark, rows, _INDEX_SCHEMA), size_bytes), sorted(key_bigrams)
