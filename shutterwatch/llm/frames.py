@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shutterwatch.llm.words import CHUNK_BYTES
 from shutterwatch.session import default_settings, scratch_dir, small_table
 
 MAX_BITMAP_BYTES = 16 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Once a table is stored nothing reads the shuffles behind it again, so their files need not wait for a collection.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Some tables have rows of megabytes; by default Parquet would buffer a hundred before it looks at their size.
@@ -39,8 +41,19 @@ def identified(docs: DataFrame) -> DataFrame:
     return ranked.where(F.col("rank") == 1).select("row.*")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have tasks get about one chunk of text at a time, unless the session sets a batch size of its own.
+
+    A batch is held several times over, in and outside the JVM. The setting stays, as results are lazy.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        # A batch ends with the text that takes it over the limit, which needs room too.
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES * 7 // 8)
+
+
 def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
-    """Only the columns that a task needs, in the types that it expects."""
+    """Only the columns that a task needs, in the types and batches that it expects."""
+    limit_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *more)
 
 

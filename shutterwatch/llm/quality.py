@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shutterwatch.llm import text_statistics as statistics
 from shutterwatch.llm.arrays import list_array, ranges, row_numbers, struct_array
-from shutterwatch.llm.frames import stored
+from shutterwatch.llm.frames import limit_batches, stored
 from shutterwatch.llm.words import Words, chunk_slices, text_chunks
 from shutterwatch.operators.ranking import top_in_groups
 
@@ -65,11 +65,13 @@ def judge_quality(docs: DataFrame, references: Sequence[Reference], limits: Limi
     a ``lang`` that has no reference, and to all texts if there are no references; the distances are then null.
     Every row is judged, whether its id is null or repeated, and other columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     return docs.select("doc_id", _verdict(references, limits).alias("verdict")).select("doc_id", "verdict.*")
 
 
 def drop_low_quality(docs: DataFrame, references: Sequence[Reference], limits: Limits = Limits()) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with all their columns. Nothing is shuffled."""
+    limit_batches(docs.sparkSession)
     return docs.where(_verdict(references, limits)["kept"])
 
 
@@ -87,6 +89,7 @@ def fit_references(
     A null ``lang`` is the language ``""``. Languages with fewer than ``min_documents`` such texts get no
     reference, and neither do those beyond the ``max_languages`` largest, since all references go to every task.
     """
+    limit_batches(docs.sparkSession)
     text = F.col("text").cast("string")
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(""))
     texts = docs.select(lang.alias("lang"), F.xxhash64(text).alias("text_id"), text.alias("text"))
