@@ -181,4 +181,4 @@ def _upsert(log: StoredTable, answers: DataFrame) -> None:
 
 def _append(log: StoredTable, replies: DataFrame) -> None:
     columns = ("request_no", *QUESTION_COLUMNS, "path", "outcome", "body", "entry", "candidates", *_PROVENANCE)
-    log.add_batch(_with_absent(replies, _PROVENANCE).select(*columns), max(log.versions(), default=-1) + 1)
+    log.add_batch(_with_absent(replies, _PROVENANCE).select(*columns), log.next_number())

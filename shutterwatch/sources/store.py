@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,35 +76,26 @@ class StoredTable:
     regroup: bool = True
 
     def versions(self, before: int | None = None) -> dict[int, str]:
-        """The folder of each complete version (numbered below ``before``) that no later one has merged, oldest first.
-
-        Of two tries at one number, one counts.
-        """
-        tries = {}
-        for name in folders.child_names(self.spark, self.path):
-            if name.startswith("version="):
-                tries.setdefault(int(name.removeprefix("version=").partition("-")[0]), []).append(f"{self.path}/{name}")
-        live = {}
-        for number in sorted(tries, reverse=True):
-            if before is None or number < before:
-                complete = [folder for folder in tries[number] if folders.exists(self.spark, f"{folder}/{_MARKER}")]
-                if complete:
-                    before, live[number] = min((self._notes(each).get("since", number), each) for each in complete)
-        return dict(reversed(live.items()))
+        """The folder of each complete version (numbered below ``before``) that none has merged, oldest first."""
+        return dict(sorted(self._newest_first(before)))
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any version (numbered below ``before``) is complete."""
-        return bool(self.versions(before))
+        return any(self._newest_first(before))
 
-    def newest_folder(self) -> str:
-        """The folder of the newest version."""
-        return self._folders()[-1]
+    def next_number(self) -> int:
+        """The number that follows the newest version's."""
+        return next((number + 1 for number, _ in self._newest_first()), 0)
+
+    def newest_folder(self, before: int | None = None) -> str:
+        """The folder of the newest version (numbered below ``before``)."""
+        return self._folders(before, count=1)[0]
 
     @contextmanager
     def new_version(self, number: int | None = None, notes: Mapping[str, Any] | None = None) -> Iterator[str]:
         """Yield an unused folder, and mark it complete if the block ends without an error."""
         if number is None:
-            number = max(self.versions(), default=-1) + 1
+            number = self.next_number()
         folder = f"{self.path}/version={number:09d}-{uuid.uuid4().hex[:8]}"
         yield folder
         folders.write_json(self.spark, f"{folder}/{_MARKER}", notes or {})
@@ -142,7 +134,7 @@ class StoredTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest version (numbered below ``before``)."""
-        return self._scan(self._folders(before)[-1:]).drop("version")
+        return self._scan([self.newest_folder(before)]).drop("version")
 
     def read_all(self, before: int | None = None) -> DataFrame:
         """All versions (numbered below ``before``) together, for tables that grow by appending."""
@@ -196,8 +188,22 @@ class StoredTable:
         scans = [self._scan([folder]).where(F.col(self.folder_per).isin(parts)) for folder, parts in by_folder.items()]
         return reduce(DataFrame.unionByName, scans).drop("version")
 
-    def _folders(self, before: int | None = None) -> list[str]:
-        found = list(self.versions(before).values())
+    def _newest_first(self, before: int | None = None) -> Iterator[tuple[int, str]]:
+        """The folder is listed once, and only the markers of versions that count are opened."""
+        tries = {}
+        for name in folders.child_names(self.spark, self.path):
+            if name.startswith("version="):
+                tries.setdefault(int(name.removeprefix("version=").partition("-")[0]), []).append(f"{self.path}/{name}")
+        for number in sorted(tries, reverse=True):
+            if before is None or number < before:
+                complete = [folder for folder in tries[number] if folders.exists(self.spark, f"{folder}/{_MARKER}")]
+                if complete:
+                    # Of several tries at one number, the one that merges most versions counts.
+                    before, folder = min((self._notes(each).get("since", number), each) for each in complete)
+                    yield number, folder
+
+    def _folders(self, before: int | None = None, count: int | None = None) -> list[str]:
+        found = [folder for _, folder in sorted(islice(self._newest_first(before), count))]
         if not found:
             raise FileNotFoundError(f"Nothing has been stored at {self.path}")
         return found
