@@ -20,7 +20,8 @@ from shutterwatch.llm.words import is_among, string_array, text_bytes
 # A full memory is cut back to its older half, where the frequent words are.
 MEMORY_BYTES = 32 << 20
 
-_BYTES_PER_CALL = 1 << 16
+# Small calls keep the library's per-word results in the processor's cache.
+_BYTES_PER_CALL = 1 << 11
 _VISIBLE_ASCII = bytes(range(0x21, 0x7F))
 _TRIAL_TEXT = "One of the  words, isn't it?\n\nIn 2024 \n l'été (é è) cost $3.50 !\n  New York  12 34 \n"
 
