@@ -42,11 +42,6 @@ def chosen_places(
     return places
 
 
-def city_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw places, once for each ``city`` that they lie in."""
-    return places_by_city(read_table(spark, data_dir, "places"), read_table(spark, data_dir, "city_boxes"))
-
-
 def captured_answers(store: Store, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The provider's entries, and its search answers. The newest stored answer to a question comes before all."""
     details, searches = (given_or_empty(store, data_dir, name) for name in ("poi_details", "poi_searches"))
@@ -98,7 +93,8 @@ def all_labels(store: Store, data_dir: str) -> DataFrame:
     stored, pair = table.read_all(), ["city", "place_id"]
     added, everywhere = (stored.where(F.col("origin") == origin) for origin in (NEW, EVERYWHERE))
     if not everywhere.isEmpty():
-        unfiled = city_places(store.spark, data_dir).select("city", "id").toDF(*pair).join(added, pair, "left_anti")
+        places, boxes = (read_table(store.spark, data_dir, name) for name in ("places", "city_boxes"))
+        unfiled = places_by_city(places, boxes).select("city", "id").toDF(*pair).join(added, pair, "left_anti")
         added = added.unionByName(unfiled.join(everywhere.drop("city"), "place_id"))
     return checkpoint.unionByName(added.select(*checkpoint.columns))
 

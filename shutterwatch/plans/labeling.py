@@ -17,7 +17,7 @@ from shutterwatch.operators.joins import lookup
 from shutterwatch.operators.matching import label_from_entries, label_from_searches, match_keys
 from shutterwatch.operators.work_queue import work_queue, workload
 from shutterwatch.plans import inputs
-from shutterwatch.plans.inputs import all_labels, captured_answers, chosen_places, city_places, label_table
+from shutterwatch.plans.inputs import all_labels, captured_answers, chosen_places, label_table
 from shutterwatch.plans.training_data import store_training_set
 from shutterwatch.session import materialize
 from shutterwatch.sources.answer_files import search_text
@@ -81,7 +81,7 @@ def label_places_resume(spark: SparkSession, data_dir: str, *, out_dir: str | No
     """Finish a stopped labelling run: keep what ``place_labels`` holds and label each city's other places."""
     store = Store(spark, out_dir)
     _load_checkpoint(store, data_dir)
-    stored = _complete_cities(store, data_dir, city_places(spark, data_dir))
+    stored = _complete_cities(store, data_dir, _city_places(spark, data_dir))
     earliest = F.min_by(F.struct("label", "match_status", "match_score", "origin"), "label_id")
     return stored.groupBy(*_PAIR).agg(earliest.alias("earliest")).select(*_PAIR, "earliest.*")
 
@@ -138,12 +138,12 @@ def search_cache_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labeling_work_queue(spark: SparkSession, data_dir: str, *, start: int = 0, limit: int | None = None) -> DataFrame:
     """Order each city's places for labelling, cheap id lookups first, in batches of 50."""
-    return work_queue(city_places(spark, data_dir), ["city"], start, limit)
+    return work_queue(_city_places(spark, data_dir), ["city"], start, limit)
 
 
 def labeling_workload(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Show per city how far labelling has come and how many provider calls are still needed."""
-    counts = workload(city_places(spark, data_dir), all_labels(Store(spark, out_dir), data_dir))
+    counts = workload(_city_places(spark, data_dir), all_labels(Store(spark, out_dir), data_dir))
     return read_table(spark, data_dir, "city_boxes").select("city").join(counts, "city", "left").fillna(0)
 
 
@@ -177,7 +177,7 @@ def city_label_summary(spark: SparkSession, data_dir: str, *, out_dir: str | Non
         *[F.sum(value).alias(name) for name, value in tallies.items()],
         *[F.count_if(F.col("match_status") == f"{route}_match").alias(route) for route in ("direct", "search")],
     )
-    places = city_places(spark, data_dir).select("city", "id", F.lit(1).alias("in_city"))
+    places = _city_places(spark, data_dir).select("city", "id", F.lit(1).alias("in_city"))
     merged = {name: F.sum(F.col(name) * F.col("in_city")) for name in ("n_merged", *tallies, "direct", "search")}
     ratios = {"closure_rate": "n_closed", "direct_share": "direct", "search_share": "search"}
     cities = places.join(per_place, ["city", "id"], "full").groupBy("city")
@@ -192,6 +192,10 @@ def city_label_summary(spark: SparkSession, data_dir: str, *, out_dir: str | Non
     return summary
 
 
+def _city_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    return places_by_city(read_table(spark, data_dir, "places"), read_table(spark, data_dir, "city_boxes"))
+
+
 def _load_checkpoint(store: Store, data_dir: str) -> DataFrame:
     """Bring the rows of ``place_labels`` into the stored label table, and return them."""
     checkpoint = inputs.given_or_empty(store, data_dir, "place_labels")
