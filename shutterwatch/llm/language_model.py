@@ -3,8 +3,9 @@
 Tokens are the runs of anything but ASCII white space, with A-Z lower-cased, and one end per text.
 The vocabulary is the exact count of every training token and stays a table. The network works on
 a bounded alphabet: the most frequent tokens are symbols of their own, and each other token shares
-one with the tokens of about its frequency and takes its count's part of that symbol's probability.
-Probabilities thus sum to one over the whole vocabulary and a single unknown token.
+one with the tokens that end like it and takes its count's part of that symbol's probability. An ending
+tells much about a word's language, its part of speech and its place in a sentence. Probabilities sum
+to one over the whole vocabulary and a single unknown token.
 
 Texts are kept in blocks of a few megabytes, each with its own list of distinct tokens. Only those
 lists meet the vocabulary in a shuffle, so a frequent token is one row per block.
@@ -35,6 +36,7 @@ UNIGRAM_SMOOTHING = 0.1
 _END = ""
 # Unknown tokens and tokens seen once share the first symbol, each kind with half its probability.
 _RARE = 0
+_OTHER_ENDING = 1
 _TEXTS_SCHEMA = "block long, doc_ids array<long>, training array<boolean>, lengths array<long>, bits long, codes binary"
 _SCORE_SCHEMA = """doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,
     base_score double, score double"""
@@ -43,7 +45,8 @@ _SCORE_SCHEMA = """doc_id long, held_out boolean, n_tokens long, n_known long, t
 class Settings(NamedTuple):
     """The network's size, and in how many rounds of averaging it passes once over all training tokens."""
 
-    own_symbols: int = 500
+    own_symbols: int = 128
+    ending_symbols: int = 384
     context_size: int = 2
     dimensions: int = 16
     rounds: int = 3
@@ -69,7 +72,7 @@ def fit_and_score(
     the partitioning; all other columns are exact. Without training documents all scores are 0.
     """
     blocks = _blocks(docs, training)
-    vocabulary = _vocabulary(blocks, settings.own_symbols)
+    vocabulary = _vocabulary(blocks, settings)
     totals = vocabulary.groupBy("symbol").agg(F.sum("count").alias("tokens"), F.count("*").alias("distinct")).collect()
     symbol_counts = np.zeros(1 + max((row.symbol for row in totals), default=_RARE), np.int64)
     symbol_counts[[row.symbol for row in totals]] = [row.tokens for row in totals]
@@ -120,16 +123,28 @@ def _one_list(items: pa.Array | np.ndarray) -> pa.ListArray:
     return list_array(np.array([len(items)]), items)
 
 
-def _vocabulary(blocks: DataFrame, own_symbols: int) -> DataFrame:
-    """Tokens whose counts have the same binary length share a symbol; after those come the most frequent tokens."""
+def _vocabulary(blocks: DataFrame, settings: Settings) -> DataFrame:
+    """After the two symbols for the rest come the most frequent tokens, then the most frequent endings of the others.
+
+    A token's ending is its last two characters, or three if it ends in punctuation.
+    """
     in_blocks = blocks.select(F.inline(F.arrays_zip("tokens", "counts"))).toDF("token", "count")
     counts = stored(in_blocks.where(F.col("count") > 0).groupBy("token").agg(F.sum("count").alias("count")))
-    frequent = counts.where(F.col("count") > 1).orderBy(F.desc("count"), "token").limit(own_symbols).collect()
-    shared_symbol = F.length(F.bin("count")) - 1
-    first_own = 1 + (counts.agg(F.max(shared_symbol)).first()[0] or _RARE)
-    numbered = [(row.token, symbol) for symbol, row in enumerate(frequent, first_own)]
-    own = F.broadcast(small_table(blocks.sparkSession, numbered, "token string, symbol int"))
-    return counts.join(own, "token", "left").withColumn("symbol", F.coalesce("symbol", shared_symbol))
+    is_repeated, first_own = F.col("count") > 1, _OTHER_ENDING + 1
+    own = _most_frequent(counts.where(is_repeated), "token", settings.own_symbols, first_own)
+    ending = F.right("token", 2 + F.right("token", F.lit(1)).rlike(r"\p{P}").cast("int"))
+    tokens = counts.join(own, "token", "left").withColumn("ending", ending)
+    by_ending = tokens.where(is_repeated & F.isnull("of_token")).groupBy("ending").agg(F.sum("count").alias("count"))
+    endings = _most_frequent(by_ending, "ending", settings.ending_symbols, first_own + settings.own_symbols)
+    symbol = F.when(is_repeated, F.coalesce("of_token", "of_ending", F.lit(_OTHER_ENDING))).otherwise(_RARE)
+    return tokens.join(endings, "ending", "left").select("token", "count", symbol.alias("symbol"))
+
+
+def _most_frequent(counts: DataFrame, key: str, how_many: int, first_symbol: int) -> DataFrame:
+    """The values of ``key`` with the highest counts, for broadcast, and their symbols as ``of_<key>``."""
+    leading = counts.orderBy(F.desc("count"), key).limit(how_many).collect()
+    numbered = [(row[key], symbol) for symbol, row in enumerate(leading, first_symbol)]
+    return F.broadcast(small_table(counts.sparkSession, numbered, f"{key} string, of_{key} int"))
 
 
 def _encode(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -202,7 +217,7 @@ def _scores(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     smoothed_total = n_training + UNIGRAM_SMOOTHING * (n_distinct + 1)
     unknown_count = max(1, symbol_counts[_RARE])
     symbol_totals = symbol_counts + unknown_count * (np.arange(len(symbol_counts)) == _RARE)
-    # A frequency band without tokens must not take any of the probability.
+    # A symbol without tokens must not take any of the probability.
     network = network._replace(biases=np.where(symbol_totals > 0, network.biases, -np.inf))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -83,6 +83,29 @@ def test_word_order_is_learnt_across_partitions(spark):
     assert scores[2][0] < scores[2][1]
 
 
+def test_agreement_is_learnt_among_words_that_have_no_symbol_of_their_own(spark):
+    source = random.Random(2)
+
+    def words(endings):
+        return " ".join(f"w{source.randrange(2000)}{ending}" for ending in endings)
+
+    corpus = documents(spark, {n: words([("os", "en", "ée")[n % 3]] * 99) for n in range(3000)})
+    model, _ = language_model.fit_and_score(corpus, F.lit(True), language_model.Settings(own_symbols=1))
+    probes = documents(spark, {1: words(["ée"] * 99), 2: words(["os", "en", "ée"] * 33)})
+    scores = keyed(language_model.score_documents(probes, model), "doc_id", "score", "base_score")
+    assert scores[1][0] - scores[1][1] > 0.8 * 99 * np.log10(3)
+    assert scores[2][0] < scores[2][1]
+
+
+def test_tokens_share_symbols_by_their_endings(spark):
+    text = "the " * 9 + "going doing " * 4 + "going. doing. " * 3 + "asked fixes " * 2 + "singing"
+    settings = language_model.Settings(own_symbols=1, ending_symbols=2, rounds=0)
+    model, _ = language_model.fit_and_score(documents(spark, {1: text}), F.lit(True), settings)
+    symbols = [["singing", ""], ["asked", "fixes"], ["the"], ["going", "doing"], ["going.", "doing."]]
+    expected = {token: symbol for symbol, tokens in enumerate(symbols) for token in tokens}
+    assert keyed(model.vocabulary, "token", "symbol") == expected
+
+
 def test_odd_rows_in_many_blocks(spark, monkeypatch):
     monkeypatch.setattr("shutterwatch.llm.words.CHUNK_BYTES", 300)
     texts = dict(enumerate([prose(1, 200_000), *ODD_TEXTS * 4, *(prose(n, 30) for n in range(40))], start=-9))
