@@ -133,7 +133,7 @@ def _vocabulary(blocks: DataFrame, settings: Settings) -> DataFrame:
     is_repeated, first_own = F.col("count") > 1, _OTHER_ENDING + 1
     own = _most_frequent(counts.where(is_repeated), "token", settings.own_symbols, first_own)
     ending = F.right("token", 2 + F.right("token", F.lit(1)).rlike(r"\p{P}").cast("int"))
-    tokens = counts.join(own, "token", "left").withColumn("ending", ending)
+    tokens = counts.join(own, "token", "left").withColumn("ending", F.when(is_repeated, ending))
     by_ending = tokens.where(is_repeated & F.isnull("of_token")).groupBy("ending").agg(F.sum("count").alias("count"))
     endings = _most_frequent(by_ending, "ending", settings.ending_symbols, first_own + settings.own_symbols)
     symbol = F.when(is_repeated, F.coalesce("of_token", "of_ending", F.lit(_OTHER_ENDING))).otherwise(_RARE)

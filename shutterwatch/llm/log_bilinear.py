@@ -9,6 +9,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
 from shutterwatch.llm.arrays import logistic
 
@@ -48,22 +49,29 @@ class LogBilinear(NamedTuple):
         return LogBilinear(*(piece.reshape(part.shape) for piece, part in zip(pieces, self)))
 
     def log_probabilities(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each symbol's probability after its context, normalised over all symbols."""
+        """The natural logarithm of each symbol's probability after its context, normalised over all symbols.
+
+        A score is one term for the context's first symbol plus one for its others. So the normalisers of all
+        their combinations are one product of two matrices of exponentials, and no token needs a softmax of its own.
+        """
+        nearest, others = contexts[:, 0], contexts[:, 1:]
         kinds = np.zeros(len(symbols), np.int64)
-        for column in contexts.T:
-            distinct, kinds = np.unique(kinds * len(self.contexts) + column, return_inverse=True)
-        examples = np.empty(len(distinct), np.int64)
+        for column in others.T:
+            kinds, _ = pd.factorize(kinds * len(self.contexts) + column)
+        examples = np.empty(kinds.max(initial=-1) + 1, np.int64)
         examples[kinds] = np.arange(len(kinds))
-        order = np.argsort(kinds)
-        batches = np.split(order, np.searchsorted(kinds[order], np.arange(_BATCH, len(distinct), _BATCH)))
-
-        result = np.empty(len(symbols))
-        for first, places in zip(range(0, len(distinct), _BATCH), batches):
-            predicted = self._embed(contexts[examples[first : first + _BATCH]]) @ self.mapping
-            scores = predicted @ self.targets.T + self.biases
-            scores -= scores.max(axis=1, keepdims=True)
-            rows = kinds[places] - first
-            result[places] = scores[rows, symbols[places]] - np.log(np.exp(scores).sum(axis=1))[rows]
+        order = np.argsort(kinds // _BATCH, kind="stable")
+        batches = np.split(order, np.cumsum(np.bincount(kinds // _BATCH)))
+
+        for_nearest, for_others = np.split(self.mapping, [self.mapping.shape[1]])
+        by_nearest = _below_maximum(self.contexts @ for_nearest @ self.targets.T)
+        result, factors = np.empty(len(symbols)), np.exp(by_nearest).T
+        for first, places in zip(range(0, len(examples), _BATCH), batches):
+            predicted = self._embed(others[examples[first : first + _BATCH]]) @ for_others
+            by_others = _below_maximum(predicted @ self.targets.T + self.biases)
+            normalisers = np.log(np.exp(by_others) @ factors)
+            kind, before, symbol = kinds[places] - first, nearest[places], symbols[places]
+            result[places] = by_others[kind, symbol] + by_nearest[before, symbol] - normalisers[kind, before]
         return result
 
     def noise_contrast_gradient(
@@ -111,6 +119,11 @@ class Trainer:
         self.n_examples += len(symbols)
 
 
+def _below_maximum(scores: np.ndarray) -> np.ndarray:
+    """Each row less its greatest value, in double precision, so that exponentials neither overflow nor vanish."""
+    return scores.astype(np.float64) - scores.max(axis=1, keepdims=True)
+
+
 def _sum_rows(rows: np.ndarray, values: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
     total = np.zeros(shape, values.dtype)
     np.add.at(total.ravel(), (rows[:, None] * shape[1] + np.arange(shape[1])).ravel(), values.ravel())

@@ -56,6 +56,17 @@ def test_the_network_is_normalised_after_every_context():
     assert probabilities.reshape(-1, 4).sum(axis=1) == pytest.approx(1, abs=1e-5)
 
 
+@pytest.mark.parametrize("context_size", [1, 2, 3])
+def test_the_factored_normaliser_equals_a_softmax_per_token(context_size):
+    model = LogBilinear.initial(np.full(50, 0.02), context_size, 4, seed=3)
+    model = model.with_values(10 * model.flat())
+    source = np.random.default_rng(4)
+    contexts, symbols = source.integers(0, 51, (5000, context_size)), source.integers(0, 50, 5000)
+    scores = model.contexts[contexts].reshape(5000, -1) @ model.mapping @ model.targets.T + model.biases
+    expected = scores[range(5000), symbols] - np.logaddexp.reduce(scores.astype(float), axis=1)
+    assert model.log_probabilities(contexts, symbols) == pytest.approx(expected, abs=1e-4)
+
+
 def test_the_probabilities_of_all_texts_sum_to_one(spark):
     texts = dict(enumerate(["", "", "a"] * 40 + ["b"] * 20 + ["c"] * 17 + ["d", "e"]))
     # Without training rounds the network ignores the context, so texts follow a geometric series.
