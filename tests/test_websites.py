@@ -15,7 +15,7 @@ from shutterwatch.plans.inputs import URL_CACHE
 from shutterwatch.sources import web
 from shutterwatch.sources.store import Store
 from shutterwatch.sources.url_cache import read_cache_json, write_cache_json
-from shutterwatch.sources.web import Response
+from shutterwatch.sources.web import Outcome, Response
 from tests.support import files_under, keyed, place, records, run_sql, stopped_while_writing, utc, write_rows
 
 
@@ -105,7 +105,7 @@ def test_probe_speaks_http_and_follows_redirects(monkeypatch):
         return SimpleNamespace(sendall=requests.append, makefile=lambda _: stream, **ignored)
 
     monkeypatch.setattr(socket, "create_connection", connect)
-    assert web.probe("http://a.example/café menu?x=%20#top") == (404, None)
+    assert web.probe(web.probe("http://a.example/café menu?x=%20#top").location) == Outcome(404)
     assert connections == [(("a.example", 80), 5.0), (("b.example", 81), 5.0)]
     assert [request.split(b" HTTP")[0] for request in requests] == [b"HEAD /caf%C3%A9%20menu?x=%20", b"HEAD /new"]
 
@@ -124,13 +124,39 @@ def test_probe_names_its_failures(error, name):
     def fail(*_):
         raise error
 
-    assert web.probe("https://a.example", fail) == (None, name)
+    assert web.probe("https://a.example", fail) == Outcome(failure=name)
 
 
-def test_probe_gives_up_on_loops_and_odd_addresses():
-    assert web.probe("https://a.example", lambda *_: Response(302, {"location": "/again"})) == (None, "redirects")
+def test_redirects_are_followed_up_to_a_limit(spark):
+    def transport(method, url, headers, timeout):
+        left = int(url.rpartition("/")[2])
+        return Response(302, {"location": f"/{left - 1}"}) if left else Response(200)
+
+    expected = {0: (200, None), 2: (200, None), 3: (None, "redirects"), -1: (None, "redirects")}
+    urls = spark.createDataFrame([(f"https://a.example/{left}",) for left in [*expected, 2]], "url string")
+    probes = keyed(web.probe_urls(urls, transport, host_pause_s=0, max_redirects=2), "url", "http_status", "failure")
+    assert probes == {f"https://a.example/{left}": outcome for left, outcome in expected.items()}
+
+
+def test_a_host_that_many_sites_redirect_to_is_spared(spark, tmp_path):
+    def transport(method, url, headers, timeout):
+        if "platform" not in url:
+            return Response(301, {"location": f"https://platform.example/{int(url.rpartition('/')[2]) % 12}"})
+        with open(f"{tmp_path}/calls", "a") as calls:
+            calls.write(f"{time.monotonic()}\n")
+        return Response(404 if url.endswith("/0") else 200)
+
+    expected = {f"https://shop{n}.example/{n}": 200 if n % 12 else 404 for n in range(36)}
+    urls = spark.createDataFrame([(url,) for url in expected], "url string")
+    assert keyed(web.probe_urls(urls, transport, host_pause_s=0.05), "url", "http_status") == expected
+    calls = sorted(map(float, (tmp_path / "calls").read_text().split()))
+    assert len(calls) == 12
+    assert all(later - earlier >= 0.05 for earlier, later in zip(calls, calls[web.HOST_CONNECTIONS :]))
+
+
+def test_probe_gives_up_on_odd_addresses():
     for url in ("httpx://a.example", "http://", "http://a.example:port", "file:///etc/hosts"):
-        assert web.probe(url) == (None, "invalid")
+        assert web.probe(url) == Outcome(failure="invalid")
 
 
 def test_live_probes_continue_the_log_and_reach_the_cache(spark, tables, sites, out_dir):
