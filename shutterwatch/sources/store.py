@@ -115,7 +115,8 @@ class StoredTable:
         """Store a stream's batch under its number, so that a repeated batch counts once, and return it as stored.
 
         Every four batches are merged into one version, every four of those again, and so on; with ``keys``
-        only the newest row of each is kept. A reader of a million batches thus opens at most thirty versions.
+        only the newest row of each is kept, in the order of the keys. A reader of a million batches thus opens
+        at most thirty versions, and one that asks for a range of keys skips most of each.
         """
         batch = self.write(rows, number)
         span = 1
@@ -124,8 +125,8 @@ class StoredTable:
         if span > 1:
             since = number + 1 - span
             recent = self._scan([folder for own, folder in self.versions(number + 1).items() if own >= since])
-            merged = _newest_rows(recent, keys) if keys else recent.drop("version")
-            self.add(merged.hint("rebalance"), number, since=since)
+            merged = _newest_rows(recent, keys).sort(*keys) if keys else recent.drop("version").hint("rebalance")
+            self.add(merged, number, since=since)
         return batch
 
     def write(self, rows: DataFrame, number: int | None = None, parts: Sequence[str] = ()) -> DataFrame:

@@ -30,7 +30,7 @@ def stream_label_progress(
         changed = places.add_batch(batch, number, _PLACE)
         entries = _contributions(changed, 1)
         if summary.exists(before=number):
-            superseded = places.read_all(before=number).join(changed, _PLACE, "left_semi").groupBy(*_PLACE)
+            superseded = _of_same_places(places.read_all(before=number), changed).groupBy(*_PLACE)
             previous = superseded.agg(F.max_by("label", "n_rows").alias("label"), F.max("n_rows").alias("n_rows"))
             so_far = summary.read(before=number).drop("closure_rate")
             entries = entries.unionByName(_contributions(previous, -1)).unionByName(so_far)
@@ -41,6 +41,14 @@ def stream_label_progress(
     return summary.read()
 
 
+def _of_same_places(earlier: DataFrame, changed: DataFrame) -> DataFrame:
+    """A run works through one city at a time, so the batch's range of keys lets the scan skip the other cities."""
+    bounds = changed.agg(*[F.array(F.min(key), F.max(key)) for key in _PLACE]).first()
+    for key, (least, greatest) in zip(_PLACE, bounds):
+        earlier = earlier.where(F.col(key).between(least, greatest))
+    return earlier.join(changed, _PLACE, "left_semi")
+
+
 def _contributions(places: DataFrame, sign: int) -> DataFrame:
     counts = {"n_places": F.lit(1), **label_flags(F.col("label")), "n_repeats": F.col("n_rows") - 1}
     return places.select("city", *[(sign * count).alias(name) for name, count in counts.items()])

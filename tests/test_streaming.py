@@ -11,7 +11,7 @@ from shutterwatch.plans.inputs import feature_rows
 from shutterwatch.plans.training import load_model
 from shutterwatch.sources.store import Store
 from shutterwatch.streaming import arrivals, final_tables_sql, places, probes, progress
-from tests.support import assert_matches_sql, keyed, stopped_while_writing, write_rows
+from tests.support import assert_matches_sql, final_plan, keyed, stopped_while_writing, write_rows
 
 # The input table, the table at whose write the job is stopped, and the final result.
 STREAMS = {
@@ -56,6 +56,21 @@ def test_a_backlog_is_taken_in_bounded_batches(spark, awkward_dir, out_dir, tmp_
     assert list(Store(spark, out_dir).table("label_progress_places").versions()) == [3, 4, 5]
 
 
+def test_a_batch_reads_only_its_own_range_of_earlier_places(spark, out_dir, session_settings):
+    session_settings({"spark.sql.maxMetadataStringLength": "10000"})
+    table = Store(spark, out_dir).table("places")
+    rows = spark.range(40).selectExpr("concat('c', id % 5) AS city", "concat('p', id) AS place_id", "id")
+    for number in range(4):
+        table.add_batch(rows.where(f"id % 4 = {number}"), number, ["city", "place_id"])
+    stored = pq.read_table(table.newest_folder())["city"].to_pylist()
+    assert len(stored) == 40 and stored == sorted(stored)
+
+    found = progress._of_same_places(table.read_all(), rows.where("id IN (12, 22)"))
+    assert "GreaterThanOrEqual(city,c2), LessThanOrEqual(city,c2)" in final_plan(found)
+    assert keyed(found, "place_id", "city") == {"p12": "c2", "p22": "c2"}
+    assert progress._of_same_places(table.read_all(), rows.limit(0)).isEmpty()
+
+
 def test_a_stored_table_is_replayed_in_several_batches(spark, awkward_dir, out_dir):
     probes.stream_url_liveness(spark, awkward_dir, out_dir=out_dir)
     assert list(Store(spark, out_dir).table("url_liveness").versions()) == [0, 1, 2]
