@@ -7,6 +7,7 @@ are the ids of its words, end to end, and each worker process remembers the word
 from __future__ import annotations
 
 import os
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,8 @@ MEMORY_BYTES = 32 << 20
 # Small calls keep the library's per-word results in the processor's cache.
 _BYTES_PER_CALL = 1 << 11
 _VISIBLE_ASCII = bytes(range(0x21, 0x7F))
-_TRIAL_TEXT = "One of the  words, isn't it?\n\nIn 2024 \n l'été (é è) cost $3.50 !\n  New York  12 34 \n"
+_LETTERS = string.ascii_letters.encode()
+_TRIAL_TEXT = "One of the  words, isn't it? So.\n\nIn 2024 \n l'été (é è) cost $3.50 !\n  New York  12 34 \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -47,6 +49,8 @@ class TextEncoder:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # Without special tokens a post-processor changes no id, but it would still run for every word.
+        tokenizer.post_processor = None
         self.end_id = end_id
         self.largest_id = max(end_id, *tokenizer.get_vocab().values())
         trial = pa.array([_TRIAL_TEXT])
@@ -89,12 +93,14 @@ def _split(texts: pa.Array, by_word: bool) -> tuple[pa.Array, np.ndarray]:
 
     A cut is made before white space that follows a visible ASCII character, and before a space that
     precedes one. Elsewhere a neighbour could be Unicode white space, which may share a token with it.
+    A comma or full stop is cut from the letter before it, so that it does not make a known word a new one.
     """
     data, offsets = text_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     if by_word:
         visible = is_among(data, _VISIBLE_ASCII)
         is_cut[1:-1] = visible[:-1] & is_among(data[1:], b" \n")
+        is_cut[1:-1] |= is_among(data[:-1], _LETTERS) & is_among(data[1:], b",.")
         is_cut[:-2] |= (data[:-1] == ord(" ")) & visible[1:]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
