@@ -23,7 +23,7 @@ from shutterwatch.operators.ranking import rank_all
 
 CAPACITY = 2048
 N_GROUPS = 256
-SMALL_SHARES = (1 / 5, 1 / 4, 1 / 3)
+SMALL_SHARES = (1 / 5, 1 / 4, 1 / 3, 2 / 5)
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
