@@ -57,9 +57,13 @@ def struct_array(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def logistic(log_odds: np.ndarray) -> np.ndarray:
-    """Log-odds as probabilities, without overflow at either end."""
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)
+def logistic(log_odds: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """Log-odds as probabilities, without overflow at either end. ``out`` may be the log-odds themselves."""
+    out = np.multiply(log_odds, 0.5, out=out)
+    np.tanh(out, out=out)
+    out *= 0.5
+    out += 0.5
+    return out
 
 
 def mix(values: np.ndarray) -> np.ndarray:

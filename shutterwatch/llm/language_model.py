@@ -14,7 +14,7 @@ lists meet the vocabulary in a shuffle, so a frequent token is one row per block
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shutterwatch.llm.arrays import list_array, offsets_of, ranges
+from shutterwatch.llm.arrays import list_array, offsets_of
 from shutterwatch.llm.bit_packing import bits_for, pack_ids, unpack_ids
 from shutterwatch.llm.frames import id_and_text, identified, stored
 from shutterwatch.llm.log_bilinear import LogBilinear, Trainer
@@ -164,22 +164,32 @@ def _encode(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 class _Block:
-    """One encoded block, with a count and a symbol for every token of its documents."""
+    """One encoded block, with a symbol for every token of its documents."""
 
     def __init__(self, row: pa.RecordBatch):
         self.doc_ids, self.training, self.lengths = (
             row[name].flatten().to_numpy(zero_copy_only=False) for name in ("doc_ids", "training", "lengths")
         )
-        codes = unpack_ids(row["codes"][0].as_buffer(), row["bits"][0].as_py())[: self.lengths.sum()]
-        self.counts, self.symbols = (
-            np.frombuffer(row[name][0].as_buffer(), np.int64)[codes] for name in ("counts", "symbols")
-        )
+        self._row = row
+        self._codes = unpack_ids(row["codes"][0].as_buffer(), row["bits"][0].as_py())[: self.lengths.sum()]
+        self.symbols = self._per_token("symbols")
+
+    @cached_property
+    def counts(self) -> np.ndarray:
+        """How often training has seen each token."""
+        return self._per_token("counts")
 
-    def contexts(self, network: LogBilinear, places: np.ndarray) -> np.ndarray:
+    def contexts(self, network: LogBilinear, places: np.ndarray | slice = slice(None)) -> np.ndarray:
         """The symbols before each of these tokens, nearest first, within the token's own document."""
-        back = np.arange(1, network.context_size + 1)
-        is_in_text = ranges(0, self.lengths)[places, None] >= back
-        return np.where(is_in_text, self.symbols.take(places[:, None] - back, mode="clip"), len(network.biases))
+        earlier, columns = self.symbols, []
+        for _ in range(network.context_size):
+            earlier = np.roll(earlier, 1)
+            earlier[offsets_of(self.lengths)[:-1]] = len(network.biases)
+            columns.append(earlier[places])
+        return np.column_stack(columns)
+
+    def _per_token(self, name: str) -> np.ndarray:
+        return np.frombuffer(self._row[name][0].as_buffer(), np.int64).take(self._codes)
 
 
 def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
@@ -223,7 +233,7 @@ def _scores(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _each_block(batches):
             per_document = partial(np.add.reduceat, indices=offsets_of(block.lengths)[:-1])
-            of_symbol = network.log_probabilities(block.contexts(network, np.arange(len(block.symbols))), block.symbols)
+            of_symbol = network.log_probabilities(block.contexts(network), block.symbols)
             within_symbol = np.where(block.counts > 0, block.counts, unknown_count) / symbol_totals[block.symbols]
             yield pa.record_batch(
                 {

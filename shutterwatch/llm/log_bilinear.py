@@ -6,6 +6,7 @@ target vector, plus that symbol's bias, is the symbol's log-probability up to a
 
 from __future__ import annotations
 
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -79,18 +80,22 @@ class LogBilinear(NamedTuple):
     ) -> LogBilinear:
         """The gradient of the loss for telling each true symbol from the ``noise`` symbols, which the batch shares."""
         offsets = self.biases - np.log(len(noise) * noise_shares, dtype=self.biases.dtype)
-        embedded = self._embed(contexts)
-        predicted, true_targets, noise_targets = embedded @ self.mapping, self.targets[symbols], self.targets[noise]
+        embedded, scored = self._embed(contexts), np.concatenate([symbols, noise])
+        predicted, targets = embedded @ self.mapping, self.targets.take(scored, axis=0)
+        true_targets, noise_targets = targets[: len(symbols)], targets[len(symbols) :]
         true_errors = logistic(np.einsum("ij,ij->i", predicted, true_targets) + offsets[symbols]) - 1
-        noise_errors = logistic(predicted @ noise_targets.T + offsets[noise])
-        predicted_errors = true_errors[:, None] * true_targets + noise_errors @ noise_targets
-        scored = np.concatenate([symbols, noise])
-        target_errors = np.vstack([true_errors[:, None] * predicted, noise_errors.T @ predicted])
+        # One row for each noise symbol, since NumPy is faster on few long rows than on many short ones.
+        noise_errors = noise_targets @ predicted.T
+        noise_errors += offsets[noise, None]
+        logistic(noise_errors, out=noise_errors)
+        weights = true_errors.repeat(predicted.shape[1]).reshape(predicted.shape)
+        predicted_errors = weights * true_targets + noise_errors.T @ noise_targets
+        target_errors = np.concatenate([weights * predicted, noise_errors @ predicted])
         return LogBilinear(
-            _sum_rows(contexts.ravel(), predicted_errors @ self.mapping.T, self.contexts.shape),
+            _sum_rows(contexts.ravel(), predicted_errors @ self.mapping.T.copy(), self.contexts.shape),
             embedded.T @ predicted_errors,
             _sum_rows(scored, target_errors, self.targets.shape),
-            np.bincount(scored, np.concatenate([true_errors, noise_errors.sum(axis=0)]), len(self.biases)),
+            np.bincount(scored, np.concatenate([true_errors, noise_errors.sum(axis=1)]), len(self.biases)),
         )
 
     def _embed(self, contexts: np.ndarray) -> np.ndarray:
@@ -110,8 +115,9 @@ class Trainer:
         """Pass once over the examples, in random order."""
         order, firsts = random.permutation(len(symbols)), range(0, len(symbols), _BATCH)
         noises = random.choice(len(self._noise_shares), (len(firsts), _NOISE_SAMPLES), p=self._noise_shares)
+        contexts, symbols = contexts.take(order, axis=0), symbols[order]
         for first, noise in zip(firsts, noises):
-            batch = order[first : first + _BATCH]
+            batch = slice(first, first + _BATCH)
             gradient = self.model.noise_contrast_gradient(contexts[batch], symbols[batch], noise, self._noise_shares)
             for part, slope, squares in zip(self.model, gradient, self._squares):
                 squares += slope**2
@@ -125,6 +131,15 @@ def _below_maximum(scores: np.ndarray) -> np.ndarray:
 
 
 def _sum_rows(rows: np.ndarray, values: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """A matrix of this shape to whose ``rows`` the values are added, one row's worth after another."""
     total = np.zeros(shape, values.dtype)
-    np.add.at(total.ravel(), (rows[:, None] * shape[1] + np.arange(shape[1])).ravel(), values.ravel())
+    # Scattered additions cost by their number, and a complex one adds two neighbouring values at once.
+    unit = values.dtype if shape[1] % 2 else np.result_type(values, 1j)
+    cells = total.view(unit)
+    np.add.at(cells.ravel(), _cell_numbers(*cells.shape).take(rows, axis=0).ravel(), values.ravel().view(unit))
     return total
+
+
+@cache
+def _cell_numbers(n_rows: int, n_columns: int) -> np.ndarray:
+    return np.arange(n_rows * n_columns).reshape(n_rows, n_columns)

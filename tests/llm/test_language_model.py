@@ -33,8 +33,9 @@ def test_the_job_counts_exactly_and_beats_the_unigram_model_on_held_out_texts(sp
     assert rows[rows.held_out].score.sum() > rows[rows.held_out].base_score.sum()
 
 
-def test_the_gradient_matches_finite_differences():
-    model = LogBilinear(*(5 * part.astype(float) for part in LogBilinear.initial(SHARES, 2, 3, seed=1)))
+@pytest.mark.parametrize("dimensions", [3, 4])
+def test_the_gradient_matches_finite_differences(dimensions):
+    model = LogBilinear(*(5 * part.astype(float) for part in LogBilinear.initial(SHARES, 2, dimensions, seed=1)))
     contexts, symbols, noise = np.array([[0, 4], [1, 1], [0, 2]]), np.array([1, 1, 3]), np.array([0, 1, 0])
 
     def loss():
@@ -108,6 +109,15 @@ def test_agreement_is_learnt_among_words_that_have_no_symbol_of_their_own(spark)
     assert scores[2][0] < scores[2][1]
 
 
+def test_a_score_does_not_depend_on_the_texts_before_it(spark):
+    corpus = documents(spark, {n: prose(n, 50) for n in range(20)})
+    model, _ = language_model.fit_and_score(corpus, F.lit(True), language_model.Settings(context_size=3, rounds=1))
+    texts = ["the of and", "", "the of and", "in", "the of and", prose(1, 50), "the of and"]
+    probes = documents(spark, enumerate(texts), partitions=1)
+    scores = keyed(language_model.score_documents(probes, model), "doc_id", "score")
+    assert [scores[2], scores[4], scores[6]] == pytest.approx([scores[0]] * 3, rel=1e-7)
+
+
 def test_tokens_share_symbols_by_their_endings(spark):
     text = "the " * 9 + "going doing " * 4 + "going. doing. " * 3 + "asked fixes " * 2 + "singing"
     settings = language_model.Settings(own_symbols=1, ending_symbols=2, rounds=0)
