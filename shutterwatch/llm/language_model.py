@@ -27,8 +27,7 @@ from shutterwatch.llm.bit_packing import bits_for, pack_ids, unpack_ids
 from shutterwatch.llm.frames import id_and_text, identified, stored
 from shutterwatch.llm.log_bilinear import LogBilinear, Trainer
 from shutterwatch.llm.words import Words, text_chunks
-from shutterwatch.operators.joins import lookup
-from shutterwatch.session import small_table
+from shutterwatch.session import default_settings, small_table
 
 UNIGRAM_SMOOTHING = 0.1
 
@@ -37,6 +36,8 @@ _END = ""
 # Unknown tokens and tokens seen once share the first symbol, each kind with half its probability.
 _RARE = 0
 _OTHER_ENDING = 1
+# If every partition of the vocabulary is measured to be this small, the tokens meet it without being sorted.
+_HASH_SMALL_PARTITIONS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 _TEXTS_SCHEMA = "block long, doc_ids array<long>, training array<boolean>, lengths array<long>, bits long, codes binary"
 _SCORE_SCHEMA = """doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,
     base_score double, score double"""
@@ -158,7 +159,8 @@ def _encode(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
         return block
 
     tokens = blocks.select("block", F.posexplode("tokens").alias("code", "token"))
-    known = stored(lookup(tokens, vocabulary, ["token"], "inner").drop("token"))
+    with default_settings(blocks.sparkSession, _HASH_SMALL_PARTITIONS):
+        known = stored(tokens.join(vocabulary, "token").drop("token"))
     paired = blocks.drop("tokens", "counts").groupBy("block").cogroup(known.groupBy("block"))
     return stored(paired.applyInArrow(attach, f"{_TEXTS_SCHEMA}, counts binary, symbols binary"))
 
