@@ -1,16 +1,18 @@
 """Licence scans by the Dice coefficient over word bigrams, in built-in functions only.
 
-A licence may be a whole file or one sentence in a long text, so every sentence, line and paragraph of
-a document is a passage, and so is the whole. Passages and templates are normalised to lower-case runs
-of letters and digits. Sets of ``a`` and ``b`` bigrams have a coefficient of at most ``2 min(a, b) / (a + b)``,
+A licence may be a whole file, a few paragraphs of a long text or a part of a sentence. So every sentence,
+line and paragraph of a document is a passage, and so are the whole, every window of as many words as a
+template has, and every run of paragraphs near that length. Passages and templates are normalised to lower-case
+runs of letters and digits. Sets of ``a`` and ``b`` bigrams have a coefficient of at most ``2 min(a, b) / (a + b)``,
 so a passage is compared only with the templates whose size lets it reach the threshold.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +23,23 @@ from shutterwatch.session import broadcast_if_small, small_table
 
 THRESHOLD = 0.75
 
+# Windows and runs are sought block by block. A block holds the whole of each one that starts in its first words.
+BLOCK_WORDS = 512
+
 # What separates sentences, lines and paragraphs; a line that has only comment signs is a blank one.
-_PASSAGE_BREAKS = (r"(?<=[.!?])\s+(?=\p{Lu})", r"\n", r"\n[^\p{L}\p{N}\n]*\n")
-_INDEX_SCHEMA = "size_class int, least int, most int, license string, template array<string>"
+_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
+_PASSAGE_BREAKS = (r"(?<=[.!?])\s+(?=\p{Lu})", r"\n", _PARAGRAPH_BREAK)
+_WORD, _GAP = r"[\p{L}\p{N}]+", r"[^\p{L}\p{N}]*+"
+_INDEX_SCHEMA = "size_class int, least int, most int, width int, longest int, license string, template array<string>"
+
+
+class _Index(NamedTuple):
+    """The templates' table, their key bigrams, all their bigrams, and the most words in any window or run."""
+
+    templates: DataFrame
+    key_bigrams: list[str]
+    bigrams: list[str]
+    longest: int
 
 
 def scan_licenses(
@@ -32,45 +48,168 @@ def scan_licenses(
     """Per document: ``doc_id``, its best ``license`` with ``dice`` and ``passage``, and all its ``licenses``, sorted.
 
     ``templates`` are pairs of a licence and one wording of it. Each passage counts for the template that
-    is nearest to it, if that reaches ``threshold``; ties go to the licence whose name sorts first. A document
+    is nearest to it, if that reaches ``threshold``; ties go to the licence whose name sorts first. Passages are
+    taken nearest first, then longest first, and one that lies half or more in a taken one is dropped. A document
     without a match, as with a null or empty text, has nulls and an empty list. Rows without an id are left
     out, rows that share one are scanned as one document, and other columns are ignored.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     docs = id_and_text(docs).where(F.col("doc_id").isNotNull())
-    index, key_bigrams = _template_index(docs.sparkSession, templates, Fraction(threshold).limit_denominator(10_000))
-
-    cuts = F.array_distinct(F.concat(F.array("text"), *(F.split("text", pattern) for pattern in _PASSAGE_BREAKS)))
-    passages = (
-        docs.where(_has_any(F.col("text"), key_bigrams))
-        .select("doc_id", F.explode(cuts).alias("passage"))
-        .where(_has_any(F.col("passage"), key_bigrams))
-        .withColumn("words", _words(F.col("passage")))
-        .select("doc_id", "passage", _bigrams(F.col("words")).alias("bigrams"))
-    )
-    size = F.size("bigrams")
-    in_bounds = (F.length(F.bin(size)) == F.col("size_class")) & size.between(F.col("least"), F.col("most"))
-    candidates = passages.join(index, in_bounds)
-    dice = 2 * F.size(F.array_intersect("bigrams", "template")) / (size + F.size("template"))
-    matches = candidates.select("doc_id", "passage", "license", dice.alias("dice")).where(F.col("dice") >= threshold)
-
-    nearest_first = F.struct((-F.col("dice")).alias("distance"), "license", "dice", "passage")
-    per_passage = matches.groupBy("doc_id", "passage").agg(F.min(nearest_first).alias("best"))
-    found = per_passage.groupBy("doc_id").agg(F.min("best").alias("best"), F.collect_set("best.license").alias("all"))
+    index = _template_index(docs.sparkSession, templates, Fraction(threshold).limit_denominator(10_000))
+
+    matches = _candidates(docs, index).select("doc_id", "text_id", F.explode(_matches(threshold)).alias("match"))
+    per_text = matches.groupBy("doc_id", "text_id").agg(F.collect_set("match").alias("matches"))
+    taken = per_text.select("doc_id", F.inline(_without_overlaps(F.col("matches"))))
+    nearest_first = F.struct("distance", "license", "dice", "passage")
+    found = taken.groupBy("doc_id").agg(F.min(nearest_first).alias("best"), F.collect_set("license").alias("all"))
     licenses = F.coalesce(F.array_sort("all"), F.array().cast("array<string>")).alias("licenses")
     scanned = docs.select("doc_id").distinct().join(found, "doc_id", "left")
     return scanned.select("doc_id", "best.license", "best.dice", "best.passage", licenses)
 
 
+def _candidates(docs: DataFrame, index: _Index) -> DataFrame:
+    """Each region of a text with each template of which it has enough bigrams to be or to hold a match."""
+    text = F.col("text")
+    regions = (
+        docs.where(_has_any(text, index.key_bigrams))
+        .select("doc_id", F.xxhash64(text).alias("text_id"), F.inline(_regions(text, index.longest)))
+        .where(_has_any(text, index.key_bigrams))
+        .withColumn("bigrams", _once(_words(text), _bigrams))
+        .withColumn("size", F.size(F.array_distinct("bigrams")))
+        .withColumn("known", F.array_distinct(F.filter("bigrams", lambda bigram: bigram.isin(index.bigrams))))
+        .withColumn("size_class", F.explode(F.sequence(F.lit(1), F.length(F.bin(F.size("known"))))))
+    )
+    in_bounds = (F.size("known") >= F.col("least")) & (F.col("is_block") | (F.col("size") <= F.col("most")))
+    has_enough = F.size(F.array_intersect("known", "template")) >= F.col("least")
+    return regions.join(index.templates, "size_class").where(in_bounds & has_enough)
+
+
+def _regions(text: Column, longest: int) -> Column:
+    """The whole text, its sentences, lines and paragraphs, and its blocks, each with the number of its first word."""
+
+    def region(offset: Column, part: Column, is_block: bool) -> Column:
+        return F.struct(offset.alias("offset"), part.alias("text"), F.lit(is_block).alias("is_block"))
+
+    def cut(pieces: Column) -> Column:
+        def passages(pattern: str) -> Column:
+            parts = F.filter(F.split(text, pattern), lambda part: part.rlike(_WORD))
+            return F.zip_with(_starts(pieces, pattern), parts, lambda offset, part: region(offset, part, False))
+
+        def block(offset: Column) -> Column:
+            return region(offset, F.array_join(F.slice(pieces, offset + 1, BLOCK_WORDS + longest), ""), True)
+
+        blocks = F.transform(F.sequence(F.lit(0), F.size(pieces), F.lit(BLOCK_WORDS)), block)
+        return F.concat(F.array(region(F.lit(0), text, False)), *map(passages, _PASSAGE_BREAKS), blocks)
+
+    return _once(_pieces(text), cut)
+
+
+def _matches(threshold: float) -> Column:
+    """A candidate's passages that reach the threshold. Only the nearest can be reported, so only they are quoted."""
+    is_block, text = F.col("is_block"), F.col("text")
+
+    def dice(bigrams: Column) -> Column:
+        return 2 * F.size(F.array_intersect(bigrams, "template")) / (F.size(bigrams) + F.size("template"))
+
+    def scored(span: Column) -> Column:
+        bigrams = F.array_distinct(F.slice("bigrams", span.start + 1, span.end - span.start - 1))
+        return span.withField("dice", _once(bigrams, dice))
+
+    def search(pieces: Column) -> Column:
+        def match(span: Column, best: Column) -> Column:
+            words = F.array_join(F.slice(pieces, span.start + 1, span.end - span.start), "")
+            passage = F.when(is_block, F.regexp_replace(words, f"^{_GAP}", "")).otherwise(text)
+            return F.struct(
+                (-span.dice).alias("distance"),
+                (span.start - span.end).alias("shortness"),
+                F.col("license"),
+                (F.col("offset") + span.start).alias("start"),
+                (F.col("offset") + span.end).alias("end"),
+                is_block,
+                span.dice.alias("dice"),
+                F.when(span.dice == best, passage).alias("passage"),
+            )
+
+        def described(spans: Column) -> Column:
+            return _once(F.array_max(spans.dice), lambda best: F.transform(spans, lambda span: match(span, best)))
+
+        whole = F.array(_span(F.lit(0), F.size("bigrams") + 1))
+        spans = F.transform(F.when(is_block, _windows_and_runs(pieces)).otherwise(whole), scored)
+        return _once(F.filter(spans, lambda span: span.dice >= threshold), described)
+
+    return _once(_pieces(text), search)
+
+
+def _windows_and_runs(pieces: Column) -> Column:
+    """A block's windows and runs of paragraphs that have a bigram of the template in at least ``least`` places."""
+    least, width, n_words = F.col("least"), F.col("width"), F.size("bigrams") + 1
+
+    def runs(bounds: Column) -> Column:
+        def starting_at(start: Column) -> Column:
+            ends = F.filter(bounds, lambda end: (end - start).between(least + 1, F.col("longest")))
+            return F.transform(ends, lambda end: _span(start, end))
+
+        return F.flatten(F.transform(bounds, starting_at))
+
+    def around(hits: Column) -> Column:
+        def may_match(span: Column) -> Column:
+            inside = F.filter(hits, lambda hit: hit.between(span.start, span.end - 2))
+            return span.start.between(0, BLOCK_WORDS - 1) & (span.end <= n_words) & (F.size(inside) >= least)
+
+        earliest, latest = F.element_at(hits, least) + 2 - width, F.element_at(hits, -least)
+        windows = F.transform(F.sequence(F.least(earliest, latest), latest), lambda start: _span(start, start + width))
+        bounds = F.array_append(_starts(pieces, _PARAGRAPH_BREAK, first=-F.col("offset")), n_words)
+        return F.filter(F.concat(windows, _once(bounds, runs)), may_match)
+
+    return _once(_places(F.col("bigrams"), lambda bigram: F.array_contains("template", bigram)), around)
+
+
+def _without_overlaps(matches: Column) -> Column:
+    """Licences share wording, so the text of one also matches others, less well; those matches are dropped."""
+
+    def take(taken: Column, match: Column) -> Column:
+        def covers_half(other: Column) -> Column:
+            shared = F.least(match.end, other.end) - F.greatest(match.start, other.start)
+            return 2 * shared >= match.end - match.start
+
+        return F.when(F.exists(taken, covers_half), taken).otherwise(F.concat(taken, F.array(match)))
+
+    return F.aggregate(F.sort_array(matches), F.slice(matches, 1, 0), take)
+
+
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once rather than at each use."""
+    return F.transform(F.array(value), lambda item: use(item))[0]
+
+
+def _places(items: Column, is_wanted: Callable[[Column], Column]) -> Column:
+    return F.filter(F.transform(items, lambda item, place: F.when(is_wanted(item), place)), F.isnotnull)
+
+
+def _starts(pieces: Column, pattern: str, first: Column | int = 0) -> Column:
+    """The places of the text's ``first`` word, which may lie before the pieces, and of each piece with a break."""
+    return F.array_union(F.array(F.lit(first)), _places(pieces, lambda piece: piece.rlike(pattern)))
+
+
+def _pieces(text: Column) -> Column:
+    """Each word as it is written, with all that stands between it and the word before."""
+    return F.regexp_extract_all(text, F.lit(rf"\G{_GAP}{_WORD}"), 0)
+
+
 def _words(text: Column) -> Column:
-    spelling = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return F.regexp_extract_all(spelling, F.lit(r"[\p{L}\p{N}]+"), 0)
+    # The lower case of a dotted capital I ends in a mark, which would make two words of one piece.
+    lower = F.lower(F.replace(text, F.lit("İ"), F.lit("I")))
+    return F.regexp_extract_all(F.replace(lower, F.lit("licenc"), F.lit("licens")), F.lit(_WORD), 0)
 
 
 def _bigrams(words: Column) -> Column:
     following = F.slice(words, 2, F.size(words))
-    return F.array_distinct(F.array_compact(F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b))))
+    return F.filter(F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b)), F.isnotnull)
 
 
 def _has_any(text: Column, bigrams: Sequence[str]) -> Column:
@@ -87,23 +226,26 @@ def _has_any(text: Column, bigrams: Sequence[str]) -> Column:
     return F.exists(F.array(_words(text)), is_in)
 
 
-def _template_index(
-    spark: SparkSession, templates: Sequence[tuple[str, str]], threshold: Fraction
-) -> tuple[DataFrame, list[str]]:
-    """The templates, once for each binary length that a matching passage's size can have, and their key bigrams.
+def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]], threshold: Fraction) -> _Index:
+    """The templates with their bounds, each under the binary length of ``least``.
 
     A match has at least ``least`` of a template's bigrams, so it cannot lack all of any ``size - least + 1``
-    of them. The longest are taken, as they tend to be rare; a text without any is not cut into passages.
+    of them. The longest are taken as keys, as they tend to be rare; a text without any is not cut into passages.
+    A match has at most ``most`` distinct bigrams, and by the same ratio a run has at most ``longest`` words.
     """
-    given = small_table(spark, list(templates), "license string, text string")
-    rows, key_bigrams = [], set()
-    for license_id, bigrams in given.select("license", _bigrams(_words(F.col("text")))).collect():
+    given = small_table(spark, list(templates), "license string, text string").withColumn("text", _words(F.col("text")))
+    wordings = given.select("license", F.size("text"), F.array_distinct(_bigrams(F.col("text")))).collect()
+    rows, key_bigrams, all_bigrams, longest_of_all = [], set(), set(), 0
+    stretch = (2 - threshold) / threshold
+    for license_id, width, bigrams in wordings:
         if not bigrams:
             raise ValueError(f"A template of {license_id} has fewer than two words")
-        least = math.ceil(len(bigrams) * threshold / (2 - threshold))
-        most = math.floor(len(bigrams) * (2 - threshold) / threshold)
-        size_classes = range(least.bit_length(), most.bit_length() + 1)
-        rows += [(size_class, least, most, license_id, bigrams) for size_class in size_classes]
+        least, most = math.ceil(len(bigrams) / stretch), math.floor(len(bigrams) * stretch)
+        longest = math.floor(width * stretch)
+        rows.append((least.bit_length(), least, most, width, longest, license_id, bigrams))
         key_bigrams.update(sorted(bigrams, key=len)[least - 1 :])
+        all_bigrams.update(bigrams)
+        longest_of_all = max(longest_of_all, longest)
     size_bytes = sum(len(repr(row).encode()) for row in rows)
-    return broadcast_if_small(small_table(spark, rows, _INDEX_SCHEMA), size_bytes), sorted(key_bigrams)
+    table = broadcast_if_small(small_table(spark, rows, _INDEX_SCHEMA), size_bytes)
+    return _Index(table, sorted(key_bigrams), sorted(all_bigrams), longest_of_all)

@@ -1,8 +1,9 @@
-"""Licence scans against comparing every line with every template. The copyright holders are made up for the tests."""
+"""Licence scans against comparing every passage with every template. The notices are made up for the tests."""
 
 import random
 import re
 import textwrap
+from itertools import accumulate, combinations, pairwise
 
 import pytest
 
@@ -41,21 +42,79 @@ def test_licences_are_found_however_they_are_laid_out(spark):
     assert keyed(result, "doc_id", "licenses") == dict(enumerate(cases.values()))
 
 
+def in_paragraphs(license_id):
+    return re.sub(r"\n(?= +(\d\. |The above|THE SOFTWARE IS|THIS SOFTWARE IS))", "\n\n", LICENSE_TEXTS[license_id])
+
+
+def test_licences_of_several_paragraphs_are_found_in_long_texts(spark):
+    cases = [
+        (name, text)
+        for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause")
+        for text in (
+            f"{prose(1, 450)}\n{in_paragraphs(name)}\n\n{prose(2, 900)}",
+            textwrap.indent(in_paragraphs(name), "#", lambda line: True) + f"\n{prose(3, 400)}",
+            f"{prose(4, 300)} see {in_paragraphs(name).strip()} and {prose(5, 300)}",
+        )
+    ]
+    result = scan_licenses(documents(spark, enumerate(text for _, text in cases)))
+    found = keyed(result, "doc_id", "license", "dice", "licenses", "passage")
+    for doc_id, (name, text) in enumerate(cases):
+        *verdict, passage = found[doc_id]
+        assert verdict == [name, 1.0, [name]]
+        assert passage in text and re.findall(r"\w+", passage) == re.findall(r"\w+", LICENSE_TEXTS[name])
+
+
+def test_notices_in_sentences_and_altered_or_adjacent_licences_are_found(spark):
+    mit, bsd = in_paragraphs("MIT"), in_paragraphs("BSD-3-Clause")
+    cases = {
+        "İ say this project is released under the MIT License, as the file beside this one explains.": ["MIT"],
+        "The photos are licensed under CC BY-NC-SA 4.0 unless their captions say otherwise.": ["CC-BY-NC-SA-4.0"],
+        "This work is licensed under the terms that the two parties agreed on in writing last year.": [],
+        mit.replace("The above", f"{prose(3, 70)}\n\nThe above"): ["MIT"],
+        mit[: mit.index("FITNESS")]: ["MIT"],
+        f"All rights reserved.{bsd}{mit}": ["BSD-3-Clause", "LicenseRef-All-Rights-Reserved", "MIT"],
+        f"{bsd}{in_paragraphs('BSD-2-Clause')}": ["BSD-2-Clause", "BSD-3-Clause"],
+        f"Provided under the ISC License.{bsd}": ["BSD-3-Clause", "ISC"],
+    }
+    texts = [f"{prose(1, 400)}\n\n{case}\n\n{prose(2, 400)}" for case in cases]
+    result = scan_licenses(documents(spark, enumerate(texts)))
+    assert keyed(result, "doc_id", "licenses") == dict(enumerate(cases.values()))
+
+
+def compare_everything(text, templates, threshold):
+    """The best licence, its coefficient and all licences of a text whose only breaks are blank lines."""
+    words = text.split()
+    bounds = list(accumulate((len(paragraph.split()) for paragraph in text.split("\n\n")), initial=0))
+    matches = []
+    for name, wording in templates:
+        width, theirs = len(wording.split()), set(brute_force.windows(wording.split(), 2))
+        windows = [(start, start + width) for start in range(len(words) - width + 1)]
+        runs = [(a, b) for a, b in combinations(bounds, 2) if 2 * width / (width + b - a) >= threshold]
+        for start, end in {(0, len(words)), *pairwise(bounds), *windows, *runs}:
+            ours = set(brute_force.windows(words[start:end], 2))
+            dice = 2 * len(ours & theirs) / (len(ours) + len(theirs))
+            if dice >= threshold:
+                matches.append((-dice, start - end, name, start, end))
+    kept = []
+    for distance, _, name, start, end in sorted(matches):
+        if all(2 * (min(end, b) - max(start, a)) < end - start for _, _, a, b in kept):
+            kept.append((distance, name, start, end))
+    return (min(kept)[1], -min(kept)[0], sorted({match[1] for match in kept})) if kept else (None, None, [])
+
+
 @pytest.mark.parametrize("threshold", [0.4, 0.75])
-def test_pruning_loses_no_match(spark, threshold):
+@pytest.mark.parametrize("small_blocks", [False, True])
+def test_pruning_loses_no_match(spark, monkeypatch, threshold, small_blocks):
+    if small_blocks:
+        monkeypatch.setattr("shutterwatch.llm.licenses.BLOCK_WORDS", 7)
     source, vocabulary = random.Random(2), ["a", "bb", "ccc", "dddd", "eeeee"]
     templates = [(f"L{n}", " ".join(source.choices(vocabulary, k=source.randint(2, 20)))) for n in range(12)]
     texts = {n: " ".join(source.choices(vocabulary[: 2 + n % 4], k=source.randrange(25))) for n in range(400)}
-
-    def best(text):
-        ours = brute_force.windows(text.split(), 2)
-        theirs = {name: set(brute_force.windows(wording.split(), 2)) for name, wording in templates}
-        dice = {name: 2 * len(own & set(ours)) / (len(own) + len(set(ours))) for name, own in sorted(theirs.items())}
-        name = max(dice, key=dice.get)
-        return (name, dice[name]) if dice[name] >= threshold else (None, None)
+    texts |= {400 + n: "\n\n".join(texts[k] for k in range(n, 400, 40)) for n in range(20)}
 
     result = scan_licenses(documents(spark, texts), templates, threshold)
-    assert keyed(result, "doc_id", "license", "dice") == {doc_id: best(text) for doc_id, text in texts.items()}
+    expected = {doc_id: compare_everything(text, templates, threshold) for doc_id, text in texts.items()}
+    assert keyed(result, "doc_id", "license", "dice", "licenses") == expected
 
 
 def test_odd_rows(spark):
