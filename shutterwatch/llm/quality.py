@@ -27,7 +27,6 @@ from shutterwatch.llm.words import Words, chunk_slices, text_chunks
 from shutterwatch.operators.ranking import top_in_groups
 
 COMMON_WORDS = 20
-MAX_LANGUAGES = 256
 MIN_DOCUMENTS = 5
 
 # A sample of n items over k bins diverges from its source by about k / (8 ln 2 n). Twice that is allowed.
@@ -80,14 +79,15 @@ def fit_references(
     limits: Limits = Limits(),
     common_words: int = COMMON_WORDS,
     min_documents: int = MIN_DOCUMENTS,
-    max_languages: int = MAX_LANGUAGES,
+    max_languages: int | None = None,
 ) -> list[Reference]:
     """A reference for each ``lang`` of ``docs``, from all its distinct texts of at least ``limits.min_words`` words.
 
     The documents need not be clean. Each text has one vote for each of its most frequent words, and
     shares are medians over texts, so neither a minority of junk nor any number of copies moves them.
     A null ``lang`` is the language ``""``. Languages with fewer than ``min_documents`` such texts get no
-    reference, and neither do those beyond the ``max_languages`` largest, since all references go to every task.
+    reference. All others get one, however many they are, unless the caller asks for only the ``max_languages``
+    largest. Every text is held against every reference, so the time to judge grows with their number.
     """
     limit_batches(docs.sparkSession)
     text = F.col("text").cast("string")
@@ -97,7 +97,9 @@ def fit_references(
     ballot = partial(_ballots, min_words=limits.min_words, n_votes=common_words)
     ballots = stored(texts.mapInArrow(ballot, "lang string, text_id long, words array<string>").distinct())
     languages = ballots.groupBy("lang").count().where(F.col("count") >= min_documents)
-    names = [row.lang for row in languages.orderBy(F.desc("count"), "lang").limit(max_languages).collect()]
+    if max_languages is not None:
+        languages = languages.orderBy(F.desc("count"), "lang").limit(max_languages)
+    names = [row.lang for row in languages.collect()]
     votes = ballots.where(F.col("lang").isin(names)).select("lang", F.explode("words").alias("word"))
     tallies = votes.groupBy("lang", "word").count()
     elected = top_in_groups(tallies, ["lang"], [F.desc("count"), "word"], common_words, "rank")

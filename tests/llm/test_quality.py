@@ -88,6 +88,20 @@ def test_the_largest_languages_get_the_references(spark):
     assert [each.lang for each in quality.fit_references(docs, min_documents=1, max_languages=2)] == ["0", "1"]
 
 
+def test_junk_goes_in_every_one_of_hundreds_of_languages(spark):
+    # The language codes are made up for the test. Only the last one has German words.
+    wording = {f"x{n:03}": "en" for n in range(299)} | {"x299": "de"}
+    rows = [(lang, prose(n, 300, like)) for lang, like in wording.items() for n in range(quality.MIN_DOCUMENTS)]
+    fitted = quality.fit_references(small_table(spark, rows, "lang string, text string"))
+    good = [(lang, prose(0, 300, like)) for lang, like in [*wording.items(), (None, "de")]]
+    junk = [(lang, JUNK["symbols"]) for lang in wording]
+    docs = small_table(spark, [(n, *row) for n, row in enumerate(good + junk)], "doc_id long, lang string, text string")
+    nearest = keyed(quality.judge_quality(docs, fitted).where("kept"), "doc_id", "nearest_lang")
+    assert nearest == dict.fromkeys(range(299), "x000") | {299: "x299", 300: "x299"}
+    assert {row.doc_id for row in quality.drop_low_quality(docs, fitted).collect()} == set(nearest)
+    assert [reference.lang for reference in fitted] == list(wording)
+
+
 def test_judging_is_one_pass_without_a_shuffle(spark, tiny_dir, references):
     docs = queries.read_corpus_table(spark, tiny_dir, "documents")
     for result in (quality.judge_quality(docs, references), quality.drop_low_quality(docs, references)):
