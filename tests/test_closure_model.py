@@ -7,9 +7,9 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
+from shutterwatch.models.boosting import BoostedTrees
 from shutterwatch.models.closure import NUMERIC_FEATURES, ClosureModel, FeatureEncoders, ModelSpec
 from shutterwatch.models.validation import out_of_fold_scores
 from shutterwatch.operators.metrics import METRICS
@@ -78,8 +78,8 @@ def invented_training_rows(spark, size):
 
 @pytest.mark.parametrize(("max_fit_rows", "n_fitted"), [(1000, 1000), (500, 500)])
 def test_the_final_trees_learn_from_every_row_up_to_the_bound(spark, monkeypatch, max_fit_rows, n_fitted):
-    fitted, fit = [], GBTClassifier.fit
-    monkeypatch.setattr(GBTClassifier, "fit", lambda booster, rows: fitted.append(rows) or fit(booster, rows))
+    fitted, fit = [], BoostedTrees.fit
+    monkeypatch.setattr(BoostedTrees, "fit", lambda rows, *options: fitted.append(rows) or fit(rows, *options))
     rows = invented_training_rows(spark, 1000)
     model = ClosureModel.fit(rows, replace(FEW_TREES, max_fit_rows=max_fit_rows))
     examples, position = fitted[-1].collect(), model.encoders.names().index("days_since_update")
