@@ -9,6 +9,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 
 from shutterwatch.plans import websites, websites_sql
 from shutterwatch.plans.inputs import URL_CACHE
@@ -127,6 +128,21 @@ def test_probe_names_its_failures(error, name):
     assert web.probe("https://a.example", fail) == Outcome(failure=name)
 
 
+def test_requests_share_one_verifying_tls_context(monkeypatch):
+    def refuse(*_):
+        raise ConnectionRefusedError
+
+    contexts = []
+    monkeypatch.setattr(socket, "create_connection", refuse)
+    monkeypatch.setattr(ssl.SSLContext, "load_default_certs", lambda context, *_: contexts.append(context))
+    transport = web.send
+    for n_tasks in (1, 2):
+        transport = cloudpickle.loads(cloudpickle.dumps(transport))
+        assert {web.probe(f"https://{n}.example", transport) for n in range(5)} == {Outcome(failure="refused")}
+        assert len(contexts) == n_tasks
+    assert all(context.check_hostname and context.verify_mode == ssl.CERT_REQUIRED for context in contexts)
+
+
 def test_redirects_are_followed_up_to_a_limit(spark):
     def transport(method, url, headers, timeout):
         left = int(url.rpartition("/")[2])
