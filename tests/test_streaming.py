@@ -4,6 +4,7 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shutterwatch.models.closure import ModelSpec
 from shutterwatch.plans import labeling_sql
@@ -76,6 +77,22 @@ def test_a_stored_table_is_replayed_in_several_batches(spark, awkward_dir, out_d
     assert list(Store(spark, out_dir).table("url_liveness").versions()) == [0, 1, 2]
 
 
+@pytest.mark.parametrize("job", [places.stream_release_catalog, places.stream_label_places])
+def test_a_stored_table_is_delivered_without_a_shuffle(spark, awkward_dir, out_dir, monkeypatch, job):
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path, **options):
+        if "/inbox/" in path:
+            plans.append(final_plan(writer._df))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    _, output, sql = STREAMS[job]
+    assert_matches_sql(job(spark, awkward_dir, out_dir=out_dir), awkward_dir, sql)
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    assert Store(spark, out_dir).table(output).next_number() >= arrivals.REPLAY_BATCHES
+
+
 def test_a_flood_of_copies_counts_once(spark, tables):
     flood = [{"probe_id": 1, "url": "https://chain.example", "http_status": 200}] * 30_000
     data_dir = tables(url_probes=[*flood, {"probe_id": 2, "url": "https://chain.example"}])
