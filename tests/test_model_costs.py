@@ -3,7 +3,7 @@
 import pytest
 
 from shutterwatch.models.closure import FeatureEncoders
-from shutterwatch.plans import training
+from shutterwatch.plans import experiments, training
 from tests.support import label_row, place
 
 UNUSED_COLUMN = "address_postcode"
@@ -50,3 +50,7 @@ def wide_copies(spark, data_dir, checkpoints, monkeypatch):
 
 def test_the_training_run_splits_only_the_model_columns(wide_copies):
     assert wide_copies(training.closure_training_run) == 1
+
+
+def test_ablation_splits_only_the_columns_of_its_variants(wide_copies):
+    assert wide_copies(experiments.feature_ablation) == 0
