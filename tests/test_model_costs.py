@@ -3,7 +3,9 @@
 import pytest
 
 from shutterwatch.models.closure import FeatureEncoders
+from shutterwatch.operators.encoders import TargetEncoding, cross_fit_rates
 from shutterwatch.plans import experiments, training
+from shutterwatch.session import materialize
 from tests.support import label_row, place
 
 UNUSED_COLUMN = "address_postcode"
@@ -54,3 +56,15 @@ def test_the_training_run_splits_only_the_model_columns(wide_copies):
 
 def test_ablation_splits_only_the_columns_of_its_variants(wide_copies):
     assert wide_copies(experiments.feature_ablation) == 0
+
+
+@pytest.mark.parametrize(("n_categories", "is_broadcast"), [(7, True), (20_000, False)])
+def test_only_small_tables_of_rates_are_sent_to_the_rows(spark, session_settings, capsys, n_categories, is_broadcast):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "64k"})
+    columns = f"string(id % {n_categories}) AS category", "int(id % 2) AS y", "int(id % 5) AS fold"
+    rows = materialize(spark.range(20_000).selectExpr(*columns))
+    encoding = TargetEncoding.fit(rows, "category")
+    for encoded in (cross_fit_rates(rows, "category", "rate"), encoding.transform(rows, "rate")):
+        encoded.explain()
+        assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+        assert encoded.where("rate BETWEEN 0 AND 1").count() == 20_000
