@@ -68,3 +68,8 @@ def test_only_small_tables_of_rates_are_sent_to_the_rows(spark, session_settings
         encoded.explain()
         assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
         assert encoded.where("rate BETWEEN 0 AND 1").count() == 20_000
+
+
+def test_weights_are_compared_on_rows_that_are_dealt_once(wide_copies, checkpoints):
+    assert wide_copies(experiments.positive_weight_tuning) == 0
+    assert sum("tenth" in columns for columns in checkpoints) == 1
