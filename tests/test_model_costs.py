@@ -1,13 +1,15 @@
 """The model jobs store, shuffle and repeat no more than they need. All rows are made up for the tests."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from shutterwatch.models.closure import FeatureEncoders
+from shutterwatch.models.closure import FeatureEncoders, ModelSpec
 from shutterwatch.operators.encoders import TargetEncoding, cross_fit_rates
 from shutterwatch.plans import experiments, training
 from shutterwatch.session import materialize
 from tests.support import label_row, place
 
+ONE_TREE = ModelSpec(max_trees=1)
 UNUSED_COLUMN = "address_postcode"
 
 
@@ -33,6 +35,19 @@ def checkpoints(spark, monkeypatch):
     return seen
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The columns of each table that is written to Parquet during the test."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path, **options):
+        seen.append(writer._df.columns)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return seen
+
+
 @pytest.fixture
 def wide_copies(spark, data_dir, checkpoints, monkeypatch):
     """Runs a job up to its fits, and counts the tables that it materialized with a column that no model reads."""
@@ -73,3 +88,8 @@ def test_only_small_tables_of_rates_are_sent_to_the_rows(spark, session_settings
 def test_weights_are_compared_on_rows_that_are_dealt_once(wide_copies, checkpoints):
     assert wide_copies(experiments.positive_weight_tuning) == 0
     assert sum("tenth" in columns for columns in checkpoints) == 1
+
+
+def test_training_vectors_are_stored_without_the_columns_they_encode(spark, data_dir, written):
+    assert training.train_closure_model(spark, data_dir, spec=ONE_TREE).count() == 20
+    assert [columns for columns in written if "tenth" in columns] == [["id", "y", "weight", "tenth", "features"]]
