@@ -5,7 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from shutterwatch.models.closure import FeatureEncoders, ModelSpec
 from shutterwatch.operators.encoders import TargetEncoding, cross_fit_rates
-from shutterwatch.plans import experiments, training
+from shutterwatch.plans import experiments, scoring, training
 from shutterwatch.session import materialize
 from tests.support import label_row, place
 
@@ -93,3 +93,7 @@ def test_weights_are_compared_on_rows_that_are_dealt_once(wide_copies, checkpoin
 def test_training_vectors_are_stored_without_the_columns_they_encode(spark, data_dir, written):
     assert training.train_closure_model(spark, data_dir, spec=ONE_TREE).count() == 20
     assert [columns for columns in written if "tenth" in columns] == [["id", "y", "weight", "tenth", "features"]]
+
+
+def test_the_learning_queue_reads_only_the_model_columns(wide_copies):
+    assert wide_copies(scoring.active_learning_queue) == 0
