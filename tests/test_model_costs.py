@@ -5,7 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from shutterwatch.models.closure import FeatureEncoders, ModelSpec
 from shutterwatch.operators.encoders import TargetEncoding, cross_fit_rates
-from shutterwatch.plans import experiments, scoring, training
+from shutterwatch.plans import audits, experiments, scoring, training
 from shutterwatch.session import materialize
 from tests.support import label_row, place
 
@@ -97,3 +97,7 @@ def test_training_vectors_are_stored_without_the_columns_they_encode(spark, data
 
 def test_the_learning_queue_reads_only_the_model_columns(wide_copies):
     assert wide_copies(scoring.active_learning_queue) == 0
+
+
+def test_the_suspicion_sheet_learns_from_only_the_model_columns(wide_copies):
+    assert wide_copies(audits.suspicious_open_sheet) == 0
