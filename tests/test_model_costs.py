@@ -101,3 +101,8 @@ def test_the_learning_queue_reads_only_the_model_columns(wide_copies):
 
 def test_the_suspicion_sheet_learns_from_only_the_model_columns(wide_copies):
     assert wide_copies(audits.suspicious_open_sheet) == 0
+
+
+def test_places_are_scored_without_storing_their_vectors(spark, data_dir, written):
+    assert scoring.score_all_places(spark, data_dir, spec=ONE_TREE).count() == 40
+    assert sum("features" in columns for columns in written) == 1
