@@ -106,3 +106,7 @@ def test_the_suspicion_sheet_learns_from_only_the_model_columns(wide_copies):
 def test_places_are_scored_without_storing_their_vectors(spark, data_dir, written):
     assert scoring.score_all_places(spark, data_dir, spec=ONE_TREE).count() == 40
     assert sum("features" in columns for columns in written) == 1
+
+
+def test_the_city_comparison_splits_only_the_model_columns(wide_copies):
+    assert wide_copies(experiments.multi_city_comparison) == 0
