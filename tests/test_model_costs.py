@@ -7,6 +7,7 @@ from shutterwatch.models.closure import FeatureEncoders, ModelSpec
 from shutterwatch.operators.encoders import TargetEncoding, cross_fit_rates
 from shutterwatch.plans import audits, experiments, scoring, training
 from shutterwatch.session import materialize
+from shutterwatch.streaming.places import stream_score_places
 from tests.support import label_row, place
 
 ONE_TREE = ModelSpec(max_trees=1)
@@ -110,3 +111,9 @@ def test_places_are_scored_without_storing_their_vectors(spark, data_dir, writte
 
 def test_the_city_comparison_splits_only_the_model_columns(wide_copies):
     assert wide_copies(experiments.multi_city_comparison) == 0
+
+
+def test_a_stream_hands_over_only_feature_columns(spark, data_dir, written):
+    assert stream_score_places(spark, data_dir, spec=ONE_TREE).count() == 40
+    assert not any("address_freeform" in columns for columns in written)
+    assert sum("features" in columns for columns in written) == 1
