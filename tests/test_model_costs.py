@@ -117,3 +117,7 @@ def test_a_stream_hands_over_only_feature_columns(spark, data_dir, written):
     assert stream_score_places(spark, data_dir, spec=ONE_TREE).count() == 40
     assert not any("address_freeform" in columns for columns in written)
     assert sum("features" in columns for columns in written) == 1
+
+
+def test_removals_are_split_with_only_the_model_columns(wide_copies):
+    assert wide_copies(experiments.train_on_removals) == 0
