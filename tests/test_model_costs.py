@@ -121,3 +121,8 @@ def test_a_stream_hands_over_only_feature_columns(spark, data_dir, written):
 
 def test_removals_are_split_with_only_the_model_columns(wide_copies):
     assert wide_copies(experiments.train_on_removals) == 0
+
+
+def test_cleaning_writes_all_columns_only_to_the_cleaned_table(spark, data_dir, written):
+    assert training.clean_open_labels(spark, data_dir, spec=ONE_TREE).count() == 20
+    assert sum(UNUSED_COLUMN in columns for columns in written) == 1
