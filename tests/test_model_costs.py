@@ -126,3 +126,8 @@ def test_removals_are_split_with_only_the_model_columns(wide_copies):
 def test_cleaning_writes_all_columns_only_to_the_cleaned_table(spark, data_dir, written):
     assert training.clean_open_labels(spark, data_dir, spec=ONE_TREE).count() == 20
     assert sum(UNUSED_COLUMN in columns for columns in written) == 1
+
+
+def test_pseudo_labelling_writes_its_scoring_set_once(spark, data_dir, written):
+    assert scoring.pseudo_label_places(spark, data_dir, spec=ONE_TREE).count() == 10
+    assert sum(UNUSED_COLUMN in columns for columns in written) == 1
