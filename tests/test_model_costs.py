@@ -8,7 +8,7 @@ from shutterwatch.operators.encoders import TargetEncoding, cross_fit_rates
 from shutterwatch.plans import audits, end_to_end, experiments, scoring, training
 from shutterwatch.session import materialize
 from shutterwatch.streaming.places import stream_score_places
-from tests.support import city, label_row, place, provider_source
+from tests.support import city, final_plan, label_row, place, provider_source
 
 ONE_TREE = ModelSpec(max_trees=1)
 UNUSED_COLUMN = "address_postcode"
@@ -49,6 +49,22 @@ def written(monkeypatch):
     return seen
 
 
+@pytest.fixture
+def stored_plans(spark, session_settings, monkeypatch):
+    """The plan of each table that is materialized or written during the test, as for inputs too large to broadcast."""
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "10000"})
+    frame, seen = type(spark.range(0)), []
+    checkpoint, write = frame.checkpoint, DataFrameWriter.parquet
+
+    def watched(writer, path, **options):
+        seen.append(final_plan(writer._df))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: seen.append(final_plan(rows)) or checkpoint(rows))
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return seen
+
+
 @pytest.fixture
 def wide_copies(spark, data_dir, checkpoints, monkeypatch):
     """Runs a job up to its fits, and counts the tables that it materialized with a column that no model reads."""
@@ -133,6 +149,11 @@ def test_pseudo_labelling_writes_its_scoring_set_once(spark, data_dir, written):
     assert sum(UNUSED_COLUMN in columns for columns in written) == 1
 
 
+def test_pseudo_labelling_reads_the_places_once(spark, data_dir, stored_plans):
+    assert scoring.pseudo_label_places(spark, data_dir, spec=ONE_TREE).count() == 10
+    assert sum(plan.count("/places.parquet") for plan in stored_plans) == 1
+
+
 def test_all_stages_store_vectors_only_for_training(spark, tables, written):
     places = [place(str(n), sources=provider_source("entry")) for n in range(10)]
     folder = tables(places=places, poi_details=[{"poi_id": "entry"}], city_boxes=[city("town")])
