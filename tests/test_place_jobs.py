@@ -5,10 +5,12 @@ from functools import partial
 import pytest
 
 from shutterwatch.operators.boxes import places_near
+from shutterwatch.operators.history import turnover
 from shutterwatch.plans import places, releases, releases_sql
+from shutterwatch.session import small_table
 from shutterwatch.sources.store import Store
 from shutterwatch.sources.tables import read_table
-from tests.support import city, files_under, keyed, place, records, run_sql, stopped_while_writing, utc
+from tests.support import city, files_under, final_plan, keyed, place, records, run_sql, stopped_while_writing, utc
 
 TOWNS = [city("west"), city("east", 30.0, 31.0), city("deserted", 40.0, 41.0)]
 
@@ -82,6 +84,29 @@ def test_turnover_of_a_box_over_chosen_releases(spark, tables, out_dir):
     assert Store(spark, out_dir).table("area_places").read().where("lon = 20.5").count() == 6
 
 
+def test_turnover_reads_the_places_found_only_once(spark, tiny_dir, out_dir, session_settings):
+    session_settings({"spark.sql.maxMetadataStringLength": "10000"})
+    assert final_plan(places.area_turnover(spark, tiny_dir, out_dir=out_dir)).count("/area_places/") == 1
+
+
+@pytest.mark.parametrize(
+    "expected",
+    [
+        {"r1": (4, None, None, None), "r2": (4, 1, 1, 1 / 3), "r3": (0, 0, 3, 1)},
+        {"r0": (0, None, None, None), "r2": (4, 3, 0, None)},
+        {"r1": (4, None, None, None)},
+        {},
+    ],
+)
+def test_turnover_counts_every_row_but_each_change_once(spark, expected):
+    seen = {"r1": ["twice", "twice", "goes", None], "r2": ["twice", "comes", "comes", None]}
+    rows = [(area, key, release) for area in (1, None) for release, keys in seen.items() for key in keys]
+    sightings = small_table(spark, [*rows, (1, "undated", None)], "area bigint, id string, release string")
+    result = turnover(small_table(spark, [(1,), (2,), (2,)], "area bigint"), sightings, "area", list(expected))
+    assert keyed(result.where("area = 1"), "release", "n_places", "n_added", "n_removed", "removal_rate") == expected
+    assert [row.n_places for row in result.where("area = 2").collect()] == [0] * 2 * len(expected)
+
+
 def test_a_stopped_city_run_builds_only_what_is_missing(spark, tables, out_dir):
     data_dir = tables(places=two_towns("a"), city_boxes=TOWNS)
     places.process_city_places(spark, data_dir, out_dir=out_dir, cities=["east"])
