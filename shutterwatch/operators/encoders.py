Shuffle the grams of snapshot_char_tfidf by a short text number

Symptom: snapshot_char_tfidf wrote 291 MB of shuffle for 0.02 GB of input.
Evidence: Three exchanges (86, 124 and 62 MB) each moved 3.15 million gram rows with a 32-byte text digest: to the vocabulary, back to the text, and again to the text's rows.
Fix: Distinct texts are numbered and grams carry that number. Rows join the weights where those were normalised, which spares the third exchange; a common text is salted by its row count, so its rows still spread over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 649 -> 546 s, shuffle 2.29 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 344 -> 77 MB; at 6 GB of input CPU 1562 -> 1518 s, shuffle 9.45 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 470 -> 239 MB; with hot keys, at 1 GB of input CPU 534 -> 578 s, shuffle 2.29 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 344 -> 77 MB.

@@ -24,6 +24,8 @@ GRAM_LENGTHS = (3, 4, 5)
 MIN_DOCUMENTS = 2
 
 _RATE_ROW_BYTES = 48
+# A text is weighed once for every so many of its rows, so that a chain's or category's rows spread over many tasks.
+_ROWS_PER_COPY = 1000
 
 
 def smoothed_rate(n_rows: Column, n_closed: Column, overall: Column) -> Column:
@@ -156,7 +158,7 @@ class CharTfidfEncoding:
         ``vocabulary`` gets ``field``, ``gram``, ``df``, ``idf`` and ``position`` for every gram
         that enough rows hold.
         """
-        return cls._from_counts(_gram_counts(rows, fields), fields, rows.count())
+        return cls._from_counts(_gram_counts(_distinct_texts(rows, fields), "digest"), fields, rows.count())
 
     @classmethod
     def fit_and_weigh(cls, rows: DataFrame, fields: Mapping[str, str]) -> tuple[CharTfidfEncoding, DataFrame]:
@@ -164,12 +166,18 @@ class CharTfidfEncoding:
 
         Those rows have ``field``, ``gram``, ``tf`` and ``weight``.
         """
-        counts = materialize(_gram_counts(rows, fields))
+        # Grams are shuffled with their text's number, a quarter of its digest. Storing the texts fixes the numbers.
+        texts = materialize(_distinct_texts(rows, fields).withColumn("_text_id", F.monotonically_increasing_id()))
+        counts = materialize(_gram_counts(texts, "_text_id"))
         encoding = cls._from_counts(counts, fields, rows.count())
+
+        keys, n_copies = ["_text_id", "_copy"], F.ceil(F.col("n_rows") / _ROWS_PER_COPY)
+        weights = encoding._weights(counts.withColumn("_copy", F.explode(F.sequence(F.lit(0), n_copies - 1))), keys)
         kept = rows.drop(*fields.values()).columns
-        texts = rows.select(*kept, _field_texts(fields)).withColumn("digest", _digest("text"))
-        weighed = lookup(texts, encoding._weights(counts), ["digest", "field"], "inner")
-        return encoding, weighed.select(*kept, "field", "gram", "tf", "weight")
+        uses = rows.select(*kept, _field_texts(fields)).withColumn("digest", _digest("text"))
+        copy = F.pmod(F.xxhash64("_text_id", *kept), n_copies).alias("_copy")
+        numbered = lookup(uses, texts, ["digest", "field"], "inner").select(*kept, "_text_id", copy)
+        return encoding, numbered.join(weights, keys).select(*kept, "field", "gram", "tf", "weight")
 
     def transform(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the known grams as the list ``output``, in ascending ``position``.
@@ -178,7 +186,8 @@ class CharTfidfEncoding:
         """
         found, entry = rows, F.struct("position", "field", "gram", "tf", "weight")
         for field, column in self.fields.items():
-            texts = self._weights(_gram_counts(rows, {field: column})).groupBy("digest", "field")
+            counts = _gram_counts(_distinct_texts(rows, {field: column}), "digest")
+            texts = self._weights(counts, ["digest", "field"]).groupBy("digest", "field")
             vectors = texts.agg(F.sort_array(F.collect_list(entry)).alias(f"_{field}_grams")).drop("field")
             found = lookup(found.withColumn("digest", _digest(column)), vectors, ["digest"])
         grams = F.concat(*[F.coalesce(f"_{field}_grams", F.array()) for field in sorted(self.fields)])
@@ -191,10 +200,15 @@ class CharTfidfEncoding:
         kept = frequencies.where(F.col("df") >= MIN_DOCUMENTS).withColumn("idf", idf)
         return cls(fields, *rank_all(kept, ["field", "gram"], "position", start=0))
 
-    def _weights(self, counts: DataFrame) -> DataFrame:
+    def _weights(self, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The known grams with their ``weight``, normalised per ``keys``; a join on those needs no new shuffle.
+
+        The rows compress well, so adaptive execution would merge their partitions into too large sorts.
+        """
+        known = lookup(counts, self.vocabulary, ["field", "gram"], "inner")
         weight = F.col("tf") * F.col("idf")
-        norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("digest", "field")))
-        return lookup(counts, self.vocabulary, ["field", "gram"], "inner").withColumn("weight", weight / norm)
+        norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*keys)))
+        return known.repartition(shuffle_partitions(counts.sparkSession), *keys).withColumn("weight", weight / norm)
 
 
 @dataclass(frozen=True)
@@ -233,19 +247,22 @@ def _field_texts(fields: Mapping[str, str]) -> Column:
     return F.explode(by_field).alias("field", "text")
 
 
-def _gram_counts(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """``tf`` per distinct text (``digest``, ``field``) and ``gram``, and the ``n_rows`` that have the text.
+def _distinct_texts(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """Each ``field`` and ``text`` once, with its ``digest`` and the ``n_rows`` that have it."""
+    return value_counts(rows.select(_field_texts(fields)), "field", "text").withColumn("digest", _digest("text"))
+
+
+def _gram_counts(texts: DataFrame, key: str) -> DataFrame:
+    """``tf`` per distinct text (``key``, ``field``) and ``gram``, and the ``n_rows`` that have the text.
 
-    The texts are spread by digest before they are cut up, so that counting their grams needs no shuffle.
+    The texts are spread by their key before they are cut up, so that counting their grams needs no shuffle.
     """
-    texts = value_counts(rows.select(_field_texts(fields)), "field", "text")
     words = (
-        texts.withColumn("digest", _digest("text"))
-        .repartition(shuffle_partitions(rows.sparkSession), "digest")
+        texts.repartition(shuffle_partitions(texts.sparkSession), key)
         .withColumn("word", F.explode(F.split("text", " ")))
         .withColumn("word", F.concat(F.lit(" "), "word", F.lit(" ")))
     )
     sized = words.withColumn("size", F.explode(F.lit(list(GRAM_LENGTHS)))).where(F.length("word") >= F.col("size"))
     placed = sized.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("word") - F.col("size") + 1)))
     gram = F.substring("word", F.col("start"), F.col("size")).alias("gram")
-    return placed.groupBy("digest", "field", "n_rows", gram).agg(F.count("*").cast("int").alias("tf"))
+    return placed.groupBy(key, "field", "n_rows", gram).agg(F.count("*").cast("int").alias("tf"))
