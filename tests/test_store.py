@@ -5,13 +5,14 @@ from types import SimpleNamespace
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from shutterwatch.session import default_settings, materialize, shared_dir, shuffle_partitions
+from shutterwatch.session import default_settings, materialize, shared_dir, shuffle_partitions, small_table
 from shutterwatch.sources import folders, releases
 from shutterwatch.sources.store import Store
 from shutterwatch.sources.tables import read_table
-from tests.support import files_under, keyed, place, stopped_while_writing, write_rows
+from tests.support import files_under, final_plan, keyed, place, stopped_while_writing, write_rows
 
 
 def pairs(spark, **values):
@@ -57,6 +58,35 @@ def test_merged_batches_keep_the_files_to_read_few(spark, out_dir):
     assert keyed(table.read_upserted(["key"]), "key", "value") == {number % 5: number for number in range(34)}
 
 
+def test_upserts_are_resolved_with_one_shuffle_and_one_sort(spark, out_dir, monkeypatch):
+    table, written, write = Store(spark, out_dir).table("t"), [], DataFrameWriter.parquet
+
+    def watched(writer, path, **options):
+        written.append(writer._df)
+        write(writer, path, **options)
+
+    def shuffles_and_sorts(rows):
+        plan = final_plan(rows)
+        return plan.count("Exchange "), plan.count("Sort [")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    for number in range(4):
+        table.add_batch(spark.range(number, 9).selectExpr("string(id) AS key", f"{number} AS value"), number, ["key"])
+        assert shuffles_and_sorts(table.read_upserted(["key"])) == ((1, 1) if number < 3 else (0, 0))
+    assert shuffles_and_sorts(written[-1]) == (1, 1)
+    assert table.read_upserted(["value"]).count() == 4
+
+
+def test_upserts_take_null_keys_null_values_copies_and_empty_batches(spark, out_dir):
+    table, expected = Store(spark, out_dir).table("t"), {}
+    batches = [[("a", 1), ("a", 1), (None, 2), ("", 3)], [], [("a", None), (None, 4), (None, 4)], [], [("", None)]]
+    for number, batch in enumerate(batches):
+        table.add_batch(small_table(spark, batch, "key string, value int").select("value", "key"), number, ["key"])
+        expected.update(batch)
+        assert table.read_upserted(["key"]).columns == ["value", "key"]
+        assert keyed(table.read_upserted(["key"]), "key", "value") == expected
+
+
 def test_a_batch_that_is_repeated_around_a_merge_counts_once(spark, out_dir):
     table = Store(spark, out_dir).table("t")
     with stopped_while_writing("t", skip=4):
